@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from taxaledger.functions.logic import first_failure, first_match
+from taxaledger.functions.constants import constant_array
+from taxaledger.functions.logic import first_failure
 from taxaledger.functions.text import as_column, is_present
 from taxaledger.vocabulary import MAINLAND, THREAT_SCALE, THREATENED
 
@@ -34,14 +35,12 @@ def is_threatened(code: Column | str = "code_statut") -> Column:
 
 def severity(code: Column | str = "code_statut") -> Column:
     """The position of a code on the threat scale, from 1; null for a code off the scale."""
-    code = as_column(code)
-    return F.coalesce(*(F.when(code == name, step) for step, name in enumerate(THREAT_SCALE, 1)))
+    return F.nullifzero(F.find_in_set(code, F.lit(",".join(THREAT_SCALE))))
 
 
 def category(position: Column | str) -> Column:
     """The red-list category at a position of the threat scale; the inverse of `severity`."""
-    position = as_column(position)
-    return first_match({name: position == step for step, name in enumerate(THREAT_SCALE, 1)})
+    return F.try_element_at(constant_array(THREAT_SCALE, "string"), position)
 
 
 def notice_fault() -> Column:

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxaledger.functions.text import blank_to_null
@@ -16,6 +16,12 @@ def blanks_to_null(rows: DataFrame) -> DataFrame:
     )
 
 
+def empty_table(spark: SparkSession, schema: Mapping[str, str]) -> DataFrame:
+    """A table without rows, which the optimizer removes from any plan that it is part of."""
+    columns = (f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in schema.items())
+    return spark.range(0).where("false").selectExpr(*columns)
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name, keeping repeats. A column that a table lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

@@ -87,11 +87,11 @@ def spread_over_regions(statuses: DataFrame, dep: DataFrame, *status_types: str)
 
 
 def _members(dep: DataFrame) -> DataFrame:
-    first_row_first = Window.partitionBy("anc_reg").orderBy("ord")
-    return dep.where(F.col("anc_reg").isNotNull()).select(
-        F.col("anc_reg").alias("region"),
-        F.first("reg").over(first_row_first).alias("current_region"),
-        F.col("dep").alias("department"),
+    current_region = F.first("reg").over(Window.partitionBy("region").orderBy("ord"))
+    return (
+        dep.withColumnsRenamed({"anc_reg": "region", "dep": "department"})
+        .dropna(subset="region")
+        .select("region", current_region.alias("current_region"), "department")
     )
 
 

@@ -13,9 +13,9 @@ from taxaledger.functions.numbers import plain_integer, whole_number
 from taxaledger.functions.text import is_present
 from taxaledger.operators.frames import stack, stack_tagged
 from taxaledger.operators.numbering import number_rows
-from taxaledger.plans.patches import REGIONAL_PATCHES
+from taxaledger.plans.patches import STANDARD_ROUTES
 from taxaledger.sinks.dataset import Dataset
-from taxaledger.sources.delimited import Dialect, unquote
+from taxaledger.sources.delimited import Dialect
 from taxaledger.sources.delivery import (
     BAD_QUOTING,
     EMPTY_LINE,
@@ -30,6 +30,7 @@ from taxaledger.sources.schemas import SCHEMAS, SEASONAL_COLUMNS, YEARLY_COLUMNS
 from taxaledger.vocabulary import BREEDING, PASSAGE, WINTERING
 from taxaledger.workspace import run_together
 
+_PATCH_KINDS = tuple(route.patch for route in STANDARD_ROUTES)
 _SEASON_OF_KIND = {"lrn_n": BREEDING, "lrn_h": WINTERING, "lrn_p": PASSAGE}
 
 # What text must look like to count as each type, from the narrowest.
@@ -61,7 +62,7 @@ def parse_bird_lists(delivery: Delivery) -> DataFrame:
     return _in_source_order(stack_tagged(lists, "season"), "lrn_birds")
 
 
-def parse_patches(delivery: Delivery, kinds: Sequence[str] = REGIONAL_PATCHES) -> DataFrame:
+def parse_patches(delivery: Delivery, kinds: Sequence[str] = _PATCH_KINDS) -> DataFrame:
     """The regional patches as one table. They come from spreadsheets, so ids may read '1e+05'."""
     values = (*YEARLY_COLUMNS, *SEASONAL_COLUMNS)
     patches = {kind: delivery.records(kind, ("cd_nom", *values)) for kind in kinds}
@@ -85,7 +86,7 @@ TERRITORIES = Source("dep", ("dep",), parse_territories)
 BIRD_LISTS = Source("lrn_birds", tuple(_SEASON_OF_KIND), parse_bird_lists)
 
 
-def patch_source(kinds: Sequence[str] = REGIONAL_PATCHES) -> Source:
+def patch_source(kinds: Sequence[str] = _PATCH_KINDS) -> Source:
     """The staged table of the given regional patches."""
     return Source("patches", tuple(kinds), partial(parse_patches, kinds=kinds))
 
@@ -196,7 +197,6 @@ def infer_delivery_schema(
     first_names = F.transform(
         "names", lambda name, index: F.when(F.array_position("names", name) == index + 1, name)
     )
-    text = F.trim(unquote(F.col("field")))
     missing = _of_kind(layout, lambda kind: kind.dialect.missing, Dialect().missing)
     values = (
         delivery.data_lines(first_names=first_names)
@@ -206,7 +206,7 @@ def infer_delivery_schema(
             F.inline(F.arrays_zip("first_names", "fields")).alias("column_name", "field"),
         )
         .where(F.col("column_name").isNotNull())
-        .withColumn("text", text)
+        .withColumn("text", F.trim("field"))
         .withColumn("is_present", is_present("text") & ~F.array_contains(missing, F.col("text")))
     )
     announced = delivery.headers.select("file_kind", F.explode("names").alias("column_name"))
@@ -233,11 +233,9 @@ def _ingest(source: Source, input_dir: str, dataset: Dataset, layout: Layout) ->
 
 
 def _typed_records(delivery: Delivery, kind: str) -> DataFrame:
-    schema = SCHEMAS[delivery.layout[kind].table]
-    delivered = [name for name in schema if name not in ("ord", "season")]
-    return delivery.records(kind, delivered).withColumns(
-        {name: plain_integer(name, schema[name]) for name in delivered if schema[name] != "string"}
-    )
+    types = delivery.layout[kind].columns
+    numbers = {name: plain_integer(name, types[name]) for name in types if types[name] != "string"}
+    return delivery.records(kind, types).withColumns(numbers)
 
 
 def _in_source_order(records: DataFrame, table: str) -> DataFrame:

@@ -41,10 +41,12 @@ NATIONAL_PATCH = "lrn_birds"
 ALL_YEAR = "all"
 
 
-def resolve_patch_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_patch_names(
+    spark: SparkSession, data_dir: str, routes: Sequence[Route] = STANDARD_ROUTES
+) -> DataFrame:
     """Map every regional patch row to its taxon, showing unusable ids and rows that collide."""
     taxref = read_table(spark, data_dir, "taxref")
-    resolved = resolve_names(read_patches(spark, data_dir), taxref)
+    resolved = resolve_names(read_patches(spark, data_dir, routes), taxref)
     taxa = (
         resolved.where(F.col("cd_ref").isNotNull())
         .groupBy("patch", "cd_ref")
@@ -80,7 +82,7 @@ def regional_red_list_sources(
         .withColumns({"season": season, "code": F.col("code_statut"), "patch": F.lit("bdc")})
         .where(F.col("season").isNotNull())
     )
-    patches = resolve_names(read_patches(spark, data_dir), taxref)
+    patches = resolve_names(read_patches(spark, data_dir, routes), taxref)
     code_columns = {
         Scope.LAND_VERTEBRATES: [F.col("lrr").alias(ALL_YEAR)],
         Scope.BIRDS: [F.col(f"lrr_{season.lower()}").alias(season) for season in SEASONS],
@@ -108,8 +110,9 @@ def patch_versus_register(
         .groupBy(*keys)
         .agg(code_set("code_statut").alias("lrr"))
     )
+    patches = resolve_names(read_patches(spark, data_dir, routes), taxref)
     patch = (
-        route_patches(resolve_names(read_patches(spark, data_dir), taxref), dep, routes, scope)
+        route_patches(patches, dep, routes, scope)
         .groupBy(*keys)
         .agg(code_set("lrr").alias("lrr"))
     )
@@ -124,24 +127,26 @@ def patch_versus_register(
     return full_join(register, patch, keys, ("_register", "_patch")).withColumn("verdict", verdict)
 
 
-def statuses_lost_to_patches(spark: SparkSession, data_dir: str) -> DataFrame:
+def statuses_lost_to_patches(
+    spark: SparkSession, data_dir: str, routes: Sequence[Route] = STANDARD_ROUTES
+) -> DataFrame:
     """Animals whose red-list status gives way to a patch that does not list them."""
     bdc, dep, taxref, lrn_birds = read_tables(spark, data_dir, "bdc", "dep", "taxref", "lrn_birds")
     animals = bdc.where(F.col("regne") == ANIMALS)
     national = animals.where(is_type(NATIONAL_RED_LIST) & is_mainland() & Scope.BIRDS.covers())
 
-    reaching = all_matches({route.patch: route.reaches() for route in STANDARD_ROUTES})
+    reaching = all_matches({route.patch: route.reaches() for route in routes})
     patched_names = status_scopes(dep).select(*SCOPE_KEY, F.explode(reaching).alias("patch"))
     regional = join_territories(
         animals.where(is_type(REGIONAL_RED_LIST)), patched_names.distinct(), SCOPE_KEY
-    ).where(any_of((F.col("patch") == r.patch) & r.scope.covers() for r in STANDARD_ROUTES))
+    ).where(any_of((F.col("patch") == r.patch) & r.scope.covers() for r in routes))
 
     national_patch = F.lit(NATIONAL_PATCH)
     displaced = stack([national.withColumn("patch", national_patch), regional])
     listed = stack(
         [
             whole_taxon_assessments(lrn_birds).withColumn("patch", national_patch),
-            resolve_names(read_patches(spark, data_dir), taxref),
+            resolve_names(read_patches(spark, data_dir, routes), taxref),
         ]
     ).select("patch", "cd_ref", F.lit(True).alias("listed"))
     return (
@@ -158,7 +163,9 @@ def statuses_lost_to_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def patch_name_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def patch_name_drift(
+    spark: SparkSession, data_dir: str, routes: Sequence[Route] = STANDARD_ROUTES
+) -> DataFrame:
     """Patch entries whose name leads to another taxon, or to none, under the new taxonomy."""
     lrn_birds, old, new = read_tables(spark, data_dir, "lrn_birds", "taxref_prev", "taxref")
     national = lrn_birds.select(
@@ -167,7 +174,7 @@ def patch_name_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     before, now = F.col("old_cd_ref"), F.col("new_cd_ref")
     drift = first_match({"lost": now.isNull(), "found": before.isNull()}, default="moved")
     return (
-        stack([national, read_patches(spark, data_dir)])
+        stack([national, read_patches(spark, data_dir, routes)])
         .groupBy("patch", F.col("cd_nom").alias("cited_id"))
         .agg(F.count("*").alias("patch_rows"))
         .join(old.selectExpr("cd_nom AS cited_id", "cd_ref AS old_cd_ref"), "cited_id", "left")

@@ -1,4 +1,4 @@
-"""Regional red-list patches: lists that are newer or finer than the register and replace part of it.
+"""Regional red-list patches: lists, newer or finer than the register, that replace part of it.
 
 Patches come and go with each release, so which one serves which region is a setting. A patch
 replaces its whole scope: an animal in that scope that the patch omits loses its status.
@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from taxaledger.functions.logic import first_match, if_else, not_among
 from taxaledger.functions.numbers import whole_number
 from taxaledger.functions.statuses import is_type
-from taxaledger.operators.frames import stack_tagged
+from taxaledger.operators.frames import empty_table, stack
 from taxaledger.operators.joins import lookup
 from taxaledger.operators.territories import join_territories, regions
 from taxaledger.sources.schemas import SEASONAL_COLUMNS, YEARLY_COLUMNS
-from taxaledger.sources.tables import read_table
+from taxaledger.sources.tables import conform, stored_types, table_path
 from taxaledger.vocabulary import (
     AMPHIBIANS,
     AURA,
@@ -29,8 +29,6 @@ from taxaledger.vocabulary import (
     REPTILES,
 )
 
-REGIONAL_PATCHES = ("lrr_aura", "lrr_aura_birds", "lrr_paca_birds")
-
 
 class Scope(Enum):
     """The animals that a patch covers. The value names the columns that it fills."""
@@ -38,6 +36,11 @@ class Scope(Enum):
     LAND_VERTEBRATES = YEARLY_COLUMNS
     BIRDS = SEASONAL_COLUMNS
 
+    @property
+    def schema(self) -> dict[str, str]:
+        """The columns and types of a patch of this scope."""
+        return {"cd_nom": "bigint", **dict.fromkeys(self.value, "string")}
+
     def covers(self) -> Column:
         """Whether a register row is about an animal of this scope."""
         if self is Scope.BIRDS:
@@ -88,15 +91,18 @@ def register_red_list(routes: Sequence[Route], scope: Scope) -> Column:
 
 
 def read_patches(
-    spark: SparkSession, data_dir: str, names: Sequence[str] = REGIONAL_PATCHES
+    spark: SparkSession, data_dir: str, routes: Sequence[Route] = STANDARD_ROUTES
 ) -> DataFrame:
     """The rows of the patch tables as one table, with their `patch` and a numeric `cd_nom`."""
-    tables = {}
-    for name in names:
-        rows = read_table(spark, data_dir, name)
-        text_ids = dict(rows.dtypes)["cd_nom"] == "string"
-        tables[name] = rows.withColumn("cd_nom", whole_number("cd_nom")) if text_ids else rows
-    return stack_tagged(tables, "patch")
+    every_column = {**Scope.LAND_VERTEBRATES.schema, **Scope.BIRDS.schema, "patch": "string"}
+    tables = [empty_table(spark, every_column)]
+    for route in routes:
+        rows = spark.read.parquet(table_path(data_dir, route.patch))
+        if stored_types(rows).get("cd_nom") == "string":
+            rows = rows.withColumn("cd_nom", whole_number("cd_nom"))
+        rows = conform(rows, route.scope.schema, route.patch)
+        tables.append(rows.withColumn("patch", F.lit(route.patch)))
+    return stack(tables)
 
 
 def resolve_names(patches: DataFrame, taxref: DataFrame) -> DataFrame:

@@ -192,6 +192,6 @@ def _fauna_regions(
     bdc, dep = read_tables(spark, data_dir, "bdc", "dep")
     patches = None
     if routes:
-        cited = read_patches(spark, data_dir, [route.patch for route in routes])
+        cited = read_patches(spark, data_dir, routes)
         patches = resolve_names(cited, read_table(spark, data_dir, "taxref"))
     return build_fauna_regions(bdc, dep, patches, routes, as_written)

@@ -48,9 +48,12 @@ class Dataset:
         return self.write_version(f"{name}.csv", partial(european_csv.write, rows, order))
 
     def publish(self, name: str, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-        """Publish `rows` both as a table and as an export, computing them once."""
+        """Publish `rows` both as a table and as an export, computing them once.
+
+        Rows that tie in `order` are sorted by all columns, so equal tables give equal exports.
+        """
         table = self.replace(name, rows)
-        self.export(name, table, order)
+        self.export(name, table, [*order, *table.columns])
         return table
 
     def read(self, name: str) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql.types import BooleanType, FractionalType, IntegralType, StructF
 
 from taxaledger.functions.aggregates import ordered_list
 from taxaledger.functions.text import spell_null
-from taxaledger.operators.frames import stack
 from taxaledger.session import shuffle_partitions
 
 # Part numbers have five digits; with more parts, name order would no longer be record order.
@@ -20,25 +19,19 @@ MAX_PARTS = 100_000
 
 
 def write(rows: DataFrame, order: Sequence[Column | str], path: str) -> None:
-    """Write UTF-8 part files that, in name order, form one sorted CSV with a single header.
-
-    Rows that tie in `order` are sorted by their text, so equal tables give equal exports.
-    """
+    """Write UTF-8 part files that, in name order, form one sorted CSV with a single header."""
     spark = rows.sparkSession
     header = F.concat_ws(";", *(_quoted(F.lit(name.upper())) for name in rows.columns))
     record = F.concat_ws(";", *(_cell(field) for field in rows.schema))
-    records = stack(
-        [
-            spark.range(1, numPartitions=1).select(F.lit(0).alias("_body"), header.alias("_text")),
-            rows.withColumns({"_body": F.lit(1), "_text": record}),
-        ]
-    )
-    keys = ["_body", *order, "_text"]
-    if shuffle_partitions(spark) > MAX_PARTS:
-        ordered = records.repartitionByRange(MAX_PARTS, *keys).sortWithinPartitions(*keys)
+    if rows.isEmpty():
+        lines = spark.range(1, numPartitions=1).select(header)
     else:
-        ordered = records.orderBy(*keys)
-    ordered.select("_text").write.option("maxRecordsPerFile", 0).text(path, lineSep="\n")
+        parts = [MAX_PARTS] if shuffle_partitions(spark) > MAX_PARTS else []
+        ordered = rows.repartitionByRange(*parts, *order).sortWithinPartitions(*order)
+        # The first range always holds the lowest row, and that row alone has id 0.
+        heading = F.when(F.monotonically_increasing_id() == 0, header)
+        lines = ordered.select(F.concat_ws("\n", heading, record))
+    lines.write.option("maxRecordsPerFile", 0).text(path, lineSep="\n")
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -60,14 +53,13 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    record_lines = ordered_list("value", F.struct("split", "line"))
     return (
         lines.withColumn("quotes", quotes)
         .withColumn("starts", (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 0)
         .withColumn("record_in_part", F.count_if("starts").over(so_far))
         .groupBy("part", "record_in_part")
-        .agg(
-            F.array_join(ordered_list("value", F.struct("split", "line")), "\n").alias("record_text")
-        )
+        .agg(F.array_join(record_lines, "\n").alias("record_text"))
     )
 
 

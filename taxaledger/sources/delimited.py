@@ -26,36 +26,28 @@ class Dialect:
             raise ValueError(f"{self.delimiter!r} cannot be a delimiter")
 
     def fields(self, line: Column) -> Column:
-        """The fields of a line, still quoted; null if the line breaks RFC 4180 quoting."""
+        """A line's fields without their enclosing quotes; null if it breaks RFC 4180 quoting."""
         delimiter = f"\\{self.delimiter}"
         # Possessive quantifiers keep matching linear and off the stack on very long lines.
-        field = f'(?:"(?:[^"]++|"")*+"|[^"{delimiter}]*+)'
+        in_quotes, bare = '(?:[^"]++|"")*+', f'[^"{delimiter}]*+'
+        field = f'(?:"{in_quotes}"|{bare})'
         well_quoted = line.rlike(rf"\A{field}(?:{delimiter}{field})*+\z")
-        quoted_fields = F.regexp_extract_all(
-            F.concat(F.lit(self.delimiter), line), F.lit(f"{delimiter}({field})")
-        )
-        return F.when(~line.contains('"'), F.split(line, delimiter)).when(
-            well_quoted, quoted_fields
-        )
+        content = F.lit(f'{delimiter}"?+((?<="){in_quotes}|{bare})')
+        contents = F.regexp_extract_all(F.concat(F.lit(self.delimiter), line), content)
+        return F.when(~line.contains('"'), F.split(line, delimiter)).when(well_quoted, contents)
 
     def column_names(self, header: Column) -> Column:
         """The lower-case names in a header line; null if it is empty or badly quoted."""
         line = F.regexp_replace(header, rf"\A{BYTE_ORDER_MARK}", "")
-        names = F.transform(self.fields(line), lambda name: F.lower(_undouble(unquote(name))))
+        names = F.transform(self.fields(line), lambda name: F.lower(_undouble(name)))
         return F.when(line != "", names)
 
     def value(self, field: Column) -> Column:
         """The text that a field stands for, or null if it is missing."""
-        text = unquote(field)
-        if self.trim:
-            text = F.trim(text)
-        return F.when(~text.isin(*self.missing), _undouble(text) if self.undouble_quotes else text)
-
-
-def unquote(field: Column) -> Column:
-    """A well-quoted field without its enclosing quotes."""
-    inside = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), inside).otherwise(field)
+        text = F.trim(field) if self.trim else field
+        for marker in self.missing:
+            text = F.nullif(text, F.lit(marker))
+        return _undouble(text) if self.undouble_quotes else text
 
 
 def _undouble(text: Column) -> Column:

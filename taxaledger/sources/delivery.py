@@ -32,43 +32,51 @@ WRONG_WIDTH = "wrong_width"
 # The headers, one per file, are broadcast to the lines up to this size.
 HEADER_BROADCAST_BYTES = 4 << 20
 
-# Columns that a file need not have: two are added on reading, and no published table uses parents.
-_OPTIONAL_COLUMNS = {"ord", "season", "cd_sup"}
+# Columns that are added on reading, and one that files may lack as no published table uses it.
+_ADDED_COLUMNS = ("ord", "season")
+_OPTIONAL_COLUMNS = {"cd_sup"}
 
 
 @dataclass(frozen=True)
 class FileKind:
-    """A kind of delivered file and the source table that it fills.
+    """A kind of delivered file and the `schema` of the source table that it fills.
 
     `pattern` is a glob for its files, relative to the input folder; by default they lie in a
     sub-folder named after the kind. `multiline` lets quoted fields hold line breaks, at the price
     that one unclosed quote damages the rest of its file.
     """
 
-    table: str
+    schema: Mapping[str, str]
     dialect: Dialect = Dialect()
     pattern: str | None = None
     multiline: bool = False
 
+    @property
+    def columns(self) -> dict[str, str]:
+        """The columns that are read from the files, with their types."""
+        return {name: kind for name, kind in self.schema.items() if name not in _ADDED_COLUMNS}
+
     @property
     def required_columns(self) -> list[str]:
         """The columns that every file must have, in byte order."""
-        return sorted(SCHEMAS[self.table].keys() - _OPTIONAL_COLUMNS)
+        return sorted(self.columns.keys() - _OPTIONAL_COLUMNS)
 
 
 Layout = Mapping[str, FileKind]
 
 # The formats in which the providers deliver the nine sources.
 STANDARD_LAYOUT: Layout = {
-    "taxref": FileKind("taxref", Dialect("\t")),
-    "bdc": FileKind("bdc", Dialect(",", undouble_quotes=True)),
-    "dep": FileKind("dep", Dialect(missing=("", "NA"))),
-    "lrn_n": FileKind("lrn_birds"),
-    "lrn_h": FileKind("lrn_birds"),
-    "lrn_p": FileKind("lrn_birds"),
-    "lrr_aura": FileKind("lrr_aura"),
-    "lrr_aura_birds": FileKind("lrr_aura_birds"),
-    "lrr_paca_birds": FileKind("lrr_paca_birds", Dialect(trim=False, undouble_quotes=True)),
+    "taxref": FileKind(SCHEMAS["taxref"], Dialect("\t")),
+    "bdc": FileKind(SCHEMAS["bdc"], Dialect(",", undouble_quotes=True)),
+    "dep": FileKind(SCHEMAS["dep"], Dialect(missing=("", "NA"))),
+    "lrn_n": FileKind(SCHEMAS["lrn_birds"]),
+    "lrn_h": FileKind(SCHEMAS["lrn_birds"]),
+    "lrn_p": FileKind(SCHEMAS["lrn_birds"]),
+    "lrr_aura": FileKind(SCHEMAS["lrr_aura"]),
+    "lrr_aura_birds": FileKind(SCHEMAS["lrr_aura_birds"]),
+    "lrr_paca_birds": FileKind(
+        SCHEMAS["lrr_paca_birds"], Dialect(trim=False, undouble_quotes=True)
+    ),
 }
 
 

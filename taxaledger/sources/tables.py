@@ -14,9 +14,14 @@ class SchemaError(ValueError):
     """A source lacks a needed column or holds it with another type."""
 
 
+def table_path(data_dir: str, table: str) -> str:
+    """Where a source table lies: a Parquet file, or a folder of them."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read `<data_dir>/<table>.parquet` with the columns that `SCHEMAS` declares for it."""
-    return conform(spark.read.parquet(f"{data_dir}/{table}.parquet"), SCHEMAS[table], table)
+    """Read a source table with the columns that `SCHEMAS` declares for it."""
+    return conform(spark.read.parquet(table_path(data_dir, table)), SCHEMAS[table], table)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
@@ -24,9 +29,14 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
     return [read_table(spark, data_dir, table) for table in tables]
 
 
+def stored_types(rows: DataFrame) -> dict[str, str]:
+    """The type of each column, by its lower-case name."""
+    return {name.lower(): data_type for name, data_type in rows.dtypes}
+
+
 def conform(rows: DataFrame, schema: Mapping[str, str], source: str) -> DataFrame:
     """Select the columns of `schema`, whatever their case, or report all that do not fit."""
-    stored = {name.lower(): data_type for name, data_type in rows.dtypes}
+    stored = stored_types(rows)
     problems = [
         f"{name} is {stored.get(name, 'missing')}, expected {data_type}"
         for name, data_type in schema.items()

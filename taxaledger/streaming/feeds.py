@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from taxaledger.session import shuffle_partitions
 from taxaledger.sinks.dataset import Dataset
 from taxaledger.sources.schemas import ddl
-from taxaledger.sources.tables import read_table
+from taxaledger.sources.tables import read_table, table_path
 
 FILES_PER_BATCH = 10_000
 
@@ -27,7 +27,7 @@ def replay(data_dir: str, table: str, dataset: Dataset, batches: int = 3) -> Dat
     A batch is made of whole files, so a table with too few of them is first copied into more.
     """
     spark = dataset.spark
-    rows, folder = read_table(spark, data_dir, table), f"{data_dir}/{table}.parquet"
+    rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
     if len(rows.inputFiles()) < batches:
         if not dataset.has("feed"):
             dataset.replace("feed", rows.repartition(max(batches, shuffle_partitions(spark))))
