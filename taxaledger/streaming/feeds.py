@@ -30,7 +30,8 @@ def replay(data_dir: str, table: str, dataset: Dataset, batches: int = 3) -> Dat
     rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
     if len(rows.inputFiles()) < batches:
         if not dataset.has("feed"):
-            dataset.replace("feed", rows.repartition(max(batches, shuffle_partitions(spark))))
+            files_per_batch = math.ceil(shuffle_partitions(spark) / batches)
+            dataset.replace("feed", rows.repartition(batches * files_per_batch))
         folder = dataset.path("feed")
     files = len(spark.read.schema(ddl(table)).parquet(folder).inputFiles())
     return read_feed(spark, folder, table, min(math.ceil(files / batches), FILES_PER_BATCH))

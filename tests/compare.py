@@ -30,6 +30,11 @@ def tuples(table: pa.Table | DataFrame) -> list[tuple]:
     return list(zip(*columns))
 
 
+def export_text(path: str) -> str:
+    """The files of an export, concatenated in name order."""
+    return b"".join(part.read_bytes() for part in sorted(Path(path).glob("[!._]*"))).decode()
+
+
 def assert_rows(actual: pa.Table | DataFrame, expected: Iterable[tuple]) -> None:
     """Assert that a table holds exactly the expected rows, in any order."""
     found, wanted = Counter(tuples(actual)), Counter(expected)
@@ -45,6 +50,7 @@ def assert_matches_sql(actual: DataFrame, data_dir: str | Path, statement: str)
     """Assert that a result has the columns, types and rows of an SQL statement."""
     found, wanted = actual.toArrow(), run_sql(data_dir, statement)
     assert _signature(found) == _signature(wanted), (_signature(found), _signature(wanted))
+    assert wanted.num_rows, "an empty result would prove nothing"
     assert_rows(found, tuples(wanted))
 
 
