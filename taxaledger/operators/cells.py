@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxaledger.functions.aggregates import ordered_list
+from taxaledger.functions.constants import constant_array
 from taxaledger.functions.logic import any_of
 from taxaledger.functions.text import as_column, is_present, spell_null
-from taxaledger.vocabulary import MISSING, YES
+from taxaledger.vocabulary import YES
 
 # A block spans 2**16 source positions, which bounds the rows that make up one fragment.
 BLOCK_BITS = 16
@@ -28,6 +29,8 @@ BLOCK_BITS = 16
 # The values of one key's sorted list are gathered by up to this many tasks.
 LIST_SHARES = 256
 
+_SHARED_LANE = -1
+
 
 @dataclass(frozen=True, eq=False)
 class Cell:
@@ -76,55 +79,60 @@ def collapse(
 
 def fragment_key(keys: Sequence[str]) -> list[str]:
     """The columns that identify a row of `cell_fragments`."""
-    return [*keys, "cell", "block", "distinct_value"]
+    return [*_taxon_first(keys), "lane", "block", "distinct_value"]
 
 
 def cell_fragments(rows: DataFrame, keys: Sequence[str], cells: Sequence[Cell]) -> DataFrame:
-    """Reduce rows, which may be a stream, to ordered pieces of cell text."""
-    pairs = (
-        part
-        for index, cell in enumerate(cells)
-        for part in (F.when(cell.where, index), as_column(cell.value))
-    )
+    """Reduce rows, which may be a stream, to pieces of cell text that start at `first_ord`.
+
+    The struct `texts` has a field for each cell, null if the fragment adds nothing to it.
+    """
+    # Cells that keep repeats are all grouped by block and share one lane. Each other cell is
+    # grouped by its own values, in a lane of its own.
+    lanes = {cell: index if cell.distinct else _SHARED_LANE for index, cell in enumerate(cells)}
+    fed = {cell: cell.where & (F.col("lane") == lane) for cell, lane in lanes.items()}
+    in_shared_lane = F.col("lane") == _SHARED_LANE
+    distinct_values = (F.when(fed[cell], as_column(cell.value)) for cell in cells if cell.distinct)
     entries = (
         rows.where(any_of(cell.where for cell in cells))
-        .select(*keys, "ord", F.stack(F.lit(len(cells)), *pairs).alias("cell", "value"))
-        .where(F.col("cell").isNotNull())
-    )
-    distinct = F.col("cell").isin([index for index, cell in enumerate(cells) if cell.distinct])
-    separator = F.lit([cell.separator for cell in cells])[F.col("cell")]
-    run = F.call_function(
-        "array_join", ordered_list("value", "ord", ~distinct), separator, F.lit(MISSING)
-    )
-    return (
-        entries.withColumns(
-            {
-                "block": F.when(~distinct, F.shiftright("ord", BLOCK_BITS)),
-                "distinct_value": F.when(distinct, F.col("value")),
-            }
-        )
-        .groupBy(*fragment_key(keys))
-        .agg(
-            F.min("ord").alias("first_ord"),
-            F.count("*").alias("source_rows"),
-            F.when(distinct, spell_null("distinct_value")).otherwise(run).alias("text"),
+        .withColumn("lane", F.explode(constant_array(set(lanes.values()), "int")))
+        .where(any_of(fed.values()))
+        .select(
+            *keys,
+            "ord",
+            "lane",
+            F.when(in_shared_lane, F.shiftright("ord", BLOCK_BITS)).alias("block"),
+            F.coalesce(*distinct_values, F.lit(None).cast("string")).alias("distinct_value"),
+            *(F.when(fed[cell], spell_null(cell.value)).alias(cell.name) for cell in cells),
         )
     )
+    repeating = F.struct(*(cell.name for cell in cells if not cell.distinct))
+    block = ordered_list(repeating, "ord", in_shared_lane)
+
+    def text(cell: Cell) -> Column:
+        if cell.distinct:
+            return F.when(F.col("lane") == lanes[cell], spell_null("distinct_value"))
+        return _joined(block, cell)
+
+    return entries.groupBy(*fragment_key(keys)).agg(
+        F.min("ord").alias("first_ord"),
+        F.count(cells[0].name).alias("source_rows"),
+        F.struct(*(text(cell).alias(cell.name) for cell in cells)).alias("texts"),
+    )
 
 
 def join_fragments(
     fragments: DataFrame, keys: Sequence[str], cells: Sequence[Cell], count_as: str | None = None
 ) -> DataFrame:
     """Assemble the result of `cell_fragments` into one row per key."""
-    columns = []
-    for index, cell in enumerate(cells):
-        texts = ordered_list("text", "first_ord", F.col("cell") == index)
-        joined = F.when(F.size(texts) > 0, F.array_join(texts, cell.separator))
-        columns.append(joined.alias(cell.name))
+    columns = [_joined(F.col("pieces"), cell).alias(cell.name) for cell in cells]
     if count_as:
-        counted = F.when(F.col("cell") == 0, F.col("source_rows")).otherwise(0)
-        columns.append(F.sum(counted).alias(count_as))
-    return fragments.groupBy(*keys).agg(*columns)
+        columns.append(F.col("rows").alias(count_as))
+    return (
+        fragments.groupBy(*_taxon_first(keys))
+        .agg(ordered_list("texts", "first_ord").alias("pieces"), F.sum("source_rows").alias("rows"))
+        .select(*keys, *columns)
+    )
 
 
 def sorted_lists(
@@ -143,3 +151,14 @@ def sorted_lists(
     )
     totals = [F.sum(name).alias(name) for name in sums]
     return rows.groupBy(*keys, share).agg(*packed, *totals).groupBy(*keys).agg(*merged, *totals)
+
+
+def _joined(pieces: Column, cell: Cell) -> Column:
+    """Join the cell's field over an array of structs; null if it is null in all of them."""
+    texts = pieces[cell.name]
+    return F.when(F.array_max(texts).isNotNull(), F.array_join(texts, cell.separator))
+
+
+def _taxon_first(keys: Sequence[str]) -> list[str]:
+    """List aggregates sort by their keys, which is much faster if the first is selective."""
+    return sorted(keys, key=lambda key: key != "cd_ref")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxaledger.functions.text import french_order, is_present
-from taxaledger.operators.joins import lookup
+from taxaledger.operators.joins import lookup, measured
 from taxaledger.operators.numbering import number_rows
 
 
@@ -36,4 +36,4 @@ def decode(rows: DataFrame, dictionaries: DataFrame, level_columns: Mapping[str,
 
 def _dictionary(dictionaries: DataFrame, column: str, level: str) -> DataFrame:
     entries = dictionaries.where(F.col("column") == column)
-    return entries.select(F.col("text").alias(column), F.col("level").alias(level))
+    return measured(entries.select(F.col("text").alias(column), F.col("level").alias(level)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from taxaledger.functions.logic import any_of
 from taxaledger.operators.frames import stack
 from taxaledger.session import shuffle_partitions
+from taxaledger.workspace import materialize
 
 # A key is salted if it has this many rows and is among the most frequent ones. Any other key
 # then has few rows or under a thousandth of them, and is joined in the ordinary way.
@@ -29,6 +30,11 @@ def fits_broadcast(rows: DataFrame, limit: int | None = None) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Store rows that look too large to broadcast, since estimates ignore filters and grouping."""
+    return rows if fits_broadcast(rows) else materialize(rows, "measured")
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -39,16 +45,21 @@ def lookup(
     """Join `facts`, in which one key may be very frequent, to a `dimension` on equal keys.
 
     A dimension that is small enough is broadcast. Otherwise the frequent keys of the facts are
-    found first, their rows are spread over many tasks and their dimension rows copied to each.
+    found first, their rows are spread over many tasks and their dimension rows copied to each. If
+    it is the facts that are small, only the dimension rows that they need are shuffled.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     keys = [keys] if isinstance(keys, str) else list(keys)
     if fits_broadcast(dimension, broadcast_limit):
         return facts.join(F.broadcast(dimension), keys, how)
+    if facts.isStreaming:
+        return facts.join(dimension, keys, how)
+    if fits_broadcast(facts):
+        dimension = dimension.join(F.broadcast(facts.select(*keys).distinct()), keys, "left_semi")
 
     key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
-    hot_hashes = [] if facts.isStreaming else _most_frequent(facts, key_hash)
+    hot_hashes = _most_frequent(facts, key_hash)
     if not hot_hashes:
         return facts.join(dimension, keys, how)
 

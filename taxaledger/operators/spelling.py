@@ -1,70 +1,99 @@
 """Finding all pairs of texts within two edits of each other, without comparing all pairs.
 
 A known text is cut into `PIECES` pieces. Two edits touch at most two of them, so a misspelling
-contains all the others unchanged. Each known text is therefore filed under what remains when two
-pieces are left out, for every choice of the two, and a sought text looks under each remainder that
-it could have come from. No pair is missed, a text has a fixed number of keys whatever its length,
-and texts meet only if they share three quarters of their characters, not merely a genus.
+contains all the others unchanged. Each known text is therefore put in one bucket for every choice
+of two pieces, named after the other pieces, and a sought text looks in each bucket that it could
+have come from. No pair is missed, and a text has a fixed number of buckets whatever its length.
+
+The texts of a crowded bucket, such as the varieties of one species, differ only in the two pieces
+left out. These are cut up in the same way, until the buckets are small or nothing is left to cut.
 """
 
 from collections.abc import Sequence
-from itertools import combinations, product
+from itertools import combinations, pairwise, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxaledger.functions.constants import constant_array
+from taxaledger.operators.frames import stack
+from taxaledger.operators.joins import lookup
 from taxaledger.session import shuffle_partitions
+from taxaledger.workspace import materialize_and_count
 
 MAX_EDITS = 2
 PIECES = 8
 
+# A bucket in which more texts than this are sought is split further.
+CROWDED_BUCKET = 100
+
 
 def near_matches(sought: DataFrame, known: DataFrame) -> DataFrame:
     """The distinct pairs of texts at a Levenshtein `distance` of at most 2.
 
     Each input has one text column; the two names differ and carry over to the result.
     """
-    [sought_text], [known_text] = sought.columns, known.columns
-    distance = F.levenshtein(sought_text, known_text, MAX_EDITS)
-    return (
-        _remainders(sought, growths=(-1, 0, 1))
-        .join(_remainders(known, growths=(0,)), "remainder")
-        .select(sought_text, known_text, distance.alias("distance"))
-        .where(F.col("distance") >= 0)
-        .distinct()
+    texts = [*sought.columns, *known.columns]
+    sought, known = (
+        side.select(name, F.col(name).alias("rest"), F.lit(0).alias("bucket"))
+        for side, name in zip((sought, known), texts, strict=True)
     )
+    candidates = []
+    while True:
+        sought, known = _split(sought, growths=(-1, 0, 1)), _split(known, growths=(0,))
+        sizes = sought.where("divisible").groupBy("bucket").count()
+        crowded, count = materialize_and_count(
+            sizes.where(F.col("count") > CROWDED_BUCKET), "crowded", F.lit(True)
+        )
+        candidates.append(lookup(sought, crowded, "bucket", "left_anti").join(known, "bucket"))
+        if not count:
+            break
+        sought, known = (lookup(side, crowded, "bucket", "left_semi") for side in (sought, known))
+
+    distance = F.levenshtein(*texts, MAX_EDITS).alias("distance")
+    pairs = stack(pairs.select(*texts, distance) for pairs in candidates)
+    return pairs.where(F.col("distance") >= 0).distinct()
+
 
+def _split(texts: DataFrame, growths: Sequence[int]) -> DataFrame:
+    """Refine each text's `bucket` by all pieces of its `rest` but two, which become the new rest.
 
-def _remainders(texts: DataFrame, growths: Sequence[int]) -> DataFrame:
-    """Key each distinct text by what is left without two pieces that grew by any of `growths`."""
-    [name] = texts.columns
-    text = F.col(name)
+    Either of the two may have grown by any of `growths` characters since it was known.
+    """
+    [name] = texts.drop("bucket", "rest", "divisible").columns
     cuts = [
         (*pieces, *grown)
         for pieces in combinations(range(PIECES), 2)
         for grown in product(growths, repeat=2)
     ]
     first, second, first_growth, second_growth = (F.col("cut")[index] for index in range(4))
-    known_length = F.col("length") - first_growth - second_growth
-
-    def kept(start: Column, stop: Column, shift: Column) -> Column:
-        begin, end = ((piece * known_length / PIECES).cast("int") for piece in (start, stop))
-        return text.substr(begin + shift + 1, end - begin)
-
-    remainder = F.xxhash64(
-        known_length,
-        first,
-        second,
-        kept(F.lit(0), first, F.lit(0)),
-        kept(first + 1, second, first_growth),
-        kept(second + 1, F.lit(PIECES), first_growth + second_growth),
-    )
+    growth = first_growth + second_growth
+    known_length = F.col("length") - growth
+
+    def start_of(piece: Column) -> Column:
+        return (piece * known_length / PIECES).cast("int")
+
+    borders = [
+        F.lit(0),
+        start_of(first),
+        start_of(first + 1) + first_growth,
+        start_of(second) + first_growth,
+        start_of(second + 1) + growth,
+        F.col("length"),
+    ]
+    parts = [F.col("rest").substr(start + 1, end - start) for start, end in pairwise(borders)]
+    kept, left_out = parts[0::2], F.concat(*parts[1::2])
     return (
-        texts.distinct()
-        # Partitions sized for the bare texts would be too few for their many keys.
+        texts.select(name, "bucket", "rest")
+        .distinct()
+        # Partitions sized for the bare texts would be too few for their many buckets.
         .repartition(shuffle_partitions(texts.sparkSession), name)
-        .withColumn("length", F.length(text))
+        .withColumn("length", F.length("rest"))
         .withColumn("cut", F.explode(constant_array(cuts, "array<int>")))
-        .select(name, remainder.alias("remainder"))
+        .select(
+            name,
+            F.xxhash64("bucket", known_length, first, second, *kept).alias("bucket"),
+            left_out.alias("rest"),
+            (F.length(left_out) - growth > MAX_EDITS).alias("divisible"),
+        )
     )

@@ -13,7 +13,7 @@ from taxaledger.functions.numbers import plain_integer, whole_number
 from taxaledger.functions.text import is_present
 from taxaledger.operators.frames import stack, stack_tagged
 from taxaledger.operators.numbering import number_rows
-from taxaledger.plans.patches import STANDARD_ROUTES
+from taxaledger.plans.patches import STAGED_PATCHES, STANDARD_ROUTES
 from taxaledger.sinks.dataset import Dataset
 from taxaledger.sources.delimited import Dialect
 from taxaledger.sources.delivery import (
@@ -88,7 +88,7 @@ BIRD_LISTS = Source("lrn_birds", tuple(_SEASON_OF_KIND), parse_bird_lists)
 
 def patch_source(kinds: Sequence[str] = _PATCH_KINDS) -> Source:
     """The staged table of the given regional patches."""
-    return Source("patches", tuple(kinds), partial(parse_patches, kinds=kinds))
+    return Source(STAGED_PATCHES, tuple(kinds), partial(parse_patches, kinds=kinds))
 
 
 def stage(

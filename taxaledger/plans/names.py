@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxaledger.functions.logic import holds
 from taxaledger.functions.taxa import is_accepted
 from taxaledger.functions.text import blank_to_null, normalise_name
 from taxaledger.operators.cells import sorted_lists
-from taxaledger.operators.joins import lookup
+from taxaledger.operators.joins import lookup, measured
 from taxaledger.operators.spelling import near_matches
 from taxaledger.plans.checklists import FLORA
 from taxaledger.plans.standing import national_standing
@@ -55,12 +56,10 @@ def ambiguous_names(spark: SparkSession, data_dir: str) -> DataFrame:
     taxref, bdc = read_tables(spark, data_dir, "taxref", "bdc")
     name = blank_to_null(normalise_name("lb_nom")).alias("scientific_name")
     meanings = (
-        taxref.select(name, "cd_ref")
-        .dropna()
-        .groupBy("scientific_name", "cd_ref")
+        lookup(taxref, national_standing(bdc), "cd_ref")
+        .groupBy(name, "cd_ref", holds("protected").cast("int").alias("protected_taxa"))
         .agg(F.count("*").alias("name_rows"))
-        .join(national_standing(bdc), "cd_ref", "left")
-        .withColumn("protected_taxa", F.when(F.col("protected"), 1).otherwise(0))
+        .dropna()
     )
     names = sorted_lists(
         meanings, ["scientific_name"], {"cd_refs": "cd_ref"}, sums=["name_rows", "protected_taxa"]
@@ -137,6 +136,6 @@ def suggest_name_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     names = names.dropna(subset="known")
     pairs = materialize(near_matches(misspelt.select("cited"), names.select("known")), "pairs")
     suggestions = lookup(names, pairs, "known", "inner")
-    return lookup(misspelt, suggestions, "cited", "inner").select(
+    return lookup(misspelt, measured(suggestions), "cited", "inner").select(
         "entry_id", "cd_nom", "cd_ref", "lb_nom", "distance"
     )

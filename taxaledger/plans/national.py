@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from taxaledger.functions.statuses import is_type
 from taxaledger.operators.cells import Cell, collapse, status_cells
 from taxaledger.operators.frames import blanks_to_null
+from taxaledger.operators.joins import lookup
 from taxaledger.plans.checklists import FAUNA, FLORA, Checklist
 from taxaledger.sinks.dataset import Dataset
 from taxaledger.sources.tables import read_tables
@@ -76,11 +77,8 @@ def build_fauna_list(
 ) -> DataFrame:
     """The listed animals with their group, national statuses and seasonal bird red lists."""
     seasons = seasonal_cells(lrn_birds)
-    listed = (
-        checklist.taxa(taxref)
-        .join(national_cells(bdc, checklist), "cd_ref", "left")
-        .join(seasons, "cd_ref", "left")
-    )
+    with_seasons = lookup(checklist.taxa(taxref), seasons, "cd_ref")
+    listed = lookup(with_seasons, national_cells(bdc, checklist), "cd_ref")
     red_lists = ["lrn", "lrn_det", *seasons.drop("cd_ref").columns]
     statuses = ["pn", "pn_det", *red_lists, "dh", "dh_det", "do", "do_det"]
     return blanks_to_null(listed.select("groupe", *NAME_COLUMNS, *statuses))
@@ -89,7 +87,7 @@ def build_fauna_list(
 def build_flora_list(taxref: DataFrame, bdc: DataFrame, checklist: Checklist = FLORA) -> DataFrame:
     """The listed plants with their national statuses."""
     taxa = checklist.taxa(taxref).select(*NAME_COLUMNS)
-    return blanks_to_null(taxa.join(national_cells(bdc, checklist), "cd_ref", "left"))
+    return blanks_to_null(lookup(taxa, national_cells(bdc, checklist), "cd_ref"))
 
 
 def fauna_national_list(

@@ -10,7 +10,7 @@ from taxaledger.functions.logic import all_matches, any_of, first_match
 from taxaledger.functions.statuses import is_mainland, is_type
 from taxaledger.functions.text import blank_to_null, is_present
 from taxaledger.operators.frames import stack
-from taxaledger.operators.joins import full_join, lookup
+from taxaledger.operators.joins import full_join, lookup, measured
 from taxaledger.operators.territories import (
     SCOPE_KEY,
     join_territories,
@@ -61,7 +61,7 @@ def resolve_patch_names(
         },
         default="synonym",
     )
-    return lookup(resolved, taxa, ["patch", "cd_ref"]).select(
+    return lookup(resolved, measured(taxa), ["patch", "cd_ref"]).select(
         "patch", "cd_nom", "cd_ref", "accepted_name", outcome.alias("outcome"), "rows_for_taxon"
     )
 

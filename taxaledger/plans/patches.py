@@ -17,6 +17,7 @@ from taxaledger.functions.statuses import is_type
 from taxaledger.operators.frames import empty_table, stack
 from taxaledger.operators.joins import lookup
 from taxaledger.operators.territories import join_territories, regions
+from taxaledger.sinks.dataset import Dataset
 from taxaledger.sources.schemas import SEASONAL_COLUMNS, YEARLY_COLUMNS
 from taxaledger.sources.tables import conform, stored_types, table_path
 from taxaledger.vocabulary import (
@@ -29,6 +30,9 @@ from taxaledger.vocabulary import (
     REPTILES,
 )
 
+# The one table in which a delivery's patches are staged together.
+STAGED_PATCHES = "patches"
+
 
 class Scope(Enum):
     """The animals that a patch covers. The value names the columns that it fills."""
@@ -95,9 +99,13 @@ def read_patches(
 ) -> DataFrame:
     """The rows of the patch tables as one table, with their `patch` and a numeric `cd_nom`."""
     every_column = {**Scope.LAND_VERTEBRATES.schema, **Scope.BIRDS.schema, "patch": "string"}
+    staged = Dataset(spark, data_dir)
+    if staged.has(STAGED_PATCHES):
+        rows = conform(staged.read(STAGED_PATCHES), every_column, STAGED_PATCHES)
+        return rows.where(F.col("patch").isin([route.patch for route in routes]))
     tables = [empty_table(spark, every_column)]
     for route in routes:
-        rows = spark.read.parquet(table_path(data_dir, route.patch))
+        rows = spark.read.parquet(table_path(spark, data_dir, route.patch))
         if stored_types(rows).get("cd_nom") == "string":
             rows = rows.withColumn("cd_nom", whole_number("cd_nom"))
         rows = conform(rows, route.scope.schema, route.patch)

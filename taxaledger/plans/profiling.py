@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from taxaledger.functions.statuses import STATUS_KEY
 from taxaledger.functions.text import is_present
 from taxaledger.operators.frames import stack_tagged, top_per_group
-from taxaledger.operators.joins import lookup
+from taxaledger.operators.joins import lookup, measured
 from taxaledger.sources.tables import read_table
 from taxaledger.vocabulary import MISSING
-from taxaledger.workspace import materialize
 
 # 2**14 registers estimate a distinct count with a standard error of 0.8%.
 _HLL_PRECISION = 14
@@ -136,7 +135,7 @@ def review_sample(spark: SparkSession, data_dir: str, size: int = 25, seed: int
     lot = F.xxhash64(F.lit(seed), "ord") / 2.0**64 + 0.5
     # Only the lowest lots need sorting. The chance that too few pass this bar is below 1e-80.
     low_enough = lot * F.col("stratum_rows") <= 10 * size + 200
-    sized = lookup(rows.select("*", stratum), materialize(sizes, "strata"), "stratum", "inner")
+    sized = lookup(rows.select("*", stratum), measured(sizes), "stratum", "inner")
     drawn = top_per_group(sized.where(low_enough), strata, [lot, "ord"], size)
     weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))
     return drawn.select(*rows.columns, "stratum_rows", weight.alias("weight"))

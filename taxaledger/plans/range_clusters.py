@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from taxaledger.functions.aggregates import sorted_set
 from taxaledger.functions.constants import constant_array
-from taxaledger.operators.joins import lookup
+from taxaledger.operators.joins import lookup, measured
 from taxaledger.operators.territories import region_names, spread_over_regions
 from taxaledger.sinks.dataset import Dataset
 from taxaledger.sources.tables import read_tables
@@ -52,7 +52,7 @@ def cluster_taxa_by_range(
     gaps = F.zip_with("profile", "mean_profile", lambda own, usual: (own - usual) * (own - usual))
     distance = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap)
     placed = assigned.join(means, "cluster").select("range", "cluster", distance.alias("distance"))
-    return lookup(ranges, materialize(placed, "placed"), "range").select(
+    return lookup(ranges, measured(placed), "range").select(
         "cd_ref", F.size("range").alias("regions"), "cluster", "distance"
     )
 

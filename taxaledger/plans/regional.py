@@ -48,6 +48,11 @@ def region_order() -> list[Column]:
     return [*french_order("region"), F.asc_nulls_last("cd_ref")]
 
 
+def fauna_region_order() -> list[Column]:
+    """`region_order`, continued over the several rows that patches can give one taxon."""
+    return [*region_order(), *map(F.asc_nulls_last, _RED_LIST_COLUMNS)]
+
+
 def indicator_cells() -> list[Cell]:
     """The indicator flag and its remarks, which recur at several levels and so are listed once."""
     indicator = is_type(INDICATOR)
@@ -158,7 +163,7 @@ def fauna_regional_statuses(
 ) -> DataFrame:
     """Publish animal statuses per former region as table and CSV `Region` of the fauna dataset."""
     table = _fauna_regions(spark, data_dir, routes, as_written)
-    return Dataset(spark, output_dir).publish(REGION_LAYER, table, region_order())
+    return Dataset(spark, output_dir).publish(REGION_LAYER, table, fauna_region_order())
 
 
 def fauna_regional_without_patches(

@@ -19,6 +19,7 @@ from taxaledger.plans.regional import (
     REGION_LAYER,
     build_fauna_regions,
     build_flora_regions,
+    fauna_region_order,
     region_order,
 )
 from taxaledger.sinks import european_csv
@@ -49,9 +50,8 @@ def fauna_release(
 
     national = build_fauna_list(taxref, bdc, lrn_birds)
     regional = build_fauna_regions(bdc, dep, patches, routes, as_written)
-    return _publish(
-        dataset, {LIST_LAYER: (national, FAUNA.order()), REGION_LAYER: (regional, region_order())}
-    )
+    layers = {LIST_LAYER: (national, FAUNA.order()), REGION_LAYER: (regional, fauna_region_order())}
+    return _publish(dataset, layers)
 
 
 def flora_release(
@@ -68,9 +68,8 @@ def flora_release(
 
     national = build_flora_list(taxref, bdc)
     regional = build_flora_regions(bdc, dep, as_written)
-    return _publish(
-        dataset, {LIST_LAYER: (national, FLORA.order()), REGION_LAYER: (regional, region_order())}
-    )
+    layers = {LIST_LAYER: (national, FLORA.order()), REGION_LAYER: (regional, region_order())}
+    return _publish(dataset, layers)
 
 
 def _publish(dataset: Dataset, layers: Mapping[str, tuple[DataFrame, list[Column]]]) -> DataFrame:

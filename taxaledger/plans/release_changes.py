@@ -9,12 +9,11 @@ from taxaledger.functions.statuses import STATUS_KEY, category
 from taxaledger.functions.text import blank_to_null
 from taxaledger.operators.changes import apply_changes, change_log, differing_rows
 from taxaledger.operators.frames import stack_tagged
-from taxaledger.operators.joins import lookup
+from taxaledger.operators.joins import lookup, measured
 from taxaledger.plans.national import LIST_LAYER, build_flora_list
 from taxaledger.plans.standing import national_standing
 from taxaledger.sinks.dataset import Dataset
 from taxaledger.sources.tables import read_tables
-from taxaledger.workspace import materialize
 
 
 def taxonomy_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +142,7 @@ def rekey_previous_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     old, new = F.col("old_cd_ref"), F.col("new_cd_ref")
     successors = F.coalesce("successors", F.lit(0))
     statuses = statuses.withColumnRenamed("cd_ref", "old_cd_ref")
-    return lookup(statuses, materialize(fates, "fates"), "old_cd_ref").select(
+    return lookup(statuses, measured(fates), "old_cd_ref").select(
         "ord",
         old,
         new,

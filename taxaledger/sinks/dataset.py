@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from taxaledger.folders import Folder
 from taxaledger.sinks import european_csv
@@ -48,12 +49,10 @@ class Dataset:
         return self.write_version(f"{name}.csv", partial(european_csv.write, rows, order))
 
     def publish(self, name: str, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-        """Publish `rows` both as a table and as an export, computing them once.
-
-        Rows that tie in `order` are sorted by all columns, so equal tables give equal exports.
-        """
+        """Publish `rows` both as a table and as an export, computing them once."""
         table = self.replace(name, rows)
-        self.export(name, table, [*order, *table.columns])
+        # The last key lets the sort split a large group of rows that tie in all the others.
+        self.export(name, table, [*order, F.spark_partition_id()])
         return table
 
     def read(self, name: str) -> DataFrame:

@@ -42,7 +42,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     it a bounded unit of work.
     """
     lines = spark.read.text(path, lineSep="\n").select(
-        F.regexp_extract("_metadata.file_name", r"^part-([0-9]+)", 1).cast("int").alias("part"),
+        F.substring("_metadata.file_name", len("part-") + 1, 5).cast("int").alias("part"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line"),
         "value",

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from taxaledger.sinks.dataset import Dataset
 from taxaledger.sources.schemas import SCHEMAS
 
 # Stored types that convert to a declared type without loss.
@@ -14,14 +15,15 @@ class SchemaError(ValueError):
     """A source lacks a needed column or holds it with another type."""
 
 
-def table_path(data_dir: str, table: str) -> str:
-    """Where a source table lies: a Parquet file, or a folder of them."""
-    return f"{data_dir}/{table}.parquet"
+def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Where a source table lies: as an ingest job staged it, or else in `<table>.parquet`."""
+    staged = Dataset(spark, data_dir)
+    return staged.path(table) if staged.has(table) else f"{data_dir}/{table}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a source table with the columns that `SCHEMAS` declares for it."""
-    return conform(spark.read.parquet(table_path(data_dir, table)), SCHEMAS[table], table)
+    return conform(spark.read.parquet(table_path(spark, data_dir, table)), SCHEMAS[table], table)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:

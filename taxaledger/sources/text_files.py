@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from taxaledger.folders import Folder
 from taxaledger.functions.aggregates import ordered_list
-from taxaledger.operators.joins import lookup
+from taxaledger.operators.joins import lookup, measured
 from taxaledger.operators.numbering import number_rows
 from taxaledger.workspace import materialize
 
@@ -30,7 +30,7 @@ def read_lines(folder: Folder, pattern: str) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
         .select("file_name", "split", (lines_so_far - F.col("last_id")).alias("shift"))
     )
-    return lookup(lines, materialize(shifts, "splits"), ["file_name", "split"]).select(
+    return lookup(lines, measured(shifts), ["file_name", "split"]).select(
         "file_name", (F.col("id") + F.col("shift")).alias("line_no"), "line_text"
     )
 
@@ -45,7 +45,7 @@ def join_continued_lines(lines: DataFrame) -> DataFrame:
     odd = number_rows(odd, ["file_name", "line_no"], "turn")
     first_turns = odd.groupBy("file_name").agg(F.min("turn").alias("first_turn"))
     spans = (
-        lookup(odd, first_turns, "file_name")
+        lookup(odd, measured(first_turns), "file_name")
         .groupBy("file_name", F.floor((F.col("turn") - F.col("first_turn")) / 2))
         .agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
         .select("file_name", "first", F.explode(F.sequence("first", "last")).alias("line_no"))

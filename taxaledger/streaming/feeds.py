@@ -5,7 +5,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taxaledger.session import shuffle_partitions
 from taxaledger.sinks.dataset import Dataset
 from taxaledger.sources.schemas import ddl
 from taxaledger.sources.tables import read_table, table_path
@@ -27,11 +26,11 @@ def replay(data_dir: str, table: str, dataset: Dataset, batches: int = 3) -> Dat
     A batch is made of whole files, so a table with too few of them is first copied into more.
     """
     spark = dataset.spark
-    rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
+    rows, folder = read_table(spark, data_dir, table), table_path(spark, data_dir, table)
     if len(rows.inputFiles()) < batches:
         if not dataset.has("feed"):
-            files_per_batch = math.ceil(shuffle_partitions(spark) / batches)
-            dataset.replace("feed", rows.repartition(batches * files_per_batch))
+            writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
+            dataset.write_version("feed", writer.parquet)
         folder = dataset.path("feed")
     files = len(spark.read.schema(ddl(table)).parquet(folder).inputFiles())
     return read_feed(spark, folder, table, min(math.ceil(files / batches), FILES_PER_BATCH))

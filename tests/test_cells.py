@@ -86,7 +86,7 @@ def test_a_hot_key_is_reduced_to_few_bounded_fragments(spark):
     )
     cells = [codes("all", F.lit(True)), codes("first", F.lit(True), distinct=True)]
     fragments = cell_fragments(rows, ["cd_ref"], cells)
-    assert_rows(fragments.select("cell", "source_rows"), [(0, block), (1, block)] * 3)
+    assert_rows(fragments.select("source_rows"), [(block,), (0,)] * 3)
     assert_rows(collapse(rows, ["cd_ref"], cells), [(1, ", ".join("012" * block), "0, 1, 2")])
 
 

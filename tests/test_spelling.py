@@ -2,7 +2,9 @@
 
 from random import Random
 
-from taxaledger.operators.spelling import near_matches
+import pytest
+
+from taxaledger.operators import spelling
 from tests.compare import assert_rows
 from tests.tables import frame
 
@@ -16,9 +18,12 @@ def levenshtein(a, b):
     return row[-1]
 
 
-def test_no_pair_within_two_edits_is_missed(spark):
+@pytest.mark.parametrize("crowded_bucket", [spelling.CROWDED_BUCKET, 4])
+def test_no_pair_within_two_edits_is_missed(spark, monkeypatch, crowded_bucket):
+    monkeypatch.setattr(spelling, "CROWDED_BUCKET", crowded_bucket)
     rng, letters = Random(2), "abé 🌿"
-    known = {"".join(rng.choices(letters, k=length)) for length in [*range(1, 26)] * 3 + [90]}
+    known = {"".join(rng.choices(letters, k=length)) for length in [*range(1, 26)] * 3 + [40]}
+    known |= {f"genus species var. {n * 7919 % 1000}" for n in range(20)}
 
     def misspelt(text):
         for _ in range(rng.randint(1, 3)):
@@ -28,7 +33,7 @@ def test_no_pair_within_two_edits_is_missed(spark):
 
     sought = {misspelt(text) for text in sorted(known) * 6}
     pairs = [(s, k, levenshtein(s, k)) for s in sought for k in known if abs(len(s) - len(k)) <= 2]
-    found = near_matches(
+    found = spelling.near_matches(
         frame(spark, "sought string", [(text,) for text in [*sought, None]]),
         frame(spark, "known string", [(text,) for text in [*known, *known, None]]),
     )
