@@ -16,6 +16,7 @@ JOB_MODULES = (
     "plans.regional",
     "plans.exports",
     "plans.quality",
+    "plans.cleaning",
     "plans.patch_audits",
     "plans.profiling",
     "plans.release_changes",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from taxaledger.functions.logic import all_matches, first_match
 from taxaledger.functions.statuses import is_type
+from taxaledger.functions.text import blank_to_null, fold_name
 from taxaledger.operators.joins import lookup
 from taxaledger.vocabulary import (
     DEPARTMENTAL_PROTECTION,
@@ -86,6 +87,18 @@ def spread_over_regions(statuses: DataFrame, dep: DataFrame, *status_types: str)
     return join_territories(statuses.where(wanted), status_scopes(dep), SCOPE_KEY)
 
 
+def with_valid_spellings(statuses: DataFrame, dep: DataFrame) -> DataFrame:
+    """Add the valid territories that differ from a row's only in case, accents or punctuation.
+
+    They are the array `spellings`, which is null if there is none for the row's status type.
+    """
+    folded = blank_to_null(fold_name("lb_adm_tr")).alias("folded")
+    valid = status_scopes(dep).groupBy("lb_type_statut", folded)
+    spellings = valid.agg(F.collect_set("lb_adm_tr").alias("spellings"))
+    keys = ["lb_type_statut", "folded"]
+    return join_territories(statuses.select("*", folded), spellings, keys, "left").drop("folded")
+
+
 def _members(dep: DataFrame) -> DataFrame:
     current_region = F.first("reg").over(Window.partitionBy("region").orderBy("ord"))
     return (

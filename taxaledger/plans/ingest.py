@@ -227,6 +227,30 @@ def infer_delivery_schema(
     )
 
 
+def repeated_name_ids(
+    spark: SparkSession, input_dir: str, layout: Layout = STANDARD_LAYOUT
+) -> DataFrame:
+    """Name ids that a delivery holds on several lines, each of which would repeat published rows.
+
+    `variants` counts how many of the lines differ; above 1, dropping copies will not be enough.
+    """
+    names = parse_taxonomy(Delivery.open(spark, input_dir, TAXONOMY.kinds, layout))
+    place = F.struct("file_name", "line_no")
+    return (
+        names.dropna(subset="cd_nom")
+        .groupBy(*SCHEMAS["taxref"])
+        .agg(F.count("*").alias("lines"), F.min(place).alias("first"))
+        .groupBy("cd_nom")
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.count("*").alias("variants"),
+            F.min("first").alias("first"),
+        )
+        .where(F.col("lines") > 1)
+        .select("cd_nom", "lines", "variants", "first.*")
+    )
+
+
 def _ingest(source: Source, input_dir: str, dataset: Dataset, layout: Layout) -> DataFrame:
     [staged] = stage(input_dir, [source], dataset, f"{source.table}_quarantine", layout)
     return staged

@@ -16,12 +16,6 @@ _HLL_PRECISION = 14
 # A quantile's rank is off by at most 1 in this many rows.
 _QUANTILE_ACCURACY = 10_000
 
-# With this many counters, the frequency of an item is off by under 0.05% of all rows.
-_TRACKED_REMARKS = 5_000
-
-# Sketches are merged in this many groups first, so that no task merges one from every input split.
-_MERGE_GROUPS = 256
-
 
 def profile_text_columns(rows: DataFrame) -> DataFrame:
     """One row of exact counts per text column, from a single scan."""
@@ -95,29 +89,20 @@ def approx_remark_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_frequent_remarks(spark: SparkSession, data_dir: str, share: float = 0.0045) -> DataFrame:
-    """Find the stock remarks that make up `share` of all remarks, give or take 0.0005.
+def approx_frequent_remarks(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
+    """Find the stock remarks that each make up at least `share` of all remarks.
 
-    A frequent-items sketch does this in one scan, without shuffling the many unique remarks.
+    A frequent-items sketch names a bounded number of candidates and cannot miss a frequent remark.
+    Only those are then counted, so the many unique remarks are never shuffled.
     """
-    tracked = F.lit(_TRACKED_REMARKS)
-    sketch = F.call_function("approx_top_k_accumulate", F.col("rq_statut"), tracked)
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
-    estimates = F.call_function("approx_top_k_estimate", F.col("sketch"), tracked)
+    remarks = read_table(spark, data_dir, "bdc").where(is_present("rq_statut"))
+    remarks = remarks.withColumn("hash", F.xxhash64("rq_statut"))
+    [candidates] = remarks.freqItems(["hash"], support=0.8 * share).first()
     return (
-        read_table(spark, data_dir, "bdc")
-        .where(is_present("rq_statut"))
-        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy("merge_group")
-        .agg(sketch.alias("sketch"), F.count("*").alias("remarks"))
-        .agg(merged.alias("sketch"), F.sum("remarks").alias("remarks"))
-        .select("remarks", F.inline(estimates))
-        .where(F.col("count") >= share * F.col("remarks"))
-        .select(
-            F.col("item").alias("rq_statut"),
-            F.octet_length("item").alias("remark_bytes"),
-            F.col("count").alias("approx_rows"),
-        )
+        remarks.where(F.col("hash").isin(candidates))
+        .groupBy("rq_statut", F.octet_length("rq_statut").alias("remark_bytes"))
+        .agg(F.count("*").alias("approx_rows"))
+        .where(F.col("approx_rows") / max(remarks.count(), 1) >= share)
     )
 
 

@@ -7,17 +7,17 @@ from taxaledger.functions.aggregates import ordered_list, sorted_set
 from taxaledger.functions.logic import all_matches, any_of, first_failure, holds
 from taxaledger.functions.statuses import STATUS_KEY, category, is_mainland, is_type, severity
 from taxaledger.functions.taxa import is_accepted
-from taxaledger.functions.text import blank_to_null, fold_name, is_present
+from taxaledger.functions.text import blank_to_null, is_present
 from taxaledger.operators.joins import lookup
 from taxaledger.operators.territories import (
     SCOPE_KEY,
     join_territories,
     spread_over_regions,
     status_scopes,
+    with_valid_spellings,
 )
 from taxaledger.plans.checklists import FAUNA, FLORA
 from taxaledger.plans.national import national_statuses
-from taxaledger.sinks.dataset import Dataset
 from taxaledger.sources.tables import read_table, read_tables
 from taxaledger.vocabulary import (
     KINGDOM,
@@ -111,35 +111,14 @@ def status_classification_mismatch(spark: SparkSession, data_dir: str) -> DataFr
 def unmatched_territories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Local statuses whose territory reaches no region, with the likely intended spelling."""
     bdc, dep = read_tables(spark, data_dir, "bdc", "dep")
-    valid = status_scopes(dep)
-    folded = blank_to_null(fold_name("lb_adm_tr")).alias("folded")
-    spellings = valid.groupBy("lb_type_statut", folded).agg(F.min("lb_adm_tr").alias("suggestion"))
+    local = bdc.where(is_type(*LOCAL_TYPES))
     unmatched = (
-        join_territories(bdc.where(is_type(*LOCAL_TYPES)), valid, SCOPE_KEY, "left_anti")
+        join_territories(local, status_scopes(dep), SCOPE_KEY, "left_anti")
         .groupBy(*SCOPE_KEY)
         .agg(F.count("*").alias("status_rows"), F.count_distinct("cd_ref").alias("taxa"))
     )
-    suggested = join_territories(
-        unmatched.select("*", folded), spellings, ["lb_type_statut", "folded"], "left"
-    )
-    return suggested.select(*unmatched.columns, "suggestion")
-
-
-def remove_copies(bdc: DataFrame) -> DataFrame:
-    """Keep the first of all rows that are equal but for `ord`, with the number of `copies`."""
-    return (
-        bdc.groupBy(*bdc.drop("ord").columns)
-        .agg(F.min("ord").alias("ord"), F.count("*").alias("copies"))
-        .select(*bdc.columns, "copies")
-    )
-
-
-def deduplicate_register(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Publish the register without repeated rows, which would repeat codes in published cells."""
-    cleaned = remove_copies(read_table(spark, data_dir, "bdc"))
-    return Dataset(spark, output_dir).replace("cleaned_register", cleaned)
+    suggestion = F.array_min("spellings").alias("suggestion")
+    return with_valid_spellings(unmatched, dep).select(*unmatched.columns, suggestion)
 
 
 def conflicting_red_list_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +159,7 @@ def regional_taxa_missing_from_list(spark: SparkSession, data_dir: str) -> DataF
     bdc, dep, taxref = read_tables(spark, data_dir, "bdc", "dep", "taxref")
     reason = first_failure({"unknown": F.col("cd_nom").isNotNull(), **FLORA.tests()})
     return (
-        spread_over_regions(bdc.where((F.col("regne") == PLANTS) & F.col("cd_ref").isNotNull()), dep)
+        spread_over_regions(bdc.where(F.col("regne") == PLANTS).dropna(subset="cd_ref"), dep)
         .groupBy(F.col("cd_ref").alias("taxon"))
         .agg(F.count_distinct("region").alias("regions"))
         .join(taxref, F.col("taxon") == F.col("cd_nom"), "left")

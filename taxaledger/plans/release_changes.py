@@ -9,8 +9,9 @@ from taxaledger.functions.statuses import STATUS_KEY, category
 from taxaledger.functions.text import blank_to_null
 from taxaledger.operators.changes import apply_changes, change_log, differing_rows
 from taxaledger.operators.frames import stack_tagged
-from taxaledger.operators.joins import lookup, measured
-from taxaledger.plans.national import LIST_LAYER, build_flora_list
+from taxaledger.operators.joins import full_join, lookup, measured
+from taxaledger.plans.national import LIST_LAYER, build_fauna_list, build_flora_list
+from taxaledger.plans.regional import REGION_KEY, build_flora_regions
 from taxaledger.plans.standing import national_standing
 from taxaledger.sinks.dataset import Dataset
 from taxaledger.sources.tables import read_tables
@@ -108,17 +109,12 @@ def red_list_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def flora_list_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Bring the table `Liste` from the previous release to this one; returns the change log.
+def upsert_list(dataset: Dataset, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Merge the differences between two releases of a list into `Liste`; returns the change log.
 
-    A dataset without that table is first given the previous release's list. The log depends on
-    the two releases only, so a repeated or restarted run ends with the same table and log.
+    A dataset without that table is first given the old list. The log depends on the two releases
+    only, so a repeated or restarted run ends with the same table and the same log.
     """
-    dataset = Dataset(spark, output_dir)
-    old = build_flora_list(*read_tables(spark, data_dir, "taxref_prev", "bdc_prev"))
-    new = build_flora_list(*read_tables(spark, data_dir, "taxref", "bdc"))
     if dataset.has(LIST_LAYER):
         published = dataset.read(LIST_LAYER)
     else:
@@ -128,6 +124,43 @@ def flora_list_upsert(
     return log
 
 
+def flora_list_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Bring the flora `Liste` from the previous release to this one; returns the change log."""
+    old = build_flora_list(*read_tables(spark, data_dir, "taxref_prev", "bdc_prev"))
+    new = build_flora_list(*read_tables(spark, data_dir, "taxref", "bdc"))
+    return upsert_list(Dataset(spark, output_dir), old, new)
+
+
+def fauna_list_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Bring the fauna `Liste` from the previous release to this one; returns the change log."""
+    old = build_fauna_list(*read_tables(spark, data_dir, "taxref_prev", "bdc_prev", "lrn_birds"))
+    new = build_fauna_list(*read_tables(spark, data_dir, "taxref", "bdc", "lrn_birds"))
+    return upsert_list(Dataset(spark, output_dir), old, new)
+
+
+def flora_region_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cell of the flora `Region` that this release changes, for the regions' release notes."""
+    before, now, dep = read_tables(spark, data_dir, "bdc_prev", "bdc", "dep")
+    old, new = build_flora_regions(before, dep), build_flora_regions(now, dep)
+    cells = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.col(f"{name}_old").alias("old_value"),
+            F.col(f"{name}_new").alias("new_value"),
+        )
+        for name in new.drop(*REGION_KEY).columns
+    )
+    return (
+        full_join(old, new, REGION_KEY, ("_old", "_new"))
+        .select(*REGION_KEY, F.inline(F.array(*cells)))
+        .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    )
+
+
 def rekey_previous_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the previous statuses over to the current taxonomy, flagging split or lost taxa."""
     statuses, before, now = read_tables(spark, data_dir, "bdc_prev", "taxref_prev", "taxref")

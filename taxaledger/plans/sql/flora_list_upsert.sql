@@ -3,7 +3,4 @@ old_list AS (
     WITH taxref AS (SELECT * FROM taxref_prev), bdc AS (SELECT * FROM bdc_prev)
     SELECT * FROM {{flora_national_list}}
 )
-SELECT if(cd_ref IN (SELECT cd_ref FROM old_list), 'update', 'insert') AS change, *
-FROM (SELECT * FROM new_list EXCEPT SELECT * FROM old_list)
-UNION ALL
-SELECT 'delete', * FROM old_list ANTI JOIN new_list USING (cd_ref)
+SELECT * FROM {{list_changes}}
