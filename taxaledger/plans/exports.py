@@ -1,7 +1,6 @@
 """Handing the whole register on: as a spreadsheet CSV, or encoded to keep it light."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from taxaledger.operators.encoding import build_dictionaries, encode
 from taxaledger.operators.numbering import number_segments

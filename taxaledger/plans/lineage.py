@@ -77,7 +77,7 @@ def descendant_threat_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def taxon_concept_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the names that either release ties together, to see taxa split, merged or reshuffled."""
+    """Group the names that either release ties together, to see which taxa split or merged."""
     before, now = read_tables(spark, data_dir, "taxref_prev", "taxref")
     releases = {"old_taxa": before, "new_taxa": now}
     rows = stack_tagged(releases, "release")

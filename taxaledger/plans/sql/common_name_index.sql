@@ -1,5 +1,6 @@
 WITH pieces AS (
-    SELECT cd_ref, trim(regexp_replace(lower(piece), '[ \t\x{00A0}]+', ' ', 'g'), ' ') AS common_name,
+    SELECT cd_ref,
+        trim(regexp_replace(lower(piece), '[ \t\x{00A0}]+', ' ', 'g'), ' ') AS common_name,
         min(place) AS place
     FROM {{accepted_names}} t, unnest(string_split(nom_vern, ',')) WITH ORDINALITY p(piece, place)
     GROUP BY ALL

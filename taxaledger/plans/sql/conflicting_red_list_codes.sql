@@ -5,7 +5,8 @@ SELECT cd_ref, lb_type_statut, lb_adm_tr,
     count(*) AS status_rows
 FROM (
     SELECT *,
-        ord = min(ord) OVER (PARTITION BY cd_ref, lb_type_statut, lb_adm_tr, code_statut) AS is_first
+        ord = min(ord) OVER (PARTITION BY cd_ref, lb_type_statut, lb_adm_tr, code_statut)
+            AS is_first
     FROM bdc LEFT JOIN {{threat_scale}} scale USING (code_statut)
 )
 WHERE lb_type_statut IN ('Liste rouge nationale', 'Liste rouge régionale')

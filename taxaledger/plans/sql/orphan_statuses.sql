@@ -1,6 +1,7 @@
 SELECT b.cd_ref,
-    CASE WHEN b.cd_ref IS NULL THEN 'no_id' WHEN cd_nom IS NULL THEN 'unknown' ELSE 'not_accepted' END
-        AS reason,
+    CASE
+        WHEN b.cd_ref IS NULL THEN 'no_id' WHEN cd_nom IS NULL THEN 'unknown' ELSE 'not_accepted'
+    END AS reason,
     t.cd_ref AS points_to,
     count(*) AS status_rows,
     count(DISTINCT lb_type_statut) AS status_types,

@@ -4,7 +4,8 @@ WITH entries AS (
 ),
 known AS {{normalised_names}},
 alphabet AS (
-    SELECT coalesce(string_agg(DISTINCT letter, ''), '') AS wide, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ' AS narrow
+    SELECT coalesce(string_agg(DISTINCT letter, ''), '') AS wide,
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ' AS narrow
     FROM (SELECT cited AS name FROM entries UNION SELECT bare_name FROM known),
         unnest(regexp_extract_all(name, '[^[:ascii:]]')) AS letters(letter)
 )

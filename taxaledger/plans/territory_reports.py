@@ -1,12 +1,12 @@
 """Local statuses seen from each level of the territory hierarchy."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxaledger.functions.aggregates import ordered_list, sorted_set
 from taxaledger.functions.logic import holds
 from taxaledger.functions.statuses import category, is_threatened, is_type, severity
-from taxaledger.functions.text import labelled
+from taxaledger.functions.text import fold_name, labelled
 from taxaledger.operators.cells import collapse
 from taxaledger.operators.numbering import number_rows
 from taxaledger.operators.territories import (
@@ -31,6 +31,8 @@ from taxaledger.vocabulary import (
     REGIONAL_TYPES,
 )
 
+DEPARTMENT_TABLE = "department_statuses"
+
 
 def region_members(dep: DataFrame) -> DataFrame:
     """One row per `region` with its `departments` in lookup order, repeats kept."""
@@ -114,9 +116,15 @@ def department_status_lookup(
         "department", "cd_ref", holds("protected").alias("pn"), "pr", "pd", "znieff", "lrr"
     )
     # Rebalancing gives a department a few full files, and still splits a large one.
-    return Dataset(spark, output_dir).replace(
-        "department_statuses", table.hint("rebalance", "department"), partition_by=["department"]
-    )
+    filed = table.withColumn("folder", _folder_of(F.col("department"))).hint("rebalance", "folder")
+    return Dataset(spark, output_dir).replace(DEPARTMENT_TABLE, filed, ["folder"]).drop("folder")
+
+
+def read_department(dataset: Dataset, department: str) -> DataFrame:
+    """One department's rows of the published lookup, read from its folder alone."""
+    name = F.lit(department)
+    wanted = (F.col("folder") == _folder_of(name)) & (F.col("department") == name)
+    return dataset.read(DEPARTMENT_TABLE).where(wanted).drop("folder")
 
 
 def current_region_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,3 +174,8 @@ def flora_status_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
             *(F.coalesce(name, F.array()).alias(name) for name in lists),
         )
     )
+
+
+def _folder_of(department: Column) -> Column:
+    """A portable folder name. The true name stays in the rows, as paths cannot hold every text."""
+    return F.concat(F.lit("dep-"), fold_name(department))

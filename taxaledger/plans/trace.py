@@ -7,7 +7,6 @@ built from the same rule or operator that the publishing job uses.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxaledger.functions.aggregates import code_set
 from taxaledger.functions.logic import any_of, if_else
 from taxaledger.functions.numbers import whole_number
 from taxaledger.functions.statuses import is_mainland, is_type

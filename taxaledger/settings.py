@@ -33,7 +33,8 @@ def load_settings(path: str) -> dict[str, Any]:
 
 
 def _route(patch: str, scope: str, **served: list[str]) -> Route:
-    return Route(patch, Scope[scope.upper()], **{key: tuple(names) for key, names in served.items()})
+    names = {level: tuple(regions) for level, regions in served.items()}
+    return Route(patch, Scope[scope.upper()], **names)
 
 
 def _adjusted(kind: FileKind, changes: Mapping[str, Any]) -> FileKind:

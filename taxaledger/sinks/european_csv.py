@@ -4,6 +4,7 @@ Quoting all text and nothing else keeps null, empty text and the code 'NA' apart
 writer cannot do that, so records are formatted by expressions and written as text.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,7 +22,7 @@ MAX_PARTS = 100_000
 def write(rows: DataFrame, order: Sequence[Column | str], path: str) -> None:
     """Write UTF-8 part files that, in name order, form one sorted CSV with a single header."""
     spark = rows.sparkSession
-    header = F.concat_ws(";", *(_quoted(F.lit(name.upper())) for name in rows.columns))
+    header = F.concat_ws(";", *(_quoted(F.lit(_heading(name))) for name in rows.columns))
     record = F.concat_ws(";", *(_cell(field) for field in rows.schema))
     if rows.isEmpty():
         lines = spark.range(1, numPartitions=1).select(header)
@@ -29,8 +30,8 @@ def write(rows: DataFrame, order: Sequence[Column | str], path: str) -> None:
         parts = [MAX_PARTS] if shuffle_partitions(spark) > MAX_PARTS else []
         ordered = rows.repartitionByRange(*parts, *order).sortWithinPartitions(*order)
         # The first range always holds the lowest row, and that row alone has id 0.
-        heading = F.when(F.monotonically_increasing_id() == 0, header)
-        lines = ordered.select(F.concat_ws("\n", heading, record))
+        above = F.when(F.monotonically_increasing_id() == 0, header)
+        lines = ordered.select(F.concat_ws("\n", above, record))
     lines.write.option("maxRecordsPerFile", 0).text(path, lineSep="\n")
 
 
@@ -68,6 +69,11 @@ def is_header() -> Column:
     return (F.col("part") == 0) & (F.col("record_in_part") == 1)
 
 
+def _heading(column: str) -> str:
+    """A column's name as the users of the exports know it: CD_REF, PN_det, Groupe."""
+    return "Groupe" if column == "groupe" else re.sub("_DET$", "_det", column.upper())
+
+
 def _cell(field: StructField) -> Column:
     text = F.col(field.name).cast("string")
     if isinstance(field.dataType, FractionalType):

@@ -17,7 +17,7 @@ HOT_TAXON = 7
 CODES = [*v.THREAT_SCALE, "NA", "DD", "lc", "LC,NT", *BLANKS]
 REMARKS = ["a", "b", "É", "e", " ", "NA", "null", 'say "x"; y', "two\nlines", '"\r\n"', *BLANKS * 3]
 NAMES = ["Avis una", "avis  UNA", "Avis uná", "Herba", "×Herba nova", "Éra", "zeta", "Ab", *BLANKS]
-COMMON_NAMES = ["Merle, merle ,Grive", " ,, Écureuil\t roux,", "abeille", "Zèbre", ",", " ", *BLANKS]
+COMMON_NAMES = ["Merle, merle ,Grive", " ,, Élan\t roux,", "abeille", "Zèbre", ",", " ", *BLANKS]
 NATIONAL_TYPES = [
     v.NATIONAL_RED_LIST,
     v.NATIONAL_PROTECTION,
@@ -35,9 +35,10 @@ LOOKUP = [
     ("Étang", "Zone", "Est"),
     (None, "Écluse", "Est"),
     ("Est", "Écluse", "Est"),
+    ("", "Zone", "Est"),
     ("Atoll", None, "Océan"),
 ]
-PLACES = [*sorted({name for row in LOOKUP for name in row if name}), "ISERE", "Rhone Alpes", *BLANKS]
+PLACES = [*sorted({name for row in LOOKUP for name in row if name}), "ISERE", "Ecluse", *BLANKS]
 
 
 def odd_tables(seed: int) -> dict[str, list[dict]]:
@@ -98,10 +99,11 @@ def _name(rng: Random, cd_nom: int) -> dict:
 
 def _status(rng: Random) -> dict:
     national = rng.random() < 0.4
+    types = NATIONAL_TYPES if national else v.LOCAL_TYPES
     return {
         "cd_ref": _taxon(rng),
         **_classification(rng),
-        "lb_type_statut": rng.choice([*(NATIONAL_TYPES if national else v.LOCAL_TYPES) * 5, *BLANKS]),
+        "lb_type_statut": rng.choice([*types * 5, *BLANKS]),
         "lb_adm_tr": rng.choice([*v.MAINLAND * 3, "Atoll", *BLANKS] if national else PLACES),
         "code_statut": rng.choice(CODES),
         "rq_statut": rng.choice(REMARKS),

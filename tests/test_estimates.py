@@ -86,7 +86,8 @@ def test_sample_is_full_even_and_repeatable(spark, data_dir, register, tmp_path)
 
     sample = profiling.review_sample(spark, data_dir)
     drawn = tuples(sample)
-    assert Counter(row[1:3] for row in set(drawn)) == {k: min(25, len(v)) for k, v in strata.items()}
+    due = {stratum: min(25, len(rows)) for stratum, rows in strata.items()}
+    assert Counter(row[1:3] for row in set(drawn)) == due
     places = []
     for *source, size, weight in drawn:
         stratum = strata[source[1], source[2]]

@@ -16,7 +16,8 @@ from tests.tables import frame, write_tables
 
 LABELS_SQL = """
 SELECT cd_ref,
-    CASE WHEN label IS NULL THEN 'unlabelled' WHEN cd_ref % 5 = 0 THEN 'test' ELSE 'train' END, label
+    CASE WHEN label IS NULL THEN 'unlabelled' WHEN cd_ref % 5 = 0 THEN 'test' ELSE 'train' END,
+    label
 FROM taxref LEFT JOIN (
     SELECT cd_ref, max((code_statut IN ('VU', 'EN', 'CR'))::INTEGER) AS label
     FROM bdc
@@ -43,7 +44,8 @@ def test_threat_model_ranks_held_out_species(spark, data_dir, tmp_path, configur
     assert area >= 0.8
 
     dataset = Dataset(spark, str(tmp_path))
-    assert dataset.read("threat_model_quality").first().area_under_roc == pytest.approx(area, abs=0.01)
+    quality = dataset.read("threat_model_quality").first()
+    assert quality.area_under_roc == pytest.approx(area, abs=0.01)
     saved = threat_score(dict(tuples(dataset.read("threat_model"))))
     examples = species_examples(*read_tables(spark, data_dir, "taxref", "bdc"))
     assert_rows(examples.select("cd_ref", "split", "label", saved), rows)

@@ -36,8 +36,12 @@ def test_levels_follow_french_order_and_decode_exactly(spark, as_if_large):
 def test_periods_continue_across_segments(spark, as_if_large, configure):
     configure({"spark.sql.shuffle.partitions": 24})
     rng = Random(11)
+
+    def random_run():
+        return [rng.choice(["a", "b", None])] * rng.choice([1, 2, 40])
+
     states = {
-        key: [s for _ in range(runs) for s in [rng.choice(["a", "b", None])] * rng.choice([1, 2, 40])]
+        key: [code for _ in range(runs) for code in random_run()]
         for key, runs in {"hot": 40, "warm": 6, "cold": 1}.items()
     }
     events = [(key, time, code) for key in states for time, code in enumerate(states[key])]

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
-from taxaledger.plans import national, profiling, regional, threats
+from taxaledger.plans import national, profiling, regional, territory_reports, threats
+from taxaledger.sinks.dataset import Dataset
 from taxaledger.sources.tables import read_tables
+from tests.compare import assert_rows, tuples
 
 
 @pytest.fixture
@@ -44,3 +46,10 @@ def test_all_regions_are_built_together_on_the_jvm(spark, odd_dir, plan_of, job,
 @pytest.mark.parametrize("job", [profiling.review_sample, threats.top_threatened_families])
 def test_top_rows_are_cut_before_the_shuffle(spark, odd_dir, plan_of, job):
     assert re.search("WindowGroupLimit .* Partial", plan_of(job(spark, odd_dir)))
+
+
+def test_a_department_is_read_from_its_own_folder(spark, odd_dir, tmp_path, plan_of):
+    everything = tuples(territory_reports.department_status_lookup(spark, odd_dir, str(tmp_path)))
+    one = territory_reports.read_department(Dataset(spark, str(tmp_path)), "Isère")
+    assert re.search(r"PartitionFilters: \[[^]]*dep-isere", plan_of(one))
+    assert_rows(one, [row for row in everything if row[0] == "Isère"])

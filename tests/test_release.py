@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from taxaledger.cli import main
+from taxaledger.plans.regional import fauna_regional_statuses
 from taxaledger.plans.release import fauna_release, flora_release
 from taxaledger.sinks import european_csv
 from taxaledger.sinks.dataset import Dataset
@@ -82,35 +83,35 @@ FILES = {
 }
 
 FAUNA_LIST = [
-    "GROUPE=Avifaune|CD_REF=1|LRN_N=LC|LRN_N_DET=NA|LRN_H=NA, DD|LRN_H_DET=, |DO=CDO1",
-    "GROUPE=Avifaune|CD_REF=7|LRN_P=NT",
-    "GROUPE=Mammifères|CD_REF=3|DH=CDH4, CDH2|DH_DET=a, a",
-    "GROUPE=Reptiles|CD_REF=5|PN=N2|LRN=NT",
+    "Groupe=Avifaune|CD_REF=1|LRN_N=LC|LRN_N_det=NA|LRN_H=NA, DD|LRN_H_det=, |DO=CDO1",
+    "Groupe=Avifaune|CD_REF=7|LRN_P=NT",
+    "Groupe=Mammifères|CD_REF=3|DH=CDH4, CDH2|DH_det=a, a",
+    "Groupe=Reptiles|CD_REF=5|PN=N2|LRN=NT",
 ]
 
 FAUNA_REGIONS = [
     "REGION=Auvergne|CD_REF=1|LRR_N=VU|LRR_H=LC",
-    "REGION=Auvergne|CD_REF=3|LRR=NT|LRR_DET=i",
+    "REGION=Auvergne|CD_REF=3|LRR=NT|LRR_det=i",
     "REGION=Auvergne|CD_REF=6|LRR=DD",
     "REGION=Auvergne|LRR=EN|LRR_N=CR",
-    "REGION=Bretagne|CD_REF=1|LRR_N=EN|LRR_N_DET=c",
-    "REGION=Bretagne|CD_REF=3|PR=R1, R2|PR_DET=d , e|LRR=VU",
+    "REGION=Bretagne|CD_REF=1|LRR_N=EN|LRR_N_det=c",
+    "REGION=Bretagne|CD_REF=3|PR=R1, R2|PR_det=d , e|LRR=VU",
     f"REGION={PACA}|CD_REF=1|LRR_N=LC",
     f"REGION={PACA}|CD_REF=1|LRR_N=NT",
-    f"REGION={PACA}|CD_REF=4|ZNIEFF=Oui|ZNIEFF_DET=f ; g",
+    f"REGION={PACA}|CD_REF=4|ZNIEFF=Oui|ZNIEFF_det=f ; g",
     f"REGION={PACA}|LRR_N=DD",
     "REGION=Rhône-Alpes|CD_REF=1|LRR_N=VU|LRR_H=LC",
-    "REGION=Rhône-Alpes|CD_REF=3|LRR=NT|LRR_DET=i",
+    "REGION=Rhône-Alpes|CD_REF=3|LRR=NT|LRR_det=i",
     "REGION=Rhône-Alpes|CD_REF=6|LRR=DD",
     "REGION=Rhône-Alpes|LRR=EN|LRR_N=CR",
 ]
 
-FLORA_LIST = ["CD_REF=11", "CD_REF=10|LRN=VU, LC|LRN_DET=b"]
+FLORA_LIST = ["CD_REF=11", "CD_REF=10|LRN=VU, LC|LRN_det=b"]
 
 FLORA_REGIONS = [
     "REGION=Auvergne|CD_REF=10|ZNIEFF=Oui",
-    "REGION=Bretagne|CD_REF=10|PR=R3, R4|PR_DET=j, k|LRR=NT",
-    "REGION=Rhône-Alpes|CD_REF=10|PD=Ain : V01, Isère : V38a , V38b|PD_DET=h|ZNIEFF=Oui",
+    "REGION=Bretagne|CD_REF=10|PR=R3, R4|PR_det=j, k|LRR=NT",
+    "REGION=Rhône-Alpes|CD_REF=10|PD=Ain : V01, Isère : V38a , V38b|PD_det=h|ZNIEFF=Oui",
 ]
 
 
@@ -142,8 +143,17 @@ def test_fauna_release(spark, input_dir, tmp_path):
     fauna_release(spark, input_dir, str(tmp_path))
     assert exported(spark, tmp_path, "Liste") == FAUNA_LIST
     assert exported(spark, tmp_path, "Region") == FAUNA_REGIONS
-    quarantine = Dataset(spark, str(tmp_path / "staging")).read("quarantine")
-    assert_rows(quarantine.drop("line_text"), [("taxref", "taxref/liste (été).csv", 11, "wrong_width")])
+
+    staging, rebuilt = str(tmp_path / "staging"), tmp_path / "rebuilt"
+    quarantine = Dataset(spark, staging).read("quarantine").drop("line_text")
+    assert_rows(quarantine, [("taxref", "taxref/liste (été).csv", 11, "wrong_width")])
+    fauna_regional_statuses(spark, staging, str(rebuilt), as_written=True)
+    assert exported(spark, rebuilt, "Region") == [
+        *FAUNA_REGIONS[:4],
+        "REGION=Bretagne|CD_REF=1",
+        "REGION=Bretagne|CD_REF=3|PR=R1, R2|PR_det=d , e",
+        *FAUNA_REGIONS[6:],
+    ]
 
 
 def test_flora_release_restarts_after_a_stop(spark, input_dir, tmp_path, monkeypatch):
@@ -177,5 +187,5 @@ def test_settings_retire_the_standard_patches_and_add_another(spark, input_dir,
         "REGION=Auvergne|CD_REF=5|LRR=EN",
         "REGION=Auvergne|CD_REF=6|LRR=DD",
         "REGION=Bretagne|CD_REF=1|LRR_P=VU",
-        "REGION=Bretagne|CD_REF=3|PR=R1, R2|PR_DET=d , e|LRR=VU",
+        "REGION=Bretagne|CD_REF=3|PR=R1, R2|PR_det=d , e|LRR=VU",
     ]

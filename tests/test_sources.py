@@ -43,7 +43,8 @@ def test_conform_names_every_problem(spark):
 )
 def test_each_kind_has_its_own_reading_of_a_field(spark, tmp_path, kind, expected):
     delimiter = STANDARD_LAYOUT[kind].dialect.delimiter
-    lines = [delimiter.join("ABCDEF"), delimiter.join(["null", "", "NA", " x ", '"a""b"', '" null"'])]
+    fields = ["null", "", "NA", " x ", '"a""b"', '" null"']
+    lines = [delimiter.join("ABCDEF"), delimiter.join(fields)]
     delivery = open_delivery(spark, tmp_path, {(kind, "file"): lines})
     assert_rows(delivery.records(kind, "abcdef"), [("file", 2, *expected)])
 
@@ -63,7 +64,9 @@ def test_a_damaged_line_is_set_aside_without_harming_the_next(spark, tmp_path):
 
 def test_fields_agree_with_a_standard_csv_writer(spark):
     rng = Random(4)
-    records = [["".join(rng.choices('a|" é', k=rng.randint(0, 4))) for _ in "abc"] for _ in range(300)]
+    records = [
+        ["".join(rng.choices('a|" é', k=rng.randint(0, 4))) for _ in range(3)] for _ in range(300)
+    ]
     records.append(['"x' * 100_000, *[""] * 5_000])
     text = io.StringIO()
     csv.writer(text, delimiter="|").writerows(records)

@@ -21,7 +21,11 @@ STREAMS = {
     "stream_ingest_updates": (notices.take_in_notices, "status_updates", ["taxref"]),
     "stream_latest_status": (notices.maintain_latest_statuses, "status_updates", []),
     "stream_weekly_updates": (notices.maintain_weekly_counts, "status_updates", []),
-    "stream_regional_threat_alerts": (notices.raise_threat_alerts, "status_updates", ["bdc", "dep"]),
+    "stream_regional_threat_alerts": (
+        notices.raise_threat_alerts,
+        "status_updates",
+        ["bdc", "dep"],
+    ),
     "stream_national_statuses": (register.maintain_national_statuses, "bdc", []),
     "stream_znieff_by_region": (register.maintain_indicator_lists, "bdc", ["dep"]),
 }
