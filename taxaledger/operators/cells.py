@@ -21,6 +21,7 @@ from taxaledger.functions.aggregates import ordered_list
 from taxaledger.functions.constants import constant_array
 from taxaledger.functions.logic import any_of
 from taxaledger.functions.text import as_column, is_present, spell_null
+from taxaledger.operators.frames import taxon_first
 from taxaledger.vocabulary import YES
 
 # A block spans 2**16 source positions, which bounds the rows that make up one fragment.
@@ -79,7 +80,7 @@ def collapse(
 
 def fragment_key(keys: Sequence[str]) -> list[str]:
     """The columns that identify a row of `cell_fragments`."""
-    return [*_taxon_first(keys), "lane", "block", "distinct_value"]
+    return [*taxon_first(keys), "lane", "block", "distinct_value"]
 
 
 def cell_fragments(rows: DataFrame, keys: Sequence[str], cells: Sequence[Cell]) -> DataFrame:
@@ -129,7 +130,7 @@ def join_fragments(
     if count_as:
         columns.append(F.col("rows").alias(count_as))
     return (
-        fragments.groupBy(*_taxon_first(keys))
+        fragments.groupBy(*taxon_first(keys))
         .agg(ordered_list("texts", "first_ord").alias("pieces"), F.sum("source_rows").alias("rows"))
         .select(*keys, *columns)
     )
@@ -157,8 +158,3 @@ def _joined(pieces: Column, cell: Cell) -> Column:
     """Join the cell's field over an array of structs; null if it is null in all of them."""
     texts = pieces[cell.name]
     return F.when(F.array_max(texts).isNotNull(), F.array_join(texts, cell.separator))
-
-
-def _taxon_first(keys: Sequence[str]) -> list[str]:
-    """List aggregates sort by their keys, which is much faster if the first is selective."""
-    return sorted(keys, key=lambda key: key != "cd_ref")

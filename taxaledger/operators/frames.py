@@ -32,6 +32,11 @@ def stack_tagged(tables: Mapping[str, DataFrame], tag: str) -> DataFrame:
     return stack(rows.withColumn(tag, F.lit(name)) for name, rows in tables.items())
 
 
+def taxon_first(keys: Sequence[str]) -> list[str]:
+    """Keys in the order in which Spark sorts and groups them fastest: the most selective first."""
+    return sorted(keys, key=lambda key: key != "cd_ref")
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], size: int
 ) -> DataFrame:

@@ -80,20 +80,21 @@ def match_entries(entries: DataFrame, taxref: DataFrame) -> DataFrame:
     The first way that finds any name decides: the id, the name with its author, the bare name.
     An entry that it leads to several taxa is not guessed at and gets no `cd_ref`.
     """
-    ways = {
-        "id": ("cd_nom", F.col("cd_nom")),
-        "full_name": ("cited", normalise_name("nom_complet")),
-        "name": ("cited", normalise_name("lb_nom")),
-    }
-    matched = entries.withColumn("cited", blank_to_null(normalise_name("nom_cite")))
-    for way, (key, spelling) in ways.items():
-        found = F.struct(
-            F.lit(way).alias("way"),
-            F.count_distinct("cd_ref").alias("taxa"),
-            F.min("cd_ref").alias("taxon"),
-        )
-        matched = lookup(matched, taxref.groupBy(spelling.alias(key)).agg(found.alias(way)), key)
-    match = F.coalesce(*ways)
+    cited = entries.withColumn("cited", blank_to_null(normalise_name("nom_cite")))
+    one_taxon = [F.lit(1).cast("bigint").alias("taxa"), F.col("cd_ref").alias("taxon")]
+    by_id = taxref.select("cd_nom", F.struct(F.lit("id").alias("way"), *one_taxon).alias("by_id"))
+
+    ways = {"full_name": normalise_name("nom_complet"), "name": normalise_name("lb_nom")}
+    spellings = taxref.withColumns(ways).unpivot("cd_ref", list(ways), "way", "cited")
+    by_name = (
+        lookup(spellings, cited.select("cited").distinct(), "cited", "left_semi")
+        .groupBy("cited", "way")
+        .agg(F.count_distinct("cd_ref").alias("taxa"), F.min("cd_ref").alias("taxon"))
+        .groupBy("cited")
+        .agg(F.min_by(F.struct("way", "taxa", "taxon"), F.col("way") == "name").alias("by_name"))
+    )
+    matched = lookup(lookup(cited, by_id, "cd_nom"), by_name, "cited")
+    match = F.coalesce("by_id", "by_name")
     return matched.select(
         *entries.columns,
         "cited",

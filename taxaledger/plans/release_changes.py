@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxaledger.functions.aggregates import code_set
+from taxaledger.functions.aggregates import ordered_list
 from taxaledger.functions.logic import all_matches, first_match, holds
 from taxaledger.functions.statuses import STATUS_KEY, category
 from taxaledger.functions.text import blank_to_null
@@ -61,7 +61,9 @@ def status_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     rows = {name: F.sum(F.when(is_code, F.col(name))) for name in releases}
-    codes = {name: code_set(value, is_code & (F.col(name) > 0)) for name in releases}
+    per_release = F.struct(*(F.when(F.col(name) > 0, value).alias(name) for name in releases))
+    all_codes = ordered_list(per_release, value, is_code)
+    codes = {name: F.array_join(all_codes[name], ", ") for name in releases}
     in_one_release = value.isNotNull() & (F.least("old", "new") == 0)
     change = first_match(
         {

@@ -20,6 +20,7 @@ from taxaledger.operators.cells import (
     join_fragments,
     remarks,
 )
+from taxaledger.operators.frames import taxon_first
 from taxaledger.operators.territories import spread_over_regions
 from taxaledger.plans.checklists import FAUNA, FLORA
 from taxaledger.plans.national import national_statuses
@@ -47,7 +48,7 @@ def maintain_cells(
     result = UpsertTable(dataset / "cells", keys)
 
     def write_batch(changed: DataFrame, batch: int) -> None:
-        touched = fragments.write(changed, batch).select(*keys)
+        touched = fragments.write(changed, batch).select(*taxon_first(keys))
         assembled = join_fragments(fragments.read(among=touched), keys, cells, "status_rows")
         result.write(finish(assembled), batch)
 

@@ -64,9 +64,10 @@ class UpsertTable:
                     break
         changes = _read_parts(self.dataset, parts)
         if among is not None:
-            key = F.struct(*among.columns)
-            wanted = among.distinct().select(key.alias("_wanted"))
-            changes = changes.join(wanted, key == F.col("_wanted"), "left_semi")
+            wanted = among.distinct()
+            agree = [changes[name].eqNullSafe(wanted[name]) for name in among.columns]
+            # This one shuffle serves the window below and a caller that groups by these columns.
+            changes = changes.join(wanted, agree, "left_semi").repartition(*among.columns)
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH)))
         current = (F.col("_age") == 1) & ~F.col(_DELETED)
         return changes.withColumn("_age", age).where(current).drop("_age")

@@ -1,5 +1,7 @@
 """Every job that has an SQL statement returns exactly what the statement says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from taxaledger.catalog import jobs
@@ -35,17 +37,31 @@ JOIN_HEAVY = [
 ]
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_on_awkward_rows(spark, odd_dir, name):
-    assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, spec_sql(name))
+def check(spark, data_dir, name):
+    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, spec_sql(name))
+
+
+@pytest.fixture(scope="class")
+def checks(request, spark, odd_dir):
+    """A class's selected checks, run side by side, as tiny jobs spend their time on planning."""
+    selected = (item for item in request.session.items if item.cls is request.cls)
+    names = (item.callspec.params["name"] for item in selected)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(check, spark, odd_dir, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestAwkwardRows:
+    @pytest.mark.parametrize("name", JOBS)
+    def test_job(self, checks, name):
+        checks[name].result()
 
 
 @pytest.mark.parametrize("name", PUBLISHED)
 def test_published_table_on_sample_release(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, spec_sql(name))
+    check(spark, str(data_root / "sf0.01"), name)
 
 
 @pytest.mark.parametrize("name", JOIN_HEAVY)
 def test_job_without_broadcasts(spark, odd_dir, as_if_large, name):
-    assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, spec_sql(name))
+    check(spark, odd_dir, name)
