@@ -64,9 +64,10 @@ def lookup(
         return facts.join(dimension, keys, how)
 
     is_hot, salts = key_hash.isin(hot_hashes), _salt_count(facts)
-    # Unlike a random number, the partition id is the same when a lost task is run again, and
-    # unlike a hash of the row it also separates identical rows.
-    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    # A random salt would change when a lost task is run again. A row's ids do not, and neither
+    # does its partition, which separates even identical rows.
+    ids = (name for name, data_type in facts.dtypes if data_type == "bigint")
+    own_salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *ids), salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
         facts.withColumn(_SALT, own_salt)

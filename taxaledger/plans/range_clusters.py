@@ -20,7 +20,7 @@ from taxaledger.sources.tables import read_tables
 from taxaledger.vocabulary import REGIONAL_TYPES
 from taxaledger.workspace import materialize, materialize_and_count
 
-_PROFILES_PER_TASK = 50_000
+_PROFILES_PER_TASK = 4_000
 _SEED = 1
 
 

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT file_kind, file_name, header, CASE
         WHEN line_no <= 1 THEN NULL
         WHEN text = '' THEN 'empty'
@@ -28,5 +28,5 @@ SELECT file_kind, file_name,
             'cd_nom', 'lrr_n', 'lrr_n_det', 'lrr_h', 'lrr_h_det', 'lrr_p', 'lrr_p_det']
         ELSE []
     END IF NOT list_contains(coalesce(header, []), name)]) AS missing_columns
-FROM judged
+FROM checked
 GROUP BY file_kind, file_name, header

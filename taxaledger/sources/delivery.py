@@ -1,6 +1,6 @@
 """A delivery: the sources as delimited text, in any number of files per kind.
 
-Each file has its own header, column order and quoting. Every line is judged alone, so a damaged
+Each file has its own header, column order and quoting. Every line is checked alone, so a damaged
 one never affects its neighbours.
 """
 
@@ -118,7 +118,7 @@ class Delivery:
         `fault` is null for a sound line. `per_file` adds columns computed once from each header.
         """
         fields = self._per_delimiter(lambda dialect: dialect.fields(F.col("line_text")))
-        return self._judge(self.lines, self.headers.withColumns(per_file), fields)
+        return self._check(self.lines, self.headers.withColumns(per_file), fields)
 
     def unsound_lines(self) -> DataFrame:
         """The lines that give no record, with the `reason`."""
@@ -144,13 +144,13 @@ class Delivery:
             for place, name in places.items()
         )
         return (
-            self._judge(lines, headers, dialect.fields(F.col("line_text")))
+            self._check(lines, headers, dialect.fields(F.col("line_text")))
             .where(F.col("fault").isNull())
             .select("file_name", "line_no", *values)
         )
 
     @staticmethod
-    def _judge(lines: DataFrame, headers: DataFrame, fields: Column) -> DataFrame:
+    def _check(lines: DataFrame, headers: DataFrame, fields: Column) -> DataFrame:
         # Exploding a one-element array keeps Catalyst from copying the split into each test of it.
         body = lines.where(F.col("line_no") > 1).withColumn("fields", F.explode(F.array(fields)))
         fault = first_failure(

@@ -31,8 +31,24 @@ from taxaledger.workspace import materialize
 
 OK = "ok"
 
+_REPEAT_SHARES = 1_024
 
-def judge_notices(notices: DataFrame, taxref: DataFrame) -> DataFrame:
+
+def drop_repeats(notices: DataFrame) -> DataFrame:
+    """Let each notice through once.
+
+    Deduplicating a stream does nothing before its shuffle, so a flood of copies of one notice
+    would reach a single task. They are thinned out in several tasks first.
+    """
+    return (
+        notices.withColumn("share", F.spark_partition_id() % _REPEAT_SHARES)
+        .dropDuplicates(["update_id", "share"])
+        .drop("share")
+        .dropDuplicates(["update_id"])
+    )
+
+
+def vet_notices(notices: DataFrame, taxref: DataFrame) -> DataFrame:
     """Add each notice's `verdict`, whether it is `late` and, if it is ok, its accepted taxon."""
     taxa = taxref.selectExpr("cd_nom AS cd_ref", "cd_ref AS accepted_id", "regne")
     verdict = F.coalesce(
@@ -55,11 +71,11 @@ def take_in_notices(
     accepted, quarantine = AppendTable(dataset / "accepted"), AppendTable(dataset / "quarantine")
 
     def write_batch(new: DataFrame, batch: int) -> None:
-        judged = judge_notices(materialize(new, "notices"), taxref)
-        accepted.write(judged.where(F.col("verdict") == OK), batch)
-        quarantine.write(judged.where(F.col("verdict") != OK), batch)
+        vetted = vet_notices(materialize(new, "notices"), taxref)
+        accepted.write(vetted.where(F.col("verdict") == OK), batch)
+        quarantine.write(vetted.where(F.col("verdict") != OK), batch)
 
-    catch_up(notices.dropDuplicates(["update_id"]), dataset, write_batch)
+    catch_up(drop_repeats(notices), dataset, write_batch)
     return accepted, quarantine
 
 
@@ -82,9 +98,7 @@ def maintain_weekly_counts(notices: DataFrame, dataset: Dataset) -> UpsertTable:
     keys = ["week_start", "lb_type_statut"]
     weeks = UpsertTable(dataset / "weeks", keys)
     counts = (
-        notices.where(notice_fault().isNull())
-        .drop("rq_statut")
-        .dropDuplicates(["update_id"])
+        drop_repeats(notices.where(notice_fault().isNull()).drop("rq_statut"))
         .withColumn("week_start", week_of_issue())
         .groupBy(*keys)
         .agg(
@@ -114,7 +128,7 @@ def raise_threat_alerts(
 
     threatening = sets_status() & is_type(REGIONAL_RED_LIST) & is_threatened()
     ratings = notices.where(notice_fault().isNull() & threatening).drop("rq_statut")
-    catch_up(ratings.dropDuplicates(["update_id"]), dataset, write_batch)
+    catch_up(drop_repeats(ratings), dataset, write_batch)
     return alerts
 
 
@@ -125,8 +139,8 @@ def stream_ingest_updates(
     dataset = Dataset(spark, output_dir) / "notices"
     taxref = read_table(spark, data_dir, "taxref")
     accepted, quarantine = take_in_notices(_archive(data_dir, dataset), taxref, dataset)
-    judged = accepted.read().unionByName(quarantine.read())
-    return judged.select("update_id", "verdict", "accepted_id", "regne", "late")
+    vetted = accepted.read().unionByName(quarantine.read())
+    return vetted.select("update_id", "verdict", "accepted_id", "regne", "late")
 
 
 def stream_latest_status(

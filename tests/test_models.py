@@ -1,4 +1,4 @@
-"""Models, judged on held-out rows or against a direct computation."""
+"""Models, scored on held-out rows or against a direct computation."""
 
 import numpy as np
 import pytest
