@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from taxaledger.plans.indicator_lists import suggest_indicators
+from taxaledger.plans.indicator_lists import suggest_indicators, suggest_znieff_regions
 from taxaledger.plans.range_clusters import cluster_taxa_by_range
 from taxaledger.plans.threat_model import predict_threat, species_examples, threat_score
 from taxaledger.sinks.dataset import Dataset
@@ -71,7 +71,15 @@ def test_threat_model_without_labels_is_undecided(spark, tmp_path):
     assert_rows(predict_threat(spark, data_dir), [(1, "unlabelled", None, 0.5)])
 
 
-def test_clusters_explain_the_ranges(spark, data_dir, tmp_path, configure):
+def test_threat_model_on_awkward_rows(spark, odd_dir):
+    scored = predict_threat(spark, odd_dir)
+    assert_rows(scored.drop("score"), tuples(run_sql(odd_dir, LABELS_SQL)))
+    assert all(0 <= score <= 1 for *_, score in tuples(scored))
+
+
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
+def test_clusters_explain_the_ranges(spark, request, tables, tmp_path, configure):
+    data_dir = request.getfixturevalue(tables)
     held = f"""
         SELECT DISTINCT cd_ref, region FROM ({spec_sql("statuses_by_region")})
         WHERE matched_level <> 'department' AND cd_ref IS NOT NULL
@@ -123,3 +131,33 @@ def test_suggestions_recover_hidden_indicator_listings(spark, data_dir):
     assert not suggested & (listings - hidden)
     by_chance = len(hidden) / (regions * taxa - len(listings - hidden))
     assert len(suggested & hidden) / len(suggested) >= 8 * by_chance
+
+
+def test_a_region_is_offered_what_its_like_lists(spark, tmp_path):
+    coast, peaks, absent, synonym = range(1, 31), range(31, 61), 61, 62
+    lists = {
+        "Côte nord": [*coast, absent, synonym, None, 1, 1],
+        "Côte sud": coast[1:],
+        "Monts est": peaks,
+        "Monts ouest": peaks[1:],
+        "Nulle part": coast,
+        None: peaks,
+    }
+    listings = [(place, taxon) for place, taxa in lists.items() for taxon in taxa]
+    data_dir = write_tables(
+        tmp_path,
+        dep=[{"ord": n, "anc_reg": region} for n, region in enumerate(list(lists)[:4])],
+        bdc=[
+            {"ord": n, "cd_ref": taxon, "lb_type_statut": INDICATOR, "lb_adm_tr": place}
+            for n, (place, taxon) in enumerate(listings)
+        ],
+        taxref=[
+            *({"cd_nom": taxon, "cd_ref": taxon, "fr": "P"} for taxon in [*coast, *peaks]),
+            {"cd_nom": absent, "cd_ref": absent, "fr": "A"},
+            {"cd_nom": synonym, "cd_ref": 1, "fr": "P"},
+        ],
+    )
+    likely = suggest_znieff_regions(spark, data_dir).where(F.col("score") > 0.5)
+    assert_rows(
+        likely.select("region", "position", "cd_ref"), [("Côte sud", 1, 1), ("Monts ouest", 1, 31)]
+    )
