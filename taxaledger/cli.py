@@ -1,6 +1,7 @@
 """The command line: list the jobs, or run one from an input folder to an output folder."""
 
 import argparse
+import sys
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -17,14 +18,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     available = jobs()
     arguments = _parser(available).parse_args(argv)
     if arguments.command == "list":
-        for name, job in available.items():
-            print(f"{name:36}{purpose(job)}")
+        sys.stdout.write("".join(f"{name:36}{purpose(job)}\n" for name, job in available.items()))
         return
     settings = load_settings(arguments.settings) if arguments.settings else {}
     spark = build_session(arguments.master)
     dataset = run_job(spark, available[arguments.job], arguments.input, arguments.output, settings)
-    for name in dataset.names():
-        print(f"{name}: {dataset.path(name)}")
+    for name in dataset.folder.names():
+        path = dataset.path(name) if dataset.has(name) else (dataset.folder / name).path
+        print(f"{name}: {path}")
 
 
 def run_job(

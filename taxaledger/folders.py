@@ -6,6 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+# What Java calls the file name encoding of the C and POSIX locales.
+_ASCII = ("ANSI_X3.4-1968", "US-ASCII")
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -40,6 +43,11 @@ class Folder:
         _, qualified = self._locate(system.makeQualified(path).toString())
         return qualified.toUri().toString()
 
+    def shows_accented_names(self) -> bool:
+        """False for a local folder if Java runs in a locale in which listings omit such names."""
+        encoding = self.spark._jvm.System.getProperty("sun.jnu.encoding")
+        return encoding not in _ASCII or not self.uri().startswith("file:")
+
     def _locate(self, location: str):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

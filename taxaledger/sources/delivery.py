@@ -106,6 +106,8 @@ class Delivery:
         if folder.has("delivery_lines.parquet"):
             lines = read_table(spark, input_dir, "delivery_lines")
             return cls(lines.where(F.col("file_kind").isin(*kinds)) if kinds else lines, layout)
+        if not folder.shows_accented_names():
+            raise RuntimeError("files with accented names would be skipped; set LC_ALL=C.UTF-8")
         kinds = kinds or [kind for kind in layout if layout[kind].pattern or folder.has(kind)]
         if not kinds:
             raise FileNotFoundError(f"{input_dir} holds no delivery")
@@ -176,4 +178,6 @@ class Delivery:
 
 def _read_files(folder: Folder, name: str, kind: FileKind) -> DataFrame:
     lines = read_lines(folder, kind.pattern or name)
+    if lines.isEmpty():
+        raise FileNotFoundError(f"{folder.path} holds no {name} file with any content")
     return join_continued_lines(lines) if kind.multiline else lines

@@ -14,6 +14,8 @@ from tests.tables import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # Several tests use accented file names, which Java can handle only in a UTF-8 locale.
+    os.environ["LC_ALL"] = "C.UTF-8"
     session = build_session(
         "local[*]",
         {

@@ -106,3 +106,19 @@ def test_multiline_records_keep_their_first_line_number(spark, tmp_path):
 def test_a_folder_without_a_delivery_is_reported(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no delivery"):
         Delivery.open(spark, str(tmp_path))
+
+
+def test_a_kind_without_files_stops_the_job(spark, tmp_path):
+    (tmp_path / "lrn_n").mkdir()
+    with pytest.raises(FileNotFoundError, match="no lrn_n file"):
+        Delivery.open(spark, str(tmp_path), ["lrn_n"])
+
+
+def test_a_locale_that_hides_accented_files_stops_the_job(spark, tmp_path):
+    system = spark._jvm.System
+    encoding = system.setProperty("sun.jnu.encoding", "ANSI_X3.4-1968")
+    try:
+        with pytest.raises(RuntimeError, match="accented names"):
+            Delivery.open(spark, str(tmp_path))
+    finally:
+        system.setProperty("sun.jnu.encoding", encoding)
