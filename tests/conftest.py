@@ -1,13 +1,13 @@
 """Fixtures shared by all tests."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from taxaledger.operators import cells, joins, territories
 from taxaledger.session import build_session
-from taxaledger.sources import delivery
+from tests.conditions import large_table_paths, session_settings
 from tests.odd_tables import odd_tables
 from tests.tables import write_tables
 
@@ -49,28 +49,12 @@ def odd_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    original = {}
-
-    def change(settings: dict[str, object]) -> None:
-        for key, value in settings.items():
-            original.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in original.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(session_settings(spark, settings))
 
 
 @pytest.fixture
-def as_if_large(configure, monkeypatch):
-    """Send small tables down the paths meant for large ones: no broadcasts, many partitions."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-        }
-    )
-    monkeypatch.setattr(territories, "TERRITORY_BROADCAST_BYTES", -1)
-    monkeypatch.setattr(delivery, "HEADER_BROADCAST_BYTES", -1)
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
-    monkeypatch.setattr(cells, "BLOCK_BITS", 4)
+def as_if_large(spark):
+    """Treat the tables of one test as if they were large."""
+    with large_table_paths(spark):
+        yield

@@ -7,6 +7,7 @@ import pytest
 from taxaledger.catalog import jobs
 from taxaledger.specs import spec_sql
 from tests.compare import assert_matches_sql
+from tests.conditions import large_table_paths
 
 # Estimates, samples and models have no single right answer, and have tests of their own.
 WITHOUT_SQL = {
@@ -20,8 +21,12 @@ WITHOUT_SQL = {
 }
 JOBS = {name: job for name, job in jobs().items() if name not in WITHOUT_SQL}
 
-PUBLISHED = ["fauna_national_list", "flora_national_list"]
-PUBLISHED += ["fauna_regional_statuses", "flora_regional_statuses"]
+PUBLISHED = [
+    "fauna_national_list",
+    "flora_national_list",
+    "fauna_regional_statuses",
+    "flora_regional_statuses",
+]
 
 # Between them these use every way in which a join falls back when its side cannot be broadcast.
 JOIN_HEAVY = [
@@ -37,31 +42,48 @@ JOIN_HEAVY = [
 ]
 
 
-def check(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, spec_sql(name))
+def started_checks(request, spark, data_dir):
+    """Run a class's selected checks side by side, as tiny jobs spend their time on planning."""
 
+    def check(name):
+        assert_matches_sql(JOBS[name](spark, data_dir), data_dir, spec_sql(name))
 
-@pytest.fixture(scope="class")
-def checks(request, spark, odd_dir):
-    """A class's selected checks, run side by side, as tiny jobs spend their time on planning."""
     selected = (item for item in request.session.items if item.cls is request.cls)
     names = (item.callspec.params["name"] for item in selected)
-    pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(check, spark, odd_dir, name) for name in names}
+    pool = ThreadPoolExecutor(5)
+    yield {name: pool.submit(check, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture(scope="class")
+def on_awkward_rows(request, spark, odd_dir):
+    yield from started_checks(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="class")
+def on_sample_release(request, spark, data_root):
+    yield from started_checks(request, spark, str(data_root / "sf0.01"))
+
+
+@pytest.fixture(scope="class")
+def without_broadcasts(request, spark, odd_dir):
+    with large_table_paths(spark):
+        yield from started_checks(request, spark, odd_dir)
+
+
 class TestAwkwardRows:
     @pytest.mark.parametrize("name", JOBS)
-    def test_job(self, checks, name):
-        checks[name].result()
+    def test_job(self, on_awkward_rows, name):
+        on_awkward_rows[name].result()
 
 
-@pytest.mark.parametrize("name", PUBLISHED)
-def test_published_table_on_sample_release(spark, data_root, name):
-    check(spark, str(data_root / "sf0.01"), name)
+class TestSampleRelease:
+    @pytest.mark.parametrize("name", PUBLISHED)
+    def test_job(self, on_sample_release, name):
+        on_sample_release[name].result()
 
 
-@pytest.mark.parametrize("name", JOIN_HEAVY)
-def test_job_without_broadcasts(spark, odd_dir, as_if_large, name):
-    check(spark, odd_dir, name)
+class TestWithoutBroadcasts:
+    @pytest.mark.parametrize("name", JOIN_HEAVY)
+    def test_job(self, without_broadcasts, name):
+        without_broadcasts[name].result()
