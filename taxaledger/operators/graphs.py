@@ -66,10 +66,12 @@ def trace_paths(
         "seen": F.coalesce(F.array_union("seen", "onward.seen"), "seen"),
         **{name: F.coalesce(name, f"onward.{name}") for name in nearest},
     }
+    # Most rows of a tree are leaves. Only the others are doubled; all then take a single step.
+    linked_to = start.join(start.select(F.col("next").alias("id")).distinct(), "id", "left_semi")
+    finished = _double_walks(linked_to, extended, sees_loops=True)
+    walks = stack([start.where(~_is_open()), _extend(start, finished, extended)])
     path = F.slice("seen", 2, F.size("seen"))
-    return _double_walks(start, extended, sees_loops=True).select(
-        F.col("id").alias(key), path.alias("path"), "ending", *nearest
-    )
+    return walks.select(F.col("id").alias(key), path.alias("path"), "ending", *nearest)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -92,36 +94,45 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _double_walks(start: DataFrame, extended: Mapping[str, Column], sees_loops: bool) -> DataFrame:
-    """Append to each open walk the walk of the row it has arrived at, until all have ended.
-
-    A walk has an `id`, the `next` id to visit and an `ending`, which is null while it is open.
-    `extended` computes its other columns from its own and those of the struct `onward`.
+    """Extend the walks by each other, which doubles their length, until all have ended.
 
     Unless the walks see their loops themselves, those still open after a pass in which none ended
     are returned open: of all walks that lead to an end, the closest always gets there in one pass.
     """
-    is_open = F.col("ending").isNull()
-    arrival = {
-        "next": F.col("onward.next"),
-        "ending": F.when(F.col("onward").isNull(), BROKEN).otherwise(F.col("onward.ending")),
-    }
+    is_open = _is_open()
     walks, open_walks = materialize_and_count(start, "walks", is_open)
     ended: list[DataFrame] = []
     while open_walks:
-        onward = stack([*ended, walks]).select(
-            F.col("id").alias("next"), F.struct(*start.drop("id").columns).alias("onward")
-        )
-        longer = lookup(walks.where(is_open), onward, "next").withColumns(arrival)
+        longer = _extend(walks, stack([*ended, walks]), extended)
         ended.append(walks.where(~is_open))
-        walks, still_open = materialize_and_count(
-            longer.withColumns(extended).drop("onward"), "walks", is_open
-        )
+        walks, still_open = materialize_and_count(longer, "walks", is_open)
         if still_open == open_walks and not sees_loops:
             break
         open_walks = still_open
     return stack([*ended, walks])
 
 
+def _extend(walks: DataFrame, others: DataFrame, extended: Mapping[str, Column]) -> DataFrame:
+    """Append to each open walk the one of `others` that starts where it has arrived.
+
+    A walk has an `id`, the `next` id to visit and an `ending`, which is null while it is open.
+    `extended` computes its other columns from its own and those of the struct `onward`.
+    """
+    onward = others.select(
+        F.col("id").alias("next"), F.struct(*others.drop("id").columns).alias("onward")
+    )
+    arrival = {
+        "next": F.col("onward.next"),
+        "ending": F.when(F.col("onward").isNull(), BROKEN).otherwise(F.col("onward.ending")),
+    }
+    joined = lookup(walks.where(_is_open()), onward, "next")
+    return joined.withColumns(arrival).withColumns(extended).drop("onward")
+
+
+def _is_open() -> Column:
+    return F.col("ending").isNull()
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Reattach each edge from its low end to the lowest neighbour of that end."""
     lowest = edges.groupBy(F.col("high").alias("end")).agg(F.min("low").alias("lowest"))

@@ -46,7 +46,8 @@ def lookup(
 
     A dimension that is small enough is broadcast. Otherwise the frequent keys of the facts are
     found first, their rows are spread over many tasks and their dimension rows copied to each. If
-    it is the facts that are small, only the dimension rows that they need are shuffled.
+    it is the facts that are small, only the dimension rows that they need are shuffled. A stream
+    cannot be searched for frequent keys, so look up each of its batches where that matters.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from taxaledger.functions.aggregates import ordered_list, sorted_set
 from taxaledger.functions.logic import holds
-from taxaledger.functions.statuses import category, is_threatened, is_type, severity
+from taxaledger.functions.statuses import STATUS_KEY, category, is_threatened, is_type, severity
 from taxaledger.functions.text import fold_name, labelled
 from taxaledger.operators.cells import collapse
 from taxaledger.operators.numbering import number_rows
@@ -25,6 +25,7 @@ from taxaledger.sources.tables import read_tables
 from taxaledger.vocabulary import (
     DEPARTMENTAL_PROTECTION,
     INDICATOR,
+    LOCAL_TYPES,
     PLANTS,
     REGIONAL_PROTECTION,
     REGIONAL_RED_LIST,
@@ -100,21 +101,25 @@ def department_status_lookup(
 ) -> DataFrame:
     """Publish what holds for each taxon in each department, one folder per department."""
     bdc, dep = read_tables(spark, data_dir, "bdc", "dep")
-    red_list_severity = F.when(is_type(REGIONAL_RED_LIST), severity())
-    statuses = bdc.where(F.col("cd_ref").isNotNull()).withColumn("severity", red_list_severity)
-    local = (
+    statuses = (
+        bdc.where(is_type(*LOCAL_TYPES) & F.col("cd_ref").isNotNull())
+        .groupBy(*STATUS_KEY)
+        .agg(F.max(F.when(is_type(REGIONAL_RED_LIST), severity())).alias("severity"))
+        # Gathering each taxon's statuses now spares shuffling them once per department.
+        .repartition("cd_ref")
+        .join(national_standing(bdc).select("cd_ref", "protected"), "cd_ref", "left")
+    )
+    table = (
         join_territories(statuses, department_scopes(dep), SCOPE_KEY)
         .groupBy("department", "cd_ref")
         .agg(
+            F.bool_or(holds("protected")).alias("pn"),
             F.bool_or(is_type(REGIONAL_PROTECTION)).alias("pr"),
             F.bool_or(is_type(DEPARTMENTAL_PROTECTION)).alias("pd"),
             F.bool_or(is_type(INDICATOR)).alias("znieff"),
             category(F.max("severity")).alias("lrr"),
         )
     )
-    table = local.join(national_standing(bdc), "cd_ref", "left").select(
-        "department", "cd_ref", holds("protected").alias("pn"), "pr", "pd", "znieff", "lrr"
-    )
     # Rebalancing gives a department a few full files, and still splits a large one.
     filed = table.withColumn("folder", _folder_of(F.col("department"))).hint("rebalance", "folder")
     return Dataset(spark, output_dir).replace(DEPARTMENT_TABLE, filed, ["folder"]).drop("folder")
