@@ -86,12 +86,13 @@ def match_entries(entries: DataFrame, taxref: DataFrame) -> DataFrame:
 
     ways = {"full_name": normalise_name("nom_complet"), "name": normalise_name("lb_nom")}
     spellings = taxref.withColumns(ways).unpivot("cd_ref", list(ways), "way", "cited")
+    precedence = F.array_position(F.lit(list(ways)), F.col("way"))
     by_name = (
         lookup(spellings, cited.select("cited").distinct(), "cited", "left_semi")
         .groupBy("cited", "way")
         .agg(F.count_distinct("cd_ref").alias("taxa"), F.min("cd_ref").alias("taxon"))
         .groupBy("cited")
-        .agg(F.min_by(F.struct("way", "taxa", "taxon"), F.col("way") == "name").alias("by_name"))
+        .agg(F.min_by(F.struct("way", "taxa", "taxon"), precedence).alias("by_name"))
     )
     matched = lookup(lookup(cited, by_id, "cd_nom"), by_name, "cited")
     match = F.coalesce("by_id", "by_name")

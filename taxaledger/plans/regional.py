@@ -141,6 +141,7 @@ def build_fauna_regions(
         *indicator_cells(),
     ]
     if as_written:
+        # This cell is never published; it only gives such taxa their row.
         cells.append(flag("hidden_red_list", is_type(REGIONAL_RED_LIST) & ~shown))
     table = collapse(animals, REGION_KEY, cells)
 

@@ -77,6 +77,14 @@ def test_a_backfill_takes_several_batches_and_a_rerun_adds_none(spark, odd_dir,
     assert len(Dataset(spark, str(tmp_path / "weekly_counts" / "weeks")).names()) == 3
 
 
+def test_a_table_of_many_files_is_streamed_in_place(spark, odd_dir, tmp_path):
+    archive = read_table(spark, odd_dir, "status_updates").repartition(6)
+    archive.write.parquet(str(tmp_path / "status_updates.parquet"))
+    latest = notices.stream_latest_status(spark, str(tmp_path), str(tmp_path / "output"))
+    assert_rows(latest, tuples(run_sql(odd_dir, spec_sql("stream_latest_status"))))
+    assert not list(tmp_path.glob("output/*/feed"))
+
+
 def test_a_batch_written_twice_counts_once(spark, tmp_path):
     table = AppendTable(Dataset(spark, str(tmp_path)))
     for batch in (0, 1, 1):
