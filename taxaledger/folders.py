@@ -1,7 +1,8 @@
-"""Listings and marker files on any file system that Spark can write to."""
+"""Listings and small files on any file system that Spark can write to."""
 
 from __future__ import annotations
 
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -34,8 +35,13 @@ class Folder:
 
     def mark(self, name: str) -> None:
         """Create the empty file `name`, which must not exist yet."""
+        self.create(name, b"")
+
+    def create(self, name: str, content: bytes) -> None:
+        """Write the small file `name`, which must not exist yet."""
         system, path = self._locate((self / name).path)
-        system.create(path, False).close()
+        with closing(system.create(path, False)) as stream:
+            stream.write(content)
 
     def uri(self) -> str:
         """The absolute, percent-encoded URI under which file scans report this folder."""

@@ -21,18 +21,26 @@ _SALT = "_salt"
 
 
 def fits_broadcast(rows: DataFrame, limit: int | None = None) -> bool:
-    """Whether Spark's size estimate, taken from file sizes, is within `limit` bytes.
+    """Whether the rows take at most `limit` bytes, by default the session's broadcast threshold.
 
-    The limit defaults to the session's `spark.sql.autoBroadcastJoinThreshold`.
+    Spark's estimate comes from compressed file sizes. That is enough to rule a broadcast out, but
+    text may unpack to a thousand times as much, so rows with text or arrays are then measured.
     """
     if limit is None:
-        limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+        limit = _broadcast_threshold(rows)
+    return _estimated_bytes(rows) <= limit and _variable_bytes(rows) <= limit
 
 
 def measured(rows: DataFrame) -> DataFrame:
     """Store rows that look too large to broadcast, since estimates ignore filters and grouping."""
-    return rows if fits_broadcast(rows) else materialize(rows, "measured")
+    return rows if _looks_small(rows) else materialize(rows, "measured")
+
+
+def shuffle_join(
+    left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join tables without frequent keys, and broadcast neither, however small its files look."""
+    return left.join(right.hint("merge"), keys if isinstance(keys, str) else list(keys), how)
 
 
 def lookup(
@@ -41,13 +49,16 @@ def lookup(
     keys: str | Sequence[str],
     how: str = "left",
     broadcast_limit: int | None = None,
+    frequency: str | None = None,
 ) -> DataFrame:
     """Join `facts`, in which one key may be very frequent, to a `dimension` on equal keys.
 
     A dimension that is small enough is broadcast. Otherwise the frequent keys of the facts are
-    found first, their rows are spread over many tasks and their dimension rows copied to each. If
-    it is the facts that are small, only the dimension rows that they need are shuffled. A stream
-    cannot be searched for frequent keys, so look up each of its batches where that matters.
+    found first, their rows are spread over many tasks and their dimension rows copied to each.
+    Finding them takes a pass over the facts, unless `frequency` names a column of the dimension
+    that counts each key's facts. If it is the facts that are few, only the dimension rows that
+    they need are shuffled. A stream cannot be searched for frequent keys, so look up each of its
+    batches where that matters.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
@@ -55,26 +66,28 @@ def lookup(
     if fits_broadcast(dimension, broadcast_limit):
         return facts.join(F.broadcast(dimension), keys, how)
     if facts.isStreaming:
-        return facts.join(dimension, keys, how)
-    if fits_broadcast(facts):
-        dimension = dimension.join(F.broadcast(facts.select(*keys).distinct()), keys, "left_semi")
+        return shuffle_join(facts, dimension, keys, how)
 
     key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
-    hot_hashes = _most_frequent(facts, key_hash)
+    if frequency:
+        counts = dimension.select(key_hash.alias("value"), F.col(frequency).alias("count"))
+    else:
+        counts = facts.groupBy(key_hash.alias("value")).count()
+    hot_hashes = _most_frequent(counts)
+    if not frequency and _looks_small(facts):
+        needed = F.broadcast(counts.select(F.col("value").alias(_KEY)))
+        dimension = dimension.join(needed, key_hash == F.col(_KEY), "left_semi")
     if not hot_hashes:
-        return facts.join(dimension, keys, how)
+        return shuffle_join(facts, dimension, keys, how)
 
     is_hot, salts = key_hash.isin(hot_hashes), _salt_count(facts)
     # A random salt would change when a lost task is run again. A row's ids do not, and neither
     # does its partition, which separates even identical rows.
-    ids = (name for name, data_type in facts.dtypes if data_type == "bigint")
+    ids = (f"`{name}`" for name, data_type in facts.dtypes if data_type == "bigint")
     own_salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *ids), salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return (
-        facts.withColumn(_SALT, own_salt)
-        .join(dimension.withColumn(_SALT, every_salt), [*keys, _SALT], how)
-        .drop(_SALT)
-    )
+    salted = facts.withColumn(_SALT, own_salt), dimension.withColumn(_SALT, every_salt)
+    return shuffle_join(*salted, [*keys, _SALT], how).drop(_SALT)
 
 
 def full_join(
@@ -155,9 +168,32 @@ def _deal(rows: DataFrame, keys: Sequence[str], slice_name: str) -> DataFrame:
     )
 
 
-def _most_frequent(rows: DataFrame, value: Column) -> list[int]:
-    counts = rows.groupBy(value.alias("value")).count().where(F.col("count") >= HOT_KEY_ROWS)
-    return [row.value for row in counts.orderBy(F.desc("count")).take(HOT_KEYS)]
+def _most_frequent(counts: DataFrame) -> list[int]:
+    frequent = counts.where(F.col("count") >= HOT_KEY_ROWS).orderBy(F.desc("count"))
+    return [row.value for row in frequent.take(HOT_KEYS)]
+
+
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _looks_small(rows: DataFrame) -> bool:
+    return _estimated_bytes(rows) <= _broadcast_threshold(rows)
+
+
+def _variable_bytes(rows: DataFrame) -> int:
+    """The uncompressed size of all text, binary and nested values."""
+    sizes = []
+    for name, data_type in rows.dtypes:
+        if data_type.startswith(("string", "binary")):
+            sizes.append(F.sum(F.octet_length(f"`{name}`") + 8))
+        elif data_type.startswith(("array", "map", "struct")):
+            sizes.append(F.sum(F.octet_length(F.to_json(f"`{name}`")) + 8))
+    return sum(size or 0 for size in rows.agg(*sizes).first()) if sizes else 0
 
 
 def _salt_count(rows: DataFrame) -> int:
