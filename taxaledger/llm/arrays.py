@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The multipliers of the SplitMix64 generator, and 2**64 divided by the golden ratio.
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -35,11 +36,6 @@ def row_sums(values: np.ndarray, offsets: np.ndarray, dtype: type | None = None)
     return sums
 
 
-def counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values in rising order, and how often each occurs."""
-    return np.unique(values, return_counts=True)
-
-
 def scramble(values: np.ndarray) -> np.ndarray:
     """Map 64-bit values one to one, so that every output bit depends on every input bit."""
     values = (values ^ (values >> np.uint64(30))) * _MIXERS[0]
@@ -67,6 +63,12 @@ def bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of a string column without nulls, and the offsets of its rows."""
+    joined = str(bytes_of(texts)[0].data, "utf-8").encode("utf-32-le")
+    return np.frombuffer(joined, "<u4"), offsets_of(pc.utf8_length(texts).to_numpy())
+
+
 def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """A binary column with the raw bytes of each row."""
     byte_offsets = offsets.astype(np.int64) * values.itemsize
@@ -77,10 +79,3 @@ def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def list_column(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """A list column with the elements of each row."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
-
-
-def elements_of(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers in a list column without nulls, and the offsets of its rows."""
-    if isinstance(column, pa.ChunkedArray):
-        column = column.combine_chunks()
-    return column.flatten().to_numpy(), offsets_of(column.value_lengths().to_numpy())

@@ -1,10 +1,19 @@
 """Each operator applied, with its production settings, to a whole table of an input folder."""
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from taxaledger.llm.bpe import BpeCodec
 from taxaledger.llm.decontamination import flag_contaminated
 from taxaledger.llm.exact_dedup import find_exact_duplicates
 from taxaledger.llm.line_dedup import drop_repeated_runs
+from taxaledger.llm.near_dedup import find_near_duplicates
+from taxaledger.llm.shingles import Similarity
+
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -12,6 +21,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def tokenizer_path(tokenizer_dir: str | None = None) -> Path:
+    """The production tokenizer in a folder, by default the one that `TOKENIZER_DIR` names."""
+    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the runs of lines that occurred earlier in the corpus."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -24,6 +38,26 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contaminated(documents, read_corpus_table(spark, data_dir, "benchmark"))
 
 
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its class of texts linked by sharing 80 % of their 4-word shingles."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return find_near_duplicates(documents, Similarity(shingle_words=4, percent=80))
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the size of its group of equal texts and the one that stays."""
     return find_exact_duplicates(read_corpus_table(spark, data_dir, "documents"))
+
+
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """For every document, the number of its tokens and digests of its ids and their decoding."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    codec = BpeCodec.compile(documents, tokenizer_path(tokenizer_dir))
+    return codec.round_trip(documents).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
