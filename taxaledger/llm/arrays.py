@@ -79,3 +79,8 @@ def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def list_column(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """A list column with the elements of each row."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def elements_of(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in a list column without nulls, and the offsets of its rows."""
+    return pc.list_flatten(column).to_numpy(), offsets_of(pc.list_value_length(column).to_numpy())

@@ -21,36 +21,42 @@ from taxaledger.workspace import materialize
 _BLANKS = " \t\x0b\x0c\r"
 
 
-def drop_repeated_runs(documents: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
-    """Delete from each `text` the runs of lines that already occurred earlier.
-
-    A run is deleted if it has `min_lines` lines or `min_words` words. Earlier means in a document
-    with a lower `doc_id`, or further up in the same one. Lines end at a line feed and are compared
-    without the white space around them. Blank lines are skipped in comparing, and go only where
-    they lie inside a deleted run.
-
-    Returns every row with all its columns, `text` rewritten, and `removed_lines` (a count) and
-    `removed_runs` (`first` and `last` line numbers, from 0), which replace columns of those names.
-    A null text stays null, and a text that loses every line becomes empty. Rows that repeat an id
-    are taken for copies of one document and get the same cuts. Rows with a null id have no place
-    in the order; they are left alone and cause no deletions.
+def drop_repeated_runs(
+    documents: DataFrame,
+    min_lines: int = 3,
+    min_words: int = 50,
+    drop_emptied: bool = False,
+    report_as: str | None = None,
+) -> DataFrame:
+    """The documents, with all their columns, without the lines that `find_repeated_runs` finds.
+
+    A null text stays null. A text that loses every line becomes empty; with `drop_emptied`, a
+    document that is cut down to white space goes. `report_as` names a column for the deleted runs.
+    Rows that repeat an id are taken for copies of one document and get the same cuts.
     """
-    runs = unused_name(documents, "_runs")
-    repeats = find_repeated_runs(documents, min_lines, min_words).withColumnRenamed("runs", runs)
+    name = unused_name(documents, "_runs")
+    repeats = find_repeated_runs(documents, min_lines, min_words).withColumnRenamed("runs", name)
     joined = join_decisions(documents, materialize(repeats, "repeated-runs"), "left")
-    removed = F.coalesce(runs, F.array().cast("array<struct<first:int,last:int>>"))
-    rewritten = {
-        "text": F.when(F.col(runs).isNull(), F.col("text")).otherwise(_without(F.col(runs))),
-        "removed_lines": F.aggregate(
-            removed, F.lit(0).cast("long"), lambda total, run: total + run.last - run.first + 1
-        ),
-        "removed_runs": removed,
-    }
-    return joined.withColumns(rewritten).drop(runs)
+    runs = F.col(name)
+    cut = joined.withColumn("text", F.when(runs.isNull(), F.col("text")).otherwise(_without(runs)))
+    if drop_emptied:
+        cut = cut.where(runs.isNull() | F.col("text").rlike(r"\S"))
+    if report_as:
+        cut = cut.withColumn(report_as, F.coalesce(runs, F.array()))
+    return cut.drop(name)
 
 
 def find_repeated_runs(documents: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
-    """The `runs` to delete, as `first` and `last` line numbers, of each `doc_id` that has any."""
+    """For each `doc_id` that has any, the `runs` of lines that already occurred earlier.
+
+    A run counts if it has `min_lines` lines or `min_words` words, and is given by its `first` and
+    `last` line number, from 0. Earlier means in a document with a lower id, or starting further up
+    in the same one. Lines end at a line feed and are compared without the white space around them.
+    Blank lines are skipped in comparing, and belong to a run only where they lie inside it.
+
+    Null and empty texts have no runs. Rows with a null id have no place in the order, so they
+    neither have runs nor cause any.
+    """
     if min_lines < 1 or min_words < 1:
         raise ValueError("min_lines and min_words must be at least 1")
     lines = materialize(_hashed_lines(documents, min_words), "line-hashes")

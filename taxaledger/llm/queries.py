@@ -3,15 +3,21 @@
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxaledger.llm.bpe import BpeCodec
+from taxaledger.llm.chat_format import format_conversations
 from taxaledger.llm.decontamination import flag_contaminated
 from taxaledger.llm.exact_dedup import find_exact_duplicates
+from taxaledger.llm.html_extraction import extract_main_text
+from taxaledger.llm.labelled import in_fold, with_labels
+from taxaledger.llm.language_model import score_documents
 from taxaledger.llm.line_dedup import drop_repeated_runs
 from taxaledger.llm.near_dedup import find_near_duplicates
+from taxaledger.llm.quality import QualityModel
 from taxaledger.llm.shingles import Similarity
+from taxaledger.llm.toxicity import ToxicityModel
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -26,10 +32,28 @@ def tokenizer_path(tokenizer_dir: str | None = None) -> Path:
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def fit_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The toxicity model of a folder's labelled documents, a fifth of which it never sees."""
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_toxicity_fold())
+    return ToxicityModel.fit(with_labels(documents, labels, "toxic"))
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every page."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how likely it is to be toxic; predicted so from 0.5."""
+    scores = fit_toxicity(spark, data_dir).score(read_corpus_table(spark, data_dir, "documents"))
+    return _with_prediction(scores, _toxicity_fold(), threshold=0.5)
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the runs of lines that occurred earlier in the corpus."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    return drop_repeated_runs(documents.select("doc_id", "text"))
+    return drop_repeated_runs(documents.select("doc_id", "text"), report_as="removed_runs")
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,12 +62,36 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contaminated(documents, read_corpus_table(spark, data_dir, "benchmark"))
 
 
+def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation in ChatML, its roles repaired so that user and assistant alternate."""
+    return format_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, its class of texts linked by sharing 80 % of their 4-word shingles."""
     documents = read_corpus_table(spark, data_dir, "documents")
     return find_near_duplicates(documents, Similarity(shingle_words=4, percent=80))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under a model trained on six sevenths of them."""
+    return score_documents(read_corpus_table(spark, data_dir, "documents"), in_fold(7, 2))
+
+
+def quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how likely it is to be good; predicted so from 0.7.
+
+    Length is the only metadata, so that no language or source is judged by its name.
+    """
+    held_out = in_fold(4, 2)
+    documents = read_corpus_table(spark, data_dir, "documents").select(
+        "doc_id", "text", F.coalesce(F.length("text"), F.lit(0)).alias("n_chars")
+    )
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    model = QualityModel.fit(with_labels(documents, labels, "quality"), metadata=["n_chars"])
+    return _with_prediction(model.score(documents), held_out, threshold=0.7)
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the size of its group of equal texts and the one that stays."""
     return find_exact_duplicates(read_corpus_table(spark, data_dir, "documents"))
@@ -61,3 +109,12 @@ def bpe_round_trip(
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def _toxicity_fold() -> Column:
+    return in_fold(5, 0)
+
+
+def _with_prediction(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
