@@ -45,6 +45,8 @@ _CONTENT_WORDS = set("article articlebody content entry main post story".split()
 # Classes that describe a layout or a topic, such as `has-sidebar` or `tag-cookies`.
 _MODIFIER = re.compile(r"(has|no|with|without|is|tag|category|author)[-_]", re.IGNORECASE)
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A numeric reference beyond Unicode, which may have more digits than Python converts.
+_HUGE_REFERENCE = re.compile("&#[0-9]{100,}")
 
 # A container passes on this share of its text, so a parent wins only by uniting several.
 _PASSED_ON = 0.7
@@ -89,7 +91,7 @@ class Page:
         """Read any text as HTML, closing open elements much as a browser does."""
         reader = _Reader(cls())
         # Only comments may start like this in HTML, but the parser expects a marked section.
-        reader.feed(html.replace("<![", "<!-["))
+        reader.feed(_HUGE_REFERENCE.sub("&#65533", html.replace("<![", "<!-[")))
         reader.close()
         return reader.page
 
@@ -221,6 +223,6 @@ def _describe(tag: str, attrs: tuple) -> tuple[str, bool, bool, float]:
         or not _FURNITURE_WORDS.isdisjoint(words)
         or "header" in words and not is_content and tag in _CONTAINERS
     )
-    is_hidden = "hidden" in values or bool(_HIDDEN.search(values.get("style", "")))
+    is_hidden = tag in _UNREAD or "hidden" in values or bool(_HIDDEN.search(values.get("style", "")))
     bonus = _CONTENT_BONUS ** (2 if tag == "article" else is_article or is_content)
     return step[:_STEP_CHARACTERS].lower(), is_furniture, is_hidden, bonus
