@@ -6,60 +6,70 @@ in one pass without a shuffle; `edit_matching` does the work on each batch of te
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxaledger.llm.edit_matching import PieceIndex
 from taxaledger.llm.filters import join_decisions
-from taxaledger.llm.tasks import Columns, id_and_text, map_batches
-from taxaledger.workspace import materialize, new_folder
+from taxaledger.llm.tasks import Columns, drop_texts, id_and_text, map_batches
+from taxaledger.operators.frames import stack
+from taxaledger.workspace import materialize
 
-_MATCHES = "doc_id long, item_id long, distance int"
+
+@dataclass(frozen=True)
+class Matching:
+    """When a document counts as containing a benchmark item.
+
+    It does if some stretch of its words can be turned into the item's `text` by inserting, deleting
+    or replacing at most `error_percent` percent of the item's words, rounded down. Case,
+    punctuation and layout are ignored. Items with fewer than `min_words` words, which includes null
+    and empty ones, match nothing, as they occur in clean text by chance.
+
+    About `block_bytes` of items are broadcast at a time, which changes no result.
+    """
+
+    error_percent: int = 20
+    min_words: int = 5
+    block_bytes: int = 16 << 20
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.error_percent < 100:
+            raise ValueError("error_percent must be from 0 to 99")
 
 
 def match_benchmark(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    error_percent: int = 20,
-    min_words: int = 5,
-    block_bytes: int = 16 << 20,
+    documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """List each `doc_id` with each `item_id` of `benchmark` that it contains, and the `distance`.
-
-    A document contains an item if some stretch of its words can be turned into the item's `text`
-    by inserting, deleting or replacing at most `error_percent` percent of the item's words, rounded
-    down. `distance` is the least number of such edits. Case, punctuation and layout are ignored.
+    """List each `doc_id` with each `item_id` that it contains, and the least edit `distance`.
 
-    Items with fewer than `min_words` words, which includes null and empty ones, match nothing, as
-    they occur in clean text by chance. Repeated documents repeat their rows, repeated items do
-    not, and null ids are reported as null. About `block_bytes` of items are broadcast at a time.
+    Repeated documents repeat their rows, repeated items do not, and null ids are reported as null.
     """
-    if not 0 <= error_percent < 100:
-        raise ValueError("error_percent must be from 0 to 99")
-    spark = documents.sparkSession
-    folder, paths = new_folder(spark, "benchmark-matches"), []
-    for items in _blocks(benchmark, block_bytes):
-        index = PieceIndex.build(items["text"].combine_chunks(), error_percent, min_words)
-        paths.append(f"{folder}/{len(paths)}")
-        _write_matches(documents, index, items["item_id"].to_pylist(), paths[-1])
-    return spark.read.schema(_MATCHES).parquet(*paths)
-
-
-def flag_contaminated(documents: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
+    texts, schema = id_and_text(documents), "doc_id long, item_id long, distance int"
+    return stack(
+        materialize(map_batches(texts, partial(_search, block), schema), "benchmark-matches")
+        for block, _ in _blocks(benchmark, matching)
+    )
+
+
+def flag_contaminated(
+    documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+) -> DataFrame:
     """Give every row its `doc_id`, `contaminated`, the sorted `item_ids` and their `min_distance`.
 
-    A clean document has no item ids and a null distance. `options` are those of `match_benchmark`.
-    A row with a null id cannot be told from the others, so its `contaminated` is null.
+    A clean, null or empty text has no item ids and a null distance. A row with a null id cannot be
+    told from the others, so its `contaminated` is null.
     """
-    found = match_benchmark(documents, benchmark, **options).groupBy("doc_id").agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        F.min("distance").alias("min_distance"),
-    )
-    ids = id_and_text(documents).select("doc_id")
+    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    matches = match_benchmark(documents, benchmark, matching)
+    found = matches.groupBy("doc_id").agg(item_ids, F.min("distance").alias("min_distance"))
     is_found = F.col("min_distance").isNotNull()
-    return join_decisions(ids, materialize(found, "contaminated"), "left").select(
+    return join_decisions(id_and_text(documents).select("doc_id"), found, "left").select(
         "doc_id",
         F.when(F.col("doc_id").isNotNull(), is_found).alias("contaminated"),
         F.coalesce("item_ids", F.array().cast("array<long>")).alias("item_ids"),
@@ -67,29 +77,42 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, **options: int
     )
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
-    """The documents, with all their columns, without the ids that contain a benchmark item."""
-    found = match_benchmark(documents, benchmark, **options).select("doc_id").distinct()
-    return join_decisions(documents, materialize(found, "contaminated"), "left_anti")
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items, dealt by hash into at least one block of about `block_bytes`."""
-    items = benchmark.selectExpr("CAST(item_id AS long) AS item_id", "text").where("text != ''")
-    total = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
-    count = math.ceil(total / block_bytes)
-    for number in range(count):
-        yield items.where(F.pmod(F.hash("item_id", "text"), count) == number).distinct().toArrow()
-
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+) -> DataFrame:
+    """The rows, with all their columns, whose text contains no item. Nothing is shuffled."""
+    for block, is_last in _blocks(benchmark, matching):
+        documents = drop_texts(documents, partial(_contain_any, block))
+        if not is_last:
+            documents = materialize(documents, "decontaminated")
+    return documents
 
-def _write_matches(documents: DataFrame, index: PieceIndex, item_ids: list, path: str) -> None:
-    block = documents.sparkSession.sparkContext.broadcast((index, item_ids))
 
-    def search(batch: pa.RecordBatch) -> Columns:
-        pieces, ids = block.value
-        found = pieces.matches(batch["text"])
-        rows = pa.array([text for text, _ in found], pa.int64())
-        return [batch["doc_id"].take(rows), [ids[item] for _, item in found], list(found.values())]
+def _blocks(benchmark: DataFrame, matching: Matching) -> Iterator[tuple[Broadcast, bool]]:
+    """Broadcast the index and ids of one block of items after another, and tell the last.
 
-    map_batches(id_and_text(documents), search, _MATCHES).write.parquet(path)
-    block.destroy()
+    There is at least one block. Each is released when the next is asked for.
+    """
+    items = benchmark.selectExpr("CAST(item_id AS long)", "CAST(text AS string)").where("text != ''")
+    total = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
+    count = math.ceil(total / matching.block_bytes)
+    for number in reversed(range(count)):
+        rows = items.where(F.pmod(F.hash("item_id", "text"), count) == number).distinct().toArrow()
+        texts = rows["text"].combine_chunks()
+        index = PieceIndex.build(texts, matching.error_percent, matching.min_words)
+        block = benchmark.sparkSession.sparkContext.broadcast((index, rows["item_id"].to_pylist()))
+        yield block, not number
+        if number:
+            block.destroy()
+
+
+def _search(block: Broadcast, batch: pa.RecordBatch) -> Columns:
+    index, item_ids = block.value
+    found = index.matches(batch["text"])
+    rows = pa.array([text for text, _ in found], pa.int64())
+    return [batch["doc_id"].take(rows), [item_ids[item] for _, item in found], list(found.values())]
+
+
+def _contain_any(block: Broadcast, texts: pa.Array) -> np.ndarray:
+    index, _ = block.value
+    return np.isin(np.arange(len(texts)), [text for text, _ in index.matches(texts)])

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxaledger.llm.filters import join_decisions
 from taxaledger.workspace import materialize
 
 # What a row costs in a sample beside its text, so that empty texts are bounded in number too.
@@ -15,18 +14,23 @@ def in_fold(folds: int, remainder: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(remainder)
 
 
-def with_labels(documents: DataFrame, labels: DataFrame, column: str) -> DataFrame:
+def with_labels(
+    documents: DataFrame, labels: DataFrame, column: str, max_labels: int = 2_000_000
+) -> DataFrame:
     """The documents that `column` of `labels` marks 0 or 1, with that mark as `label`.
 
-    Null marks and null ids are ignored. Where the rows of one id disagree, 1 wins.
+    Null marks and null ids are ignored. Where the rows of one id disagree, 1 wins. Of more than
+    `max_labels` ids, that many are drawn by hash. This bounds the broadcast, and no text is shuffled.
     """
     marks = (
         labels.select("doc_id", F.col(column).cast("int").alias("label"))
         .where("label IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(max_labels)
     )
-    return join_decisions(documents.drop("label"), materialize(marks, "labels"), "inner")
+    return documents.drop("label").join(F.broadcast(materialize(marks, "labels")), "doc_id")
 
 
 def bounded_sample(examples: DataFrame, max_bytes: int) -> DataFrame:

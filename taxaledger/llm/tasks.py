@@ -61,6 +61,20 @@ def map_batches(
     return map_partitions(rows, lambda part: map(work, bounded(part, column, max_bytes)), schema)
 
 
+def drop_texts(
+    documents: DataFrame, rejects: Callable[[pa.Array], np.ndarray], max_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Drop the rows whose `text` a test `rejects`, where they lie. The test sees null as empty."""
+    ship_package(documents.sparkSession)
+
+    @F.arrow_udf("boolean")
+    def is_rejected(texts: pa.Array) -> pa.Array:
+        batches = bounded(iter([pa.record_batch({"text": texts})]), max_bytes=max_bytes)
+        return pa.chunked_array([rejects(b["text"]) for b in batches], pa.bool_()).combine_chunks()
+
+    return documents.where(~is_rejected(F.coalesce(F.col("text").cast("string"), F.lit(""))))
+
+
 def map_groups(
     rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:

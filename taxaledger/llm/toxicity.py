@@ -14,20 +14,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from taxaledger.llm.arrays import (
-    GOLDEN,
-    code_points,
-    elements_of,
-    list_column,
-    owners_of,
-    row_sums,
-)
-from taxaledger.llm.filters import join_decisions
+
+from taxaledger.llm.arrays import GOLDEN, code_points, elements_of, list_column, owners_of, row_sums
 from taxaledger.llm.labelled import bounded_sample
 from taxaledger.llm.optimisers import minimise, sigmoid
-from taxaledger.llm.tasks import Batches, Columns, bounded, id_and_text, map_batches, reduce_arrays
+from taxaledger.llm.tasks import (
+    Batches,
+    Columns,
+    bounded,
+    drop_texts,
+    id_and_text,
+    map_batches,
+    reduce_arrays,
+)
 from taxaledger.workspace import materialize
 
 _HASH_BITS = 22
@@ -126,9 +125,11 @@ class ToxicityModel:
         return map_batches(id_and_text(documents), score, schema, max_bytes=_BATCH_BYTES)
 
     def drop_toxic(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """The documents, with all their columns, without the ids that score `threshold` or more."""
-        toxic = self.score(documents).where(F.col("score") >= threshold).select("doc_id")
-        return join_decisions(documents, materialize(toxic.distinct(), "toxic"), "left_anti")
+        """The rows, with all their columns, that score below `threshold`. Nothing is shuffled."""
+        shared = documents.sparkSession.sparkContext.broadcast(self)
+        return drop_texts(
+            documents, lambda texts: shared.value.probabilities(texts) >= threshold, _BATCH_BYTES
+        )
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """Score texts inside a task."""

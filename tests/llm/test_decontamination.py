@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from taxaledger.llm.decontamination import drop_contaminated, flag_contaminated
+from taxaledger.llm.decontamination import Matching, drop_contaminated, flag_contaminated
 from taxaledger.llm.edit_matching import PieceIndex, myers_distance
 from tests.compare import assert_rows
 from tests.llm.corpora import documents, with_clashes
@@ -66,10 +66,11 @@ def test_odd_rows(spark, as_if_large, block_bytes):
         (7, ""),
         (None, ITEM),
     ]
-    flagged = flag_contaminated(documents(spark, rows), benchmark(spark), block_bytes=block_bytes)
+    inputs = documents(spark, rows), benchmark(spark), Matching(block_bytes=block_bytes)
     clean = [(doc_id, False, (), None) for doc_id in (3, 5, 6, 7)]
     found = [(1, True, (1, 2), 0), (2, True, (1,), 2), (2, True, (1,), 2), (4, True, (1,), 0)]
-    assert_rows(flagged, [*clean, *found, (None, None, (), None)])
+    assert_rows(flag_contaminated(*inputs), [*clean, *found, (None, None, (), None)])
+    assert_rows(drop_contaminated(*inputs).select("doc_id"), [row[:1] for row in clean])
 
 
 def test_dropping_and_empty_tables(spark):
