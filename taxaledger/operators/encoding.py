@@ -22,16 +22,20 @@ def build_dictionaries(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def encode(rows: DataFrame, dictionaries: DataFrame, level_columns: Mapping[str, str]) -> DataFrame:
     """Replace each text column by the level column it maps to; null and empty text give null."""
+    encoded = rows
     for column, level in level_columns.items():
-        rows = lookup(rows, _dictionary(dictionaries, column, level), column).drop(column)
-    return rows
+        dictionary = _dictionary(dictionaries, column, level)
+        encoded = lookup(encoded, dictionary, column, counted_in=rows).drop(column)
+    return encoded
 
 
 def decode(rows: DataFrame, dictionaries: DataFrame, level_columns: Mapping[str, str]) -> DataFrame:
     """Undo `encode`."""
+    decoded = rows
     for column, level in level_columns.items():
-        rows = lookup(rows, _dictionary(dictionaries, column, level), level).drop(level)
-    return rows
+        dictionary = _dictionary(dictionaries, column, level)
+        decoded = lookup(decoded, dictionary, level, counted_in=rows).drop(level)
+    return decoded
 
 
 def _dictionary(dictionaries: DataFrame, column: str, level: str) -> DataFrame:

@@ -4,14 +4,14 @@ Every pass is written to the shared folder, so lineage stays short and a lost ex
 of one pass. Links may dangle or loop, and one row may be the target of very many.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxaledger.functions.logic import first_match, holds
 from taxaledger.operators.frames import stack
-from taxaledger.operators.joins import lookup
+from taxaledger.operators.joins import lookup, shuffle_join
 from taxaledger.workspace import materialize, materialize_and_count
 
 # How a walk along links ends.
@@ -74,6 +74,36 @@ def trace_paths(
     return walks.select(F.col("id").alias(key), path.alias("path"), "ending", *nearest)
 
 
+def descendant_sums(rows: DataFrame, key: str, link: str, counts: Sequence[str]) -> DataFrame:
+    """For each unique `key`, sum the `counts` of all other rows whose links lead to it.
+
+    In each pass a row hands what it has gathered to the row at the end of its link, and its link
+    then reaches twice as far. A pass has one row per input row, however deep the links go. The
+    rows of a loop all descend from each other, so they share the total of their lowest key.
+    """
+    own = rows.selectExpr(f"{key} AS id", f"{link} AS next", *(f"bigint({c}) AS {c}" for c in counts))
+    own = materialize(own, "counts")
+    loops = _loop_members(own.select("id", "next"))
+    unlooped = F.expr("CASE WHEN lowest IS NULL THEN next WHEN lowest != id THEN lowest END")
+    tree = own.join(loops, "id", "left").withColumn("next", unlooped).drop("lowest")
+
+    has_link = F.col("next").isNotNull()
+    sums, links = materialize_and_count(tree, "sums", has_link)
+    while links:
+        handed = sums.where(has_link).groupBy(F.col("next").alias("id"))
+        received = handed.agg(F.struct(*(F.sum(name).alias(name) for name in counts)).alias("more"))
+        further = lookup(sums, sums.selectExpr("id AS next", "next AS beyond"), "next")
+        grown = shuffle_join(further, received, "id").selectExpr(
+            "id", "beyond AS next", *(f"{c} + coalesce(more.{c}, 0) AS {c}" for c in counts)
+        )
+        sums, links = materialize_and_count(grown, "sums", has_link)
+
+    sources = own.join(loops, "id", "left").withColumn("source", F.coalesce("lowest", "id"))
+    totals = sums.select(F.col("id").alias("source"), F.struct(*counts).alias("total"))
+    others = (f"total.{name} - {name} AS {name}" for name in counts)
+    return lookup(sources, totals, "source").selectExpr(f"id AS {key}", *others)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Given undirected links (a, b), map each linked `id` to the lowest id of its `component`.
 
@@ -93,6 +123,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("high").alias("id"), F.col("low").alias("component"))
 
 
+def _loop_members(links: DataFrame) -> DataFrame:
+    """Each `id` that following `next` leads back to, with the `lowest` id of its loop.
+
+    Each pass keeps the rows at which some link ends and doubles their links. Once that changes
+    nothing, only loops are left and each row has seen all of its own.
+    """
+    walks, count = materialize_and_count(links.withColumn("lowest", F.col("id")), "loops", F.lit(True))
+    settled = False
+    while count and not settled:
+        ends = walks.join(walks.select(F.col("next").alias("id")).distinct(), "id", "left_semi")
+        onward = walks.selectExpr("id AS next", "next AS beyond", "lowest AS seen")
+        longer = lookup(ends, onward, "next", "inner", counted_in=walks).selectExpr(
+            "id", "beyond AS next", "least(lowest, seen) AS lowest", "seen < lowest AS moved"
+        )
+        walks, left = materialize_and_count(longer, "loops", F.lit(True))
+        settled, count = left == count and walks.where("moved").isEmpty(), left
+    return walks.select("id", "lowest")
+
+
 def _double_walks(start: DataFrame, extended: Mapping[str, Column], sees_loops: bool) -> DataFrame:
     """Extend the walks by each other, which doubles their length, until all have ended.
 

@@ -31,9 +31,14 @@ def fits_broadcast(rows: DataFrame, limit: int | None = None) -> bool:
     return _estimated_bytes(rows) <= limit and _variable_bytes(rows) <= limit
 
 
+def looks_small(rows: DataFrame, limit: int | None = None) -> bool:
+    """Whether Spark's estimate alone is within `limit`. This bounds no text that is repeated."""
+    return _estimated_bytes(rows) <= (_broadcast_threshold(rows) if limit is None else limit)
+
+
 def measured(rows: DataFrame) -> DataFrame:
     """Store rows that look too large to broadcast, since estimates ignore filters and grouping."""
-    return rows if _looks_small(rows) else materialize(rows, "measured")
+    return rows if looks_small(rows) else materialize(rows, "measured")
 
 
 def shuffle_join(
@@ -50,15 +55,16 @@ def lookup(
     how: str = "left",
     broadcast_limit: int | None = None,
     frequency: str | None = None,
+    counted_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join `facts`, in which one key may be very frequent, to a `dimension` on equal keys.
 
     A dimension that is small enough is broadcast. Otherwise the frequent keys of the facts are
     found first, their rows are spread over many tasks and their dimension rows copied to each.
-    Finding them takes a pass over the facts, unless `frequency` names a column of the dimension
-    that counts each key's facts. If it is the facts that are few, only the dimension rows that
-    they need are shuffled. A stream cannot be searched for frequent keys, so look up each of its
-    batches where that matters.
+    Finding them takes a pass over the facts, or over `counted_in`, a plainer table with the same
+    keys. It takes none if `frequency` names a column of the dimension that counts each key's
+    facts. If it is the facts that are few, only the dimension rows that they need are shuffled. A
+    stream cannot be searched for frequent keys, so look up each of its batches where that matters.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
@@ -72,9 +78,9 @@ def lookup(
     if frequency:
         counts = dimension.select(key_hash.alias("value"), F.col(frequency).alias("count"))
     else:
-        counts = facts.groupBy(key_hash.alias("value")).count()
+        counts = (counted_in or facts).groupBy(key_hash.alias("value")).count()
     hot_hashes = _most_frequent(counts)
-    if not frequency and _looks_small(facts):
+    if not frequency and looks_small(facts):
         needed = F.broadcast(counts.select(F.col("value").alias(_KEY)))
         dimension = dimension.join(needed, key_hash == F.col(_KEY), "left_semi")
     if not hot_hashes:
@@ -116,7 +122,7 @@ def combine(table: DataFrame, additions: Sequence[DataFrame], keys: Sequence[str
     are one more alternative unless they are all null. Null keys match each other.
 
     The result can be far larger than the inputs, so the rows of a key are dealt into slices and
-    each combination of slices is a separate piece of work.
+    each slice is a separate piece of work.
     """
     if not additions:
         return table
@@ -135,12 +141,15 @@ def combine(table: DataFrame, additions: Sequence[DataFrame], keys: Sequence[str
         has_own = any_of(F.col(column).isNotNull() for column in offered)
         with_own = F.when(has_own, F.array_append(name, F.lit(None).cast("int")))
         work = work.withColumn(name, F.explode_outer(with_own.otherwise(F.col(name))))
-    work = work.repartition(shuffle_partitions(table.sparkSession), _KEY, *slices)
 
     for rows, name, offered in zip(dealt, slices, columns):
+        if name == slices[-1]:
+            # This is the last join's own shuffle, with a count that Spark does not shrink to fit
+            # the rows going in.
+            work = work.repartition(shuffle_partitions(table.sparkSession), _KEY, name)
         is_own = F.col(name).isNull()
         values = {c: F.when(is_own, F.col(c)).otherwise(F.col("_added")[c]) for c in offered}
-        work = repeat_rows(work.join(rows, [_KEY, name], "left"), F.coalesce("_copies", F.lit(1)))
+        work = repeat_rows(shuffle_join(work, rows, [_KEY, name]), F.coalesce("_copies", F.lit(1)))
         work = work.withColumns(values).drop(name, "_added", "_copies")
     return _unpack_keys(work)
 
@@ -181,10 +190,6 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def _looks_small(rows: DataFrame) -> bool:
-    return _estimated_bytes(rows) <= _broadcast_threshold(rows)
-
-
 def _variable_bytes(rows: DataFrame) -> int:
     """The uncompressed size of all text, binary and nested values."""
     sizes = []

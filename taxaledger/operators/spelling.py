@@ -24,7 +24,7 @@ from taxaledger.workspace import materialize_and_count
 MAX_EDITS = 2
 PIECES = 8
 
-# A bucket in which more texts than this are sought is split further.
+# A bucket that holds more texts than this, sought or known, is split further.
 CROWDED_BUCKET = 100
 
 
@@ -41,7 +41,7 @@ def near_matches(sought: DataFrame, known: DataFrame) -> DataFrame:
     candidates = []
     while True:
         sought, known = _split(sought, growths=(-1, 0, 1)), _split(known, growths=(0,))
-        sizes = sought.where("divisible").groupBy("bucket").count()
+        sizes = stack([sought, known]).where("divisible").groupBy("bucket").count()
         crowded, count = materialize_and_count(
             sizes.where(F.col("count") > CROWDED_BUCKET), "crowded", F.lit(True)
         )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from taxaledger.functions.logic import all_matches, first_match
 from taxaledger.functions.statuses import is_type
 from taxaledger.functions.text import blank_to_null, fold_name
-from taxaledger.operators.joins import lookup
+from taxaledger.operators.joins import looks_small, lookup
 from taxaledger.vocabulary import (
     DEPARTMENTAL_PROTECTION,
     INDICATOR,
@@ -25,9 +25,6 @@ SCOPE_KEY = ["lb_type_statut", "lb_adm_tr"]
 # few hundred names make a poor shuffle key.
 TERRITORY_BROADCAST_BYTES = 4 << 20
 
-# A country has a few dozen regions. A lookup with more than this many is not a lookup of regions.
-MAX_REGIONS = 1_000
-
 
 def regions(dep: DataFrame) -> DataFrame:
     """One row per `region`, with the `current_region` that its first lookup row gives."""
@@ -35,11 +32,8 @@ def regions(dep: DataFrame) -> DataFrame:
 
 
 def region_names(dep: DataFrame) -> list[str]:
-    """The names of all regions in byte order, for use as the dimensions of a vector."""
-    rows = dep.select("anc_reg").dropna().distinct().take(MAX_REGIONS + 1)
-    if len(rows) > MAX_REGIONS:
-        raise ValueError(f"the department lookup names more than {MAX_REGIONS} regions")
-    return sorted(row.anc_reg for row in rows)
+    """The names of all regions in byte order."""
+    return sorted(row.anc_reg for row in dep.select("anc_reg").dropna().distinct().collect())
 
 
 def territory_names(dep: DataFrame) -> DataFrame:
@@ -77,8 +71,10 @@ def department_scopes(dep: DataFrame) -> DataFrame:
 def join_territories(
     rows: DataFrame, territories: DataFrame, keys: str | list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a table derived from the department lookup."""
-    return lookup(rows, territories, keys, how, TERRITORY_BROADCAST_BYTES)
+    """Join rows to a table of distinct names derived from the department lookup."""
+    if looks_small(territories, TERRITORY_BROADCAST_BYTES):
+        return rows.join(F.broadcast(territories), keys, how)
+    return lookup(rows, territories, keys, how)
 
 
 def spread_over_regions(statuses: DataFrame, dep: DataFrame, *status_types: str) -> DataFrame:

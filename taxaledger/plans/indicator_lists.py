@@ -1,21 +1,21 @@
 """Comparing the regions' lists of indicator species, and finding what each may be missing.
 
-Both jobs rest on one small matrix: how many taxa each two lists share. It is summed as one vector
-per list, so the pairs of regions within a taxon are never written out.
+Both jobs rest on one small table: how many taxa each two lists share. It is summed from the distinct
+combinations of lists, inside each task, so no pairs of a taxon's regions are ever shuffled.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxaledger.functions.aggregates import sorted_set
-from taxaledger.functions.constants import constant_array
 from taxaledger.functions.statuses import is_type
 from taxaledger.functions.taxa import is_accepted
 from taxaledger.operators.frames import top_per_group
-from taxaledger.operators.territories import region_names, regions, spread_over_regions
+from taxaledger.operators.joins import lookup, shuffle_join
+from taxaledger.operators.numbering import number_rows
+from taxaledger.operators.territories import join_territories, regions, spread_over_regions
 from taxaledger.sources.tables import read_tables
 from taxaledger.vocabulary import INDICATOR, PRESENT_ON_MAINLAND
 from taxaledger.workspace import materialize
@@ -23,72 +23,57 @@ from taxaledger.workspace import materialize
 _RIDGE_PENALTY = 10.0
 
 
-def regional_signals(statuses: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Reduce statuses spread over regions to each taxon's set of `signals`.
-
-    Signal i means that region `names[i]` lists the taxon as an indicator, and signal
-    len(names) + i that the region gives it some other status.
-    """
-    signal = _region_index(names) + F.when(is_type(INDICATOR), 0).otherwise(len(names))
-    identified = statuses.dropna(subset="cd_ref")
-    return identified.groupBy("cd_ref").agg(sorted_set(signal).alias("signals"))
-
-
-def co_occurrences(taxa: DataFrame, signals: int) -> DataFrame:
-    """Per `signal`, how many taxa show it `together` with each of the first `signals` signals."""
-    together = (
-        F.sum(F.when(F.array_contains("signals", other), F.col("count")).otherwise(0))
-        for other in range(signals)
-    )
+def co_occurrences(combinations: DataFrame) -> DataFrame:
+    """From sets of `signals` and their `count` of taxa, the taxa `shared` by each `a` and `b`."""
     return (
-        taxa.groupBy("signals")
-        .count()
-        .withColumn("signal", F.explode("signals"))
-        .groupBy("signal")
-        .agg(F.array(*together).cast("array<bigint>").alias("together"))
+        combinations.withColumn("a", F.explode("signals"))
+        .withColumn("b", F.explode("signals"))
+        .groupBy("a", "b")
+        .agg(F.sum("count").alias("shared"))
     )
 
 
 def region_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the indicator lists of each two regions overlap, to guide their harmonisation."""
     bdc, dep = read_tables(spark, data_dir, "bdc", "dep")
-    names = region_names(dep)
-    taxa = regional_signals(spread_over_regions(bdc, dep, INDICATOR), names)
-    partner = F.posexplode(constant_array(names, "string")).alias("index", "region_b")
+    signals = sorted_set("region").alias("signals")
+    taxa = spread_over_regions(bdc.dropna(subset="cd_ref"), dep, INDICATOR).groupBy("cd_ref")
+    # The set of all regions, held by no taxon, gives a row to the pairs that share nothing.
+    everywhere = regions(dep).agg(signals, F.lit(0).alias("count"))
+    combinations = taxa.agg(signals).groupBy("signals").count().unionByName(everywhere)
     shared = F.col("shared")
-    list_size = F.max(F.when(F.col("region_a") == F.col("region_b"), shared))
+    list_size = F.max(F.when(F.col("a") == F.col("b"), shared))
     return (
-        regions(dep)
-        .withColumn("signal", _region_index(names))
-        .join(co_occurrences(taxa, len(names)), "signal", "left")
-        .select(F.col("region").alias("region_a"), "together", partner)
-        .withColumn("shared", F.coalesce(F.col("together")[F.col("index")], F.lit(0)))
+        co_occurrences(combinations)
         .select(
-            "region_a",
-            "region_b",
-            list_size.over(Window.partitionBy("region_a")).alias("taxa_a"),
-            list_size.over(Window.partitionBy("region_b")).alias("taxa_b"),
-            "shared",
+            F.col("a").alias("region_a"),
+            F.col("b").alias("region_b"),
+            list_size.over(Window.partitionBy("a")).alias("taxa_a"),
+            list_size.over(Window.partitionBy("b")).alias("taxa_b"),
+            shared,
         )
         .where(F.col("region_a") < F.col("region_b"))
         .withColumn("jaccard", F.try_divide(shared, F.col("taxa_a") + F.col("taxa_b") - shared))
     )
 
 
-def learn_listing_weights(taxa: DataFrame, region_count: int) -> list[list[float]]:
-    """For each region, how much each other signal of a taxon speaks for the region listing it.
+def learn_listing_weights(taxa: DataFrame) -> DataFrame:
+    """The `weight` with which each `signal` of a taxon speaks for each positive `target` signal.
 
     These are ridge regressions, which all follow in closed form from the co-occurrence matrix
     (Steck, "Embarrassingly Shallow Autoencoders for Sparse Data", 2019). The size of the matrix
     depends on the number of regions only.
     """
-    signals = 2 * region_count
-    gram = _RIDGE_PENALTY * np.eye(signals)
-    for row in co_occurrences(taxa, signals).collect():
-        gram[row.signal] += row.together
+    pairs = co_occurrences(taxa.groupBy("signals").count()).toArrow()
+    a, b, shared = (column.to_numpy() for column in pairs.columns)
+    signals = np.unique(a)
+    gram = _RIDGE_PENALTY * np.eye(len(signals))
+    gram[np.searchsorted(signals, a), np.searchsorted(signals, b)] += shared
     inverse = np.linalg.inv(gram)
-    weights = np.eye(signals) - inverse / np.diag(inverse)
-    return weights.T[:region_count].tolist()
+    weights = np.eye(len(signals)) - inverse / np.diag(inverse)
+    rows, columns = np.nonzero(np.broadcast_to(signals > 0, weights.shape))
+    table = {"signal": signals[rows], "target": signals[columns], "weight": weights[rows, columns]}
+    return materialize(taxa.sparkSession.createDataFrame(pa.table(table)), "weights")
 
 
 def suggest_indicators(bdc: DataFrame, dep: DataFrame, taxref: DataFrame, size: int) -> DataFrame:
@@ -96,23 +81,29 @@ def suggest_indicators(bdc: DataFrame, dep: DataFrame, taxref: DataFrame, size:
 
     Candidates are accepted mainland taxa that other regions list (`listed_in` of them). `score`
     roughly estimates the chance of being listed, and `known_in_region` tells whether the region
-    already gives the taxon another status.
+    already gives the taxon another status. A region without a list has no pattern to complete.
     """
-    names = region_names(dep)
-    taxa = materialize(regional_signals(spread_over_regions(bdc, dep), names), "signals")
-    weights = constant_array(learn_listing_weights(taxa, len(names)), "array<double>")
-
-    index = F.col("index")
-    score = F.aggregate("signals", F.lit(0.0), lambda total, signal: total + weights[index][signal])
-    candidates = (
-        taxa.withColumn("listed_in", F.size(F.filter("signals", lambda s: s < len(names))))
-        .where(F.col("listed_in") > 0)
-        .join(taxref.where(is_accepted() & F.col("fr").isin(*PRESENT_ON_MAINLAND)), "cd_ref")
-        .select("*", F.posexplode(constant_array(names, "string")).alias("index", "region"))
-        .where(~F.array_contains("signals", index))
-        .withColumn("known_in_region", F.array_contains("signals", index + len(names)))
-        .withColumn("score", score)
+    # A region's number signals that it lists a taxon, and its negative some other status there.
+    numbered = number_rows(regions(dep).select("region"), ["region"], "target")
+    statuses = spread_over_regions(bdc.dropna(subset="cd_ref"), dep)
+    signal, target = F.col("signal"), F.col("target")
+    own_signals = sorted_set(F.when(is_type(INDICATOR), target).otherwise(-target))
+    taxa = join_territories(statuses, numbered, "region").groupBy("cd_ref")
+    taxa = materialize(taxa.agg(own_signals.alias("signals")), "signals")
+
+    mainland = taxref.where(is_accepted() & F.col("fr").isin(*PRESENT_ON_MAINLAND))
+    listed = taxa.withColumn("listed_in", F.size(F.filter("signals", lambda own: own > 0)))
+    known = shuffle_join(listed.where("listed_in > 0"), mainland, "cd_ref", "inner")
+    scored = (
+        lookup(known.withColumn("signal", F.explode("signals")), learn_listing_weights(taxa), "signal")
+        .groupBy("cd_ref", "lb_nom", "listed_in", "target")
+        .agg(
+            F.bool_or(signal == target).alias("listed"),
+            F.bool_or(signal == -target).alias("known_in_region"),
+            F.round(F.sum("weight"), 12).alias("score"),
+        )
     )
+    candidates = join_territories(scored.where("NOT listed"), numbered, "target")
     ranked = top_per_group(candidates, ["region"], [F.desc("score"), "cd_ref"], size)
     evidence = ["listed_in", "known_in_region", "score"]
     return ranked.select("region", "position", "cd_ref", "lb_nom", *evidence)
@@ -121,7 +112,3 @@ def suggest_indicators(bdc: DataFrame, dep: DataFrame, taxref: DataFrame, size:
 def suggest_znieff_regions(spark: SparkSession, data_dir: str, size: int = 50) -> DataFrame:
     """Suggest taxa that each region's indicator list may be missing, learned from the others."""
     return suggest_indicators(*read_tables(spark, data_dir, "bdc", "dep", "taxref"), size)
-
-
-def _region_index(names: Sequence[str]) -> Column:
-    return F.array_position(constant_array(names, "string"), F.col("region")).cast("int") - 1

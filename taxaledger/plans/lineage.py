@@ -3,14 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxaledger.functions.logic import first_match
+from taxaledger.functions.logic import first_match, holds
 from taxaledger.functions.statuses import is_mainland, is_type
 from taxaledger.functions.taxa import is_accepted
 from taxaledger.functions.text import is_present
 from taxaledger.operators.cells import codes, collapse, flag
 from taxaledger.operators.frames import stack_tagged
-from taxaledger.operators.graphs import REACHED, connected_components, follow_links, trace_paths
-from taxaledger.operators.joins import lookup
+from taxaledger.operators.graphs import (
+    REACHED,
+    connected_components,
+    descendant_sums,
+    follow_links,
+    trace_paths,
+)
+from taxaledger.operators.joins import lookup, shuffle_join
 from taxaledger.plans.standing import national_standing
 from taxaledger.sources.tables import read_table, read_tables
 from taxaledger.vocabulary import GENUS, NATIONAL_PROTECTION, SPECIES
@@ -47,7 +53,7 @@ def inherit_protection(spark: SparkSession, data_dir: str) -> DataFrame:
         codes("pn", protects & is_present("code_statut"), distinct=True),
     ]
     sources = materialize(collapse(bdc, ["cd_ref"], cells), "protected")
-    taxa = taxref.where(is_accepted()).join(sources, "cd_ref", "left")
+    taxa = shuffle_join(taxref.where(is_accepted()), sources, "cd_ref")
     covered = (
         follow_links(taxa, "cd_ref", "cd_sup", F.col("protected").isNotNull())
         .where(F.col("ending") == REACHED)
@@ -61,19 +67,14 @@ def descendant_threat_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the taxa, species and threatened taxa below every accepted taxon that has any."""
     taxref, bdc = read_tables(spark, data_dir, "taxref", "bdc")
     taxa = taxref.where(is_accepted())
-    counts = (
-        trace_paths(taxa, "cd_ref", "cd_sup", {"species_id": F.col("rang") == SPECIES})
-        .join(national_standing(bdc), "cd_ref", "left")
-        .withColumn("ancestor", F.explode("path"))
-        .groupBy("ancestor")
-        .agg(
-            F.count("*").alias("descendants"),
-            F.count_if(F.col("species_id") == F.col("cd_ref")).alias("species"),
-            F.count_if("threatened").alias("threatened"),
-        )
-        .withColumnRenamed("ancestor", "cd_ref")
-    )
-    return taxa.select("cd_ref", "rang", "lb_nom").join(counts, "cd_ref")
+    own = {
+        "descendants": F.lit(1),
+        "species": holds(F.col("rang") == SPECIES),
+        "threatened": holds("threatened"),
+    }
+    rated = shuffle_join(taxa, national_standing(bdc), "cd_ref").withColumns(own)
+    counts = descendant_sums(rated, "cd_ref", "cd_sup", list(own)).where("descendants > 0")
+    return shuffle_join(taxa.select("cd_ref", "rang", "lb_nom"), counts, "cd_ref", "inner")
 
 
 def taxon_concept_groups(spark: SparkSession, data_dir: str) -> DataFrame:

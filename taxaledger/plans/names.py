@@ -94,7 +94,7 @@ def match_entries(entries: DataFrame, taxref: DataFrame) -> DataFrame:
         .groupBy("cited")
         .agg(F.min_by(F.struct("way", "taxa", "taxon"), precedence).alias("by_name"))
     )
-    matched = lookup(lookup(cited, by_id, "cd_nom"), by_name, "cited")
+    matched = lookup(lookup(cited, by_id, "cd_nom"), by_name, "cited", counted_in=cited)
     match = F.coalesce("by_id", "by_name")
     return matched.select(
         *entries.columns,

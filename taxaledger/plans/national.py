@@ -1,6 +1,7 @@
 """The national lists: each listed taxon with its national protection, red list and directives.
 
-Every status has two columns: `x` lists its codes and `x_det` its remarks, in source order.
+Every status has two columns: `x` lists its codes and `x_det` its remarks, in source order. Such
+text has no bound, so cells are never broadcast. They already lie by taxon; only the taxa move.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from taxaledger.functions.statuses import is_type
 from taxaledger.operators.cells import Cell, collapse, status_cells
 from taxaledger.operators.frames import blanks_to_null
-from taxaledger.operators.joins import lookup
+from taxaledger.operators.joins import shuffle_join
 from taxaledger.plans.checklists import FAUNA, FLORA, Checklist
 from taxaledger.sinks.dataset import Dataset
 from taxaledger.sources.tables import read_tables
@@ -32,17 +33,18 @@ DIRECTIVE_COLUMNS = ("dh", "do")
 NAME_COLUMNS = ("cd_ref", "lb_nom", "nom_complet", "nom_vern", "classe", "ordre", "famille")
 
 
+def national_types(checklist: Checklist) -> dict[str, str]:
+    """The list's status columns that the register fills, each with its status type."""
+    types = {"pn": NATIONAL_PROTECTION, "lrn": NATIONAL_RED_LIST, "dh": HABITATS_DIRECTIVE}
+    return {**types, "do": BIRDS_DIRECTIVE} if checklist.kingdom == ANIMALS else types
+
+
 def national_statuses(checklist: Checklist) -> dict[str, Column]:
-    """The list's status columns that the register fills, each with the rows that it takes."""
-    statuses = {
-        "pn": is_type(NATIONAL_PROTECTION),
-        "lrn": is_type(NATIONAL_RED_LIST),
-        "dh": is_type(HABITATS_DIRECTIVE),
-    }
+    """The same columns, each with the rows that it takes."""
+    statuses = {name: is_type(status) for name, status in national_types(checklist).items()}
     if checklist.kingdom == ANIMALS:
         # The register does not tell seasons apart, so birds take their red lists from elsewhere.
         statuses["lrn"] &= F.col("classe") != BIRDS
-        statuses["do"] = is_type(BIRDS_DIRECTIVE)
     return statuses
 
 
@@ -77,8 +79,8 @@ def build_fauna_list(
 ) -> DataFrame:
     """The listed animals with their group, national statuses and seasonal bird red lists."""
     seasons = seasonal_cells(lrn_birds)
-    with_seasons = lookup(checklist.taxa(taxref), seasons, "cd_ref")
-    listed = lookup(with_seasons, national_cells(bdc, checklist), "cd_ref")
+    with_seasons = shuffle_join(checklist.taxa(taxref), seasons, "cd_ref")
+    listed = shuffle_join(with_seasons, national_cells(bdc, checklist), "cd_ref")
     red_lists = ["lrn", "lrn_det", *seasons.drop("cd_ref").columns]
     statuses = ["pn", "pn_det", *red_lists, "dh", "dh_det", "do", "do_det"]
     return blanks_to_null(listed.select("groupe", *NAME_COLUMNS, *statuses))
@@ -87,7 +89,7 @@ def build_fauna_list(
 def build_flora_list(taxref: DataFrame, bdc: DataFrame, checklist: Checklist = FLORA) -> DataFrame:
     """The listed plants with their national statuses."""
     taxa = checklist.taxa(taxref).select(*NAME_COLUMNS)
-    return blanks_to_null(lookup(taxa, national_cells(bdc, checklist), "cd_ref"))
+    return blanks_to_null(shuffle_join(taxa, national_cells(bdc, checklist), "cd_ref"))
 
 
 def fauna_national_list(

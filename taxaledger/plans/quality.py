@@ -53,7 +53,7 @@ def taxonomy_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     problem = F.col("problem")
     related_id = F.when(problem.isin(*of_ref), ref).when(problem == "unknown_parent", parent)
     return (
-        lookup(lookup(taxref, targets, "cd_ref"), parents, "cd_sup")
+        lookup(lookup(taxref, targets, "cd_ref"), parents, "cd_sup", counted_in=taxref)
         .withColumn("problem", F.explode(all_matches(problems)))
         .select("cd_nom", "problem", related_id.alias("related_id"))
     )

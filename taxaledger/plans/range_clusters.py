@@ -1,19 +1,16 @@
 """Grouping taxa by the regions in which they hold statuses, to reveal biogeographic patterns.
 
-A taxon's profile is the unit vector over its regions. Many taxa share one, so k-means runs on the
-distinct profiles, weighted by their number of taxa.
+A taxon's profile is the sparse unit vector over its regions. Many taxa share one, so k-means runs on
+the distinct profiles, weighted by their number of taxa.
 """
 
-from collections.abc import Sequence
-
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxaledger.functions.aggregates import sorted_set
-from taxaledger.functions.constants import constant_array
-from taxaledger.operators.joins import lookup, measured
+from taxaledger.operators.joins import lookup
 from taxaledger.operators.territories import region_names, spread_over_regions
 from taxaledger.sinks.dataset import Dataset
 from taxaledger.sources.tables import read_tables
@@ -27,9 +24,11 @@ _SEED = 1
 def cluster_taxa_by_range(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = 5
 ) -> DataFrame:
-    """Each taxon's `cluster` and squared `distance` to its mean; publishes `cluster_profiles`."""
+    """Each taxon's `cluster` and squared `distance` to its mean; publishes `cluster_profiles`.
+
+    That table has a row for each cluster and each region in which its mean is not zero.
+    """
     bdc, dep = read_tables(spark, data_dir, "bdc", "dep")
-    names = region_names(dep)
     ranges = materialize(
         spread_over_regions(bdc.dropna(subset="cd_ref"), dep, *REGIONAL_TYPES)
         .where(F.col("level") != "department")
@@ -38,44 +37,45 @@ def cluster_taxa_by_range(
         "ranges",
     )
     profiles = ranges.groupBy("range").agg(F.count("*").alias("taxa"))
-    assigned = _assign(profiles.withColumn("profile", _profile(names)), clusters)
+    assigned = materialize(_assign(profiles, region_names(dep), clusters), "assigned")
 
-    taxa = F.col("taxa")
-    mean = (F.sum(F.col("profile")[index] * taxa) / F.sum(taxa) for index in range(len(names)))
-    means = assigned.groupBy("cluster").agg(
-        F.sum(taxa).alias("cluster_taxa"),
-        constant_array(names, "string").alias("region_names"),
-        F.array(*mean).cast("array<double>").alias("mean_profile"),
+    entries = assigned.select("*", F.explode("range").alias("region"))
+    entries = entries.withColumn("entry", 1 / F.sqrt(F.size("range")))
+    means = (
+        entries.groupBy("cluster", "region")
+        .agg(F.sum(F.col("entry") * F.col("taxa")).alias("total"))
+        .join(assigned.groupBy("cluster").agg(F.sum("taxa").alias("cluster_taxa")), "cluster")
+        .selectExpr("cluster", "cluster_taxa", "region", "total / cluster_taxa AS mean_entry")
     )
     means = Dataset(spark, output_dir).replace("cluster_profiles", means)
 
-    gaps = F.zip_with("profile", "mean_profile", lambda own, usual: (own - usual) * (own - usual))
-    distance = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap)
-    placed = assigned.join(means, "cluster").select("range", "cluster", distance.alias("distance"))
-    return lookup(ranges, measured(placed), "range").select(
+    # A profile has length 1, so only its own regions are needed to expand the squared distance.
+    mean, per_cluster = F.col("mean_entry"), Window.partitionBy("cluster")
+    means = means.withColumn("mean_square", F.sum(mean * mean).over(per_cluster))
+    distance = 1 - 2 * F.sum(F.col("entry") * mean) + F.max("mean_square")
+    placed = (
+        lookup(entries, means, ["cluster", "region"])
+        .groupBy("range", "cluster", "taxa")
+        .agg(F.greatest(distance, F.lit(0.0)).alias("distance"))
+    )
+    return lookup(ranges, materialize(placed, "placed"), "range", frequency="taxa").select(
         "cd_ref", F.size("range").alias("regions"), "cluster", "distance"
     )
 
 
-def _profile(names: Sequence[str]) -> Column:
-    entry = 1 / F.sqrt(F.size("range"))
-    entries = (F.when(F.array_contains("range", name), entry).otherwise(0.0) for name in names)
-    return F.array(*entries).cast("array<double>")
-
-
-def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
+def _assign(profiles: DataFrame, names: list[str], clusters: int) -> DataFrame:
     """Add a `cluster` to each profile, using every cluster if there are enough profiles."""
     profiles, count = materialize_and_count(profiles, "profiles", F.lit(True))
     if count <= clusters:
         return _fill_empty_clusters(profiles.withColumn("cluster", F.lit(0)), clusters)
     # The first centres are drawn per partition, so the layout must follow from the data alone.
-    points = (
-        profiles.repartition(1 + count // _PROFILES_PER_TASK, "range")
-        .sortWithinPartitions("range")
-        .withColumn("features", array_to_vector("profile"))
+    points = profiles.repartition(1 + count // _PROFILES_PER_TASK, "range")
+    points = CountVectorizerModel.from_vocabulary(names, "range", "held").transform(
+        points.sortWithinPartitions("range")
     )
+    points = Normalizer(inputCol="held", outputCol="features").transform(points)
     model = KMeans(k=clusters, weightCol="taxa", predictionCol="cluster", seed=_SEED).fit(points)
-    return _fill_empty_clusters(model.transform(points).drop("features"), clusters)
+    return _fill_empty_clusters(model.transform(points).drop("held", "features"), clusters)
 
 
 def _fill_empty_clusters(assigned: DataFrame, clusters: int) -> DataFrame:
