@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from contextlib import closing
 from dataclasses import dataclass
 
@@ -43,6 +44,18 @@ class Folder:
         with closing(system.create(path, False)) as stream:
             stream.write(content)
 
+    def replace(self, name: str, text: str) -> None:
+        """Set the content of the small file `name`, so that no reader sees it half written."""
+        draft = f".{name}-{uuid.uuid4().hex}"
+        self.create(draft, text.encode())
+        (system, source), (_, target) = (self._locate((self / n).path) for n in (draft, name))
+        if system.exists(target) or not system.rename(source, target):
+            hadoop = self.spark._jvm.org.apache.hadoop.fs
+            options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+            context.rename(source, target, options)
+
     def uri(self) -> str:
         """The absolute, percent-encoded URI under which file scans report this folder."""
         system, path = self._locate(self.path)

@@ -1,4 +1,4 @@
-"""Reading identifiers from text. Unusable text gives null and never stops a job."""
+"""Reading numbers from text. Unusable text gives null and never stops a job."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,10 +12,22 @@ _NUMBER = r"\A *([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]+))? *
 _LONGEST_BIGINT = 19
 
 
+def is_digits(text: Column | str) -> Column:
+    """Whether the text consists of ASCII digits only, and has some."""
+    return as_column(text).rlike(_DIGITS)
+
+
+def decimal_number(text: Column | str) -> Column:
+    """The nearest double to a number such as ' -3', '.5' or '1e+05', unless that is infinite."""
+    text = as_column(text)
+    value = text.try_cast("double")
+    return F.when(text.rlike(_NUMBER) & (F.abs(value) < float("inf")), value)
+
+
 def plain_integer(text: Column | str, data_type: DataType | str = "bigint") -> Column:
     """The value of text that consists of digits only and fits `data_type`."""
     text = as_column(text)
-    return F.when(text.rlike(_DIGITS), text.try_cast(data_type))
+    return F.when(is_digits(text), text.try_cast(data_type))
 
 
 def whole_number(text: Column | str) -> Column:
@@ -30,7 +42,7 @@ def whole_number(text: Column | str) -> Column:
     zeros = F.length(whole) + shift - F.length(digits)
     written_out = F.concat(sign, digits, F.repeat(F.lit("0"), zeros.try_cast("int")))
     return (
-        F.when(text.rlike(_DIGITS), text)
+        F.when(is_digits(text), text)
         .when(~text.rlike(_NUMBER), None)
         .when(digits == "", "0")
         .when(zeros.between(0, _LONGEST_BIGINT), written_out)

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from taxaledger.operators.encoding import build_dictionaries, encode
-from taxaledger.operators.numbering import number_segments
-from taxaledger.sinks import european_csv
 from taxaledger.sinks.dataset import Dataset
 from taxaledger.sources.tables import read_table
+from taxaledger.sources.text_files import read_records
 
 # The register's repetitive text columns, and the columns that hold their levels.
 LEVEL_COLUMNS = {
@@ -23,9 +22,7 @@ def export_register_csv(
     """Export the register in source order as `register.csv`; returns its records, read back."""
     bdc = read_table(spark, data_dir, "bdc")
     path = Dataset(spark, output_dir).export("register", bdc, ["ord"])
-    records = european_csv.read_records(spark, path)
-    record_no = number_segments(records, "part", "record_in_part")
-    return records.select(record_no.alias("record_no"), "record_text")
+    return read_records(spark, path).select("record_no", "record_text")
 
 
 def encode_categories(

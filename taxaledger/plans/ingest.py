@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from taxaledger.functions.constants import constant_array
 from taxaledger.functions.logic import first_match
-from taxaledger.functions.numbers import plain_integer, whole_number
+from taxaledger.functions.numbers import decimal_number, is_digits, plain_integer, whole_number
 from taxaledger.functions.text import is_present
 from taxaledger.operators.frames import stack, stack_tagged
-from taxaledger.operators.numbering import number_rows
+from taxaledger.operators.numbering import number_lines
 from taxaledger.plans.patches import STAGED_PATCHES, STANDARD_ROUTES
 from taxaledger.sinks.dataset import Dataset
 from taxaledger.sources.delimited import Dialect
@@ -27,10 +27,12 @@ from taxaledger.sources.delivery import (
     Layout,
 )
 from taxaledger.sources.schemas import SCHEMAS, SEASONAL_COLUMNS, YEARLY_COLUMNS
+from taxaledger.sources.text_files import read_records
 from taxaledger.vocabulary import BREEDING, PASSAGE, WINTERING
 from taxaledger.workspace import run_together
 
 _PATCH_KINDS = tuple(route.patch for route in STANDARD_ROUTES)
+_NUMERIC_COLUMNS = ("cd_nom", "cd_ref", "cd_sup", "habitat")
 _SEASON_OF_KIND = {"lrn_n": BREEDING, "lrn_h": WINTERING, "lrn_p": PASSAGE}
 
 # What text must look like to count as each type, from the narrowest.
@@ -97,6 +99,7 @@ def stage(
     """Write each source as a table of `dataset`, and their unsound lines as `quarantine`."""
     kinds = [kind for source in sources for kind in source.kinds]
     delivery = Delivery.open(dataset.spark, input_dir, kinds, layout)
+    unsound = delivery.unsound_lines()
 
     def write(source: Source) -> DataFrame:
         return dataset.replace(source.table, source.parse(delivery))
@@ -104,11 +107,31 @@ def stage(
     *staged, _ = run_together(
         dataset.spark,
         *(partial(write, source) for source in sources),
-        lambda: dataset.replace(quarantine, delivery.unsound_lines()),
+        partial(dataset.replace, quarantine, unsound),
     )
     return staged
 
 
+def stage_multiline_register(path: str, dataset: Dataset) -> DataFrame:
+    """Stage a register whose quoted remarks span lines, keeping every line break as written.
+
+    The files under `path` form one text, in name order, with one header. Beside the usual columns,
+    the table `bdc` gets each record's `first_line` and `last_line` in that text.
+    """
+    records = read_records(dataset.spark, path)
+    lines = records.select(
+        F.lit("bdc").alias("file_kind"),
+        F.lit(path).alias("file_name"),
+        F.col("first_line").alias("line_no"),
+        F.col("record_text").alias("line_text"),
+        "last_line",
+    )
+    delivery = Delivery(lines, {"bdc": STANDARD_LAYOUT["bdc"]})
+    dataset.replace("bdc_quarantine", delivery.unsound_lines())
+    numbered = number_lines(_typed_records(delivery, "bdc"), "ord").drop("file_name")
+    return dataset.replace("bdc", numbered.withColumnRenamed("line_no", "first_line"))
+
+
 def ingest_taxonomy(
     spark: SparkSession,
     input_dir: str,
@@ -251,6 +274,27 @@ def repeated_name_ids(
     )
 
 
+def audit_delivered_numbers(
+    spark: SparkSession, input_dir: str, layout: Layout = STANDARD_LAYOUT
+) -> DataFrame:
+    """Delivered ids and habitat codes that are not plain digits, which staging may turn into null.
+
+    `value` is the number that such a field stands for, if any, and `outcome` tells whether it is
+    whole, and so could be put right, a fraction or not a number.
+    """
+    sound = Delivery.open(spark, input_dir, layout=layout).parsed.where("fault IS NULL")
+    fields = [F.trim(name).alias(name) for name in _NUMERIC_COLUMNS]
+    text, value = F.col("field_text"), F.col("value")
+    outcome = first_match({"not_a_number": value.isNull(), "whole": value % 1 == 0}, "fraction")
+    return (
+        sound.unpivot(["file_name", "line_no", "file_kind"], fields, "column_name", "field_text")
+        .where(~text.isin("", "null") & ~is_digits(text))
+        .select("file_name", "line_no", "column_name", "file_kind", text)
+        .withColumn("value", decimal_number(text))
+        .withColumn("outcome", outcome)
+    )
+
+
 def _ingest(source: Source, input_dir: str, dataset: Dataset, layout: Layout) -> DataFrame:
     [staged] = stage(input_dir, [source], dataset, f"{source.table}_quarantine", layout)
     return staged
@@ -263,7 +307,7 @@ def _typed_records(delivery: Delivery, kind: str) -> DataFrame:
 
 
 def _in_source_order(records: DataFrame, table: str) -> DataFrame:
-    return number_rows(records, ["file_name", "line_no"], "ord").select(*SCHEMAS[table])
+    return number_lines(records, "ord").select(*SCHEMAS[table])
 
 
 def _of_kind(

@@ -22,9 +22,9 @@ from taxaledger.plans.regional import (
     fauna_region_order,
     region_order,
 )
-from taxaledger.sinks import european_csv
 from taxaledger.sinks.dataset import Dataset
 from taxaledger.sources.delivery import STANDARD_LAYOUT, Layout
+from taxaledger.sources.text_files import read_records
 from taxaledger.workspace import run_together
 
 STAGING = "staging"
@@ -74,10 +74,11 @@ def flora_release(
 
 def _publish(dataset: Dataset, layers: Mapping[str, tuple[DataFrame, list[Column]]]) -> DataFrame:
     """Publish each layer in its order, then read the data records of the exports back."""
-    spark = dataset.spark
-    run_together(spark, *(partial(dataset.publish, name, *layer) for name, layer in layers.items()))
-    exports = {
-        name: european_csv.read_records(spark, dataset.path(f"{name}.csv")) for name in layers
-    }
-    records = stack_tagged(exports, "layer").where(~european_csv.is_header())
-    return records.select("layer", "record_text")
+
+    def publish(name: str) -> DataFrame:
+        dataset.publish(name, *layers[name])
+        return read_records(dataset.spark, dataset.path(f"{name}.csv"))
+
+    exports = run_together(dataset.spark, *(partial(publish, name) for name in layers))
+    records = stack_tagged(dict(zip(layers, exports)), "layer")
+    return records.where("record_no > 1").select("layer", "record_text")

@@ -2,8 +2,10 @@
 
 Every replacement goes to a new version folder, `<dataset>/<name>/v000001`, `v000002` and so on,
 and counts only once its marker file exists. Readers take the highest marked version, so a stopped
-job leaves the previous one in place and a rerun never mixes with it. Nothing is renamed or
+job leaves the previous one in place and a rerun never mixes with it. No data is renamed or
 deleted, which also makes this safe on object stores. Each name has one writer at a time.
+
+For readers without this library, the file `<dataset>/<name>/CURRENT` names the current version.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from taxaledger.sinks import european_csv
 from taxaledger.workspace import new_folder
 
 MARKER = "_PUBLISHED"
+POINTER = "CURRENT"
 
 
 class Dataset:
@@ -37,6 +40,7 @@ class Dataset:
         version = self._version(name, max(self._attempts(name), default=0) + 1)
         write(version.path)
         version.mark(MARKER)
+        (self.folder / name).replace(POINTER, version.path.rsplit("/", 1)[1] + "\n")
         return version.path
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

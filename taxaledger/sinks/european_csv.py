@@ -7,66 +7,62 @@ writer cannot do that, so records are formatted by expressions and written as te
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, FractionalType, IntegralType, StructField
 
-from taxaledger.functions.aggregates import ordered_list
 from taxaledger.functions.text import spell_null
 from taxaledger.session import shuffle_partitions
+from taxaledger.sources.text_files import read_records
+from taxaledger.vocabulary import MISSING
 
 # Part numbers have five digits; with more parts, name order would no longer be record order.
 MAX_PARTS = 100_000
 
+_FIELD = ';("(?:[^"]++|"")*+"|[^;]*+)'
+
 
 def write(rows: DataFrame, order: Sequence[Column | str], path: str) -> None:
     """Write UTF-8 part files that, in name order, form one sorted CSV with a single header."""
-    spark = rows.sparkSession
-    header = F.concat_ws(";", *(_quoted(F.lit(_heading(name))) for name in rows.columns))
-    record = F.concat_ws(";", *(_cell(field) for field in rows.schema))
     if rows.isEmpty():
-        lines = spark.range(1, numPartitions=1).select(header)
+        lines = rows.sparkSession.range(1, numPartitions=1).select(_header(rows))
     else:
-        parts = [MAX_PARTS] if shuffle_partitions(spark) > MAX_PARTS else []
-        ordered = rows.repartitionByRange(*parts, *order).sortWithinPartitions(*order)
         # The first range always holds the lowest row, and that row alone has id 0.
-        above = F.when(F.monotonically_increasing_id() == 0, header)
-        lines = ordered.select(F.concat_ws("\n", above, record))
+        above = F.when(F.monotonically_increasing_id() == 0, _header(rows))
+        lines = _sorted(rows, order).select(F.concat_ws("\n", above, _record(rows)))
     lines.write.option("maxRecordsPerFile", 0).text(path, lineSep="\n")
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export back as `part` (from 0), `record_in_part` (from 1) and `record_text`.
-
-    Quoted text may hold line breaks, so a line starts a record only if an even number of quotes
-    precede it. A part holds whole records and at most one shuffle partition of them, which makes
-    it a bounded unit of work.
-    """
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.substring("_metadata.file_name", len("part-") + 1, 5).cast("int").alias("part"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-        "value",
-    )
-    so_far = (
-        Window.partitionBy("part")
-        .orderBy("split", "line")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    record_lines = ordered_list("value", F.struct("split", "line"))
-    return (
-        lines.withColumn("quotes", quotes)
-        .withColumn("starts", (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 0)
-        .withColumn("record_in_part", F.count_if("starts").over(so_far))
-        .groupBy("part", "record_in_part")
-        .agg(F.array_join(record_lines, "\n").alias("record_text"))
-    )
-
-
-def is_header() -> Column:
-    """Whether a row of `read_records` is the header."""
-    return (F.col("part") == 0) & (F.col("record_in_part") == 1)
+def write_groups(rows: DataFrame, group: str, order: Sequence[Column | str], path: str) -> None:
+    """Write one such CSV of the other columns for each value of `group`, in `<group>=<value>`."""
+    shown = rows.drop(group)
+    headers = rows.select(group).distinct().withColumn("_header", _header(shown))
+    lines = rows.unionByName(headers, allowMissingColumns=True)
+    ordered = _sorted(lines, [group, F.asc_nulls_last("_header"), *order])
+    writer = ordered.select(group, F.coalesce("_header", _record(shown))).write.partitionBy(group)
+    writer.option("maxRecordsPerFile", 0).text(path, lineSep="\n")
+
+
+def read(spark: SparkSession, path: str) -> DataFrame:
+    """Read an export back as a table of text, with its headings in lower case as column names."""
+    raw = F.regexp_extract_all(F.concat(F.lit(";"), "record_text"), F.lit(_FIELD))
+    records = read_records(spark, path).select("record_no", F.transform(raw, _text).alias("cells"))
+    names = records.where("record_no = 1").first().cells
+    cells = (F.col("cells")[index].alias(name.lower()) for index, name in enumerate(names))
+    return records.where("record_no > 1").select(*cells)
+
+
+def _sorted(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    parts = [MAX_PARTS] if shuffle_partitions(rows.sparkSession) > MAX_PARTS else []
+    return rows.repartitionByRange(*parts, *order).sortWithinPartitions(*order)
+
+
+def _header(rows: DataFrame) -> Column:
+    return F.lit(";".join('"{}"'.format(_heading(n).replace('"', '""')) for n in rows.columns))
+
+
+def _record(rows: DataFrame) -> Column:
+    return F.concat_ws(";", *(_cell(field) for field in rows.schema))
 
 
 def _heading(column: str) -> str:
@@ -87,3 +83,8 @@ def _cell(field: StructField) -> Column:
 
 def _quoted(text: Column) -> Column:
     return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+
+
+def _text(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).when(field != MISSING, field)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from taxaledger.operators.joins import lookup
 from taxaledger.sources.delimited import Dialect
 from taxaledger.sources.schemas import SCHEMAS
 from taxaledger.sources.tables import read_table
-from taxaledger.sources.text_files import join_continued_lines, read_lines
+from taxaledger.sources.text_files import read_continued_lines, read_lines
 from taxaledger.workspace import materialize
 
 FILE_KEY = ("file_kind", "file_name")
@@ -81,11 +82,15 @@ STANDARD_LAYOUT: Layout = {
 
 
 class Delivery:
-    """Delivered `lines`, with the columns file_kind, file_name, line_no and line_text."""
+    """Delivered `lines`, with the columns file_kind, file_name, line_no and line_text.
+
+    Any further columns of the lines are handed on to their records.
+    """
 
     def __init__(self, lines: DataFrame, layout: Layout = STANDARD_LAYOUT):
         self.lines = lines
         self.layout = layout
+        self._place = lines.drop("file_kind", "line_text").columns
         names = self._per_delimiter(lambda dialect: dialect.column_names(F.col("line_text")))
         first_lines = lines.where(F.col("line_no") == 1)
         self.headers = materialize(first_lines.select(*FILE_KEY, names.alias("names")), "headers")
@@ -120,41 +125,8 @@ class Delivery:
         `fault` is null for a sound line. `per_file` adds columns computed once from each header.
         """
         fields = self._per_delimiter(lambda dialect: dialect.fields(F.col("line_text")))
-        return self._check(self.lines, self.headers.withColumns(per_file), fields)
-
-    def unsound_lines(self) -> DataFrame:
-        """The lines that give no record, with the `reason`."""
-        return (
-            self.data_lines()
-            .where(F.col("fault").isNotNull())
-            .select(*FILE_KEY, "line_no", F.col("fault").alias("reason"), "line_text")
-        )
-
-    def records(self, kind: str, columns: Iterable[str]) -> DataFrame:
-        """One row per sound line of a kind: file_name, line_no and `columns` as text.
-
-        Of a name repeated in a header the first counts, and a column that a file lacks is null.
-        """
-        dialect = self.layout[kind].dialect
-        places = {f"place_of_{name}": name for name in columns}
-        headers = self.headers.withColumns(
-            {place: F.array_position("names", name).cast("int") for place, name in places.items()}
-        )
-        lines = self.lines.where(F.col("file_kind") == kind)
-        values = (
-            dialect.value(F.get("fields", F.col(place) - 1)).alias(name)
-            for place, name in places.items()
-        )
-        return (
-            self._check(lines, headers, dialect.fields(F.col("line_text")))
-            .where(F.col("fault").isNull())
-            .select("file_name", "line_no", *values)
-        )
-
-    @staticmethod
-    def _check(lines: DataFrame, headers: DataFrame, fields: Column) -> DataFrame:
         # Exploding a one-element array keeps Catalyst from copying the split into each test of it.
-        body = lines.where(F.col("line_no") > 1).withColumn("fields", F.explode(F.array(fields)))
+        body = self.lines.where("line_no > 1").withColumn("fields", F.explode(F.array(fields)))
         fault = first_failure(
             {
                 EMPTY_LINE: F.col("line_text") != "",
@@ -162,8 +134,40 @@ class Delivery:
                 WRONG_WIDTH: F.array_size("fields") == F.array_size("names"),
             }
         )
-        with_header = lookup(body, headers, FILE_KEY, "left", HEADER_BROADCAST_BYTES)
-        return with_header.withColumn("fault", fault)
+        headers = self.headers.withColumns(per_file)
+        return lookup(
+            body, headers, FILE_KEY, broadcast_limit=HEADER_BROADCAST_BYTES, counted_in=self.lines
+        ).withColumn("fault", fault)
+
+    @cached_property
+    def parsed(self) -> DataFrame:
+        """The data lines, taken apart once and stored, with a raw field for every known column.
+
+        Of a name repeated in a header the first counts, and a column that a file lacks is null.
+        Only lines with a `fault` keep their `line_text`.
+        """
+        names = sorted({name for kind in self.layout.values() for name in kind.columns})
+        places = {f"_{n}": F.expr(f"int(array_position(names, '{n}')) - 1") for n in names}
+        lines = self.data_lines(**places).selectExpr(
+            "file_kind",
+            *self._place,
+            "fault",
+            "if(fault IS NULL, NULL, line_text) AS line_text",
+            *(f"get(fields, _{name}) AS {name}" for name in names),
+        )
+        return materialize(lines, "parsed")
+
+    def unsound_lines(self) -> DataFrame:
+        """The lines that give no record, with the `reason`."""
+        unsound = self.parsed.where("fault IS NOT NULL")
+        return unsound.selectExpr(*FILE_KEY, "line_no", "fault AS reason", "line_text")
+
+    def records(self, kind: str, columns: Iterable[str]) -> DataFrame:
+        """One row per sound line of a kind: file_name, line_no and `columns` as text."""
+        dialect = self.layout[kind].dialect
+        values = (dialect.value(F.col(name)).alias(name) for name in columns)
+        sound = self.parsed.where((F.col("file_kind") == kind) & F.col("fault").isNull())
+        return sound.select(*self._place, *values)
 
     def _per_delimiter(self, expression: Callable[[Dialect], Column]) -> Column:
         """Apply `expression` with each line's delimiter; unknown kinds take the default one."""
@@ -177,7 +181,7 @@ class Delivery:
 
 
 def _read_files(folder: Folder, name: str, kind: FileKind) -> DataFrame:
-    lines = read_lines(folder, kind.pattern or name)
+    lines = (read_continued_lines if kind.multiline else read_lines)(folder, kind.pattern or name)
     if lines.isEmpty():
         raise FileNotFoundError(f"{folder.path} holds no {name} file with any content")
-    return join_continued_lines(lines) if kind.multiline else lines
+    return lines

@@ -74,6 +74,7 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "nom_cite": "string",
     },
 }
+SCHEMAS |= {f"{name}_prev": SCHEMAS[name] for name in SCHEMAS if name.startswith("lrr_")}
 
 
 def ddl(table: str) -> str:

@@ -1,6 +1,6 @@
 """Reading text files in parallel while keeping the number of every line."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxaledger.folders import Folder
@@ -10,14 +10,16 @@ from taxaledger.operators.numbering import number_rows
 from taxaledger.workspace import materialize
 
 
-def read_lines(folder: Folder, pattern: str) -> DataFrame:
+def read_lines(folder: Folder, pattern: str, line_end: str | None = None) -> DataFrame:
     """Read the UTF-8 files that match a glob as file_name, line_no (from 1) and line_text.
 
     `file_name` is relative to `folder`. A large file is read in many splits; a line's number is
     its place in its split plus the lines of the splits before, so the text is never shuffled.
+    Lines end at `line_end`, or else at any of CRLF, CR and LF.
     """
     encoded_name = F.substr(F.col("_metadata.file_path"), F.lit(len(folder.uri()) + 2))
-    scanned = folder.spark.read.text((folder / pattern).path, recursiveFileLookup=True).select(
+    path = (folder / pattern).path
+    scanned = folder.spark.read.text(path, lineSep=line_end, recursiveFileLookup=True).select(
         F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("id"),
@@ -35,13 +37,14 @@ def read_lines(folder: Folder, pattern: str) -> DataFrame:
     )
 
 
-def join_continued_lines(lines: DataFrame) -> DataFrame:
-    """Join the lines of records that have line breaks inside quotes, under their first line_no.
+def read_continued_lines(folder: Folder, pattern: str) -> DataFrame:
+    """As `read_lines`, but line breaks inside quotes stay as written, under the first line_no.
 
     Such a record starts and ends on a line with an odd number of quotes. Only those lines are
     sorted and paired; one that is left without a partner stays a line of its own.
     """
-    odd = lines.where(F.regexp_count("line_text", F.lit('"')) % 2 == 1).drop("line_text")
+    lines = read_lines(folder, pattern, "\n")
+    odd = lines.where(_occurrences("line_text", '"') % 2 == 1).drop("line_text")
     odd = number_rows(odd, ["file_name", "line_no"], "turn")
     first_turns = odd.groupBy("file_name").agg(F.min("turn").alias("first_turn"))
     spans = (
@@ -57,4 +60,71 @@ def join_continued_lines(lines: DataFrame) -> DataFrame:
         .agg(F.array_join(ordered_list("line_text", "line_no"), "\n").alias("line_text"))
         .withColumnRenamed("first", "line_no")
     )
-    return lines.join(spans, ["file_name", "line_no"], "left_anti").unionByName(joined)
+    records = lines.join(spans, ["file_name", "line_no"], "left_anti").unionByName(joined)
+    return records.withColumn("line_text", _without_final_return(F.col("line_text")))
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Read files that form one quoted text, in name order, as its numbered records.
+
+    Returns `record_no` (from 1), `record_text`, and the record's `first_line` and `last_line`, for
+    which CRLF, CR and LF each count as one line break. A record ends at an LF or CRLF that has an
+    even number of quotes before it.
+
+    The unit of work is a split, however large the files. Each counts its record starts both for
+    the case that it begins inside quotes and that it does not; one row per split then settles
+    which case holds. Only the lines of records that span several are regrouped.
+    """
+    split = ["file", "split"]
+    scanned = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("id"),
+        "value",
+        _occurrences("value", '"').alias("quotes"),
+        (_occurrences(_without_final_return(F.col("value")), "\r") + 1).alias("breaks"),
+    )
+    in_split = Window.partitionBy(*split).orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
+    flipped = (F.sum("quotes").over(in_split) - F.col("quotes")) % 2 == 1
+    running = {
+        "lines": F.sum("breaks").over(in_split),
+        "starts_if_outside": F.count_if(~F.col("flipped")).over(in_split),
+        "starts_if_inside": F.count_if("flipped").over(in_split),
+    }
+    lines = materialize(scanned.withColumn("flipped", flipped).withColumns(running), "lines")
+
+    def before(count: Column | str) -> Column:
+        earlier = Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(count).over(earlier), F.lit(0))
+
+    starts = F.expr("if(inside, starts_if_inside, starts_if_outside)")
+    splits = (
+        lines.groupBy(*split)
+        .agg(F.sum("quotes").alias("quotes"), *(F.max(name).alias(name) for name in running))
+        .withColumn("inside", before("quotes") % 2 == 1)
+        .select(*split, "inside", before(starts).alias("records"), before("lines").alias("above"))
+    )
+    # There is one short row per split, of which the application already holds a list.
+    placed = lines.join(F.broadcast(splits), split).select(
+        (F.col("records") + starts).alias("record_no"),
+        F.expr("above + lines - breaks + 1 AS first_line"),
+        F.expr("above + lines AS last_line"),
+        F.col("value").alias("record_text"),
+        F.expr("flipped = inside AND quotes % 2 = 0 AS whole"),
+    )
+    regrouped = placed.where("NOT whole").groupBy("record_no")
+    joined = regrouped.agg(
+        F.min("first_line").alias("first_line"),
+        F.max("last_line").alias("last_line"),
+        F.array_join(ordered_list("record_text", "first_line"), "\n").alias("record_text"),
+    )
+    records = placed.where("whole").drop("whole").unionByName(joined)
+    return records.withColumn("record_text", _without_final_return(F.col("record_text")))
+
+
+def _occurrences(text: Column | str, character: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
+def _without_final_return(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
