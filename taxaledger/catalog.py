@@ -14,7 +14,10 @@ JOB_MODULES = (
     "plans.checklists",
     "plans.national",
     "plans.regional",
+    "plans.whole_release",
+    "plans.field_lists",
     "plans.exports",
+    "plans.reconciliation",
     "plans.quality",
     "plans.cleaning",
     "plans.patch_audits",
@@ -31,6 +34,7 @@ JOB_MODULES = (
     "plans.trace",
     "streaming.register",
     "streaming.notices",
+    "streaming.publication",
 )
 
 

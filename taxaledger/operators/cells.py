@@ -2,13 +2,14 @@
 
 A published cell such as 'LC, VU' depends on the order of its rows in the source file, given by
 the column `ord`, and one taxon can hold a large share of all rows. Cells are therefore built in
-two aggregations, however many cells there are:
+steps, each of them one aggregation however many cells there are:
 
 1. Rows are reduced to fragments. A cell without repeats gets one fragment per distinct value,
    mostly before the shuffle. Any other cell gets one per block of consecutive source positions.
-2. The fragments of each key are joined in order.
+2. Distinct remarks can be as many as the rows, so they are packed by block as well.
+3. The fragments of each key are joined in order.
 
-No task gathers the rows of a key: the second step receives only text that ends up in the output.
+No task gathers the rows of a key: the last step receives the output text in a few pieces.
 """
 
 from collections.abc import Mapping, Sequence
@@ -38,7 +39,7 @@ class Cell:
     """An output column that lists `value` for the rows that satisfy `where`.
 
     With `distinct`, only the first occurrence of each value is listed. A null is spelled 'NA',
-    but is a different value from the code 'NA'.
+    but is a different value from the code 'NA'. `free_text` says that values come from no list.
     """
 
     name: str
@@ -46,6 +47,7 @@ class Cell:
     where: Column
     separator: str = ", "
     distinct: bool = False
+    free_text: bool = False
 
 
 def codes(name: str, where: Column, separator: str = ", ", distinct: bool = False) -> Cell:
@@ -55,7 +57,8 @@ def codes(name: str, where: Column, separator: str = ", ", distinct: bool = Fals
 
 def remarks(name: str, where: Column, separator: str = ", ", distinct: bool = False) -> Cell:
     """A cell listing the remarks of the register rows that have one."""
-    return Cell(name, "rq_statut", where & is_present("rq_statut"), separator, distinct)
+    where &= is_present("rq_statut")
+    return Cell(name, "rq_statut", where, separator, distinct, free_text=True)
 
 
 def status_cells(name: str, where: Column, distinct_codes: bool = False) -> list[Cell]:
@@ -78,13 +81,8 @@ def collapse(
     return join_fragments(cell_fragments(rows, keys, cells), keys, cells, count_as)
 
 
-def fragment_key(keys: Sequence[str]) -> list[str]:
-    """The columns that identify a row of `cell_fragments`."""
-    return [*taxon_first(keys), "lane", "block", "distinct_value"]
-
-
 def cell_fragments(rows: DataFrame, keys: Sequence[str], cells: Sequence[Cell]) -> DataFrame:
-    """Reduce rows, which may be a stream, to pieces of cell text that start at `first_ord`.
+    """Reduce rows to pieces of cell text that start at `first_ord`.
 
     The struct `texts` has a field for each cell, null if the fragment adds nothing to it.
     """
@@ -102,7 +100,7 @@ def cell_fragments(rows: DataFrame, keys: Sequence[str], cells: Sequence[Cell])
             *keys,
             "ord",
             "lane",
-            F.when(in_shared_lane, F.shiftright("ord", BLOCK_BITS)).alias("block"),
+            F.when(in_shared_lane, _block("ord")).alias("block"),
             F.coalesce(*distinct_values, F.lit(None).cast("string")).alias("distinct_value"),
             *(F.when(fed[cell], spell_null(cell.value)).alias(cell.name) for cell in cells),
         )
@@ -115,11 +113,19 @@ def cell_fragments(rows: DataFrame, keys: Sequence[str], cells: Sequence[Cell])
             return F.when(F.col("lane") == lanes[cell], spell_null("distinct_value"))
         return _joined(block, cell)
 
-    return entries.groupBy(*fragment_key(keys)).agg(
+    fragments = entries.groupBy(*taxon_first(keys), "lane", "block", "distinct_value").agg(
         F.min("ord").alias("first_ord"),
         F.count(cells[0].name).alias("source_rows"),
         F.struct(*(text(cell).alias(cell.name) for cell in cells)).alias("texts"),
     )
+    if not any(cell.distinct and cell.free_text for cell in cells):
+        return fragments
+    pieces = ordered_list("texts", "first_ord")
+    return fragments.groupBy(*taxon_first(keys), _block("first_ord").alias("block")).agg(
+        F.min("first_ord").alias("first_ord"),
+        F.sum("source_rows").alias("source_rows"),
+        F.struct(*(_joined(pieces, cell).alias(cell.name) for cell in cells)).alias("texts"),
+    )
 
 
 def join_fragments(
@@ -141,10 +147,10 @@ def sorted_lists(
 ) -> DataFrame:
     """One row per key with sorted arrays of distinct non-null values, and totals of `sums`.
 
-    `lists` maps each array to the column that fills it. A key's rows are split by the first of
+    `lists` maps each array to the column that fills it. A key's rows are split by the values of
     those columns and packed into arrays, so its last task only merges a few of these.
     """
-    share = F.pmod(F.hash(next(iter(lists.values()))), LIST_SHARES)
+    share = F.pmod(F.hash(*lists.values()), LIST_SHARES)
     packed = (F.collect_set(column).alias(name) for name, column in lists.items())
     merged = (
         F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
@@ -154,6 +160,10 @@ def sorted_lists(
     return rows.groupBy(*keys, share).agg(*packed, *totals).groupBy(*keys).agg(*merged, *totals)
 
 
+def _block(position: str) -> Column:
+    return F.expr(f"{position} DIV {1 << BLOCK_BITS}")
+
+
 def _joined(pieces: Column, cell: Cell) -> Column:
     """Join the cell's field over an array of structs; null if it is null in all of them."""
     texts = pieces[cell.name]

@@ -48,16 +48,12 @@ def apply_status_updates(
 ) -> DataFrame:
     """Merge all notices since the release into the table `register`, quarantining invalid ones.
 
-    A dataset without that table is first given the release's register. Merging is idempotent, so
-    the job can be run again as notices accumulate, or after a stop.
+    Each run starts again from the given release, which it stores as `released_register`. The job
+    can therefore be run again as notices accumulate, after a stop or for a new release.
     """
     bdc, notices = read_tables(spark, data_dir, "bdc", "status_updates")
     dataset = Dataset(spark, output_dir)
-    if dataset.has(REGISTER_TABLE):
-        register = dataset.read(REGISTER_TABLE)
-    else:
-        no_notice = F.lit(None).cast("bigint").alias("update_id")
-        register = dataset.replace(REGISTER_TABLE, bdc.select(*_STATUS_COLUMNS, "ord", no_notice))
+    register = dataset.replace("released_register", bdc.select(*_STATUS_COLUMNS, "ord"))
     invalid = notices.withColumn("reason", notice_fault()).dropna(subset="reason").distinct()
     dataset.replace("notice_quarantine", invalid)
     return dataset.replace(REGISTER_TABLE, merge_notices(register, notices))

@@ -4,7 +4,7 @@ Patches come and go with each release, so which one serves which region is a set
 replaces its whole scope: an animal in that scope that the patch omits loses its status.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
 
@@ -95,20 +95,28 @@ def register_red_list(routes: Sequence[Route], scope: Scope) -> Column:
 
 
 def read_patches(
-    spark: SparkSession, data_dir: str, routes: Sequence[Route] = STANDARD_ROUTES
+    spark: SparkSession, data_dir: str, routes: Sequence[Route] = STANDARD_ROUTES, suffix: str = ""
 ) -> DataFrame:
-    """The rows of the patch tables as one table, with their `patch` and a numeric `cd_nom`."""
+    """The rows of the patch tables as one table, with their `patch` and a numeric `cd_nom`.
+
+    `suffix` selects another release of the tables, such as '_prev'.
+    """
+    return read_cited_patches(spark, data_dir, routes, suffix).drop("cited_id")
+
+
+def read_cited_patches(
+    spark: SparkSession, data_dir: str, routes: Sequence[Route], suffix: str = ""
+) -> DataFrame:
+    """As `read_patches`, with the `cited_id` as text, the way the table has it."""
     every_column = {**Scope.LAND_VERTEBRATES.schema, **Scope.BIRDS.schema, "patch": "string"}
     staged = Dataset(spark, data_dir)
-    if staged.has(STAGED_PATCHES):
-        rows = conform(staged.read(STAGED_PATCHES), every_column, STAGED_PATCHES)
+    if staged.has(STAGED_PATCHES + suffix):
+        rows = _with_cited_id(staged.read(STAGED_PATCHES + suffix), every_column, STAGED_PATCHES)
         return rows.where(F.col("patch").isin([route.patch for route in routes]))
-    tables = [empty_table(spark, every_column)]
+    tables = [empty_table(spark, {**every_column, "cited_id": "string"})]
     for route in routes:
-        rows = spark.read.parquet(table_path(spark, data_dir, route.patch))
-        if stored_types(rows).get("cd_nom") == "string":
-            rows = rows.withColumn("cd_nom", whole_number("cd_nom"))
-        rows = conform(rows, route.scope.schema, route.patch)
+        rows = spark.read.parquet(table_path(spark, data_dir, route.patch + suffix))
+        rows = _with_cited_id(rows, route.scope.schema, route.patch)
         tables.append(rows.withColumn("patch", F.lit(route.patch)))
     return stack(tables)
 
@@ -124,3 +132,11 @@ def route_patches(
     """Repeat the rows of each patch of `scope` in every `region` that the patch serves."""
     served = regions(dep).select("region", serving_patch(routes, scope).alias("patch"))
     return join_territories(patches, served, "patch")
+
+
+def _with_cited_id(rows: DataFrame, schema: Mapping[str, str], source: str) -> DataFrame:
+    id_type = stored_types(rows).get("cd_nom")
+    rows = rows.withColumn("cited_id", F.expr("cd_nom" if id_type else "NULL").cast("string"))
+    if id_type == "string":
+        rows = rows.withColumn("cd_nom", whole_number("cd_nom"))
+    return conform(rows, {**schema, "cited_id": "string"}, source)

@@ -8,16 +8,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxaledger.functions.logic import any_of, first_failure, holds
 from taxaledger.functions.statuses import is_type
 from taxaledger.functions.text import french_order, labelled
-from taxaledger.operators.cells import Cell, codes, collapse, flag, remarks, status_cells
+from taxaledger.operators.cells import (
+    Cell,
+    codes,
+    collapse,
+    flag,
+    remarks,
+    sorted_lists,
+    status_cells,
+)
 from taxaledger.operators.frames import blanks_to_null, stack
-from taxaledger.operators.joins import combine, repeat_rows
+from taxaledger.operators.joins import combine, lookup, repeat_rows
 from taxaledger.operators.territories import spread_over_regions
 from taxaledger.plans.patches import (
     STANDARD_ROUTES,
     Route,
     Scope,
+    read_cited_patches,
     read_patches,
     register_red_list,
     resolve_names,
@@ -36,11 +46,13 @@ from taxaledger.vocabulary import (
     REGIONAL_RED_LIST,
     REGIONAL_TYPES,
 )
+from taxaledger.workspace import materialize
 
 REGION_LAYER = "Region"
 REGION_KEY = ("region", "cd_ref")
 
 _RED_LIST_COLUMNS = (*YEARLY_COLUMNS, *SEASONAL_COLUMNS)
+FAUNA_STATUSES = ("pr", "pr_det", *_RED_LIST_COLUMNS, "znieff", "znieff_det")
 
 
 def region_order() -> list[Column]:
@@ -110,27 +122,17 @@ def build_flora_regions(bdc: DataFrame, dep: DataFrame, as_written: bool = False
     return blanks_to_null(collapse(statuses, REGION_KEY, cells))
 
 
-def build_fauna_regions(
-    bdc: DataFrame,
-    dep: DataFrame,
-    patches: DataFrame | None = None,
-    routes: Sequence[Route] = (),
-    as_written: bool = False,
+def fauna_register_cells(
+    bdc: DataFrame, dep: DataFrame, routes: Sequence[Route], as_written: bool = False
 ) -> DataFrame:
-    """Animal statuses per region, with resolved `patches` replacing red lists along `routes`.
-
-    Patch rows are published as they are, so a taxon that they cite twice has several rows, and
-    names that the taxonomy lacks share the null `cd_ref`.
-
-    `as_written` matches earlier publications, in which regions without a bird patch kept a row
-    for every red-listed taxon but showed none of its red-list columns.
-    """
+    """What the register gives each region and animal, and whether the region is `patched`."""
     animals = spread_over_regions(bdc.where(F.col("regne") == ANIMALS), dep, *REGIONAL_TYPES)
     shown = serving_patch(routes, Scope.BIRDS).isNotNull() if as_written else F.lit(True)
     animals = animals.withColumns(
         {
             "yearly": register_red_list(routes, Scope.LAND_VERTEBRATES) & shown,
             "breeding": register_red_list(routes, Scope.BIRDS) & shown,
+            "patched": holds(any_of(route.reaches() for route in routes)),
         }
     )
     cells = [
@@ -143,16 +145,56 @@ def build_fauna_regions(
     if as_written:
         # This cell is never published; it only gives such taxa their row.
         cells.append(flag("hidden_red_list", is_type(REGIONAL_RED_LIST) & ~shown))
-    table = collapse(animals, REGION_KEY, cells)
+    table = collapse(animals, [*REGION_KEY, "patched"], cells)
 
     only_in_patches = [name for name in _RED_LIST_COLUMNS if name not in table.columns]
     table = table.withColumns(dict.fromkeys(only_in_patches, F.lit(None).cast("string")))
-    additions = [
-        route_patches(patches, dep, routes, scope).select(*REGION_KEY, *scope.value)
+    return table.select(*REGION_KEY, *FAUNA_STATUSES, "patched")
+
+
+def routed_patches(patches: DataFrame, dep: DataFrame, routes: Sequence[Route]) -> list[DataFrame]:
+    """For each scope of the routes, its columns of the resolved patch rows that each region takes.
+
+    The patches are stored first, so that their names are resolved once.
+    """
+    stored = materialize(patches, "patches")
+    return [
+        route_patches(stored, dep, routes, scope).select(*REGION_KEY, *scope.value)
         for scope in dict.fromkeys(route.scope for route in routes)
     ]
-    columns = [*REGION_KEY, "pr", "pr_det", *_RED_LIST_COLUMNS, "znieff", "znieff_det"]
-    return blanks_to_null(combine(table, additions, REGION_KEY).select(*columns))
+
+
+def build_fauna_regions(
+    bdc: DataFrame,
+    dep: DataFrame,
+    patches: DataFrame | None = None,
+    routes: Sequence[Route] = (),
+    as_written: bool = False,
+) -> DataFrame:
+    """Animal statuses per region, with resolved `patches` replacing red lists along `routes`.
+
+    Patch rows are published as they are, so a taxon that they cite twice has several rows, and
+    names that the taxonomy lacks share the null `cd_ref`. Regions without a patch meet no join.
+
+    `as_written` matches earlier publications, in which regions without a bird patch kept a row
+    for every red-listed taxon but showed none of its red-list columns.
+    """
+    table = fauna_register_cells(bdc, dep, routes, as_written)
+    if routes:
+        patched = combine(table.where("patched"), routed_patches(patches, dep, routes), REGION_KEY)
+        table = table.where("NOT patched").unionByName(patched)
+    return blanks_to_null(table.drop("patched"))
+
+
+def merge_fauna_regions(
+    bdc: DataFrame, dep: DataFrame, patches: DataFrame, routes: Sequence[Route]
+) -> DataFrame:
+    """As `build_fauna_regions`, but with a taxon's distinct values joined into one row."""
+    table = fauna_register_cells(bdc, dep, routes)
+    rows = blanks_to_null(stack([table.where("patched"), *routed_patches(patches, dep, routes)]))
+    lists = sorted_lists(rows, REGION_KEY, {name: name for name in FAUNA_STATUSES})
+    merged = lists.withColumns({name: F.array_join(name, ", ") for name in FAUNA_STATUSES})
+    return blanks_to_null(table.where("NOT patched").drop("patched").unionByName(merged))
 
 
 def fauna_regional_statuses(
@@ -167,6 +209,33 @@ def fauna_regional_statuses(
     return Dataset(spark, output_dir).publish(REGION_LAYER, table, fauna_region_order())
 
 
+def fauna_regional_merged_patches(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    routes: Sequence[Route] = STANDARD_ROUTES,
+) -> DataFrame:
+    """Publish the fauna `Region` with one row per region and taxon, merging the patch rows.
+
+    Patch rows that lead to no taxon go to the table `patch_quarantine` with the reason.
+    """
+    taxref, bdc, dep = read_tables(spark, data_dir, "taxref", "bdc", "dep")
+    names = taxref.selectExpr("cd_nom", "cd_ref", "true AS known")
+    reason = first_failure(
+        {
+            "unusable_id": F.col("cd_nom").isNotNull(),
+            "unknown_name": F.col("known"),
+            "no_accepted_name": F.col("cd_ref").isNotNull(),
+        }
+    )
+    cited = lookup(read_cited_patches(spark, data_dir, routes), names, "cd_nom")
+    patches = materialize(cited.withColumn("reason", reason), "cited")
+    dataset = Dataset(spark, output_dir)
+    dataset.replace("patch_quarantine", patches.dropna(subset="reason").drop(*names.columns))
+    table = merge_fauna_regions(bdc, dep, patches.where("reason IS NULL"), routes)
+    return dataset.publish(REGION_LAYER, table, region_order())
+
+
 def fauna_regional_without_patches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

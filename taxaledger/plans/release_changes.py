@@ -1,20 +1,32 @@
 """What changed between the previous release and the current one, and carrying data across."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxaledger.functions.aggregates import ordered_list
 from taxaledger.functions.logic import all_matches, first_match, holds
 from taxaledger.functions.statuses import STATUS_KEY, category
 from taxaledger.functions.text import blank_to_null
+from taxaledger.operators.cells import sorted_lists
 from taxaledger.operators.changes import apply_changes, change_log, differing_rows
-from taxaledger.operators.frames import stack_tagged
+from taxaledger.operators.frames import stack, stack_tagged
 from taxaledger.operators.joins import full_join, lookup, measured
+from taxaledger.plans.checklists import FAUNA, FLORA
 from taxaledger.plans.national import LIST_LAYER, build_fauna_list, build_flora_list
-from taxaledger.plans.regional import REGION_KEY, build_flora_regions
+from taxaledger.plans.patches import STANDARD_ROUTES, Route, read_patches, resolve_names
+from taxaledger.plans.regional import (
+    FAUNA_STATUSES,
+    REGION_KEY,
+    build_flora_regions,
+    fauna_register_cells,
+    routed_patches,
+)
 from taxaledger.plans.standing import national_standing
 from taxaledger.sinks.dataset import Dataset
 from taxaledger.sources.tables import read_tables
+from taxaledger.workspace import materialize
 
 
 def taxonomy_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,18 +123,22 @@ def red_list_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def upsert_list(dataset: Dataset, old: DataFrame, new: DataFrame) -> DataFrame:
-    """Merge the differences between two releases of a list into `Liste`; returns the change log.
+def upsert_list(
+    dataset: Dataset, old: DataFrame, new: DataFrame, order: Sequence[Column]
+) -> DataFrame:
+    """Bring table and CSV `Liste` to the `new` list; returns the log of changes since the `old`.
 
-    A dataset without that table is first given the old list. The log depends on the two releases
-    only, so a repeated or restarted run ends with the same table and the same log.
+    A dataset without that table is first given the old list. Any other may hold any release, so
+    what is merged into it is its own difference from the new list. The log depends on the two
+    releases only, and a repeated or restarted run ends with the same outputs.
     """
-    if dataset.has(LIST_LAYER):
-        published = dataset.read(LIST_LAYER)
-    else:
-        published = old = dataset.replace(LIST_LAYER, old)
+    is_first_run = not dataset.has(LIST_LAYER)
+    if is_first_run:
+        old = dataset.replace(LIST_LAYER, old)
+    published, new = dataset.read(LIST_LAYER), materialize(new, "new-list")
     log = dataset.replace(f"{LIST_LAYER}_changes", change_log(old, new, ["cd_ref"]))
-    dataset.replace(LIST_LAYER, apply_changes(published, log, ["cd_ref"]))
+    pending = log if is_first_run else materialize(change_log(published, new, ["cd_ref"]), "pending")
+    dataset.publish(LIST_LAYER, apply_changes(published, pending, ["cd_ref"]), order)
     return log
 
 
@@ -132,7 +148,7 @@ def flora_list_upsert(
     """Bring the flora `Liste` from the previous release to this one; returns the change log."""
     old = build_flora_list(*read_tables(spark, data_dir, "taxref_prev", "bdc_prev"))
     new = build_flora_list(*read_tables(spark, data_dir, "taxref", "bdc"))
-    return upsert_list(Dataset(spark, output_dir), old, new)
+    return upsert_list(Dataset(spark, output_dir), old, new, FLORA.order())
 
 
 def fauna_list_upsert(
@@ -141,7 +157,7 @@ def fauna_list_upsert(
     """Bring the fauna `Liste` from the previous release to this one; returns the change log."""
     old = build_fauna_list(*read_tables(spark, data_dir, "taxref_prev", "bdc_prev", "lrn_birds"))
     new = build_fauna_list(*read_tables(spark, data_dir, "taxref", "bdc", "lrn_birds"))
-    return upsert_list(Dataset(spark, output_dir), old, new)
+    return upsert_list(Dataset(spark, output_dir), old, new, FAUNA.order())
 
 
 def flora_region_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,6 +179,31 @@ def flora_region_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fauna_region_changes(
+    spark: SparkSession, data_dir: str, routes: Sequence[Route] = STANDARD_ROUTES
+) -> DataFrame:
+    """Each cell of the fauna `Region` that this release changes, for the regions' release notes.
+
+    Patches can give a taxon several rows, so a cell is the sorted list of a column's distinct
+    values. These come straight from the register and the patches; no combination of rows is built.
+    """
+
+    def values(suffix: str) -> DataFrame:
+        taxref, bdc, dep = read_tables(spark, data_dir, f"taxref{suffix}", f"bdc{suffix}", "dep")
+        patches = resolve_names(read_patches(spark, data_dir, routes, suffix), taxref)
+        rows = stack([fauna_register_cells(bdc, dep, routes), *routed_patches(patches, dep, routes)])
+        return rows.unpivot(list(REGION_KEY), list(FAUNA_STATUSES), "column_name", "value")
+
+    releases = {"old_values": values("_prev"), "new_values": values("")}
+    cells = stack(
+        rows.where("value != ''").withColumnRenamed("value", name) for name, rows in releases.items()
+    )
+    keys, (old, new) = [*REGION_KEY, "column_name"], map(F.col, releases)
+    change = first_match({"added": F.size(old) == 0, "removed": F.size(new) == 0}, "changed")
+    lists = sorted_lists(cells, keys, {name: name for name in releases})
+    return lists.where(old != new).select(*keys, change.alias("change"), old, new)
+
+
 def rekey_previous_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the previous statuses over to the current taxonomy, flagging split or lost taxa."""
     statuses, before, now = read_tables(spark, data_dir, "bdc_prev", "taxref_prev", "taxref")

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxaledger.functions.logic import any_of, if_else
-from taxaledger.functions.numbers import whole_number
+from taxaledger.functions.numbers import decimal_number, whole_number
 from taxaledger.functions.statuses import is_mainland, is_type
 from taxaledger.functions.taxa import field_group, is_accepted
 from taxaledger.functions.text import is_present, labelled
 from taxaledger.operators.cells import Cell, codes, collapse, flag, status_cells
 from taxaledger.operators.frames import blanks_to_null, stack
-from taxaledger.operators.joins import full_join
+from taxaledger.operators.joins import full_join, shuffle_join
 from taxaledger.operators.territories import regions, spread_over_regions
 from taxaledger.plans.checklists import FAUNA, FLORA
 from taxaledger.plans.ingest import parse_patches
@@ -145,7 +145,7 @@ def plants_with_raw_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed plant with its national cells, before empty ones are turned into null."""
     taxref, bdc = read_tables(spark, data_dir, "taxref", "bdc")
     plants = FLORA.taxa(taxref).select("cd_ref", "lb_nom")
-    return plants.join(national_cells(bdc, FLORA), "cd_ref", "left")
+    return shuffle_join(plants, national_cells(bdc, FLORA), "cd_ref")
 
 
 # Placing statuses in the territory hierarchy.
@@ -234,9 +234,10 @@ def untrimmed_patch_records(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def cited_id_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text id of the PACA bird patch with the `name_id` read from it, if any."""
+    """Each text id of the PACA bird patch with its `number` and, if that is whole, its `name_id`."""
     patch = read_table(spark, data_dir, "lrr_paca_birds")
-    return patch.select("cd_nom", whole_number("cd_nom").alias("name_id"))
+    number, name_id = decimal_number("cd_nom"), whole_number("cd_nom")
+    return patch.select("cd_nom", number.alias("number"), name_id.alias("name_id"))
 
 
 def patch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,10 +255,13 @@ def patch_rows_by_taxon(spark: SparkSession, data_dir: str) -> DataFrame:
     return _resolved(spark, data_dir).drop("cd_nom")
 
 
-def routed_bird_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bird patch rows that each region takes, with the patch that serves it."""
-    routed = _routed(spark, data_dir, Scope.BIRDS)
-    return routed.select(*REGION_KEY, "patch", *Scope.BIRDS.value)
+def bird_rows_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bird red list of every region, with its `source`: a patch or the register."""
+    cells = status_cells("lrr_n", register_red_list(STANDARD_ROUTES, Scope.BIRDS))
+    register = collapse(_animal_red_lists(spark, data_dir), REGION_KEY, cells)
+    source = F.coalesce("patch", F.lit("register")).alias("source")
+    rows = stack([register, _routed(spark, data_dir, Scope.BIRDS)])
+    return rows.select(*REGION_KEY, source, *Scope.BIRDS.value)
 
 
 def register_bird_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,26 @@
 """Reading a source as a stream of Parquet files, and running a job over what has arrived."""
 
+import hashlib
 import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
+from taxaledger.folders import Folder
 from taxaledger.sinks.dataset import Dataset
-from taxaledger.sources.schemas import ddl
-from taxaledger.sources.tables import read_table, table_path
+from taxaledger.sources.schemas import SCHEMAS, ddl
+from taxaledger.sources.tables import conform, read_table, table_path
 
 FILES_PER_BATCH = 10_000
 
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_feed(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
@@ -23,17 +33,22 @@ def read_feed(
 def replay(data_dir: str, table: str, dataset: Dataset, batches: int = 3) -> DataFrame:
     """Stream an archived source table in several batches, to backfill a job's `dataset`.
 
-    A batch is made of whole files, so a table with too few of them is first copied into more.
+    A batch is made of whole files, and an archive may be a single one. Each call therefore first
+    copies the archive's files that it has not yet seen, exactly once and cut into pieces, to the
+    dataset's feed. A dataset follows one archive for life; naming another is an error.
     """
     spark = dataset.spark
-    rows, folder = read_table(spark, data_dir, table), table_path(spark, data_dir, table)
-    if len(rows.inputFiles()) < batches:
-        if not dataset.has("feed"):
-            writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
-            dataset.write_version("feed", writer.parquet)
-        folder = dataset.path("feed")
-    files = len(spark.read.schema(ddl(table)).parquet(folder).inputFiles())
-    return read_feed(spark, folder, table, min(math.ceil(files / batches), FILES_PER_BATCH))
+    archive = table_path(spark, data_dir, table)
+    _bind(dataset, Folder(spark, archive).uri())
+    rows, feed = read_table(spark, data_dir, table), (dataset.folder / "feed").path
+    # As a pattern, the path may name a single file as well as a folder.
+    pattern = "{}/{{{}}}".format(*archive.rsplit("/", 1))
+    source = spark.readStream.schema(spark.read.parquet(archive).schema).parquet(pattern)
+    copy = conform(source, SCHEMAS[table], table).writeStream.format("parquet")
+    copy = copy.options(path=feed, maxRecordsPerFile=math.ceil(rows.count() / batches))
+    _run(copy, dataset.folder / "feed_checkpoint")
+    files = len(spark.read.schema(ddl(table)).parquet(feed).inputFiles())
+    return read_feed(spark, feed, table, min(math.ceil(files / batches), FILES_PER_BATCH) or 1)
 
 
 def catch_up(
@@ -42,15 +57,27 @@ def catch_up(
     """Hand the new and changed rows of all waiting input to `write_batch`, then return.
 
     Progress and state are kept in the dataset, so the next call resumes where this one ended or
-    was stopped. An unfinished batch is then handed over again under the same number.
+    was stopped. An unfinished batch is then handed over again under the same number. Unless the
+    session names a state store, it is given RocksDB, which keeps growing state off the heap.
     """
-    query = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", (dataset.folder / "checkpoint").path)
-        .foreachBatch(write_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
+    for key, value in STATE_SETTINGS.items():
+        if stream.sparkSession.conf.get(key, None) is None:
+            stream.sparkSession.conf.set(key, value)
+    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch)
+    _run(writer, dataset.folder / "checkpoint")
+
+
+def _bind(dataset: Dataset, source: str) -> None:
+    marks = dataset.folder / "source"
+    name = hashlib.sha256(source.encode()).hexdigest()
+    if not marks.names():
+        marks.create(name, source.encode())
+    elif not marks.has(name):
+        raise ValueError(f"{dataset.folder.path} follows another source; use a new output folder")
+
+
+def _run(writer: DataStreamWriter, checkpoint: Folder) -> None:
+    query = writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

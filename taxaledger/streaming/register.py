@@ -11,16 +11,7 @@ from pyspark.sql import functions as F
 from taxaledger.functions.logic import any_of
 from taxaledger.functions.statuses import is_type
 from taxaledger.functions.text import blank_to_null
-from taxaledger.operators.cells import (
-    Cell,
-    cell_fragments,
-    codes,
-    flag,
-    fragment_key,
-    join_fragments,
-    remarks,
-)
-from taxaledger.operators.frames import taxon_first
+from taxaledger.operators.cells import Cell, codes, collapse, flag, remarks
 from taxaledger.operators.territories import spread_over_regions
 from taxaledger.plans.checklists import FAUNA, FLORA
 from taxaledger.plans.national import national_statuses
@@ -28,7 +19,7 @@ from taxaledger.plans.regional import indicator_cells
 from taxaledger.sinks.dataset import Dataset
 from taxaledger.sources.tables import read_table
 from taxaledger.streaming.feeds import catch_up, replay
-from taxaledger.streaming.tables import UpsertTable
+from taxaledger.streaming.tables import TaxonLog, UpsertTable
 from taxaledger.vocabulary import ANIMALS, BIRDS_DIRECTIVE, HABITATS_DIRECTIVE, INDICATOR, PLANTS
 
 
@@ -41,18 +32,16 @@ def maintain_cells(
 ) -> UpsertTable:
     """Maintain the table `cells`: a stream of rows collapsed by `keys`, with their `status_rows`.
 
-    The stream's state holds bounded fragments of cells, never all rows of a key. After each batch
-    the keys that it touched are assembled again from their fragments.
+    The stream keeps no state. Each batch is added to the log `rows`, and the keys that it touched
+    are collapsed again from their part of the log.
     """
-    fragments = UpsertTable(dataset / "fragments", fragment_key(keys))
-    result = UpsertTable(dataset / "cells", keys)
+    log, result = TaxonLog(dataset / "rows"), UpsertTable(dataset / "cells", keys)
 
-    def write_batch(changed: DataFrame, batch: int) -> None:
-        touched = fragments.write(changed, batch).select(*taxon_first(keys))
-        assembled = join_fragments(fragments.read(among=touched), keys, cells, "status_rows")
-        result.write(finish(assembled), batch)
+    def write_batch(new: DataFrame, batch: int) -> None:
+        touched = log.read(new.schema, among=log.write(new, batch).select(*keys))
+        result.write(finish(collapse(touched, keys, cells, "status_rows")), batch)
 
-    catch_up(cell_fragments(rows, keys, cells), dataset, write_batch)
+    catch_up(rows, dataset, write_batch)
     return result
 
 
