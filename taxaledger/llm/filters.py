@@ -1,9 +1,12 @@
-"""Carrying decisions about some documents back to the full rows."""
+"""Carrying what was found out about documents, or groups of them, back to the rows.
+
+Such findings grow with the corpus, so they are never broadcast and the plans are alike at any size.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxaledger.operators.joins import fits_broadcast
+from taxaledger.operators.joins import lookup
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:
@@ -15,12 +18,15 @@ def unused_name(rows: DataFrame, stem: str) -> str:
 
 
 def join_decisions(documents: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
-    """Join documents to a stored table with at most one short row per `doc_id`.
+    """Join documents to a table with at most one short row per `doc_id`.
 
-    The decisions are broadcast if they measure small enough. Otherwise they are hashed partition
-    by partition, so that the texts are shuffled once and never sorted.
+    The decisions are hashed partition by partition, so the texts are shuffled but not sorted.
     """
-    strategy = "broadcast" if fits_broadcast(decisions) else "shuffle_hash"
-    joined = documents.join(decisions.hint(strategy), "doc_id", how)
+    joined = documents.join(decisions.hint("shuffle_hash"), "doc_id", how)
     added = [name for name in joined.columns if name not in documents.columns]
     return joined.select(*(F.col(f"`{name}`") for name in [*documents.columns, *added]))
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Inner-join rows to their stored group, whose size `n` tells which keys need salting."""
+    return lookup(rows, groups, key, "inner", broadcast_limit=-1, frequency="n")

@@ -14,8 +14,7 @@ fingerprints, whose extended matches overlap and chain into the whole run.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxaledger.llm.filters import join_decisions, unused_name
-from taxaledger.operators.joins import lookup
+from taxaledger.llm.filters import join_decisions, join_groups, unused_name
 from taxaledger.workspace import materialize
 
 _BLANKS = " \t\x0b\x0c\r"
@@ -61,16 +60,14 @@ def find_repeated_runs(documents: DataFrame, min_lines: int = 3, min_words: int
         raise ValueError("min_lines and min_words must be at least 1")
     lines = materialize(_hashed_lines(documents, min_words), "line-hashes")
     positions = materialize(_fingerprints(lines, min_lines, min_words), "fingerprints")
-    shared = positions.groupBy("fingerprint").count().where("count > 1")
-    matched = lookup(
-        positions, materialize(shared, "shared"), "fingerprint", "left_semi", frequency="count"
-    )
+    shared = positions.groupBy("fingerprint").agg(F.count("*").alias("n")).where("n > 1")
+    matched = join_groups(positions, materialize(shared, "shared"), "fingerprint")
     matches = materialize(_extend(matched, min_lines, min_words), "matches")
 
     place = F.struct("doc_id", "start")
     firsts = matches.groupBy("content").agg(F.min(place).alias("origin"), F.count("*").alias("n"))
     repeated = materialize(firsts.where("n > 1"), "origins")
-    later = lookup(matches, repeated, "content", "inner", frequency="n")
+    later = join_groups(matches, repeated, "content")
     return _chain(later.where(place != F.col("origin")))
 
 
