@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxaledger.llm.arrays import list_column
-from taxaledger.llm.filters import join_decisions
+from taxaledger.llm.filters import join_decisions, join_groups
 from taxaledger.llm.shingles import Comparison, Similarity, hashed_shingles, word_digests
 from taxaledger.llm.tasks import Columns, id_and_text, map_batches, map_groups
 from taxaledger.llm.words import Words
 from taxaledger.operators.graphs import connected_components
-from taxaledger.operators.joins import lookup
+from taxaledger.operators.joins import lookup, shuffle_join
 from taxaledger.workspace import materialize, materialize_and_count
 
 # A text takes at least this much of a block, which bounds the number of texts in it.
@@ -49,11 +49,10 @@ def find_near_duplicates(
     sketches = materialize(_sketch(texts, similarity), "sketches")
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     copies = materialize(_copies(linkable), "copies")
-    originals = join_decisions(linkable, copies.select("doc_id"), "left_anti")
 
-    members = materialize(_neighbourhoods(originals, similarity), "neighbourhoods")
+    members = materialize(_neighbourhoods(linkable, copies, similarity), "neighbourhoods")
     blocks = materialize(_cut_into_blocks(members, block_bytes), "blocks")
-    wanted = materialize(members.select("doc_id").distinct(), "candidate-ids")
+    wanted = blocks.select("doc_id").distinct()
     candidates = materialize(join_decisions(texts, wanted, "left_semi"), "candidates")
 
     links = _compare(_own_blocks(blocks), candidates, similarity)
@@ -93,12 +92,12 @@ def _copies(sketches: DataFrame) -> DataFrame:
     rows = sketches.select("doc_id", "digest")
     groups = rows.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
     repeated = materialize(groups.where("n > 1"), "equal-texts")
-    joined = lookup(rows, repeated, "digest", "inner", frequency="n")
+    joined = join_groups(rows, repeated, "digest")
     return joined.where("doc_id != original").select("doc_id", "original")
 
 
-def _neighbourhoods(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """Give each `doc_id` the `leader` (lowest id) of every list in which it must look for links.
+def _neighbourhoods(sketches: DataFrame, copies: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give each original the `leader` (lowest id) of every list in which it must look for links.
 
     Two similar sets have at least `needed` retained values in common. So, with all values ordered
     by the length of their lists, the rarest common one is not among either's last `needed - 1`.
@@ -107,15 +106,16 @@ def _neighbourhoods(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     lists = postings.groupBy("value").agg(F.count("*").alias("n"), F.min("doc_id").alias("leader"))
     shared = materialize(lists.where("n > 1"), "inverted-lists")
     overlaps = (
-        lookup(postings, shared, "value", "inner", frequency="n")
+        join_groups(postings, shared, "value")
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set(F.struct("n", "value", "leader")), False).alias("lists"))
     )
     share = F.floor((F.col("n_shingles") * similarity.percent + 99) / 100)
     needed = F.least(share, F.lit(similarity.min_shared)).cast("int")
     leaders = F.array_distinct(F.slice("lists.leader", needed, similarity.sketch_size))
-    sized = overlaps.join(sketches.select("doc_id", "n_shingles", "weight"), "doc_id")
-    return sized.select(F.explode(leaders).alias("leader"), "doc_id", "weight").distinct()
+    sized = shuffle_join(overlaps, sketches.select("doc_id", "n_shingles", "weight"), "doc_id")
+    originals = shuffle_join(sized, copies, "doc_id", "left_anti")
+    return originals.select(F.explode(leaders).alias("leader"), "doc_id", "weight").distinct()
 
 
 def _cut_into_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
@@ -127,7 +127,7 @@ def _cut_into_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
     )
     sizes = materialize(sizes.where("n > 1"), "neighbourhood-sizes")
     block = F.pmod(F.xxhash64("doc_id"), "blocks").alias("block")
-    sized = lookup(members, sizes, "leader", "inner", frequency="n")
+    sized = join_groups(members, sizes, "leader")
     return sized.select("leader", "doc_id", "pivot", block, "blocks")
 
 

@@ -100,7 +100,7 @@ def test_a_shared_passage_makes_no_candidates(spark, monkeypatch):
     kept = drop_near_duplicates(rows)
     assert kept.columns == rows.columns
     assert_rows(kept.select("doc_id"), [(number,) for number in range(299)])
-    assert_rows(stored["candidate-ids"], [(7,), (299,)])
+    assert_rows(stored["candidates"].select("doc_id"), [(7,), (299,)])
 
 
 def test_empty_table(spark):
