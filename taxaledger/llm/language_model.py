@@ -30,6 +30,7 @@ from taxaledger.llm.tasks import (
     count_strings,
     id_and_text,
     map_batches,
+    most_frequent,
     reduce_arrays,
 )
 from taxaledger.llm.words import Words
@@ -125,7 +126,8 @@ class Lexicon:
     def gather(cls, counts: DataFrame, texts: int, settings: ModelSettings) -> Lexicon:
         """Collect the bounded summary of the `word`, `count` and `shape` of so many texts."""
         listed = counts.where(F.octet_length("word") <= _MAX_LISTED_BYTES)
-        top = listed.orderBy(F.desc("count"), "word").limit(settings.listed_words).toArrow()
+        top = most_frequent(listed, settings.listed_words).toArrow()
+        top = top.sort_by([("count", "descending"), ("word", "ascending")])
         top_counts, own = top["count"].to_numpy(), slice(settings.network_words)
         by_shape = counts.groupBy("shape").agg(F.sum("count"), F.count("*")).collect()
 
@@ -183,7 +185,7 @@ def _count_words(texts: DataFrame) -> DataFrame:
 
 
 def _encode(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Encode every row under a `key` that only rows with the same id and text share."""
+    """Encode every row under a `key` of its own, which is fixed once the result is stored."""
     shared = texts.sparkSession.sparkContext.broadcast(lexicon)
 
     def encode(batch: pa.RecordBatch) -> Columns:

@@ -119,6 +119,16 @@ def count_strings(texts: DataFrame, split: Callable[[pa.Array], pa.Array]) -> Da
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """At most `limit` stored rows with the highest `count`. Rows that tie at the cut all stay out.
+
+    The cut is found in the histogram of the counts, so no task has to merge the rows themselves.
+    """
+    histogram = counts.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).limit(limit + 1)
+    values, rows = (column.to_numpy() for column in histogram.toArrow().columns)
+    return counts.where(F.col("count") > int(values[np.cumsum(rows) > limit].max(initial=0)))
+
+
 def reduce_arrays(
     rows: DataFrame,
     build: Callable[[Batches], np.ndarray],
