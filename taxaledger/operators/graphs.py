@@ -81,8 +81,8 @@ def descendant_sums(rows: DataFrame, key: str, link: str, counts: Sequence[str])
     then reaches twice as far. A pass has one row per input row, however deep the links go. The
     rows of a loop all descend from each other, so they share the total of their lowest key.
     """
-    own = rows.selectExpr(f"{key} AS id", f"{link} AS next", *(f"bigint({c}) AS {c}" for c in counts))
-    own = materialize(own, "counts")
+    numbers = (f"bigint({name}) AS {name}" for name in counts)
+    own = materialize(rows.selectExpr(f"{key} AS id", f"{link} AS next", *numbers), "counts")
     loops = _loop_members(own.select("id", "next"))
     unlooped = F.expr("CASE WHEN lowest IS NULL THEN next WHEN lowest != id THEN lowest END")
     tree = own.join(loops, "id", "left").withColumn("next", unlooped).drop("lowest")
@@ -129,7 +129,7 @@ def _loop_members(links: DataFrame) -> DataFrame:
     Each pass keeps the rows at which some link ends and doubles their links. Once that changes
     nothing, only loops are left and each row has seen all of its own.
     """
-    walks, count = materialize_and_count(links.withColumn("lowest", F.col("id")), "loops", F.lit(True))
+    walks, count = materialize_and_count(links.withColumn("lowest", F.col("id")), "loops")
     settled = False
     while count and not settled:
         ends = walks.join(walks.select(F.col("next").alias("id")).distinct(), "id", "left_semi")
@@ -137,7 +137,7 @@ def _loop_members(links: DataFrame) -> DataFrame:
         longer = lookup(ends, onward, "next", "inner", counted_in=walks).selectExpr(
             "id", "beyond AS next", "least(lowest, seen) AS lowest", "seen < lowest AS moved"
         )
-        walks, left = materialize_and_count(longer, "loops", F.lit(True))
+        walks, left = materialize_and_count(longer, "loops")
         settled, count = left == count and walks.where("moved").isEmpty(), left
     return walks.select("id", "lowest")
 

@@ -1,4 +1,4 @@
-"""One light list per region for use in the field: animals and plants with all their status codes."""
+"""One light list per region for use in the field: animals and plants with their status codes."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -39,7 +39,7 @@ def build_field_lists(taxa: DataFrame, statuses: DataFrame, dep: DataFrame) -> D
         .agg(F.map_from_entries(F.collect_list(entry)).alias("by_region"))
     )
     everywhere = constant_array(region_names(dep), "string")
-    reach = F.when(F.coalesce(*_NATIONAL).isNotNull(), everywhere).otherwise(F.map_keys("by_region"))
+    reach = F.nvl2(F.coalesce(*_NATIONAL), everywhere, F.map_keys("by_region"))
     return (
         shuffle_join(taxa.select(*_NAMES, *_NATIONAL), by_region, ["cd_ref", "regne"])
         .withColumn("region", F.explode(reach))
@@ -58,7 +58,10 @@ def regional_field_lists(
     sources = read_tables(spark, data_dir, "taxref", "bdc", "dep", "lrn_birds")
     taxref, bdc, dep, lrn_birds = sources
     patches = resolve_names(read_patches(spark, data_dir, routes), taxref).dropna(subset="cd_ref")
-    taxa = {ANIMALS: build_fauna_list(taxref, bdc, lrn_birds), PLANTS: build_flora_list(taxref, bdc)}
+    taxa = {
+        ANIMALS: build_fauna_list(taxref, bdc, lrn_birds),
+        PLANTS: build_flora_list(taxref, bdc),
+    }
     statuses = {
         ANIMALS: merge_fauna_regions(bdc, dep, patches, routes),
         PLANTS: build_flora_regions(bdc, dep),

@@ -1,7 +1,7 @@
 """Comparing the regions' lists of indicator species, and finding what each may be missing.
 
-Both jobs rest on one small table: how many taxa each two lists share. It is summed from the distinct
-combinations of lists, inside each task, so no pairs of a taxon's regions are ever shuffled.
+Both jobs rest on one small table: how many taxa each two lists share. It is summed from the
+distinct combinations of lists, inside each task, so a taxon's pairs of regions are never shuffled.
 """
 
 import numpy as np
@@ -94,8 +94,9 @@ def suggest_indicators(bdc: DataFrame, dep: DataFrame, taxref: DataFrame, size:
     mainland = taxref.where(is_accepted() & F.col("fr").isin(*PRESENT_ON_MAINLAND))
     listed = taxa.withColumn("listed_in", F.size(F.filter("signals", lambda own: own > 0)))
     known = shuffle_join(listed.where("listed_in > 0"), mainland, "cd_ref", "inner")
+    evidence = known.withColumn("signal", F.explode("signals"))
     scored = (
-        lookup(known.withColumn("signal", F.explode("signals")), learn_listing_weights(taxa), "signal")
+        lookup(evidence, learn_listing_weights(taxa), "signal")
         .groupBy("cd_ref", "lb_nom", "listed_in", "target")
         .agg(
             F.bool_or(signal == target).alias("listed"),
@@ -105,8 +106,8 @@ def suggest_indicators(bdc: DataFrame, dep: DataFrame, taxref: DataFrame, size:
     )
     candidates = join_territories(scored.where("NOT listed"), numbered, "target")
     ranked = top_per_group(candidates, ["region"], [F.desc("score"), "cd_ref"], size)
-    evidence = ["listed_in", "known_in_region", "score"]
-    return ranked.select("region", "position", "cd_ref", "lb_nom", *evidence)
+    reasons = ["listed_in", "known_in_region", "score"]
+    return ranked.select("region", "position", "cd_ref", "lb_nom", *reasons)
 
 
 def suggest_znieff_regions(spark: SparkSession, data_dir: str, size: int = 50) -> DataFrame:

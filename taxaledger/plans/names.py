@@ -29,7 +29,7 @@ def synonym_index(spark: SparkSession, data_dir: str) -> DataFrame:
     other_names = F.array_except("names", F.array("lb_nom"))
     return (
         taxref.where(is_accepted())
-        .join(lists, "cd_ref", "left")
+        .join(lists.hint("merge"), "cd_ref", "left")
         .select(
             "cd_ref",
             "lb_nom",

@@ -1,7 +1,7 @@
 """Grouping taxa by the regions in which they hold statuses, to reveal biogeographic patterns.
 
-A taxon's profile is the sparse unit vector over its regions. Many taxa share one, so k-means runs on
-the distinct profiles, weighted by their number of taxa.
+A taxon's profile is the sparse unit vector over its regions. Many taxa share one, so k-means runs
+on the distinct profiles, weighted by their number of taxa.
 """
 
 from pyspark.ml.clustering import KMeans
@@ -65,7 +65,7 @@ def cluster_taxa_by_range(
 
 def _assign(profiles: DataFrame, names: list[str], clusters: int) -> DataFrame:
     """Add a `cluster` to each profile, using every cluster if there are enough profiles."""
-    profiles, count = materialize_and_count(profiles, "profiles", F.lit(True))
+    profiles, count = materialize_and_count(profiles, "profiles")
     if count <= clusters:
         return _fill_empty_clusters(profiles.withColumn("cluster", F.lit(0)), clusters)
     # The first centres are drawn per partition, so the layout must follow from the data alone.

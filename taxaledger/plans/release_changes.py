@@ -137,8 +137,8 @@ def upsert_list(
         old = dataset.replace(LIST_LAYER, old)
     published, new = dataset.read(LIST_LAYER), materialize(new, "new-list")
     log = dataset.replace(f"{LIST_LAYER}_changes", change_log(old, new, ["cd_ref"]))
-    pending = log if is_first_run else materialize(change_log(published, new, ["cd_ref"]), "pending")
-    dataset.publish(LIST_LAYER, apply_changes(published, pending, ["cd_ref"]), order)
+    due = log if is_first_run else materialize(change_log(published, new, ["cd_ref"]), "changes")
+    dataset.publish(LIST_LAYER, apply_changes(published, due, ["cd_ref"]), order)
     return log
 
 
@@ -191,13 +191,12 @@ def fauna_region_changes(
     def values(suffix: str) -> DataFrame:
         taxref, bdc, dep = read_tables(spark, data_dir, f"taxref{suffix}", f"bdc{suffix}", "dep")
         patches = resolve_names(read_patches(spark, data_dir, routes, suffix), taxref)
-        rows = stack([fauna_register_cells(bdc, dep, routes), *routed_patches(patches, dep, routes)])
-        return rows.unpivot(list(REGION_KEY), list(FAUNA_STATUSES), "column_name", "value")
+        sources = [fauna_register_cells(bdc, dep, routes), *routed_patches(patches, dep, routes)]
+        rows = stack(sources).unpivot([*REGION_KEY], [*FAUNA_STATUSES], "column_name", "value")
+        return rows.where("value != ''")
 
     releases = {"old_values": values("_prev"), "new_values": values("")}
-    cells = stack(
-        rows.where("value != ''").withColumnRenamed("value", name) for name, rows in releases.items()
-    )
+    cells = stack(rows.withColumnRenamed("value", name) for name, rows in releases.items())
     keys, (old, new) = [*REGION_KEY, "column_name"], map(F.col, releases)
     change = first_match({"added": F.size(old) == 0, "removed": F.size(new) == 0}, "changed")
     lists = sorted_lists(cells, keys, {name: name for name in releases})

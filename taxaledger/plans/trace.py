@@ -234,7 +234,7 @@ def untrimmed_patch_records(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def cited_id_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text id of the PACA bird patch with its `number` and, if that is whole, its `name_id`."""
+    """Each text id of the PACA bird patch with its `number` and, if whole, its `name_id`."""
     patch = read_table(spark, data_dir, "lrr_paca_birds")
     number, name_id = decimal_number("cd_nom"), whole_number("cd_nom")
     return patch.select("cd_nom", number.alias("number"), name_id.alias("name_id"))

@@ -6,7 +6,7 @@ one never affects its neighbours.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -146,29 +146,36 @@ class Delivery:
         Of a name repeated in a header the first counts, and a column that a file lacks is null.
         Only lines with a `fault` keep their `line_text`.
         """
-        names = sorted({name for kind in self.layout.values() for name in kind.columns})
-        places = {f"_{n}": F.expr(f"int(array_position(names, '{n}')) - 1") for n in names}
-        lines = self.data_lines(**places).selectExpr(
-            "file_kind",
-            *self._place,
-            "fault",
-            "if(fault IS NULL, NULL, line_text) AS line_text",
-            *(f"get(fields, _{name}) AS {name}" for name in names),
-        )
-        return materialize(lines, "parsed")
+        return self._parse({name for kind in self.layout.values() for name in kind.columns})
 
     def unsound_lines(self) -> DataFrame:
         """The lines that give no record, with the `reason`."""
         unsound = self.parsed.where("fault IS NOT NULL")
         return unsound.selectExpr(*FILE_KEY, "line_no", "fault AS reason", "line_text")
 
-    def records(self, kind: str, columns: Iterable[str]) -> DataFrame:
-        """One row per sound line of a kind: file_name, line_no and `columns` as text."""
+    def records(self, kind: str, columns: Collection[str]) -> DataFrame:
+        """One row per sound line of a kind: file_name, line_no and `columns` as text.
+
+        Asking for a column that the layout does not know takes the lines apart again.
+        """
+        lines = self.parsed if set(columns) <= set(self.parsed.columns) else self._parse(columns)
         dialect = self.layout[kind].dialect
         values = (dialect.value(F.col(name)).alias(name) for name in columns)
-        sound = self.parsed.where((F.col("file_kind") == kind) & F.col("fault").isNull())
+        sound = lines.where((F.col("file_kind") == kind) & F.col("fault").isNull())
         return sound.select(*self._place, *values)
 
+    def _parse(self, columns: Iterable[str]) -> DataFrame:
+        names = sorted(columns)
+        places = {f"_{n}": F.expr(f"int(array_position(names, '{n}')) - 1") for n in names}
+        lines = self.data_lines(**places).selectExpr(
+            "file_kind",
+            *self._place,
+            "fault",
+            "if(fault IS NULL, NULL, line_text) AS line_text",
+            *(f"get(fields, _{name}) AS {name}" for name in names),
+        )
+        return materialize(lines, "parsed")
+
     def _per_delimiter(self, expression: Callable[[Dialect], Column]) -> Column:
         """Apply `expression` with each line's delimiter; unknown kinds take the default one."""
         default = Dialect()

@@ -38,7 +38,8 @@ def maintain_flora_regions(
     def write_batch(changed: DataFrame, batch: int) -> None:
         taxa = winners.write(changed, batch).select("cd_ref")
         in_force = materialize(winners.read(among=taxa), "winners")
-        rebuilt = build_flora_regions(_amend(released.read(bdc.schema, taxa), in_force, taxref), dep)
+        amended = materialize(_amend(released.read(bdc.schema, taxa), in_force, taxref), "amended")
+        rebuilt = build_flora_regions(amended, dep)
         log = change_log(table.read(among=taxa, before=batch + 1), rebuilt, REGION_KEY)
         table.write(log, batch + 1, delete=F.col("change") == DELETE, without=["change"])
 
@@ -60,5 +61,6 @@ def stream_refresh_publication(
 def _amend(register: DataFrame, winners: DataFrame, taxref: DataFrame) -> DataFrame:
     """Register rows after their winning notices, whose own rows take the taxonomy's kingdom."""
     kept = lookup(register, winners.select(*STATUS_KEY), STATUS_KEY, "left_anti")
-    added = lookup(winners.where(sets_status()), taxref.selectExpr("cd_nom AS cd_ref", "regne"), "cd_ref")
+    kingdoms = taxref.selectExpr("cd_nom AS cd_ref", "regne")
+    added = lookup(winners.where(sets_status()), kingdoms, "cd_ref")
     return stack([kept, added.withColumn("ord", F.expr(f"update_id + {_AFTER_RELEASE}BD"))])

@@ -58,7 +58,8 @@ class TaxonLog:
         paths = [(part / name).path for part in parts for name in part.names() if name in buckets]
         rows = self.dataset.spark.read.schema(schema).parquet(*paths)
         key = F.struct(*among.columns).alias(_KEY)
-        return lookup(rows.select("*", key), among.select(key).distinct(), _KEY, "left_semi").drop(_KEY)
+        wanted = among.select(key).distinct()
+        return lookup(rows.select("*", key), wanted, _KEY, "left_semi").drop(_KEY)
 
 
 class UpsertTable:

@@ -47,10 +47,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_count(rows: DataFrame, label: str, where: Column) -> tuple[DataFrame, int]:
-    """Materialize `rows` and, in the same pass, count those that satisfy `where`."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, F.count_if(where).alias("rows")), label)
+def materialize_and_count(
+    rows: DataFrame, label: str, where: Column | None = None
+) -> tuple[DataFrame, int]:
+    """Materialize `rows` and, in the same pass, count them or those that satisfy `where`."""
+    observation, count = Observation(), F.count("*") if where is None else F.count_if(where)
+    stored = materialize(rows.observe(observation, count.alias("rows")), label)
     return stored, observation.get["rows"]
 
 

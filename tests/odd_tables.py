@@ -64,7 +64,12 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "status_updates": notices + rng.choices(notices, k=60),
         "extra_lists": [_entry(rng, entry_id, taxref) for entry_id in range(80)],
     }
-    return {**tables, "delivery_lines": _delivery(rng, tables)}
+    patches = {name: rows for name, rows in tables.items() if name.startswith("lrr_")}
+    previous = {
+        f"{name}_prev": [*rows[:20], {**rows[20], "cd_nom": rows[21]["cd_nom"]}]
+        for name, rows in patches.items()
+    }
+    return {**tables, **previous, "delivery_lines": _delivery(rng, tables)}
 
 
 def _taxon(rng: Random) -> int | None:

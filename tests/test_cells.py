@@ -90,6 +90,13 @@ def test_a_hot_key_is_reduced_to_few_bounded_fragments(spark):
     assert_rows(collapse(rows, ["cd_ref"], cells), [(1, ", ".join("012" * block), "0, 1, 2")])
 
 
+def test_distinct_remarks_of_a_hot_key_are_packed(spark):
+    rows = spark.range(200_000).selectExpr("1 AS cd_ref", "id AS ord", "string(id) AS rq_statut")
+    cells = [remarks("each", F.lit(True), distinct=True)]
+    assert cell_fragments(rows, ["cd_ref"], cells).count() == 4
+    assert_rows(collapse(rows, ["cd_ref"], cells), [(1, ", ".join(map(str, range(200_000))))])
+
+
 def test_sorted_lists(spark):
     rows = [("hot", n, "éaZ"[n % 3], 2) for n in range(600, 0, -1)] + [(None, None, None, 1)]
     table = frame(spark, "key string, id bigint, name string, weight bigint", rows)

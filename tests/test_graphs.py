@@ -5,7 +5,12 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from taxaledger.operators.graphs import connected_components, follow_links, trace_paths
+from taxaledger.operators.graphs import (
+    connected_components,
+    descendant_sums,
+    follow_links,
+    trace_paths,
+)
 from tests.compare import assert_rows
 from tests.tables import frame
 
@@ -72,3 +77,19 @@ def test_connected_components(spark):
 
     found = connected_components(frame(spark, "a bigint, b bigint", [*pairs, *pairs, (1, None)]))
     assert_rows(found, [(node, min(group)) for node, group in members.items() if node > min(group)])
+
+
+def test_descendant_sums(links):
+    expected = [
+        (node, sum(other for other in LINKS if node in walk(other)[0][1:])) for node in LINKS
+    ]
+    counted = links.withColumn("n", F.col("node"))
+    assert_rows(descendant_sums(counted, "node", "link", ["n"]), expected)
+
+
+def test_a_long_chain_and_a_long_loop_need_no_pairs(spark):
+    size = 20_000
+    link = f"if(id < {size}, id - 1, {size} + (id + 1) % {size}) AS link"
+    rows = spark.range(2 * size).selectExpr("id", link, "1 AS n")
+    sums = descendant_sums(rows, "id", "link", ["n"])
+    assert_rows(sums, [(n, size - 1 - n * (n < size)) for n in range(2 * size)])

@@ -4,7 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from taxaledger.plans.indicator_lists import suggest_indicators, suggest_znieff_regions
+from taxaledger.plans.indicator_lists import (
+    region_similarity,
+    suggest_indicators,
+    suggest_znieff_regions,
+)
 from taxaledger.plans.range_clusters import cluster_taxa_by_range
 from taxaledger.plans.threat_model import predict_threat, species_examples, threat_score
 from taxaledger.sinks.dataset import Dataset
@@ -96,8 +100,9 @@ def test_clusters_explain_the_ranges(spark, request, tables, tmp_path, configure
     distances = ((profiles - by_cluster.transform("mean")) ** 2).sum(axis=1)
     assert np.allclose(found.distance, distances)
     assert distances.sum() <= 0.85 * ((profiles - profiles.mean()) ** 2).sum().sum()
-    saved = Dataset(spark, str(tmp_path)).read("cluster_profiles").orderBy("cluster")
-    assert np.allclose([row.mean_profile for row in saved.collect()], by_cluster.mean())
+    saved = Dataset(spark, str(tmp_path)).read("cluster_profiles").toArrow().to_pandas()
+    means = saved.pivot(index="cluster", columns="region", values="mean_entry")
+    assert np.allclose(means.fillna(0), by_cluster.mean())
 
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     again = cluster_taxa_by_range(spark, data_dir)
@@ -161,3 +166,22 @@ def test_a_region_is_offered_what_its_like_lists(spark, tmp_path):
     assert_rows(
         likely.select("region", "position", "cd_ref"), [("Côte sud", 1, 1), ("Monts ouest", 1, 31)]
     )
+
+
+def test_any_number_of_regions(spark, tmp_path):
+    count = 1_001
+    listings = [(taxon, (taxon + step) % count) for taxon in range(count) for step in (0, 1)]
+    data_dir = write_tables(
+        tmp_path,
+        dep=[{"ord": n, "anc_reg": f"R{n}"} for n in range(count)],
+        bdc=[
+            {"ord": n, "cd_ref": taxon, "lb_type_statut": INDICATOR, "lb_adm_tr": f"R{place}"}
+            for n, (taxon, place) in enumerate(listings)
+        ],
+        taxref=[{"cd_nom": taxon, "cd_ref": taxon, "fr": "P"} for taxon in range(count)],
+    )
+    overlaps = region_similarity(spark, data_dir).groupBy("shared").count()
+    assert_rows(overlaps, [(1, count), (0, count * (count - 3) // 2)])
+    assert cluster_taxa_by_range(spark, data_dir).count() == count
+    suggested = suggest_znieff_regions(spark, data_dir, size=2).where("region = 'R500'")
+    assert_rows(suggested.select("cd_ref"), [(498,), (501,)])

@@ -4,10 +4,13 @@ import re
 
 import pytest
 
-from taxaledger.plans import national, profiling, regional, territory_reports, threats
+from taxaledger.operators.joins import fits_broadcast, looks_small, lookup
+from taxaledger.plans import national, profiling, regional, territory_reports, threats, trace
 from taxaledger.sinks.dataset import Dataset
 from taxaledger.sources.tables import read_tables
+from taxaledger.vocabulary import NATIONAL_PROTECTION, PLANTS
 from tests.compare import assert_rows, tuples
+from tests.tables import write_tables
 
 
 @pytest.fixture
@@ -30,12 +33,32 @@ def test_all_national_cells_come_from_one_pruned_scan(spark, odd_dir, plan_of):
     [scan] = register_scans(plan)
     assert re.search(r"PushedFilters: .*EqualTo\(regne,Plantae\).*lb_type_statut", scan)
     assert "group2_inpn" not in scan
-    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
+def test_cells_are_not_broadcast_however_small_their_files(spark, tmp_path, plan_of):
+    status = {"regne": PLANTS, "lb_type_statut": NATIONAL_PROTECTION, "rq_statut": "long " * 400}
+    data_dir = write_tables(tmp_path, bdc=[{"ord": n, "cd_ref": n, **status} for n in range(9_000)])
+    taxref, bdc, lrn_birds = read_tables(spark, data_dir, "taxref", "bdc", "lrn_birds")
+    assert looks_small(bdc) and not fits_broadcast(bdc)
+    for rows in (
+        national.build_flora_list(taxref, bdc),
+        national.build_fauna_list(taxref, bdc, lrn_birds),
+        trace.plants_with_raw_cells(spark, data_dir),
+    ):
+        assert "Broadcast" not in plan_of(rows)
+    assert "SortMergeJoin" in plan_of(lookup(taxref, bdc.select("cd_ref", "rq_statut"), "cd_ref"))
+
+
+def test_regions_without_a_patch_meet_no_join_and_names_are_resolved_once(spark, odd_dir, plan_of):
+    plan = plan_of(regional.fauna_regional_as_written(spark, odd_dir))
+    assert "taxref.parquet" not in plan
+    assert "SortMergeJoin" not in plan[: plan.index("bdc.parquet")]
 
 
 @pytest.mark.parametrize(
     ("job", "scans"),
-    [(regional.fauna_regional_as_written, 1), (regional.flora_regional_as_written, 2)],
+    [(regional.fauna_regional_as_written, 2), (regional.flora_regional_as_written, 2)],
 )
 def test_all_regions_are_built_together_on_the_jvm(spark, odd_dir, plan_of, job, scans):
     plan = plan_of(job(spark, odd_dir))

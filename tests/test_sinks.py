@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from taxaledger.sinks import european_csv
 from taxaledger.sinks.dataset import Dataset
-from taxaledger.workspace import shared_folder
+from taxaledger.sources.text_files import read_records
+from taxaledger.workspace import new_folder, shared_folder
 from tests.compare import assert_rows, export_text, tuples
 from tests.tables import frame
 
@@ -43,8 +44,8 @@ def test_parts_form_one_sorted_csv_and_read_back_whole(spark, dataset, as_if_lar
     assert export_text(path) == "\n".join(records) + "\n"
 
     configure({"spark.sql.files.maxPartitionBytes": 1000})
-    read = european_csv.read_records(spark, path).orderBy("part", "record_in_part")
-    assert [text for _, _, text in tuples(read)] == records
+    assert_rows(read_records(spark, path).select("record_no", "record_text"), enumerate(records, 1))
+    assert_rows(european_csv.read(spark, path), [(str(n), text) for n, text in tuples(rows)])
 
 
 def test_replacing_one_table_keeps_the_others(spark, dataset):
@@ -58,6 +59,7 @@ def test_replacing_one_table_keeps_the_others(spark, dataset):
     assert_rows(dataset.read("replaced"), [(7,)])
     assert export_text(dataset.path("replaced.csv")) == '"ID"\n7\n'
     assert dataset.superseded("replaced") == [first_version]
+    assert Path(dataset.folder.path, "replaced.csv", "CURRENT").read_text() == "v000002\n"
 
 
 def test_a_failed_write_leaves_the_old_table(spark, dataset):
@@ -85,6 +87,8 @@ def test_a_job_killed_after_writing_files_is_never_seen(spark, dataset):
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
+    run = Path(shared_folder(spark), f"run-{spark.sparkContext.applicationId}")
+    assert Path(new_folder(spark, "rows")).parent == run
 
 
 def test_a_cluster_gets_no_machine_local_folder():

@@ -9,6 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from taxaledger.folders import Folder
+from taxaledger.operators.numbering import number_lines
+from taxaledger.plans.ingest import audit_delivered_numbers, stage_multiline_register
+from taxaledger.sinks.dataset import Dataset
 from taxaledger.sources.delimited import Dialect
 from taxaledger.sources.delivery import STANDARD_LAYOUT, Delivery
 from taxaledger.sources.tables import SchemaError, conform
@@ -89,7 +92,8 @@ def test_line_numbers_survive_splitting(spark, tmp_path, configure):
 
 def test_multiline_records_keep_their_first_line_number(spark, tmp_path):
     (tmp_path / "a.csv").write_text('CD_REF,RQ_STATUT\n1,"never closed\n2,plain\n')
-    (tmp_path / "b.csv").write_text('CD_REF,RQ_STATUT\n3,"one\n\n""two""\nthree"\n4,"x\ny"\n5,z\n')
+    records = '3,"one\n\n""two""\nthree"\n4,"x\r\n\ry"\r\n5,z\n'
+    (tmp_path / "b.csv").write_text(f"CD_REF,RQ_STATUT\n{records}")
     layout = {"bdc": replace(STANDARD_LAYOUT["bdc"], pattern="*.csv", multiline=True)}
     delivery = Delivery.open(spark, str(tmp_path), layout=layout)
     assert_rows(
@@ -97,12 +101,56 @@ def test_multiline_records_keep_their_first_line_number(spark, tmp_path):
         [
             ("a.csv", 3, "plain"),
             ("b.csv", 2, 'one\n\n"two"\nthree'),
-            ("b.csv", 6, "x\ny"),
+            ("b.csv", 6, "x\r\n\ry"),
             ("b.csv", 8, "z"),
         ],
     )
 
 
+def test_a_multiline_register_keeps_every_line_break(spark, tmp_path):
+    folder = tmp_path / "register"
+    folder.mkdir()
+    # The first record is cut between two parts, inside its quotes.
+    (folder / "1.csv").write_bytes(b'CD_REF,RQ_STATUT\r\n1,"a\r\n""b""\r\n')
+    (folder / "2.csv").write_bytes(b'\r\nc"\r\nnull," d\re "\r\n')
+    (folder / "3.csv").write_bytes(b'3,"\n"\r\ntoo,many,fields\r\n4,""\r\n')
+    dataset = Dataset(spark, str(tmp_path / "staged"))
+    staged = stage_multiline_register(str(folder), dataset)
+    assert_rows(
+        staged.select("ord", "first_line", "last_line", "cd_ref", "rq_statut"),
+        [
+            (1, 2, 5, 1, 'a\r\n"b"\r\n\r\nc'),
+            (2, 6, 7, None, "d\re"),
+            (3, 8, 9, 3, "\n"),
+            (4, 11, 11, 4, ""),
+        ],
+    )
+    assert_rows(dataset.read("bdc_quarantine").select("line_no", "reason"), [(10, "wrong_width")])
+
+
+def test_sound_lines_are_numbered_without_gaps_or_a_range_sort(spark, as_if_large):
+    places = [(name, line) for name in "Baé" for line in (2, 3, 70_000, 300_000, 300_001, 2**33)]
+    lines = frame(spark, "file_name string, line_no bigint", places).repartition(3)
+    numbered = number_lines(lines, "ord")
+    assert_rows(numbered, [(n, *place) for n, place in enumerate(places, 1)])
+    assert "rangepartitioning" not in numbered._jdf.queryExecution().executedPlan().toString()
+
+
+def test_numbers_that_are_not_plain_digits_are_reported(spark, tmp_path):
+    ids = ["12", "null", "", '" 1e+05 "', "129746.5", "-3", "1,5", "1e999", "1d"]
+    lines = delivery_lines({("lrr_aura", "a.csv"): ["cd_NOM;x", *(f"{text};1.5" for text in ids)]})
+    audit = audit_delivered_numbers(spark, write_tables(tmp_path, delivery_lines=lines))
+    assert_rows(
+        audit.select("line_no", "field_text", "value", "outcome"),
+        [
+            (5, "1e+05", 100_000.0, "whole"),
+            (6, "129746.5", 129_746.5, "fraction"),
+            (7, "-3", -3.0, "whole"),
+            *((n, text, None, "not_a_number") for n, text in enumerate(ids[6:], 8)),
+        ],
+    )
+
+
 def test_a_folder_without_a_delivery_is_reported(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no delivery"):
         Delivery.open(spark, str(tmp_path))

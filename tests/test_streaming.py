@@ -1,5 +1,6 @@
 """Streaming jobs end with the batch result, whatever the arrival order and despite a stop."""
 
+import shutil
 from random import Random
 
 import pyarrow.parquet as pq
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 from taxaledger.sinks.dataset import Dataset
 from taxaledger.sources.tables import read_table
 from taxaledger.specs import spec_sql
-from taxaledger.streaming import notices, register
+from taxaledger.streaming import notices, publication, register
 from taxaledger.streaming.feeds import read_feed
-from taxaledger.streaming.tables import AppendTable, UpsertTable
+from taxaledger.streaming.tables import AppendTable, TaxonLog, UpsertTable
 from tests.compare import assert_rows, run_sql, tuples
 from tests.tables import frame
 
@@ -26,6 +27,11 @@ STREAMS = {
         "status_updates",
         ["bdc", "dep"],
     ),
+    "stream_refresh_publication": (
+        publication.maintain_flora_regions,
+        "status_updates",
+        ["bdc", "taxref", "dep"],
+    ),
     "stream_national_statuses": (register.maintain_national_statuses, "bdc", []),
     "stream_znieff_by_region": (register.maintain_indicator_lists, "bdc", ["dep"]),
 }
@@ -75,14 +81,31 @@ def test_a_backfill_takes_several_batches_and_a_rerun_adds_none(spark, odd_dir,
     first = tuples(notices.stream_weekly_updates(spark, odd_dir, str(tmp_path)))
     assert_rows(notices.stream_weekly_updates(spark, odd_dir, str(tmp_path)), first)
     assert len(Dataset(spark, str(tmp_path / "weekly_counts" / "weeks")).names()) == 3
-
-
-def test_a_table_of_many_files_is_streamed_in_place(spark, odd_dir, tmp_path):
-    archive = read_table(spark, odd_dir, "status_updates").repartition(6)
-    archive.write.parquet(str(tmp_path / "status_updates.parquet"))
-    latest = notices.stream_latest_status(spark, str(tmp_path), str(tmp_path / "output"))
-    assert_rows(latest, tuples(run_sql(odd_dir, spec_sql("stream_latest_status"))))
-    assert not list(tmp_path.glob("output/*/feed"))
+    assert "RocksDB" in (tmp_path / "weekly_counts" / "checkpoint" / "offsets" / "0").read_text()
+
+
+def test_each_run_takes_in_the_files_that_the_archive_has_gained(spark, odd_dir, tmp_path):
+    rows, output = pq.read_table(f"{odd_dir}/bdc.parquet"), str(tmp_path / "output")
+    data_dir = str(shutil.copytree(odd_dir, tmp_path / "data", ignore=lambda *_: ["bdc.parquet"]))
+    archive = tmp_path / "data" / "bdc.parquet"
+    archive.mkdir()
+    for number in range(4):
+        pq.write_table(rows.take(list(range(number, len(rows), 4))), archive / f"{number}.parquet")
+        expected = tuples(run_sql(data_dir, spec_sql("stream_national_statuses")))
+        assert_rows(register.stream_national_statuses(spark, data_dir, output), expected)
+    assert not list(tmp_path.glob("output/*/checkpoint/state"))
+    with pytest.raises(ValueError, match="another source"):
+        register.stream_national_statuses(spark, odd_dir, output)
+
+
+def test_a_few_taxa_are_read_from_their_buckets_alone(spark, tmp_path):
+    log = TaxonLog(Dataset(spark, str(tmp_path)))
+    rows = frame(spark, "cd_ref bigint", [(taxon,) for taxon in [None, *range(500)]])
+    for batch in (0, 1, 1):
+        log.write(rows, batch)
+    found = log.read(rows.schema, among=frame(spark, "cd_ref bigint", [(7,), (7,), (None,)]))
+    assert_rows(found, [(7,), (None,)] * 2)
+    assert len(found.inputFiles()) <= 4
 
 
 def test_a_batch_written_twice_counts_once(spark, tmp_path):
@@ -104,4 +127,5 @@ def test_upserts_and_deletes_survive_snapshots(spark, tmp_path):
 
     assert_rows(table.read(), [(1, "c"), (3, "a"), (None, "c")])
     assert_rows(table.read(among=frame(spark, "key bigint", [(None,), (2,)])), [(None, "c")])
+    assert_rows(table.read(before=1), batches[0])
     assert not any("batch-000000000" in path for path in table.read().inputFiles())
