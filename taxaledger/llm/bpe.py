@@ -101,12 +101,12 @@ class BpeCodec:
     def round_trip(self, documents: DataFrame) -> DataFrame:
         """As `encode`, with the `decoded` text of the ids beside them, in one pass."""
 
-        def encode_and_decode(batch: pa.RecordBatch) -> Columns:
+        def there_and_back(batch: pa.RecordBatch) -> Columns:
             ids = self.encode_batch(batch["text"])
             return [batch["doc_id"], ids, self.vocabulary.value.decode(ids)]
 
         schema = "doc_id long, ids array<int>, decoded string"
-        return map_batches(id_and_text(documents), encode_and_decode, schema, max_bytes=_BATCH_BYTES)
+        return map_batches(id_and_text(documents), there_and_back, schema, max_bytes=_BATCH_BYTES)
 
     def encode_batch(self, texts: pa.Array) -> pa.ListArray:
         """Encode texts inside a task."""

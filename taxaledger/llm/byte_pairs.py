@@ -35,7 +35,7 @@ class Vocabulary:
 
         spelt = {n: bytes(map(byte_of.get, t)) for t, n in ids.items() if t not in special_ids}
         spelt |= {number: token.encode() for token, number in special_ids.items()}
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
+        pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
         return cls(
             pa.array([spelt.get(number, b"") for number in range(max(spelt) + 1)], pa.binary()),
             [ids[letter] for letter in letters],

@@ -74,7 +74,7 @@ def format_conversations(
     rows = messages.select(F.col("conv_id").cast("long").alias("conv_id"), message.alias("message"))
     rows = rows.where("conv_id IS NOT NULL")
     sizes = rows.groupBy("conv_id").count().where(F.col("count") > part_messages)
-    long_ones, any_long = materialize_and_count(sizes, "long-conversations", F.lit(True))
+    long_ones, any_long = materialize_and_count(sizes, "long-conversations")
 
     short = lookup(rows, long_ones, "conv_id", "left_anti", frequency="count")
     parts = _as_whole(_gather(short.withColumn("part", F.lit(0).cast("long"))))

@@ -93,7 +93,8 @@ def _blocks(benchmark: DataFrame, matching: Matching) -> Iterator[tuple[Broadcas
 
     There is at least one block. Each is released when the next is asked for.
     """
-    items = benchmark.selectExpr("CAST(item_id AS long)", "CAST(text AS string)").where("text != ''")
+    items = benchmark.selectExpr("CAST(item_id AS long)", "CAST(text AS string)")
+    items = items.where("text != ''")
     total = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
     count = math.ceil(total / matching.block_bytes)
     for number in reversed(range(count)):

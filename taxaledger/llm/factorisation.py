@@ -83,7 +83,7 @@ class FactorisationMachine:
         return self.bias + sums[0] + ((sums[1:] ** 2).sum(0) - squares) / 2
 
     def gradient(self, rows: SparseRows, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The features in use, and the slope of `errors @ margins` in their columns of the table."""
+        """The features in use, and the slope of `errors @ margins` in their table columns."""
         lengths = np.diff(rows.offsets)
         terms = self.table.take(rows.numbers, 1) * rows.values
         slopes = np.repeat(row_sums(terms, rows.offsets), lengths, axis=1) - terms

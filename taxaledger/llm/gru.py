@@ -49,7 +49,7 @@ class Layout:
     def matrices(self, flat: np.ndarray) -> dict[str, np.ndarray]:
         """Views of a flat vector of weights, or of their gradients."""
         parts = np.split(flat, np.cumsum([math.prod(shape) for shape in self.shapes.values()]))
-        return {name: part.reshape(shape) for (name, shape), part in zip(self.shapes.items(), parts)}
+        return {name: part.reshape(self.shapes[name]) for name, part in zip(self.shapes, parts)}
 
     def initial_weights(self, counts: np.ndarray, seed: int = 0) -> np.ndarray:
         """Small random weights, with biases that make the network start as the unigram model."""
@@ -58,7 +58,7 @@ class Layout:
         weights = self.matrices(flat)
         class_counts = np.add.reduceat(counts, self.class_bounds[:-1])
         weights["classes"][:, -1] = np.log(class_counts / class_counts.sum())
-        weights["words"][:, -1] = np.log(counts / np.repeat(class_counts, np.diff(self.class_bounds)))
+        weights["words"][:, -1] = np.log(counts / class_counts.repeat(np.diff(self.class_bounds)))
         return flat
 
 
@@ -155,14 +155,15 @@ class Network:
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """Each target's log probability. With `grads`, also the loss's gradient at the states."""
         classes, bounds = self._class_of[targets], self.layout.class_bounds
-        scores, d_states = _softmax(self._weights["classes"], states, classes, grads and grads["classes"])
+        weights, grad = self._weights, grads and grads["classes"]
+        scores, d_states = _softmax(weights["classes"], states, classes, grad)
 
         order = np.argsort(classes, kind="stable")
         ends = offsets_of(np.bincount(classes, minlength=len(bounds) - 1)).tolist()
         states, targets, parts = states.take(order, 1), targets[order], []
         for low, high, first, last in zip(ends, ends[1:], bounds, bounds[1:]):
             if low < high:
-                words, grad = self._weights["words"][first:last], grads and grads["words"][first:last]
+                words, grad = weights["words"][first:last], grads and grads["words"][first:last]
                 parts.append(_softmax(words, states[:, low:high], targets[low:high] - first, grad))
         back = np.empty_like(order)
         back[order] = np.arange(len(order))

@@ -17,6 +17,7 @@ from taxaledger.llm.tasks import Columns, map_batches
 from taxaledger.operators.joins import lookup
 from taxaledger.workspace import materialize
 
+_ARTICLES = "page_id long, url string, text string, n_chars long, path string, by_consensus boolean"
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]+)"
 
 
@@ -34,8 +35,7 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, min_share: float = 0
     """
     winners = materialize(winning_paths(pages, min_votes, min_share), "host-paths")
     informed = lookup(_with_host(pages), winners, "host", frequency="pages")
-    schema = "page_id long, url string, text string, n_chars long, path string, by_consensus boolean"
-    return map_batches(informed.select("page_id", "url", "html", "paths"), _extract, schema, "html")
+    return map_batches(informed.drop("host", "pages"), _extract, _ARTICLES, "html")
 
 
 def winning_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.2) -> DataFrame:
@@ -53,7 +53,7 @@ def winning_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.2)
         F.count_distinct("content").alias("votes"), F.count("*").alias("pages")
     )
     counts = materialize(counts, "path-votes")
-    totals = counts.groupBy("host").agg(F.sum("votes").alias("total"), F.sum("pages").alias("pages"))
+    totals = counts.groupBy("host").sum("votes", "pages").toDF("host", "total", "pages")
     # Spark cuts to the top ranks before the shuffle, so a host with many paths fills no task.
     rank = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))
     leading = counts.select("host", "path", "votes", rank.alias("rank"))
@@ -79,8 +79,8 @@ def _with_host(pages: DataFrame) -> DataFrame:
 def _vote(batch: pa.RecordBatch) -> Columns:
     def ballot(html: str) -> tuple[str | None, int | None]:
         page = Page.parse(html)
-        best = page.best()
-        return (">".join(best.path), zlib.crc32(page.text([best]).encode())) if best else (None, None)
+        path = page.best_path()
+        return path, zlib.crc32(page.text(path).encode()) if path else None
 
     return [batch["host"], *map(list, zip(*map(ballot, batch["html"].to_pylist())))]
 
@@ -88,10 +88,10 @@ def _vote(batch: pa.RecordBatch) -> Columns:
 def _extract(batch: pa.RecordBatch) -> Columns:
     def article(html: str, paths: list[str] | None) -> tuple[str, int, str | None, bool]:
         page = Page.parse(html)
-        agreed = next(filter(None, map(page.at, paths or ())), [])
-        containers = agreed or list(filter(None, [page.best()]))
-        text = page.text(containers)
-        return text, len(text), ">".join(containers[0].path) if containers else None, bool(agreed)
+        agreed = next(filter(page.at, paths or ()), None)
+        path = agreed or page.best_path()
+        text = page.text(path)
+        return text, len(text), path, bool(agreed)
 
     articles = map(article, batch["html"].to_pylist(), batch["paths"].to_pylist())
     return [batch["page_id"], batch["url"], *map(list, zip(*articles))]

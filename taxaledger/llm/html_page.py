@@ -16,8 +16,8 @@ _UNREAD = set(
 _CONTAINERS = set("article aside center div footer form header main nav section table td".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = _CONTAINERS | _HEADINGS | set(
-    "address blockquote caption dd details dialog dl dt fieldset figcaption figure hgroup hr legend "
-    "li menu ol p pre summary tbody tfoot th thead tr ul".split()
+    "address blockquote caption dd details dialog dl dt fieldset figcaption figure hgroup hr "
+    "legend li menu ol p pre summary tbody tfoot th thead tr ul".split()
 )
 # The open tags that a tag ends, where end tags are optional.
 _ENDED_BY = {
@@ -48,8 +48,11 @@ _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECAS
 # A numeric reference beyond Unicode, which may have more digits than Python converts.
 _HUGE_REFERENCE = re.compile("&#[0-9]{100,}")
 
-# A container passes on this share of its text, so a parent wins only by uniting several.
-_PASSED_ON = 0.7
+# A parent inherits these shares of the weight of its main kind of child container and of its other
+# ones. It thus wins by uniting the sections of an article, but not an article and its neighbours.
+_MAIN_SHARE, _OTHER_SHARE = 0.7, 0.3
+# A list or container of nothing but links is a menu from this many on.
+_MENU_LINKS, _SEPARATORS = 3, "|/,>·•»›-"
 _CONTENT_BONUS, _FURNITURE_PENALTY = 1.5, 0.05
 # A path names the innermost containers only, each in a bounded number of characters.
 _PATH_STEPS, _STEP_CHARACTERS = 6, 64
@@ -69,10 +72,24 @@ class Element:
     bonus: float = 1.0
     first: int = 0
     last: int = 0
-    weight: float = 0.0
+    # The weight of the text outside child containers, and of those by their step in a path.
+    own_weight: float = 0.0
+    inherited: dict[str, float] = field(default_factory=dict)
+    has_headline: bool = False
+    # The containers, links and unlinked characters that the page had before this element.
+    containers_before: int = 0
+    links_before: int = 0
+    unlinked_before: int = 0
     # The place of the innermost open block, which may be this one, among the open elements.
     block_depth: int = 0
 
+    @property
+    def weight(self) -> float:
+        """The length of the prose in this element, discounted by how deeply it is nested."""
+        main = max(self.inherited.values(), default=0)
+        nested = _MAIN_SHARE * main + _OTHER_SHARE * (sum(self.inherited.values()) - main)
+        return self.own_weight * (_CONTENT_BONUS if self.has_headline else 1) + nested
+
     @property
     def score(self) -> float:
         """How much this looks like the container of the article."""
@@ -95,25 +112,27 @@ class Page:
         reader.close()
         return reader.page
 
-    def best(self) -> Element | None:
-        """The container with the highest positive score; of equals, the first to end."""
+    def best_path(self) -> str | None:
+        """The path of the container with the highest positive score; of equals, the first."""
         best = max(self.containers, key=lambda container: container.score)
-        return best if best.score > 0 else None
+        return ">".join(best.path) if best.score > 0 else None
 
-    def at(self, path: str) -> list[Element]:
-        """The outermost containers on a path. Of several without a class, the best one."""
-        steps, found = tuple(path.split(">")), []
+    def at(self, path: str | None) -> list[Element]:
+        """The outermost containers on a path, if they are parts of one text; else the best one."""
+        steps, found = tuple((path or "").split(">")), []
         for container in reversed(self.containers):
             if container.path == steps and (not found or container.last <= found[-1].first):
                 found.append(container)
         found.reverse()
-        return found if "." in steps[-1] else sorted(found, key=lambda c: -c.score)[:1]
+        tag, _, name = steps[-1].partition(".")
+        are_parts = tag == "section" or name and tag != "article"
+        return found if are_parts else sorted(found, key=lambda container: -container.score)[:1]
 
-    def text(self, containers: list[Element]) -> str:
-        """The blocks of the containers, without those in furniture inside them."""
+    def text(self, path: str | None) -> str:
+        """The blocks on a path, without those in furniture further inside."""
         return "\n\n".join(
             text
-            for container in containers
+            for container in self.at(path)
             for text, furniture in self.blocks[container.first : container.last]
             if furniture == container.furniture
         )
@@ -126,7 +145,7 @@ class _Reader(HTMLParser):
         self._open = [Element("body", ("body",))]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._linked = 0
+        self._linked = self._links = self._unlinked = 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in _BLOCKS:
@@ -138,6 +157,7 @@ class _Reader(HTMLParser):
         elif tag not in _VOID and tag not in ("html", "head", "body"):
             self._open.append(self._element(tag, tuple(a for a in attrs if a[0] != "href")))
             self._open_tags[tag] += 1
+            self._links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -151,7 +171,10 @@ class _Reader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1].is_unread:
             self._pieces.append(data)
-            self._linked += len(data.strip()) if self._open[-1].in_link else 0
+            if self._open[-1].in_link:
+                self._linked += len(data.strip())
+            else:
+                self._unlinked += len(data.strip().strip(_SEPARATORS))
 
     def close(self) -> None:
         super().close()
@@ -164,6 +187,9 @@ class _Reader(HTMLParser):
     def _element(self, tag: str, attrs: tuple) -> Element:
         parent, is_block = self._open[-1], tag in _BLOCKS
         step, is_furniture, is_hidden, bonus = _describe(tag, attrs)
+        # Highlighted code has classes such as `comment`.
+        is_furniture &= is_block or not (self._open_tags["pre"] or self._open_tags["code"])
+        parent.has_headline |= tag == "h1"
         # The headline belongs to the article even where it stands in the article's own header.
         is_headline = tag in _HEADINGS and parent.tag == "header" and parent.in_article
         return Element(
@@ -175,6 +201,9 @@ class _Reader(HTMLParser):
             tag == "article" or parent.in_article,
             bonus,
             first=len(self.page.blocks),
+            containers_before=len(self.page.containers),
+            links_before=self._links,
+            unlinked_before=self._unlinked,
             block_depth=len(self._open) if is_block else parent.block_depth,
         )
 
@@ -183,7 +212,7 @@ class _Reader(HTMLParser):
             text = " ".join("".join(self._pieces).split())
             if text:
                 self.page.blocks.append((text, self._open[-1].furniture))
-                self._open[-1].weight += max(len(text) - 2 * self._linked, 0)
+                self._open[-1].own_weight += max(len(text) - 2 * self._linked, 0)
             self._pieces, self._linked = [], 0
 
     def _close_from(self, depth: int) -> None:
@@ -193,12 +222,30 @@ class _Reader(HTMLParser):
             element = self._open.pop()
             self._open_tags[element.tag] -= 1
             element.last = len(self.page.blocks)
-            is_container = element.tag in _CONTAINERS or not self._open
-            is_furniture = bool(self._open) and element.furniture > self._open[-1].furniture
-            if is_container and not is_furniture:
+            if not self._open:
                 self.page.containers.append(element)
-            if self._open and not is_furniture:
-                self._open[-1].weight += element.weight * (_PASSED_ON if is_container else 1)
+            elif self._is_menu(element):
+                del self.page.blocks[element.first :]
+                del self.page.containers[element.containers_before :]
+            elif element.furniture <= self._open[-1].furniture:
+                self._hand_up(element, self._open[-1])
+
+    def _is_menu(self, element: Element) -> bool:
+        return (
+            self._links - element.links_before >= _MENU_LINKS
+            and self._unlinked == element.unlinked_before
+            and (element.tag in _CONTAINERS or element.tag in ("ul", "ol"))
+        )
+
+    def _hand_up(self, element: Element, parent: Element) -> None:
+        if element.tag in _CONTAINERS:
+            self.page.containers.append(element)
+            weights = {element.path[-1]: element.weight}
+        else:
+            parent.own_weight += element.own_weight
+            weights = element.inherited
+        for step, weight in weights.items():
+            parent.inherited[step] = parent.inherited.get(step, 0) + weight
 
 
 @lru_cache(maxsize=4096)
@@ -208,7 +255,8 @@ def _describe(tag: str, attrs: tuple) -> tuple[str, bool, bool, float]:
     The step is the tag and its first class, or else its id, with all numbers made alike.
     """
     values = {name: value or "" for name, value in attrs}
-    names = [*values.get("class", "").split(), *values.get("id", "").split()]
+    # The id of a heading is made from its words and says nothing about its part in the page.
+    names = f"{values.get('class', '')} {'' if tag in _HEADINGS else values.get('id', '')}".split()
     names = [name for name in names if not _MODIFIER.match(name)]
     words = {word.lower() for name in names for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}
     role = values.get("role", "").lower()
@@ -223,6 +271,6 @@ def _describe(tag: str, attrs: tuple) -> tuple[str, bool, bool, float]:
         or not _FURNITURE_WORDS.isdisjoint(words)
         or "header" in words and not is_content and tag in _CONTAINERS
     )
-    is_hidden = tag in _UNREAD or "hidden" in values or bool(_HIDDEN.search(values.get("style", "")))
+    is_hidden = "hidden" in values or bool(_HIDDEN.search(values.get("style", "")))
     bonus = _CONTENT_BONUS ** (2 if tag == "article" else is_article or is_content)
-    return step[:_STEP_CHARACTERS].lower(), is_furniture, is_hidden, bonus
+    return step[:_STEP_CHARACTERS].lower(), is_furniture, is_hidden or tag in _UNREAD, bonus

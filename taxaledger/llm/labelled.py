@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxaledger.workspace import materialize
-
 # What a row costs in a sample beside its text, so that empty texts are bounded in number too.
 _ROW_BYTES = 200
 
@@ -20,17 +18,13 @@ def with_labels(
     """The documents that `column` of `labels` marks 0 or 1, with that mark as `label`.
 
     Null marks and null ids are ignored. Where the rows of one id disagree, 1 wins. Of more than
-    `max_labels` ids, that many are drawn by hash. This bounds the broadcast, and no text is shuffled.
+    `max_labels` marks, about that many are drawn by a hash of the id. This bounds the broadcast,
+    so that no text is shuffled.
     """
-    marks = (
-        labels.select("doc_id", F.col(column).cast("int").alias("label"))
-        .where("label IN (0, 1)")
-        .groupBy("doc_id")
-        .agg(F.max("label").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_labels)
-    )
-    return documents.drop("label").join(F.broadcast(materialize(marks, "labels")), "doc_id")
+    marks = labels.selectExpr("doc_id", f"int(`{column}`) AS label").where("label IN (0, 1)")
+    drawn = marks.where(_is_drawn("doc_id", max_labels / max(marks.count(), 1)))
+    chosen = drawn.groupBy("doc_id").agg(F.max("label").alias("label"))
+    return documents.drop("label").join(F.broadcast(chosen), "doc_id")
 
 
 def bounded_sample(examples: DataFrame, max_bytes: int) -> DataFrame:
@@ -43,6 +37,11 @@ def bounded_sample(examples: DataFrame, max_bytes: int) -> DataFrame:
     totals = dict(examples.groupBy("label").agg(size).collect())
     shares = [min(1.0, max_bytes / 2 / totals.get(label, 1)) for label in (0, 1)]
     share = F.when(F.col("label") == 1, shares[1]).otherwise(shares[0])
-    drawn = examples.where(F.pmod(F.xxhash64("text"), 2**40) < share * 2**40)
+    drawn = examples.where(_is_drawn("text", share))
     others = [F.min(f"`{name}`").alias(name) for name in drawn.drop("text", "label").columns]
     return drawn.groupBy("text", "label").agg(F.min(1 / share).alias("weight"), *others)
+
+
+def _is_drawn(column: str, share: Column | float) -> Column:
+    """True for about a `share` of a column's values, the same ones on every run."""
+    return F.pmod(F.xxhash64(column), 2**40) < share * 2**40

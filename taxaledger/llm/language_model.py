@@ -248,7 +248,7 @@ def _round(
         optimiser, seen = Adam(network.flat), 0
         for tokens in _token_streams(batches):
             lanes = np.clip(len(tokens) // (window * _UPDATES_PER_BATCH), _MIN_LANES, max_lanes)
-            for gradient in truncated_gradients(network, np.tile(tokens, passes), int(lanes), window):
+            for gradient in truncated_gradients(network, np.tile(tokens, passes), lanes, window):
                 optimiser.step(gradient, rate)
             seen += len(tokens)
         return np.append(network.flat, 1.0) * seen

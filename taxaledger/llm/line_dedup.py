@@ -90,17 +90,18 @@ def _fingerprints(lines: DataFrame, min_lines: int, min_words: int) -> DataFrame
 
     def window_minimum(_: Column, start: Column) -> Column:
         def take(window: Column, line: Column) -> Column:
-            is_lowest = line.hash <= window.lowest
+            new_position = F.when(line.hash <= window.lowest, start + window.lines)
             longer = F.struct(
                 F.least(line.hash, window.lowest).alias("lowest"),
-                F.when(is_lowest, start + window.lines).otherwise(window.position).alias("position"),
+                new_position.otherwise(window.position).alias("position"),
                 (window.lines + 1).alias("lines"),
                 (window.words + line.words).alias("words"),
             )
             return F.when(window.words < min_words, longer).otherwise(window)
 
         def position_if_whole(window: Column) -> Column:
-            return F.when((window.lines == min_lines) | (window.words >= min_words), window.position)
+            is_whole = (window.lines == min_lines) | (window.words >= min_words)
+            return F.when(is_whole, window.position)
 
         nothing = F.struct(
             F.lit(2**63 - 1).alias("lowest"),

@@ -58,7 +58,7 @@ def find_near_duplicates(
     links = _compare(_own_blocks(blocks), candidates, similarity)
     classes = connected_components(links.unionByName(copies.toDF("a", "b")))
     labelled = _labelled(sketches.select("doc_id", "n_shingles"), classes)
-    tiles, open_rows = materialize_and_count(_open_tiles(blocks, classes), "tiles", F.lit(True))
+    tiles, open_rows = materialize_and_count(_open_tiles(blocks, classes), "tiles")
     if open_rows:
         merges = connected_components(_compare(tiles, candidates, similarity))
         merged = lookup(labelled, merges.toDF("label", "merged"), "label")

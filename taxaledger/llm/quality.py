@@ -78,10 +78,11 @@ class QualityModel:
         sample = bounded_sample(inputs, sample_bytes).withColumn("lot", F.xxhash64("text"))
         schema = "lot long, label int, weight double, numbers array<int>, values array<float>"
         table = map_batches(sample, describe, schema).toArrow().sort_by("lot")
-        (numbers, offsets), (values, _) = elements_of(table["numbers"]), elements_of(table["values"])
+        numbers, offsets = elements_of(table["numbers"])
+        rows = SparseRows(numbers, elements_of(table["values"])[0], offsets)
         labels, weights = table["label"].to_numpy(), table["weight"].to_numpy()
-        rows = SparseRows(numbers, values, offsets)
-        return cls(FactorisationMachine.fit(rows, labels, weights, _FEATURES, rank), tuple(metadata))
+        machine = FactorisationMachine.fit(rows, labels, weights, _FEATURES, rank)
+        return cls(machine, tuple(metadata))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Give every row its `doc_id` and the `score` of its whole text, from 0 to 1.
@@ -102,7 +103,8 @@ def features(texts: pa.Array, metadata: pa.ListArray) -> SparseRows:
     """The features of each text and its list of metadata values."""
     words, rows = Words.split(texts), np.arange(len(texts))
     buckets = (words.hashes() % _WORD_FEATURES).view(np.int64)
-    pairs, counts = np.unique(owners_of(words.offsets) * _WORD_FEATURES + buckets, return_counts=True)
+    occurrences = owners_of(words.offsets) * _WORD_FEATURES + buckets
+    pairs, counts = np.unique(occurrences, return_counts=True)
     word_rows, word_numbers = np.divmod(pairs, _WORD_FEATURES)
     parts = [(word_rows, word_numbers, np.sqrt(counts / words.lengths[word_rows]) / 4)]
 

@@ -18,7 +18,8 @@ WITH RECURSIVE
     worded AS (SELECT doc_id, {_WORDS} AS words FROM documents),
     shingles AS (
         SELECT DISTINCT doc_id, unnest(list_transform(
-            range(1, greatest(len(words) - 3, 1) + 1), lambda i: array_to_string(words[i:i + 3], ' ')
+            range(1, greatest(len(words) - 3, 1) + 1),
+            lambda i: array_to_string(words[i:i + 3], ' ')
         )) AS shingle
         FROM worded
         WHERE len(words) > 0
@@ -53,7 +54,8 @@ WITH
     counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token)
 SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known,
     (SELECT coalesce(sum(c), 0) FROM counts)::BIGINT AS train_tokens,
-    sum(log10((coalesce(c, 0) + 1) / (SELECT coalesce(sum(c + 1), 0) + 1 FROM counts))) AS base_score
+    sum(log10((coalesce(c, 0) + 1) / (SELECT coalesce(sum(c + 1), 0) + 1 FROM counts)))
+        AS base_score
 FROM tokens LEFT JOIN counts USING (token)
 GROUP BY doc_id, held_out
 """

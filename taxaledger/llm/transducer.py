@@ -102,13 +102,15 @@ class Transducer:
             exists, ends = self.keys[arcs] == wanted, labels[cursors] == _END
             accepted[walking[exists & ends]] = True
             onward = np.flatnonzero(exists & ~ends)
-            walking, cursors, states = walking[onward], cursors[onward] + 1, self.targets[arcs[onward]]
+            walking, cursors = walking[onward], cursors[onward] + 1
+            states = self.targets[arcs[onward]]
 
         steps = np.where(accepted, np.diff(offsets) + 1, 0)
         arcs = taken[ranges(offsets[:-1] + np.arange(len(words)), steps)]
         starts = self.output_offsets[arcs].astype(np.int64)
         lengths = self.output_offsets[arcs + 1] - starts
-        return accepted, self.outputs[ranges(starts, lengths)], offsets_of(lengths)[offsets_of(steps)]
+        ids = self.outputs[ranges(starts, lengths)]
+        return accepted, ids, offsets_of(lengths)[offsets_of(steps)]
 
 
 def _common_length(left: Sequence, right: Sequence) -> int:

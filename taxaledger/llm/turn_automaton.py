@@ -15,15 +15,15 @@ import numpy as np
 
 START = 0
 
+_ALTERNATION = {"system": ("user",), "user": ("assistant",), "assistant": ("user",)}
+
 
 @dataclass(frozen=True)
 class TurnRules:
     """Which roles may open, follow and close, other names for them, and the costs of repairs."""
 
     openers: tuple[str, ...] = ("system", "user")
-    followers: Mapping[str, tuple[str, ...]] = field(
-        default_factory=lambda: {"system": ("user",), "user": ("assistant",), "assistant": ("user",)}
-    )
+    followers: Mapping[str, tuple[str, ...]] = field(default_factory=_ALTERNATION.copy)
     closers: tuple[str, ...] = ("assistant",)
     aliases: Mapping[str, str] = field(
         default_factory=lambda: {"human": "user", "bot": "assistant", "model": "assistant"}

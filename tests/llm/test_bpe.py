@@ -47,7 +47,7 @@ def test_encoding_equals_the_library(library, vocabulary, texts):
 
 def test_every_character_is_cut_as_the_library_cuts_it(library):
     points = [*range(0xD800), *range(0xE000, 0x34000), 0xE0001, 0x10FFFF]
-    texts = ["".join(f"{chr(p)}a" for p in points[at : at + 500]) for at in range(0, len(points), 500)]
+    texts = ["a".join(map(chr, points[at : at + 500])) for at in range(0, len(points), 500)]
     texts.append("".join(map(chr, points)))
     cut = library.pre_tokenizer.pre_tokenize_str
     expected = [text[start:end] for text in texts for _, (start, end) in cut(text)]

@@ -37,7 +37,11 @@ def messages(spark, rows):
 
 
 def numbered(conversations):
-    return [(c, n, role, f"m{n}") for c, roles in enumerate(conversations) for n, role in enumerate(roles)]
+    return [
+        (conv_id, turn, role, f"m{turn}")
+        for conv_id, roles in enumerate(conversations)
+        for turn, role in enumerate(roles)
+    ]
 
 
 def least_cost(given):
@@ -49,8 +53,9 @@ def least_cost(given):
 
 
 def test_every_short_conversation_gets_a_cheapest_legal_repair(spark):
-    conversations = [roles for size in range(1, 6) for roles in product([*ROLES, None], repeat=size)]
-    repaired = format_conversations(messages(spark, numbered(conversations)), template=BRIEF).collect()
+    conversations = [roles for n in range(1, 6) for roles in product([*ROLES, None], repeat=n)]
+    rows = messages(spark, numbered(conversations))
+    repaired = format_conversations(rows, template=BRIEF).collect()
     assert len(repaired) == len(conversations)
     for row in repaired:
         given = conversations[row.conv_id]
@@ -58,7 +63,8 @@ def test_every_short_conversation_gets_a_cheapest_legal_repair(spark):
         assert LEGAL.fullmatch(row.text)
         assert row.roles == re.findall(r"\[(\w+):", row.text)
         assert len(row.roles) == len(given) - row.merges + row.insertions
-        assert [row.text[s.start : s.end] for s in row.spans] == [f"m{n}" for n in range(len(given))]
+        contents = [row.text[span.start : span.end] for span in row.spans]
+        assert contents == [f"m{turn}" for turn in range(len(given))]
 
 
 def test_parts_of_long_conversations_concatenate_to_the_same_repair(spark, as_if_large):

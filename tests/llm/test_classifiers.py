@@ -45,7 +45,8 @@ def examples(spark, negative, positive):
 
 
 @pytest.mark.parametrize(
-    ("model", "negative", "positive"), [(ToxicityModel, clean, abusive), (QualityModel, junk, clean)]
+    ("model", "negative", "positive"),
+    [(ToxicityModel, clean, abusive), (QualityModel, junk, clean)],
 )
 def test_held_out_accuracy_and_odd_rows(spark, model, negative, positive):
     fitted = model.fit(examples(spark, negative, positive))
@@ -102,7 +103,8 @@ def test_machine_equals_the_sum_over_all_pairs_and_its_gradient_is_right():
     expected = []
     for start, end in zip(rows.offsets, rows.offsets[1:]):
         terms = (table[:, rows.numbers] * rows.values).T[start:end]
-        expected.append(1 + terms[:, 0].sum() + sum(a[1:] @ b[1:] for a, b in combinations(terms, 2)))
+        interactions = sum(a[1:] @ b[1:] for a, b in combinations(terms, 2))
+        expected.append(1 + terms[:, 0].sum() + interactions)
     assert FactorisationMachine(table, 1.0).margins(rows) == pytest.approx(expected)
 
     errors, nudge = chance.normal(size=3), 1e-7 * chance.normal(size=table.shape)

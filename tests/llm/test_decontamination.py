@@ -16,7 +16,7 @@ from tests.tables import frame
 # Test questions, and damaged copies of them below, that are made up for the test.
 ITEM = "Which of these ten words names the tallest alpine flower?"
 OTHER = "Élan counts five green frogs"
-BENCHMARK = [(1, ITEM), (1, ITEM), (2, OTHER), (3, None), (4, ""), (5, "too short"), (6, "? ! - . ,")]
+BENCHMARK = [*[(1, ITEM)] * 2, (2, OTHER), (3, None), (4, ""), (5, "too short"), (6, "? ! - . ,")]
 
 
 def benchmark(spark, rows=BENCHMARK):

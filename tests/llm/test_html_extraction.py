@@ -14,23 +14,27 @@ STORY, MORE, NOISE = (" ".join(prose(seed, words)) for seed, words in [(1, 40),
 
 
 def pages(spark, rows):
-    return with_clashes(frame(spark, "page_id bigint, url string, html string", rows)).repartition(3)
+    columns = "page_id bigint, url string, html string"
+    return with_clashes(frame(spark, columns, rows)).repartition(3)
 
 
 def own_text(html):
     page = Page.parse(html)
-    return page.text([page.best()]) if page.best() else ""
+    return page.text(page.best_path())
 
 
 def templated(number, story, box=MORE):
     """A page whose class names give no hint of what is what."""
-    return f"<div class='w'><div class='p{number} k'><p>{story}</div><div class=z><p>{box}</div></div>"
+    return f"<div class=w><div class='p{number} k'><p>{story}</div><div class=z><p>{box}</div></div>"
 
 
 @pytest.mark.parametrize(
     ("html", "expected"),
     [
-        ("<article><h1>A &amp; B</h1><p>x\n  <b>y</b>z&#233;<br>w<p>v</article>", "A & B\n\nx yzé w\n\nv"),
+        ("<h1>A &amp; B</h1><p>x\n  <b>y</b>z&#233;<br>w<p>v", "A & B\n\nx yzé w\n\nv"),
+        ("<main><p>a<div><a>x</a> | <a>y</a> | <a>z</a></div><p><a>b</a></main>", "a\n\nb"),
+        ("<h2 id=related-work>a</h2><pre>b <span class=comment># c</span></pre>", "a\n\nb # c"),
+        (f"<div class=a><h1>T</h1>{STORY}</div><div>{f'<div>{MORE}</div>' * 2}", f"T\n\n{STORY}"),
         ("<title>t</title><style>p{}</style><script>a='</p>'</script><!-- <p>c -->text", "text"),
         ("<article><p><b>open<p>next</article><footer>foot", "open\n\nnext"),
         ("<main><ul><li>one<li>two <a href=x>link</a> here</ul></main>", "one\n\ntwo link here"),
@@ -41,7 +45,7 @@ def templated(number, story, box=MORE):
         (f"<form><nav><a>{NOISE}</a></nav><div><p>{STORY}</p></div></form>", STORY),
         (f"<div><a href=x>{NOISE}</a></div><div>{STORY}</div>", STORY),
         (f"<div><section>{STORY}</section><section>{MORE}</section></div>", f"{STORY}\n\n{MORE}"),
-        (f"<header><h1>Site</h1></header><article><header><h1>T</h1></header>{STORY}", f"T\n\n{STORY}"),
+        (f"<header>Site</header><article><header><h1>T</h1></header>{STORY}", f"T\n\n{STORY}"),
         (f"<table><tr><td class=menu>{NOISE}<td><p>{STORY}</table>", STORY),
         ("<div>" * 5_000 + "deep", "deep"),
         ("<nav>menu</nav><footer>foot</footer>", ""),
@@ -52,17 +56,17 @@ def test_single_page(html, expected):
     assert own_text(html) == expected
 
 
-MARKUP = "< > </ <! <![ <? <!-- --> & &# &#x ; = ' x 9 <p> </p> <div </div> <li> <nav> <a> </a>".split()
+MARKUP = "< > </ <! <![ <? <!-- --> & &# &#x ; = ' x 9 <p> </p> <div </div> <a> </a>".split()
 
 
-@given(st.lists(st.sampled_from([*MARKUP, " ", "<article>", "<header>", "<h1>"])).map("".join))
+@given(st.lists(st.sampled_from([*MARKUP, " ", "<li>", "<article>", "<header>", "<h1>"])).map("".join))
 def test_broken_markup_gives_trimmed_blocks(html):
     assert all(block == " ".join(block.split()) for block in own_text(html).split("\n\n"))
 
 
 def test_the_host_corrects_a_page_whose_side_box_outweighs_its_article(spark, as_if_large):
     stories = [" ".join(prose(seed, 200)) for seed in range(10, 16)] + ["Brief."] * 30
-    rows = [(n, f"https://www.A.example/{n}", templated(n, story)) for n, story in enumerate(stories)]
+    rows = [(n, f"https://www.A.example/{n}", templated(n, text)) for n, text in enumerate(stories)]
     rows += [
         (50, "http://a.example:80/other", f"<main>{STORY}</main>"),
         (51, "https://b.example/", templated(1, "Brief.")),

@@ -35,7 +35,7 @@ def test_gradient_equals_finite_differences(network):
         return Network(network.layout, weights).gradient(inputs, targets, state)[0]
 
     steps = 1e-6 * np.eye(len(network.flat))
-    slopes = [(loss_at(network.flat + step) - loss_at(network.flat - step)) / 2e-6 for step in steps]
+    slopes = [(loss_at(network.flat + h) - loss_at(network.flat - h)) / 2e-6 for h in steps]
     assert network.gradient(inputs, targets, state)[1] == pytest.approx(slopes, abs=1e-6)
 
 
@@ -67,7 +67,8 @@ def test_counts_equal_their_sql_on_odd_rows(spark, as_if_large):
     with duckdb.connect() as connection:
         connection.register("documents", table.withColumn("held_out", held_out).toArrow())
         expected = connection.sql(UNIGRAM_SCORES_SQL).order("doc_id").fetchall()
-    assert tuples(scores.select(COUNTS)) == [(*row[:-1], pytest.approx(row[-1])) for row in expected]
+    expected = [(*counts, pytest.approx(base_score)) for *counts, base_score in expected]
+    assert tuples(scores.select(COUNTS)) == expected
     assert all(-math.inf < score < 0 for score in scores["score"].to_pylist())
 
 

@@ -21,7 +21,10 @@ def sample(data_root):
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(queries.exact_dedup, specs.EXACT_DEDUP_SQL), (queries.minhash_near_dedup, specs.NEAR_DEDUP_SQL)],
+    [
+        (queries.exact_dedup, specs.EXACT_DEDUP_SQL),
+        (queries.minhash_near_dedup, specs.NEAR_DEDUP_SQL),
+    ],
     ids=["exact", "near"],
 )
 def test_dedup_equals_its_sql(spark, sample, query, statement):
@@ -33,7 +36,9 @@ def test_dedup_equals_its_sql(spark, sample, query, statement):
         assert_rows(result, expected.fetchall())
 
 
-@pytest.mark.parametrize(("query", "mark"), [(queries.toxicity, "toxic"), (queries.quality, "quality")])
+@pytest.mark.parametrize(
+    ("query", "mark"), [(queries.toxicity, "toxic"), (queries.quality, "quality")]
+)
 def test_classifiers_on_held_out_labels(spark, sample, query, mark):
     labels = queries.read_corpus_table(spark, sample, "labels")
     held_out = query(spark, sample).where("held_out").join(labels, "doc_id")
