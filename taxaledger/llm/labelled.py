@@ -31,7 +31,8 @@ def bounded_sample(examples: DataFrame, max_bytes: int) -> DataFrame:
     """Whole examples, chosen by a hash of their text, that hold about `max_bytes` of text.
 
     Each label may fill half of the room, so a rare one is not sampled away. A text counts once
-    however often it occurs, and its `weight` is the number of texts that it stands for.
+    however often it occurs, and its `weight` is the number of texts that it stands for. Sorting by
+    `lot` shuffles the sample the same way on every run.
     """
     size = F.sum(F.octet_length("text") + _ROW_BYTES)
     totals = dict(examples.groupBy("label").agg(size).collect())
@@ -39,7 +40,8 @@ def bounded_sample(examples: DataFrame, max_bytes: int) -> DataFrame:
     share = F.when(F.col("label") == 1, shares[1]).otherwise(shares[0])
     drawn = examples.where(_is_drawn("text", share))
     others = [F.min(f"`{name}`").alias(name) for name in drawn.drop("text", "label").columns]
-    return drawn.groupBy("text", "label").agg(F.min(1 / share).alias("weight"), *others)
+    sample = drawn.groupBy("text", "label").agg(F.min(1 / share).alias("weight"), *others)
+    return sample.withColumn("lot", F.xxhash64("label", "text"))
 
 
 def _is_drawn(column: str, share: Column | float) -> Column:

@@ -4,7 +4,7 @@ Spark counts every training word. The most frequent get their own id in the netw
 is read as its *shape* (script, length and closing mark), and takes its share of that shape's
 probability from its exact count, so the model is a distribution over all texts.
 
-After a warm-up on a sample, each training text is used once: in each of a few rounds, every task
+After a warm-up on a sample, each training text is used once: in each of a few phases, every task
 trains a copy of the network on its share by truncated backpropagation, and the copies are averaged.
 """
 
@@ -42,7 +42,9 @@ _FIRST_WORD = END + 1 + _SHAPES
 # A longer word is never broadcast, which bounds the size of the broadcast.
 _MAX_LISTED_BYTES = 64
 _BATCH_BYTES = 4 << 20
-_MIN_LANES, _MAX_LANES = 32, 1024
+# Texts are read as this many parallel streams. The warm-up takes more and smaller steps.
+_MIN_LANES, _WARM_UP_LANES, _MAX_LANES = 32, 128, 1024
+_MAX_WARM_UP_PASSES = 3
 # A batch of texts is cut into lanes long enough for about this many updates.
 _UPDATES_PER_BATCH = 100
 
@@ -59,7 +61,9 @@ class ModelSettings:
     # Steps through which gradients flow back.
     window: int = 16
     warm_up_tokens: int = 1_000_000
-    rounds: int = 2
+    phases: int = 2
+    # Tokens that one replica trains on in a phase, until there are `max_replicas` of them.
+    replica_tokens: int = 2_000_000
     max_replicas: int = 4096
     learning_rate: float = 0.02
 
@@ -82,8 +86,8 @@ def score_documents(
     - `base_score`, the log10 probability under the add-one unigram model of the training tokens;
     - `score`, the log10 probability under the recurrent model, and its `perplexity` per token.
 
-    Without training rows, nothing is known and the network keeps its initial weights. Training
-    depends on the partitioning; all counts and `base_score` do not.
+    Without training rows, nothing is known and the network keeps its initial weights. The model
+    depends on the training rows alone, not on their order or partitioning.
     """
     flagged = documents.select("doc_id", "text", held_out.eqNullSafe(True).alias("held_out"))
     texts = id_and_text(flagged, "held_out")
@@ -219,20 +223,23 @@ def _train(
     weights = layout.initial_weights(lexicon.id_counts)
     if not lexicon.tokens:
         return weights
-    lot = F.pmod(F.xxhash64("doc_id", "n_tokens"), 2**40)
+    texts = training.select("tokens", F.pmod(F.xxhash64("doc_id", "tokens"), 2**40).alias("lot"))
+    lot, window, rate = F.col("lot"), settings.window, settings.learning_rate
+
     share = settings.warm_up_tokens / lexicon.tokens
-    sample = training.where(lot < share * 2**40).select("tokens", lot.alias("lot"))
-    sample = sample.repartition(1).sortWithinPartitions("lot")
-    passes = min(math.ceil(share), 3)
-    weights = _round(sample, layout, weights, settings.window, settings.learning_rate, passes, 128)
-    for number in range(settings.rounds):
-        part = training.where(lot % settings.rounds == number).coalesce(settings.max_replicas)
-        rate = settings.learning_rate / 2 ** (number + 1)
-        weights = _round(part, layout, weights, settings.window, rate)
+    sample = texts.where(lot < share * 2**40).repartition(1)
+    passes = min(math.ceil(share), _MAX_WARM_UP_PASSES)
+    weights = _train_replicas(sample, layout, weights, window, rate, passes, _WARM_UP_LANES)
+
+    replicas = math.ceil(lexicon.tokens / settings.phases / settings.replica_tokens)
+    for phase in range(settings.phases):
+        part = texts.where(lot % settings.phases == phase)
+        part = part.repartition(min(replicas, settings.max_replicas), lot)
+        weights = _train_replicas(part, layout, weights, window, rate / 2 ** (phase + 1))
     return weights
 
 
-def _round(
+def _train_replicas(
     texts: DataFrame,
     layout: Layout,
     start: np.ndarray,
@@ -253,7 +260,8 @@ def _round(
             seen += len(tokens)
         return np.append(network.flat, 1.0) * seen
 
-    total = reduce_arrays(texts.select("tokens"), train_replica, np.zeros(len(start) + 1))
+    ordered = texts.sortWithinPartitions("lot", "tokens")
+    total = reduce_arrays(ordered, train_replica, np.zeros(len(start) + 1))
     return (total[:-1] / total[-1]).astype(np.float32) if total[-1] else start
 
 

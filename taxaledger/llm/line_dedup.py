@@ -167,7 +167,7 @@ def _without(runs: Column) -> Column:
     def gaps(lines: Column) -> Column:
         starts = F.array_prepend(F.transform(runs, lambda run: run.last + 1), 0)
         ends = F.array_append(runs.first, F.size(lines))
-        kept = F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start))
+        kept = F.zip_with(starts, ends, lambda a, b: F.slice(lines, a + 1, F.greatest(a, b) - a))
         return F.array_join(F.flatten(kept), "\n")
 
     # Passing the lines through a lambda splits the text once rather than once per run.

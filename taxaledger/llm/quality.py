@@ -75,7 +75,7 @@ class QualityModel:
             return [batch["lot"], batch["label"], batch["weight"], *sparse]
 
         inputs = _inputs(examples, metadata, "label").where("label IN (0, 1)").drop("doc_id")
-        sample = bounded_sample(inputs, sample_bytes).withColumn("lot", F.xxhash64("text"))
+        sample = bounded_sample(inputs, sample_bytes)
         schema = "lot long, label int, weight double, numbers array<int>, values array<float>"
         table = map_batches(sample, describe, schema).toArrow().sort_by("lot")
         numbers, offsets = elements_of(table["numbers"])

@@ -162,7 +162,8 @@ class Comparison:
         is_own[own] = True
         shared = row_sums(is_own[theirs.values], theirs.offsets, np.int64)
         is_own[own] = False
-        return 100 * shared >= self._similarity.percent * (len(own) + theirs.sizes - shared)
+        union = np.maximum(len(own) + theirs.sizes - shared, 1)
+        return 100 * shared >= self._similarity.percent * union
 
     @cached_property
     def _full_sets(self) -> tuple[Sets, np.ndarray]:

@@ -103,11 +103,12 @@ class ToxicityModel:
         def describe(batch: pa.RecordBatch) -> Columns:
             numbers, values, offsets = shared.value.of(batch["text"])
             sparse = list_column(numbers, offsets), list_column(values, offsets)
-            return [batch["label"], batch["weight"], *sparse]
+            return [batch["lot"], batch["label"], batch["weight"], *sparse]
 
-        schema = "label int, weight double, numbers array<int>, values array<float>"
+        schema = "lot long, label int, weight double, numbers array<int>, values array<float>"
         sample = bounded_sample(examples.drop("doc_id"), sample_bytes)
         rows = map_batches(sample, describe, schema, max_bytes=_BATCH_BYTES).toArrow()
+        rows = rows.sort_by("lot")
         return cls(features, _regress(rows, len(features.ratios), penalty))
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -151,19 +152,23 @@ def _ngrams(texts: pa.Array, widths: Sequence[int]) -> Iterator[tuple[np.ndarray
 
 
 def _count_ngrams(examples: DataFrame, widths: Sequence[int]) -> np.ndarray:
-    """Sum, for each hash and label, the square roots of its counts in the single texts."""
+    """Sum, for each hash and label, the square roots of its counts in the single texts.
+
+    They are summed as whole quarters, so that the order of summing cannot change the result.
+    """
     shape = (1 << _HASH_BITS, 2)
 
     def count(batches: Batches) -> np.ndarray:
-        counts = np.zeros(shape, np.float32)
+        counts = np.zeros(shape, np.uint32)
         for batch in bounded(batches, max_bytes=_BATCH_BYTES):
             for rows, hashes in _ngrams(batch["text"], widths):
                 pairs, times = np.unique(hashes << 32 | rows, return_counts=True)
                 cells = 2 * (pairs >> 32) + batch["label"].to_numpy()[pairs & 0xFFFFFFFF]
-                np.add.at(counts.ravel(), cells, np.sqrt(times, dtype=np.float32))
+                np.add.at(counts.ravel(), cells, np.rint(4 * np.sqrt(times)).astype(np.uint32))
         return counts
 
-    return reduce_arrays(examples.select("text", "label"), count, np.zeros(shape, np.float32))
+    quarters = reduce_arrays(examples.select("text", "label"), count, np.zeros(shape, np.uint32))
+    return np.divide(quarters, 4, dtype=np.float32)
 
 
 def _g_test(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:

@@ -71,6 +71,10 @@ def test_counts_equal_their_sql_on_odd_rows(spark, as_if_large):
     assert tuples(scores.select(COUNTS)) == expected
     assert all(-math.inf < score < 0 for score in scores["score"].to_pylist())
 
+    without_held_out = score_documents(table.where(~held_out).coalesce(1), held_out, SMALL)
+    again = dict(tuples(without_held_out.select("doc_id", "score")))
+    assert again == pytest.approx({n: scores["score"][n].as_py() for n in again}, rel=1e-5)
+
 
 def test_learns_word_order_and_scores_repeated_rows_alike(spark):
     chance, cycle = random.Random(1), "one two three four five six seven".split()

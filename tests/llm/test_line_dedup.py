@@ -71,6 +71,12 @@ def test_odd_rows(spark):
     assert_rows(cut.select("doc_id", "text", "cuts.first", "cuts.last"), expected)
 
 
+def test_different_texts_under_one_id_get_the_same_cuts(spark):
+    rows = documents(spark, [(1, "a\nb\nc"), (2, "x\na\nb\nc"), (2, "y\nz")])
+    cut = drop_repeated_runs(rows).select("doc_id", "text")
+    assert_rows(cut, [(1, "a\nb\nc"), (2, "x"), (2, "y")])
+
+
 def test_only_documents_that_the_cuts_empty_are_dropped(spark):
     rows = documents(spark, [(1, PASSAGE), (2, PASSAGE + "\n"), (3, ""), (4, None)])
     assert_rows(drop_repeated_runs(rows, drop_emptied=True).select("doc_id"), [(1,), (3,), (4,)])
