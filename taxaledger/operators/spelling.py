@@ -42,9 +42,7 @@ def near_matches(sought: DataFrame, known: DataFrame) -> DataFrame:
     while True:
         sought, known = _split(sought, growths=(-1, 0, 1)), _split(known, growths=(0,))
         sizes = stack([sought, known]).where("divisible").groupBy("bucket").count()
-        crowded, count = materialize_and_count(
-            sizes.where(F.col("count") > CROWDED_BUCKET), "crowded", F.lit(True)
-        )
+        crowded, count = materialize_and_count(sizes.where(f"count > {CROWDED_BUCKET}"), "crowded")
         candidates.append(lookup(sought, crowded, "bucket", "left_anti").join(known, "bucket"))
         if not count:
             break
