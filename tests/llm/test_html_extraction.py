@@ -25,7 +25,7 @@ def own_text(html):
 
 def templated(number, story, box=MORE):
     """A page whose class names give no hint of what is what."""
-    return f"<div class=w><div class='p{number} k'><p>{story}</div><div class=z><p>{box}</div></div>"
+    return f"<div class=w><div class='p{number} k'><p>{story}</div><div class=z>{box}</div></div>"
 
 
 @pytest.mark.parametrize(
@@ -57,9 +57,10 @@ def test_single_page(html, expected):
 
 
 MARKUP = "< > </ <! <![ <? <!-- --> & &# &#x ; = ' x 9 <p> </p> <div </div> <a> </a>".split()
+MARKUP += [" ", "<li>", "<nav>", "<article>", "<header>", "<h1>"]
 
 
-@given(st.lists(st.sampled_from([*MARKUP, " ", "<li>", "<article>", "<header>", "<h1>"])).map("".join))
+@given(st.lists(st.sampled_from(MARKUP)).map("".join))
 def test_broken_markup_gives_trimmed_blocks(html):
     assert all(block == " ".join(block.split()) for block in own_text(html).split("\n\n"))
 

@@ -1,5 +1,8 @@
 """The queries on the sample tables, and the pipeline on a corpus with planted cases."""
 
+import html
+import re
+
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -45,6 +48,17 @@ def test_classifiers_on_held_out_labels(spark, sample, query, mark):
     assert held_out.agg(F.avg((F.col("predicted") == F.col(mark)).cast("int"))).first()[0] > 0.95
 
 
+def test_sample_pages_give_the_blocks_of_their_article_element(spark, sample):
+    def article(page):
+        blocks = re.split("<p>", re.search("(?s)<article>(.*)</article>", page)[1])
+        texts = (html.unescape(re.sub("<[^>]*>", " ", block)).split() for block in blocks)
+        return "\n\n".join(" ".join(words) for words in texts if words)
+
+    pages = pq.read_table(f"{sample}/pages.parquet").to_pylist()
+    expected = [(page["page_id"], article(page["html"])) for page in pages]
+    assert_rows(queries.html_extraction(spark, sample).select("page_id", "text"), expected)
+
+
 def test_language_model_beats_unigrams_on_held_out_texts(spark, sample):
     held_out = queries.language_model_scores(spark, sample).where("held_out")
     score, base_score = held_out.agg(F.sum("score"), F.sum("base_score")).first()
