@@ -12,7 +12,7 @@ steps, each of them one aggregation however many cells there are:
 No task gathers the rows of a key: the last step receives the output text in a few pieces.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +23,7 @@ from taxaledger.functions.constants import constant_array
 from taxaledger.functions.logic import any_of
 from taxaledger.functions.text import as_column, is_present, spell_null
 from taxaledger.operators.frames import taxon_first
-from taxaledger.vocabulary import YES
+from taxaledger.vocabulary import MISSING, YES
 
 # A block spans 2**16 source positions, which bounds the rows that make up one fragment.
 BLOCK_BITS = 16
@@ -106,39 +106,39 @@ def cell_fragments(rows: DataFrame, keys: Sequence[str], cells: Sequence[Cell])
         )
     )
     repeating = F.struct(*(cell.name for cell in cells if not cell.distinct))
-    block = ordered_list(repeating, "ord", in_shared_lane)
 
-    def text(cell: Cell) -> Column:
+    def text(cell: Cell) -> str:
         if cell.distinct:
-            return F.when(F.col("lane") == lanes[cell], spell_null("distinct_value"))
-        return _joined(block, cell)
+            return f"if(lane = {lanes[cell]}, coalesce(distinct_value, '{MISSING}'), NULL)"
+        return _joined(cell)
 
     fragments = entries.groupBy(*taxon_first(keys), "lane", "block", "distinct_value").agg(
         F.min("ord").alias("first_ord"),
         F.count(cells[0].name).alias("source_rows"),
-        F.struct(*(text(cell).alias(cell.name) for cell in cells)).alias("texts"),
+        ordered_list(repeating, "ord", in_shared_lane).alias("pieces"),
     )
+    fragments = _with_texts(fragments, cells, text)
     if not any(cell.distinct and cell.free_text for cell in cells):
         return fragments
-    pieces = ordered_list("texts", "first_ord")
-    return fragments.groupBy(*taxon_first(keys), _block("first_ord").alias("block")).agg(
+    packed = fragments.groupBy(*taxon_first(keys), _block("first_ord").alias("block")).agg(
         F.min("first_ord").alias("first_ord"),
         F.sum("source_rows").alias("source_rows"),
-        F.struct(*(_joined(pieces, cell).alias(cell.name) for cell in cells)).alias("texts"),
+        ordered_list("texts", "first_ord").alias("pieces"),
     )
+    return _with_texts(packed, cells, _joined)
 
 
 def join_fragments(
     fragments: DataFrame, keys: Sequence[str], cells: Sequence[Cell], count_as: str | None = None
 ) -> DataFrame:
     """Assemble the result of `cell_fragments` into one row per key."""
-    columns = [_joined(F.col("pieces"), cell).alias(cell.name) for cell in cells]
+    columns = [f"{_joined(cell)} AS `{cell.name}`" for cell in cells]
     if count_as:
-        columns.append(F.col("rows").alias(count_as))
+        columns.append(f"rows AS {count_as}")
     return (
         fragments.groupBy(*taxon_first(keys))
         .agg(ordered_list("texts", "first_ord").alias("pieces"), F.sum("source_rows").alias("rows"))
-        .select(*keys, *columns)
+        .selectExpr(*keys, *columns)
     )
 
 
@@ -164,7 +164,12 @@ def _block(position: str) -> Column:
     return F.expr(f"{position} DIV {1 << BLOCK_BITS}")
 
 
-def _joined(pieces: Column, cell: Cell) -> Column:
-    """Join the cell's field over an array of structs; null if it is null in all of them."""
-    texts = pieces[cell.name]
-    return F.when(F.array_max(texts).isNotNull(), F.array_join(texts, cell.separator))
+def _with_texts(rows: DataFrame, cells: Sequence[Cell], text: Callable[[Cell], str]) -> DataFrame:
+    fields = ", ".join(f"{text(cell)} AS `{cell.name}`" for cell in cells)
+    return rows.selectExpr("* EXCEPT (pieces)", f"struct({fields}) AS texts")
+
+
+def _joined(cell: Cell) -> str:
+    """Join the cell's field over the array of structs `pieces`; null if it is null in all."""
+    texts = f"pieces.`{cell.name}`"
+    return f"if(array_max({texts}) IS NULL, NULL, array_join({texts}, {cell.separator!r}))"

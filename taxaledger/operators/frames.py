@@ -6,14 +6,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from taxaledger.functions.text import blank_to_null
-
 
 def blanks_to_null(rows: DataFrame) -> DataFrame:
     """Turn empty text into null in every text column."""
-    return rows.withColumns(
-        {name: blank_to_null(name) for name, data_type in rows.dtypes if data_type == "string"}
-    )
+    cleaned = "if(`{0}` = '', NULL, `{0}`) AS `{0}`"
+    columns = ((cleaned if kind == "string" else "`{}`").format(name) for name, kind in rows.dtypes)
+    return rows.selectExpr(*columns)
 
 
 def empty_table(spark: SparkSession, schema: Mapping[str, str]) -> DataFrame:

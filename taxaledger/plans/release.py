@@ -5,7 +5,7 @@ holds the typed sources and the quarantined lines. Every output is replaced whol
 stopped at any step is simply run again.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,8 +48,8 @@ def fauna_release(
     taxref, bdc, dep, lrn_birds, *cited = staged
     patches = resolve_names(cited[0], taxref) if cited else None
 
-    national = build_fauna_list(taxref, bdc, lrn_birds)
-    regional = build_fauna_regions(bdc, dep, patches, routes, as_written)
+    national = partial(build_fauna_list, taxref, bdc, lrn_birds)
+    regional = partial(build_fauna_regions, bdc, dep, patches, routes, as_written)
     layers = {LIST_LAYER: (national, FAUNA.order()), REGION_LAYER: (regional, fauna_region_order())}
     return _publish(dataset, layers)
 
@@ -66,17 +66,20 @@ def flora_release(
     sources = [TAXONOMY, REGISTER, TERRITORIES]
     taxref, bdc, dep = stage(input_dir, sources, dataset / STAGING, QUARANTINE, layout)
 
-    national = build_flora_list(taxref, bdc)
-    regional = build_flora_regions(bdc, dep, as_written)
+    national = partial(build_flora_list, taxref, bdc)
+    regional = partial(build_flora_regions, bdc, dep, as_written)
     layers = {LIST_LAYER: (national, FLORA.order()), REGION_LAYER: (regional, region_order())}
     return _publish(dataset, layers)
 
 
-def _publish(dataset: Dataset, layers: Mapping[str, tuple[DataFrame, list[Column]]]) -> DataFrame:
-    """Publish each layer in its order, then read the data records of the exports back."""
+def _publish(
+    dataset: Dataset, layers: Mapping[str, tuple[Callable[[], DataFrame], list[Column]]]
+) -> DataFrame:
+    """Build and publish the layers side by side, and read the data records of the exports back."""
 
     def publish(name: str) -> DataFrame:
-        dataset.publish(name, *layers[name])
+        build, order = layers[name]
+        dataset.publish(name, build(), order)
         return read_records(dataset.spark, dataset.path(f"{name}.csv"))
 
     exports = run_together(dataset.spark, *(partial(publish, name) for name in layers))

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, FractionalType, IntegralType, StructField
 
-from taxaledger.functions.text import spell_null
 from taxaledger.session import shuffle_partitions
 from taxaledger.sources.text_files import read_records
 from taxaledger.vocabulary import MISSING
@@ -62,7 +61,7 @@ def _header(rows: DataFrame) -> Column:
 
 
 def _record(rows: DataFrame) -> Column:
-    return F.concat_ws(";", *(_cell(field) for field in rows.schema))
+    return F.expr(f"concat_ws(';', {', '.join(map(_cell, rows.schema))})")
 
 
 def _heading(column: str) -> str:
@@ -70,19 +69,15 @@ def _heading(column: str) -> str:
     return "Groupe" if column == "groupe" else re.sub("_DET$", "_det", column.upper())
 
 
-def _cell(field: StructField) -> Column:
-    text = F.col(field.name).cast("string")
+def _cell(field: StructField) -> str:
+    text = f"string(`{field.name}`)"
     if isinstance(field.dataType, FractionalType):
-        text = F.translate(F.regexp_replace(text, r"\.0+$", ""), ".", ",")
+        text = f"translate(regexp_replace({text}, '[.]0+$', ''), '.', ',')"
     elif isinstance(field.dataType, BooleanType):
-        text = F.upper(text)
+        text = f"upper({text})"
     elif not isinstance(field.dataType, IntegralType):
-        text = _quoted(text)
-    return spell_null(text)
-
-
-def _quoted(text: Column) -> Column:
-    return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        text = f"""concat('"', replace({text}, '"', '""'), '"')"""
+    return f"coalesce({text}, '{MISSING}')"
 
 
 def _text(field: Column) -> Column:

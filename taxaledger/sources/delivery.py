@@ -21,7 +21,7 @@ from taxaledger.sources.delimited import Dialect
 from taxaledger.sources.schemas import SCHEMAS
 from taxaledger.sources.tables import read_table
 from taxaledger.sources.text_files import read_continued_lines, read_lines
-from taxaledger.workspace import materialize
+from taxaledger.workspace import materialize, materialize_and_measure
 
 FILE_KEY = ("file_kind", "file_name")
 
@@ -92,8 +92,9 @@ class Delivery:
         self.layout = layout
         self._place = lines.drop("file_kind", "line_text").columns
         names = self._per_delimiter(lambda dialect: dialect.column_names(F.col("line_text")))
-        first_lines = lines.where(F.col("line_no") == 1)
-        self.headers = materialize(first_lines.select(*FILE_KEY, names.alias("names")), "headers")
+        headers = lines.where("line_no = 1").select(*FILE_KEY, names.alias("names"))
+        size = F.expr("coalesce(sum(octet_length(concat_ws(',', file_name, names))), 0)")
+        self.headers, self._header_bytes = materialize_and_measure(headers, "headers", size)
 
     @classmethod
     def open(
@@ -135,9 +136,11 @@ class Delivery:
             }
         )
         headers = self.headers.withColumns(per_file)
-        return lookup(
-            body, headers, FILE_KEY, broadcast_limit=HEADER_BROADCAST_BYTES, counted_in=self.lines
-        ).withColumn("fault", fault)
+        if self._header_bytes <= HEADER_BROADCAST_BYTES:
+            with_header = body.join(F.broadcast(headers), list(FILE_KEY), "left")
+        else:
+            with_header = lookup(body, headers, FILE_KEY, counted_in=self.lines)
+        return with_header.withColumn("fault", fault)
 
     @cached_property
     def parsed(self) -> DataFrame:

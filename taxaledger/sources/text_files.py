@@ -61,7 +61,7 @@ def read_continued_lines(folder: Folder, pattern: str) -> DataFrame:
         .withColumnRenamed("first", "line_no")
     )
     records = lines.join(spans, ["file_name", "line_no"], "left_anti").unionByName(joined)
-    return records.withColumn("line_text", _without_final_return(F.col("line_text")))
+    return records.withColumn("line_text", _without_final_return("line_text"))
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -75,42 +75,39 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     the case that it begins inside quotes and that it does not; one row per split then settles
     which case holds. Only the lines of records that span several are regrouped.
     """
-    split = ["file", "split"]
     scanned = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_name").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("id"),
+        F.expr("struct(_metadata.file_name, _metadata.file_block_start) AS split"),
+        F.expr("monotonically_increasing_id() AS id"),
         "value",
         _occurrences("value", '"').alias("quotes"),
-        (_occurrences(_without_final_return(F.col("value")), "\r") + 1).alias("breaks"),
+        (_occurrences(_without_final_return("value"), "\r") + 1).alias("breaks"),
+    )
+    so_far = "OVER (PARTITION BY split ORDER BY id ROWS UNBOUNDED PRECEDING)"
+    counted = scanned.selectExpr("*", f"(sum(quotes) {so_far} - quotes) % 2 AS flipped").selectExpr(
+        "* EXCEPT (id)",
+        f"sum(breaks) {so_far} AS lines",
+        f"count_if(flipped = 0) {so_far} AS starts_if_outside",
+        f"count_if(flipped = 1) {so_far} AS starts_if_inside",
+        "lead(id) OVER (PARTITION BY split ORDER BY id) IS NULL AS ends_split",
     )
-    in_split = Window.partitionBy(*split).orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
-    flipped = (F.sum("quotes").over(in_split) - F.col("quotes")) % 2 == 1
-    running = {
-        "lines": F.sum("breaks").over(in_split),
-        "starts_if_outside": F.count_if(~F.col("flipped")).over(in_split),
-        "starts_if_inside": F.count_if("flipped").over(in_split),
-    }
-    lines = materialize(scanned.withColumn("flipped", flipped).withColumns(running), "lines")
-
-    def before(count: Column | str) -> Column:
-        earlier = Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(count).over(earlier), F.lit(0))
-
-    starts = F.expr("if(inside, starts_if_inside, starts_if_outside)")
+    lines = materialize(counted, "lines")
+
+    def before(count: str) -> str:
+        return f"(sum({count}) OVER (ORDER BY split) - ({count}))"
+
+    starts = "if(inside = 1, starts_if_inside, starts_if_outside)"
     splits = (
-        lines.groupBy(*split)
-        .agg(F.sum("quotes").alias("quotes"), *(F.max(name).alias(name) for name in running))
-        .withColumn("inside", before("quotes") % 2 == 1)
-        .select(*split, "inside", before(starts).alias("records"), before("lines").alias("above"))
+        lines.where("ends_split")
+        .selectExpr("*", f"{before('flipped + quotes')} % 2 AS inside")
+        .selectExpr("split", "inside", f"array({before(starts)}, {before('lines')}) AS above")
     )
     # There is one short row per split, of which the application already holds a list.
-    placed = lines.join(F.broadcast(splits), split).select(
-        (F.col("records") + starts).alias("record_no"),
-        F.expr("above + lines - breaks + 1 AS first_line"),
-        F.expr("above + lines AS last_line"),
-        F.col("value").alias("record_text"),
-        F.expr("flipped = inside AND quotes % 2 = 0 AS whole"),
+    placed = lines.join(F.broadcast(splits), "split").selectExpr(
+        f"above[0] + {starts} AS record_no",
+        "above[1] + lines - breaks + 1 AS first_line",
+        "above[1] + lines AS last_line",
+        "value AS record_text",
+        "flipped = inside AND quotes % 2 = 0 AS whole",
     )
     regrouped = placed.where("NOT whole").groupBy("record_no")
     joined = regrouped.agg(
@@ -119,12 +116,12 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         F.array_join(ordered_list("record_text", "first_line"), "\n").alias("record_text"),
     )
     records = placed.where("whole").drop("whole").unionByName(joined)
-    return records.withColumn("record_text", _without_final_return(F.col("record_text")))
+    return records.withColumn("record_text", _without_final_return("record_text"))
 
 
 def _occurrences(text: Column | str, character: str) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
 
 
-def _without_final_return(text: Column) -> Column:
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+def _without_final_return(name: str) -> Column:
+    return F.expr(rf"if(endswith({name}, '\r'), left({name}, length({name}) - 1), {name})")

@@ -47,13 +47,19 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_measure(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, Any]:
+    """Materialize `rows` and, in the same pass, take the aggregate `measure` of them."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, measure.alias("value")), label)
+    return stored, observation.get["value"]
+
+
 def materialize_and_count(
     rows: DataFrame, label: str, where: Column | None = None
 ) -> tuple[DataFrame, int]:
     """Materialize `rows` and, in the same pass, count them or those that satisfy `where`."""
-    observation, count = Observation(), F.count("*") if where is None else F.count_if(where)
-    stored = materialize(rows.observe(observation, count.alias("rows")), label)
-    return stored, observation.get["rows"]
+    count = F.count("*") if where is None else F.count_if(where)
+    return materialize_and_measure(rows, label, count)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
