@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from taxaledger.functions.logic import all_matches, first_failure, first_match, if_else, not_among
-from taxaledger.functions.numbers import plain_integer, whole_number
+from taxaledger.functions.numbers import decimal_number, plain_integer, whole_number
 from taxaledger.functions.statuses import category, severity, week_of_issue
 from taxaledger.functions.taxa import field_group
 from taxaledger.functions.text import (
@@ -78,6 +78,13 @@ def test_plain_integers(spark):
     assert evaluate(spark, plain_integer("text", "int"), texts) == [7, 2**31 - 1] + [None] * 9
 
 
+def test_decimal_numbers(spark):
+    numbers = {" 129746.5 ": 129746.5, "-3": -3.0, "+.5": 0.5, "5.": 5.0, "1e+05": 100_000.0}
+    others = ["1,5", "12?", "1d", "NaN", "Infinity", "1e999", ".", "", None]
+    found = evaluate(spark, decimal_number("text"), [*numbers, *others])
+    assert found == [*numbers.values(), *[None] * len(others)]
+
+
 @pytest.mark.parametrize("ansi", [True, False])
 def test_whole_numbers_are_exact(spark, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})

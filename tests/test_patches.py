@@ -1,12 +1,13 @@
-"""Patch routes other than the standard ones."""
+"""Routing each region to a patch or to the register."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from taxaledger.plans import patch_audits
+from taxaledger.plans import patch_audits, trace
 from taxaledger.plans.patches import STANDARD_ROUTES, Route, Scope, serving_patch
+from taxaledger.vocabulary import ANIMALS, BIRDS, PACA, REGIONAL_RED_LIST
 from tests.compare import assert_rows, tuples
-from tests.tables import frame
+from tests.tables import frame, write_tables
 
 
 def test_the_first_route_of_a_scope_serves_a_region(spark):
@@ -30,3 +31,17 @@ def test_a_retired_patch_displaces_nothing(spark, odd_dir, routes):
 def test_without_patches_the_register_supplies_every_assessment(spark, odd_dir):
     sources = patch_audits.regional_red_list_sources(spark, odd_dir, routes=())
     assert_rows(sources.select("origin", "season").distinct(), [("bdc", "all"), ("bdc", "N")])
+
+
+def test_each_region_takes_its_birds_from_one_source(spark, tmp_path):
+    bird = {"cd_ref": 1, "regne": ANIMALS, "classe": BIRDS, "lb_type_statut": REGIONAL_RED_LIST}
+    regions = list(enumerate([PACA, "Nord"]))
+    data_dir = write_tables(
+        tmp_path,
+        dep=[{"ord": n, "anc_reg": name} for n, name in regions],
+        bdc=[{"ord": n, "lb_adm_tr": name, "code_statut": "LC", **bird} for n, name in regions],
+        taxref=[{"cd_nom": 1, "cd_ref": 1}],
+        lrr_paca_birds=[{"cd_nom": "1.0", "lrr_n": "EN"}],
+    )
+    rows = trace.bird_rows_by_source(spark, data_dir).select("region", "cd_ref", "source", "lrr_n")
+    assert_rows(rows, [(PACA, 1, "lrr_paca_birds", "EN"), ("Nord", 1, "register", "LC")])
