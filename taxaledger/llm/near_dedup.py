@@ -113,9 +113,9 @@ def _neighbourhoods(sketches: DataFrame, copies: DataFrame, similarity: Similari
     share = F.floor((F.col("n_shingles") * similarity.percent + 99) / 100)
     needed = F.least(share, F.lit(similarity.min_shared)).cast("int")
     leaders = F.array_distinct(F.slice("lists.leader", needed, similarity.sketch_size))
-    sized = shuffle_join(overlaps, sketches.select("doc_id", "n_shingles", "weight"), "doc_id")
-    originals = shuffle_join(sized, copies, "doc_id", "left_anti")
-    return originals.select(F.explode(leaders).alias("leader"), "doc_id", "weight").distinct()
+    originals = shuffle_join(sketches.drop("sketch", "digest"), copies, "doc_id", "left_anti")
+    sized = shuffle_join(overlaps, originals, "doc_id", "inner")
+    return sized.select(F.explode(leaders).alias("leader"), "doc_id", "weight").distinct()
 
 
 def _cut_into_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
