@@ -29,9 +29,11 @@ from taxaledger.llm.tasks import (
     id_and_text,
     map_batches,
     map_partitions,
+    most_frequent,
     share_file,
 )
 from taxaledger.llm.transducer import Transducer
+from taxaledger.workspace import materialize
 
 # Longer words stay out of the lexicon, which bounds its size. They are merged when they are met.
 MAX_LEXICON_WORD_BYTES = 32
@@ -51,24 +53,24 @@ class BpeCodec:
     ) -> BpeCodec:
         """Read a tokenizer file and compile the `lexicon_words` most frequent words of a corpus.
 
-        Ties in frequency go to the word that sorts first. An empty corpus gives an empty lexicon.
+        Words that tie at the cut all stay out. An empty corpus gives an empty lexicon.
         """
         spark = documents.sparkSession
         vocabulary = spark.sparkContext.broadcast(Vocabulary.load(tokenizer_path))
-        frequent = (
-            count_strings(id_and_text(documents), lambda texts: split_words(texts)[0])
-            .where((F.col("count") > 1) & (F.octet_length("word") <= MAX_LEXICON_WORD_BYTES))
-            .orderBy(F.desc("count"), "word")
-            .limit(lexicon_words)
-            .select(F.col("word").cast("binary"))
-        )
+        counts = count_strings(id_and_text(documents), lambda texts: split_words(texts)[0])
+        eligible = (F.col("count") > 1) & (F.octet_length("word") <= MAX_LEXICON_WORD_BYTES)
+        frequent = most_frequent(materialize(counts.where(eligible), "word-counts"), lexicon_words)
+        frequent = frequent.select(F.col("word").cast("binary"))
 
         def merge(batch: pa.RecordBatch) -> Columns:
             return [batch["word"], [vocabulary.value.merge(w) for w in batch["word"].to_pylist()]]
 
-        entries = map_batches(frequent, merge, "word binary, ids array<int>", "word").toArrow()
-        lexicon = Transducer.compile(_rows(entries.sort_by("word")))
-        uri = share_file(spark, "lexicon", ".fst", lexicon.to_bytes())
+        entries = map_batches(frequent, merge, "word binary, ids array<int>", "word")
+        # The lexicon is bounded, so one task can build it. Only its compact file is collected.
+        ordered = entries.repartition(1).sortWithinPartitions("word")
+        files = map_partitions(ordered, _compile_lexicon, "content binary").collect()
+        content = bytes(files[0].content) if files else Transducer.compile([]).to_bytes()
+        uri = share_file(spark, "lexicon", ".fst", content)
         spark.sparkContext.addFile(uri)
         return cls(vocabulary, uri.rsplit("/", 1)[1])
 
@@ -148,6 +150,6 @@ def _cut_at_specials(
     return segments, np.array(specials), offsets_of([len(text) // 2 + 1 for text in parts])
 
 
-def _rows(table: pa.Table) -> Iterator[tuple]:
-    for batch in table.to_batches(10_000):
-        yield from zip(*(column.to_pylist() for column in batch.columns))
+def _compile_lexicon(batches: Batches) -> Iterator[Columns]:
+    entries = (entry for batch in batches for entry in zip(*batch.to_pydict().values()))
+    yield [[Transducer.compile(entries).to_bytes()]]
