@@ -9,6 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -135,13 +136,27 @@ def reduce_arrays(
     zero: np.ndarray,
     combine: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
 ) -> np.ndarray:
-    """Build an array like `zero` from each partition and combine them, row by row, into one.
+    """As `reduce_blocks`, for arrays like `zero`. Only the final array is collected."""
+    folded = reduce_blocks(rows, build, zero.dtype, zero.shape[1:], combine)
+    result = zero.copy()
+    for start, block in unpack_blocks(folded.toArrow(), zero.dtype, zero.shape[1:]):
+        result[start : start + len(block)] = block
+    return result
+
+
+def reduce_blocks(
+    rows: DataFrame,
+    build: Callable[[Batches], np.ndarray],
+    dtype: DTypeLike,
+    row_shape: tuple[int, ...],
+    combine: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
+) -> DataFrame:
+    """Build an array from each partition and combine them, row by row, into one.
 
     The arrays are cut into blocks of rows, and executors fold the copies of each block as they
-    stream in. Only the final array is collected. Blocks of zeros must be neutral and are not sent.
+    stream in. Blocks of zeros must be neutral and are not sent. `unpack_blocks` reads the result.
     """
-    dtype, row_shape = zero.dtype, zero.shape[1:]
-    step = max(1, BLOCK_BYTES // zero[:1].nbytes)
+    step = max(1, BLOCK_BYTES // np.zeros(row_shape, dtype).nbytes)
     schema = "start long, block binary"
 
     def pack(blocks: dict[int, np.ndarray]) -> Iterator[Columns]:
@@ -150,10 +165,6 @@ def reduce_arrays(
             values = np.concatenate([block.ravel() for block in blocks.values()])
             yield [list(blocks), binary_column(values, offsets)]
 
-    def unpack(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-        for start, block in zip(batch["start"].to_pylist(), batch["block"]):
-            yield start, np.frombuffer(block.as_py(), dtype).reshape(-1, *row_shape)
-
     def cut(batches: Batches) -> Iterator[Columns]:
         array = build(batches).astype(dtype, copy=False)
         blocks = ((start, array[start : start + step]) for start in range(0, len(array), step))
@@ -162,15 +173,19 @@ def reduce_arrays(
     def fold(batches: Batches) -> Iterator[Columns]:
         blocks: dict[int, np.ndarray] = {}
         for batch in batches:
-            for start, block in unpack(batch):
+            for start, block in unpack_blocks(batch, dtype, row_shape):
                 blocks[start] = combine(blocks[start], block) if start in blocks else block
         return pack(blocks)
 
-    folded = map_partitions(map_partitions(rows, cut, schema).repartition("start"), fold, schema)
-    result = zero.copy()
-    for start, block in unpack(folded.toArrow()):
-        result[start : start + len(block)] = block
-    return result
+    return map_partitions(map_partitions(rows, cut, schema).repartition("start"), fold, schema)
+
+
+def unpack_blocks(
+    blocks: pa.RecordBatch | pa.Table, dtype: DTypeLike, row_shape: tuple[int, ...]
+) -> Iterator[tuple[int, np.ndarray]]:
+    """The number of the first row of each block, and its rows."""
+    for start, block in zip(blocks["start"].to_pylist(), blocks["block"]):
+        yield start, np.frombuffer(block.as_py(), dtype).reshape(-1, *row_shape)
 
 
 def share_file(spark: SparkSession, label: str, suffix: str, content: bytes) -> str:

@@ -9,13 +9,23 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-
-from taxaledger.llm.arrays import GOLDEN, code_points, elements_of, list_column, owners_of, row_sums
+from pyspark.sql import functions as F
+
+from taxaledger.llm.arrays import (
+    GOLDEN,
+    code_points,
+    elements_of,
+    list_column,
+    owners_of,
+    ranges,
+    row_sums,
+)
 from taxaledger.llm.labelled import bounded_sample
 from taxaledger.llm.optimisers import minimise, sigmoid
 from taxaledger.llm.tasks import (
@@ -25,7 +35,8 @@ from taxaledger.llm.tasks import (
     drop_texts,
     id_and_text,
     map_batches,
-    reduce_arrays,
+    reduce_blocks,
+    unpack_blocks,
 )
 from taxaledger.workspace import materialize
 
@@ -41,24 +52,36 @@ _MIN_FEATURES = 200
 
 @dataclass(frozen=True)
 class NgramFeatures:
-    """The n-gram `widths`, the feature number of each hash or -1, and each feature's ratio."""
+    """The n-gram `widths`, and the hash and the log-count ratio of each feature."""
 
     widths: Sequence[int]
-    numbers: np.ndarray
+    hashes: np.ndarray
     ratios: np.ndarray
 
     @classmethod
-    def from_counts(cls, counts: np.ndarray, widths: Sequence[int], limit: int) -> NgramFeatures:
-        """Keep up to `limit` hashes whose counts, shaped (hashes, 2), tell the classes apart."""
-        totals = counts.sum(axis=0, dtype=np.float64) + 1
-        evidence = np.concatenate([_g_test(part, totals) for part in np.array_split(counts, 64)])
-        wanted = min(max((evidence >= _SIGNIFICANT).sum(), _MIN_FEATURES), limit)
-        best = np.argsort(-evidence, kind="stable")[: min(wanted, np.count_nonzero(evidence))]
+    def from_counts(cls, counts: DataFrame, widths: Sequence[int], limit: int) -> NgramFeatures:
+        """Keep up to `limit` values of `hash` whose counts tell `clean` and `toxic` apart."""
+        classes = ("clean", "toxic")
+        totals = np.array([total or 0 for total in counts.groupBy().sum(*classes).first()]) + 1.0
+        both = F.col("clean") + F.col("toxic")
+        g_test = sum(
+            F.zeroifnull(2 * F.col(name) * F.log(F.col(name) / (both * float(share))))
+            for name, share in zip(classes, totals / totals.sum())
+        )
+        ranked = counts.withColumn("evidence", g_test).where("evidence > 0")
+        best = ranked.orderBy(F.desc("evidence"), "hash").limit(limit).toArrow()
+        best = best[: max(int((best["evidence"].to_numpy() >= _SIGNIFICANT).sum()), _MIN_FEATURES)]
         # Smoothing in proportion to the class sizes leaves a rare n-gram's ratio close to zero.
-        clean, toxic = np.log(counts[best] / totals + 0.5 / totals.min()).T
-        numbers = np.full(len(counts), -1, np.int32)
-        numbers[best] = np.arange(len(best))
-        return cls(widths, numbers, toxic - clean)
+        shares = np.column_stack([best[name].to_numpy() for name in classes]) / totals
+        clean, toxic = np.log(shares + 0.5 / totals.min()).T
+        return cls(widths, best["hash"].to_numpy(), toxic - clean)
+
+    @cached_property
+    def numbers(self) -> np.ndarray:
+        """The feature number of every possible hash, or -1."""
+        numbers = np.full(1 << _HASH_BITS, -1, np.int32)
+        numbers[self.hashes] = np.arange(len(self.hashes))
+        return numbers
 
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sparse rows: feature numbers, their root frequencies times their ratios, and offsets."""
@@ -151,8 +174,8 @@ def _ngrams(texts: pa.Array, widths: Sequence[int]) -> Iterator[tuple[np.ndarray
             yield rows[width - 1 :][inside], buckets.view(np.int64)
 
 
-def _count_ngrams(examples: DataFrame, widths: Sequence[int]) -> np.ndarray:
-    """Sum, for each hash and label, the square roots of its counts in the single texts.
+def _count_ngrams(examples: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Sum, for each `hash` and class, the square roots of its counts in the single texts.
 
     They are summed as whole quarters, so that the order of summing cannot change the result.
     """
@@ -167,15 +190,16 @@ def _count_ngrams(examples: DataFrame, widths: Sequence[int]) -> np.ndarray:
                 np.add.at(counts.ravel(), cells, np.rint(4 * np.sqrt(times)).astype(np.uint32))
         return counts
 
-    quarters = reduce_arrays(examples.select("text", "label"), count, np.zeros(shape, np.uint32))
-    return np.divide(quarters, 4, dtype=np.float32)
-
+    def as_rows(batch: pa.RecordBatch) -> Columns:
+        starts, blocks = zip(*unpack_blocks(batch, np.uint32, shape[1:]))
+        hashes = ranges(np.array(starts), np.array([len(block) for block in blocks]))
+        quarters = np.concatenate(blocks)
+        seen = quarters.any(axis=1)
+        return [hashes[seen], quarters[seen, 0] / 4, quarters[seen, 1] / 4]
 
-def _g_test(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """How far each row of counts is from being split in the proportion of the totals."""
-    expected = counts.sum(axis=1, keepdims=True) * totals / totals.sum()
-    surprise = np.divide(counts, expected, out=np.ones(counts.shape), where=counts > 0)
-    return 2 * (counts * np.log(surprise)).sum(axis=1, dtype=np.float32)
+    summed = reduce_blocks(examples.select("text", "label"), count, np.uint32, shape[1:])
+    schema = "hash long, clean double, toxic double"
+    return map_batches(materialize(summed, "n-gram-counts"), as_rows, schema, "block")
 
 
 def _regress(rows: pa.Table, size: int, penalty: float) -> np.ndarray:

@@ -78,10 +78,11 @@ def test_without_positive_examples(spark, model, condition):
     assert [0 <= score <= 0.5 for _, score in scores] == [True, True]
 
 
-def test_features_are_scaled_by_their_log_count_ratio():
-    counts = np.array([[1, 99], [0, 0], [99, 1], [50, 50]], np.float32)
+def test_features_are_scaled_by_their_log_count_ratio(spark):
+    rows = [(0, 1, 99), (2, 99, 1), (3, 50, 50)]
+    counts = frame(spark, "hash bigint, clean double, toxic double", rows)
     features = NgramFeatures.from_counts(counts, [3], limit=10)
-    assert features.numbers.tolist() == [0, -1, 1, -1]
+    assert features.numbers[:4].tolist() == [0, -1, 1, -1]
     assert features.ratios == pytest.approx([np.log(99.5 / 1.5), np.log(1.5 / 99.5)])
 
 
