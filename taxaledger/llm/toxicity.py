@@ -26,6 +26,7 @@ from taxaledger.llm.arrays import (
     ranges,
     row_sums,
 )
+from taxaledger.llm.factorisation import SparseRows
 from taxaledger.llm.labelled import bounded_sample
 from taxaledger.llm.optimisers import minimise, sigmoid
 from taxaledger.llm.tasks import (
@@ -48,6 +49,8 @@ _LENGTH_PRIOR = 200
 _SIGNIFICANT = 24
 # The best n-grams are used even where there are too few examples to prove any of them.
 _MIN_FEATURES = 200
+# The regression works on this many examples at a time, which keeps its working arrays small.
+_BLOCK_ROWS = 512
 
 
 @dataclass(frozen=True)
@@ -130,9 +133,10 @@ class ToxicityModel:
 
         schema = "lot long, label int, weight double, numbers array<int>, values array<float>"
         sample = bounded_sample(examples.drop("doc_id"), sample_bytes)
-        rows = map_batches(sample, describe, schema, max_bytes=_BATCH_BYTES).toArrow()
-        rows = rows.sort_by("lot")
-        return cls(features, _regress(rows, len(features.ratios), penalty))
+        rows = map_batches(sample, describe, schema, max_bytes=_BATCH_BYTES)
+        weights = _regress(_in_blocks(rows), len(features.ratios), penalty)
+        pa.default_memory_pool().release_unused()
+        return cls(features, weights)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Give every row its `doc_id` and the `score` of its whole text, from 0 to 1.
@@ -202,22 +206,40 @@ def _count_ngrams(examples: DataFrame, widths: Sequence[int]) -> DataFrame:
     return map_batches(materialize(summed, "n-gram-counts"), as_rows, schema, "block")
 
 
-def _regress(rows: pa.Table, size: int, penalty: float) -> np.ndarray:
+def _in_blocks(sample: DataFrame) -> list[tuple[SparseRows, np.ndarray, np.ndarray]]:
+    """Collect the sample as blocks of rows, labels and weights, in the same order on every run."""
+    rows = sample.toArrow().sort_by("lot")
+    blocks = []
+    for start in range(0, len(rows), _BLOCK_ROWS):
+        block = rows.slice(start, _BLOCK_ROWS)
+        numbers, offsets = elements_of(block["numbers"])
+        sparse = SparseRows(numbers, elements_of(block["values"])[0], offsets)
+        blocks.append((sparse, block["label"].to_numpy(), block["weight"].to_numpy()))
+    return blocks
+
+
+def _regress(
+    blocks: Sequence[tuple[SparseRows, np.ndarray, np.ndarray]], size: int, penalty: float
+) -> np.ndarray:
     """Logistic weights and bias. The penalty pulls towards a common weight, that is naive Bayes."""
-    (numbers, offsets), (values, _) = elements_of(rows["numbers"]), elements_of(rows["values"])
     # One clean text without features keeps the problem defined when there are no examples.
-    labels, shares = np.append(rows["label"], 0), np.append(rows["weight"], 1)
-    offsets, shares = np.append(offsets, offsets[-1]), shares / shares.mean()
+    featureless = SparseRows(np.zeros(0, np.int32), np.zeros(0), np.zeros(2, np.int64))
+    blocks = [*blocks, (featureless, np.zeros(1), np.ones(1))]
+    mean_share = np.concatenate([shares for *_, shares in blocks]).mean()
 
     def weights_at(point: np.ndarray) -> np.ndarray:
         return np.append(point[:size] + point[size], point[-1])
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        margins = row_sums(values * weights_at(point)[numbers], offsets) + point[-1]
-        errors = shares * (sigmoid(margins) - labels)
-        slopes = np.bincount(numbers, values * np.repeat(errors, np.diff(offsets)), size)
-        loss = shares @ (np.logaddexp(0, margins) - labels * margins)
-        gradient = np.append(slopes, [slopes.sum(), errors.sum()])
+        weights, loss, gradient = weights_at(point), 0.0, np.zeros(size + 2)
+        for rows, labels, shares in blocks:
+            margins = row_sums(rows.values * weights[rows.numbers], rows.offsets) + point[-1]
+            errors = shares * (sigmoid(margins) - labels)
+            slopes = rows.values * np.repeat(errors, np.diff(rows.offsets))
+            loss += shares @ (np.logaddexp(0, margins) - labels * margins)
+            gradient[:size] += np.bincount(rows.numbers, slopes, size)
+            gradient[size:] += slopes.sum(), errors.sum()
+        loss, gradient = loss / mean_share, gradient / mean_share
         return loss + penalty / 2 * (point @ point), gradient + penalty * point
 
     return weights_at(minimise(objective, np.zeros(size + 2)))

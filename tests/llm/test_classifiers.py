@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from taxaledger.llm import toxicity
 from taxaledger.llm.factorisation import FactorisationMachine, SparseRows
 from taxaledger.llm.labelled import bounded_sample, in_fold, with_labels
 from taxaledger.llm.quality import QualityModel
@@ -70,6 +71,13 @@ def test_toxic_documents_go_even_if_only_their_end_is_toxic(spark):
     assert_rows(kept.select("doc_id"), [(1,), (3,)])
 
 
+def test_the_size_of_its_blocks_does_not_change_the_regression(spark, monkeypatch):
+    rows = examples(spark, clean, abusive)
+    in_one_block = ToxicityModel.fit(rows)
+    monkeypatch.setattr(toxicity, "_BLOCK_ROWS", 7)
+    assert ToxicityModel.fit(rows).weights == pytest.approx(in_one_block.weights, abs=1e-6)
+
+
 @pytest.mark.parametrize("condition", ["false", "label = 0"])
 @pytest.mark.parametrize("model", [ToxicityModel, QualityModel])
 def test_without_positive_examples(spark, model, condition):
