@@ -8,17 +8,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from taxaledger.sources.schemas import SCHEMAS
-
 
 def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
-    """Run a statement in DuckDB over the source tables of a folder."""
+    """Run a statement in DuckDB over the tables of a folder."""
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
-        for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(table)
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
