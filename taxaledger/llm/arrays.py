@@ -36,6 +36,19 @@ def row_sums(values: np.ndarray, offsets: np.ndarray, dtype: type | None = None)
     return sums
 
 
+def sorted_counts(
+    values: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sort each row in place, and return the rows' distinct values, their counts and offsets."""
+    for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+        values[start:end].sort()
+    is_new = np.ones(len(values) + 1, bool)
+    is_new[1:-1] = values[1:] != values[:-1]
+    is_new[offsets] = True
+    starts = np.flatnonzero(is_new)
+    return values[starts[:-1]], np.diff(starts), np.searchsorted(starts, offsets)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Map 64-bit values one to one, so that every output bit depends on every input bit."""
     values = (values ^ (values >> np.uint64(30))) * _MIXERS[0]
@@ -81,6 +94,6 @@ def list_column(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListAr
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def elements_of(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def elements_of(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The numbers in a list column without nulls, and the offsets of its rows."""
     return pc.list_flatten(column).to_numpy(), offsets_of(pc.list_value_length(column).to_numpy())

@@ -90,9 +90,13 @@ def map_groups(
 
 
 def bounded(batches: Batches, column: str = "text", max_bytes: int = BATCH_BYTES) -> Batches:
-    """Cut batches so that each holds at most `max_bytes` in `column`, plus one whole row."""
+    """Cut batches so that each holds at most `max_bytes` in `column`, plus one whole row.
+
+    In a column of lists, each element counts as one byte.
+    """
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64) + 1
+        size_of = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+        sizes = size_of(batch[column]).to_numpy().astype(np.int64) + 1
         starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // max_bytes, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
@@ -120,6 +124,35 @@ def count_strings(texts: DataFrame, split: Callable[[pa.Array], pa.Array]) -> Da
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def sum_in_tasks(
+    rows: DataFrame, count: Callable[[Batches], Iterable[Columns]], keys: str
+) -> DataFrame:
+    """Total the `count` of each key. `count` yields the columns of the schema `keys` and counts.
+
+    What a task yields is summed in Arrow first, as far as a bounded table allows.
+    """
+    schema = f"{keys}, count long"
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    names = arrow_schema.names[:-1]
+
+    def summed(pending: list[pa.Table]) -> Iterator[Columns]:
+        groups = pa.concat_tables(pending).group_by(names, use_threads=False)
+        sums = groups.aggregate([("count", "sum")]).select([*names, "count_sum"])
+        return (batch.columns for batch in sums.to_batches())
+
+    def work(batches: Batches) -> Iterator[Columns]:
+        pending = []
+        for columns in count(batches):
+            pending.append(pa.table(list(columns), schema=arrow_schema))
+            if sum(map(len, pending)) >= COUNTED_STRINGS:
+                yield from summed(pending)
+                pending = []
+        if pending:
+            yield from summed(pending)
+
+    return map_partitions(rows, work, schema).groupBy(*names).agg(F.sum("count").alias("count"))
+
+
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     """At most `limit` stored rows with the highest `count`. Rows that tie at the cut all stay out.
 
