@@ -59,3 +59,48 @@ SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known,
 FROM tokens LEFT JOIN counts USING (token)
 GROUP BY doc_id, held_out
 """
+
+# Takes the settings `top` and `min_count`.
+COLLOCATIONS_TEMPLATE = rf"""
+WITH
+    pieces AS (
+        SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+        FROM (
+            SELECT coalesce(lang, 'und') AS lang,
+                unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')) AS piece
+            FROM documents
+        )
+    ),
+    counts AS (
+        SELECT lang, phrase, size, count(*) AS f
+        FROM (
+            SELECT lang, size, unnest(list_transform(
+                range(1, len(words) - size + 2), lambda i: array_to_string(words[i:i + size - 1], ' ')
+            )) AS phrase
+            FROM pieces, range(1, 6) sizes(size)
+        )
+        GROUP BY ALL
+    ),
+    totals AS (SELECT lang, sum(f) AS n FROM counts WHERE size = 1 GROUP BY lang),
+    frequent AS (SELECT *, string_split(phrase, ' ') AS words FROM counts WHERE f >= {{min_count}}),
+    cuts AS (
+        SELECT c.lang, c.phrase, c.f AS a, x.f AS l, y.f AS r, n,
+            1000 * n * c.f // (x.f::HUGEINT * y.f) AS score
+        FROM (SELECT *, unnest(range(1, size)) AS k FROM frequent) c
+        JOIN frequent x ON x.lang = c.lang AND x.words = c.words[:k]
+        JOIN frequent y ON y.lang = c.lang AND y.words = c.words[k + 1:]
+        JOIN totals t ON t.lang = c.lang
+        QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+    )
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n::BIGINT AS n, score::BIGINT AS score
+FROM cuts c
+WHERE NOT EXISTS (
+    SELECT 1 FROM frequent longer
+    WHERE longer.lang = c.lang AND longer.f >= c.a AND longer.phrase <> c.phrase
+        AND contains(' ' || longer.phrase || ' ', ' ' || c.phrase || ' ')
+)
+QUALIFY rank <= {{top}}
+"""
+
+COLLOCATIONS_SQL = COLLOCATIONS_TEMPLATE.format(top=2000, min_count=100)
