@@ -6,20 +6,25 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxaledger.llm.alignment import align_documents, score_alignments
 from taxaledger.llm.bpe import BpeCodec
 from taxaledger.llm.chat_format import format_conversations
+from taxaledger.llm.collocations import mine_collocations
 from taxaledger.llm.decontamination import flag_contaminated
 from taxaledger.llm.exact_dedup import find_exact_duplicates
 from taxaledger.llm.html_extraction import extract_main_text
 from taxaledger.llm.labelled import in_fold, with_labels
+from taxaledger.llm.language_id import LanguageIdentifier
 from taxaledger.llm.language_model import score_documents
 from taxaledger.llm.line_dedup import drop_repeated_runs
 from taxaledger.llm.near_dedup import find_near_duplicates
 from taxaledger.llm.quality import QualityModel
 from taxaledger.llm.shingles import Similarity
+from taxaledger.llm.tokenizer_pair import TokenizerPair
 from taxaledger.llm.toxicity import ToxicityModel
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_TOKENIZER_FILE = "piece_bpe_32k.model"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -27,9 +32,9 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
-def tokenizer_path(tokenizer_dir: str | None = None) -> Path:
-    """The production tokenizer in a folder, by default the one that `TOKENIZER_DIR` names."""
-    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(tokenizer_dir: str | None = None, file: str = TOKENIZER_FILE) -> Path:
+    """A production tokenizer in a folder, by default the one that `TOKENIZER_DIR` names."""
+    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], file)
 
 
 def fit_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
@@ -111,6 +116,27 @@ def bpe_round_trip(
     )
 
 
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """For every document, how its byte-level and its SentencePiece tokens line up."""
+    paths = (tokenizer_path(tokenizer_dir, file) for file in (TOKENIZER_FILE, PIECE_TOKENIZER_FILE))
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return score_alignments(align_documents(documents, TokenizerPair.load(*paths)))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to five words that occur a hundred times."""
+    return mine_collocations(read_corpus_table(spark, data_dir, "documents"))
+
+
+def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its languages under a model of three quarters of the documents."""
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(4, 2)
+    found = LanguageIdentifier.fit(documents.where(~held_out)).identify(documents)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
+
+
 def _toxicity_fold() -> Column:
     return in_fold(5, 0)
 
