@@ -11,6 +11,8 @@ Job = Callable[..., DataFrame]
 JOB_MODULES = (
     "plans.release",
     "plans.ingest",
+    "plans.raw_files",
+    "plans.typed_delivery",
     "plans.checklists",
     "plans.national",
     "plans.regional",

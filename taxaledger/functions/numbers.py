@@ -30,6 +30,12 @@ def plain_integer(text: Column | str, data_type: DataType | str = "bigint") -> C
     return F.when(is_digits(text), text.try_cast(data_type))
 
 
+def signed_integer(text: Column | str) -> Column:
+    """The value of text that consists of digits, perhaps after a sign, and fits 64 bits."""
+    text = as_column(text)
+    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("bigint"))
+
+
 def whole_number(text: Column | str) -> Column:
     """The value of a whole 64-bit number as spreadsheets write it: ' 12 ', '12.0', '1e+05'.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from taxaledger.functions.logic import any_of
 from taxaledger.operators.frames import stack
 from taxaledger.session import shuffle_partitions
-from taxaledger.workspace import materialize
+from taxaledger.workspace import materialize, materialize_and_measure
 
 # A key is salted if it has this many rows and is among the most frequent ones. Any other key
 # then has few rows or under a thousandth of them, and is joined in the ordinary way.
@@ -48,6 +48,16 @@ def shuffle_join(
     return left.join(right.hint("merge"), keys if isinstance(keys, str) else list(keys), how)
 
 
+def join_by_size(left: DataFrame, right: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """Left-join on keys of which none is frequent, broadcasting `right` if it fits `limit` bytes.
+
+    That side is stored and measured, uncompressed, in one pass.
+    """
+    size = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    stored, total = materialize_and_measure(right, "join-side", size)
+    return left.join(stored.hint("broadcast" if total <= limit else "merge"), list(keys), "left")
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxaledger.functions.constants import constant_array
-from taxaledger.operators.joins import shuffle_join
+from taxaledger.operators.line_blocks import LISTED, PASSED, by_block, locate
 from taxaledger.workspace import materialize
 
 SEGMENT = "_segment"
@@ -16,9 +16,6 @@ _PLACE = "_place"
 # monotonically_increasing_id keeps a row's index within its partition in the low 33 bits.
 _INDEX_MASK = (1 << 33) - 1
 
-# Lines are numbered in blocks of 2**18, each about as large as one split of an input file.
-LINE_BLOCK_BITS = 18
-
 
 def sorted_segments(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort rows into consecutive, evenly filled segments, numbered in the column `SEGMENT`.
@@ -53,13 +50,12 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
 def number_lines(rows: DataFrame, name: str) -> DataFrame:
     """Number stored rows from 1, without gaps, by `file_name` and `line_no`, in the column `name`.
 
-    Line numbers already divide a file into blocks of bounded size, so nothing is sorted globally:
-    a row's number is its rank in its block plus the sizes of the blocks before.
+    A row's number follows from its line number, less the lines that are missing above it. Only line
+    numbers are shuffled to find those.
     """
-    keys, size = ["file_name", SEGMENT], F.col("count")
-    blocks = rows.withColumn(SEGMENT, F.shiftright("line_no", LINE_BLOCK_BITS))
-    before = F.sum(size).over(Window.orderBy(*keys)) - size
-    offsets = blocks.groupBy(*keys).count().select(*keys, before.alias(name))
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("line_no"))
-    placed = shuffle_join(blocks.withColumn(_PLACE, rank), offsets, keys)
-    return placed.select((F.col(name) + F.col(_PLACE)).alias(name), *rows.columns)
+    line_no, first = F.col("line_no"), F.min("line_no")
+    missing = F.array_except(F.sequence(first, F.max(line_no)), F.collect_list(line_no))
+    counted = F.count("*").alias("_above"), first.alias("_first"), missing.alias(LISTED)
+    located = locate(rows, by_block(rows).agg(*counted), "_above")
+    number = F.col("_above") + (line_no - F.col("_first")) - F.col(PASSED) + 1
+    return located.select(number.alias(name), *rows.columns)

@@ -4,18 +4,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxaledger.functions.constants import constant_array
 from taxaledger.functions.logic import first_match
 from taxaledger.functions.numbers import decimal_number, is_digits, plain_integer, whole_number
-from taxaledger.functions.text import is_present
 from taxaledger.operators.frames import stack, stack_tagged
 from taxaledger.operators.numbering import number_lines
 from taxaledger.plans.patches import STAGED_PATCHES, STANDARD_ROUTES
 from taxaledger.sinks.dataset import Dataset
-from taxaledger.sources.delimited import Dialect
 from taxaledger.sources.delivery import (
     BAD_QUOTING,
     EMPTY_LINE,
@@ -23,11 +20,10 @@ from taxaledger.sources.delivery import (
     STANDARD_LAYOUT,
     WRONG_WIDTH,
     Delivery,
-    FileKind,
     Layout,
+    of_kind,
 )
 from taxaledger.sources.schemas import SCHEMAS, SEASONAL_COLUMNS, YEARLY_COLUMNS
-from taxaledger.sources.text_files import read_records
 from taxaledger.vocabulary import BREEDING, PASSAGE, WINTERING
 from taxaledger.workspace import run_together
 
@@ -35,13 +31,6 @@ _PATCH_KINDS = tuple(route.patch for route in STANDARD_ROUTES)
 _NUMERIC_COLUMNS = ("cd_nom", "cd_ref", "cd_sup", "habitat")
 _SEASON_OF_KIND = {"lrn_n": BREEDING, "lrn_h": WINTERING, "lrn_p": PASSAGE}
 
-# What text must look like to count as each type, from the narrowest.
-_TYPE_PATTERNS = {
-    "boolean": r"(?i)\A(true|false)\z",
-    "long": r"\A-?[0-9]{1,18}\z",
-    "double": r"\A[+-]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z",
-}
-
 
 def parse_taxonomy(delivery: Delivery) -> DataFrame:
     """The names of the tab-separated taxonomy files, with the file and line of each."""
@@ -112,26 +101,6 @@ def stage(
     return staged
 
 
-def stage_multiline_register(path: str, dataset: Dataset) -> DataFrame:
-    """Stage a register whose quoted remarks span lines, keeping every line break as written.
-
-    The files under `path` form one text, in name order, with one header. Beside the usual columns,
-    the table `bdc` gets each record's `first_line` and `last_line` in that text.
-    """
-    records = read_records(dataset.spark, path)
-    lines = records.select(
-        F.lit("bdc").alias("file_kind"),
-        F.lit(path).alias("file_name"),
-        F.col("first_line").alias("line_no"),
-        F.col("record_text").alias("line_text"),
-        "last_line",
-    )
-    delivery = Delivery(lines, {"bdc": STANDARD_LAYOUT["bdc"]})
-    dataset.replace("bdc_quarantine", delivery.unsound_lines())
-    numbered = number_lines(_typed_records(delivery, "bdc"), "ord").drop("file_name")
-    return dataset.replace("bdc", numbered.withColumnRenamed("line_no", "first_line"))
-
-
 def ingest_taxonomy(
     spark: SparkSession,
     input_dir: str,
@@ -198,7 +167,7 @@ def validate_delivery(
         "wrong_width": F.count_if(fault == WRONG_WIDTH),
         "sound_lines": F.count_if(fault.isNull() & F.col("line_no").isNotNull()),
     }
-    required = _of_kind(layout, lambda kind: kind.required_columns, ())
+    required = of_kind(layout, lambda kind: kind.required_columns, ())
     missing = F.array_sort(F.array_except(required, F.coalesce("names", F.array())))
     report = (
         # Headers are counted along, with no line number, so that a file without data shows too.
@@ -211,45 +180,6 @@ def validate_delivery(
     return Dataset(spark, output_dir).replace("validation", report)
 
 
-def infer_delivery_schema(
-    spark: SparkSession, input_dir: str, layout: Layout = STANDARD_LAYOUT
-) -> DataFrame:
-    """Infer the columns of each kind of file and their types from all values, to spot drift."""
-    delivery = Delivery.open(spark, input_dir, layout=layout)
-    # A name repeated in a header keeps only its first place.
-    first_names = F.transform(
-        "names", lambda name, index: F.when(F.array_position("names", name) == index + 1, name)
-    )
-    missing = _of_kind(layout, lambda kind: kind.dialect.missing, Dialect().missing)
-    values = (
-        delivery.data_lines(first_names=first_names)
-        .where(F.col("fault").isNull())
-        .select(
-            "file_kind",
-            F.inline(F.arrays_zip("first_names", "fields")).alias("column_name", "field"),
-        )
-        .where(F.col("column_name").isNotNull())
-        .withColumn("text", F.trim("field"))
-        .withColumn("is_present", is_present("text") & ~F.array_contains(missing, F.col("text")))
-    )
-    announced = delivery.headers.select("file_kind", F.explode("names").alias("column_name"))
-
-    present = F.count_if("is_present")
-    all_fit = {
-        name: F.bool_and(F.when(F.col("is_present"), F.col("text").rlike(pattern)))
-        for name, pattern in _TYPE_PATTERNS.items()
-    }
-    return (
-        stack([values, announced])
-        .groupBy("file_kind", "column_name")
-        .agg(
-            first_match({"empty": present == 0, **all_fit}, "string").alias("inferred_type"),
-            present.alias("present"),
-            F.count_if(~F.col("is_present")).alias("missing"),
-        )
-    )
-
-
 def repeated_name_ids(
     spark: SparkSession, input_dir: str, layout: Layout = STANDARD_LAYOUT
 ) -> DataFrame:
@@ -308,14 +238,3 @@ def _typed_records(delivery: Delivery, kind: str) -> DataFrame:
 
 def _in_source_order(records: DataFrame, table: str) -> DataFrame:
     return number_lines(records, "ord").select(*SCHEMAS[table])
-
-
-def _of_kind(
-    layout: Layout, texts: Callable[[FileKind], Sequence[str]], default: Sequence[str]
-) -> Column:
-    """A list of texts that depends on the row's `file_kind`."""
-    known = (
-        F.when(F.col("file_kind") == name, constant_array(texts(kind), "string"))
-        for name, kind in layout.items()
-    )
-    return F.coalesce(*known, constant_array(default, "string"))

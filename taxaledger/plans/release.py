@@ -24,7 +24,7 @@ from taxaledger.plans.regional import (
 )
 from taxaledger.sinks.dataset import Dataset
 from taxaledger.sources.delivery import STANDARD_LAYOUT, Layout
-from taxaledger.sources.text_files import read_records
+from taxaledger.sources.text_files import split_records
 from taxaledger.workspace import run_together
 
 STAGING = "staging"
@@ -80,8 +80,8 @@ def _publish(
     def publish(name: str) -> DataFrame:
         build, order = layers[name]
         dataset.publish(name, build(), order)
-        return read_records(dataset.spark, dataset.path(f"{name}.csv"))
+        return split_records(dataset.spark, dataset.path(f"{name}.csv"))
 
     exports = run_together(dataset.spark, *(partial(publish, name) for name in layers))
     records = stack_tagged(dict(zip(layers, exports)), "layer")
-    return records.where("record_no > 1").select("layer", "record_text")
+    return records.where("first_line > 1").select("layer", "record_text")

@@ -46,7 +46,8 @@ class Dataset:
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Publish `rows` as the Parquet table `name` and return them as stored."""
         path = self.write_version(name, rows.write.partitionBy(*partition_by).parquet)
-        return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+        stored = self.spark.read.schema(rows.schema).parquet(path)
+        return stored.select(*rows.columns) if partition_by else stored
 
     def export(self, name: str, rows: DataFrame, order: Sequence[Column | str]) -> str:
         """Publish `rows` as the sorted CSV export `<name>.csv` and return its folder."""

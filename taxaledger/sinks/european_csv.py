@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, FractionalType, IntegralType, StructField
 
 from taxaledger.session import shuffle_partitions
-from taxaledger.sources.text_files import read_records
+from taxaledger.sources.text_files import split_records
 from taxaledger.vocabulary import MISSING
 
 # Part numbers have five digits; with more parts, name order would no longer be record order.
@@ -44,11 +44,15 @@ def write_groups(rows: DataFrame, group: str, order: Sequence[Column | str], pat
 
 def read(spark: SparkSession, path: str) -> DataFrame:
     """Read an export back as a table of text, with its headings in lower case as column names."""
-    raw = F.regexp_extract_all(F.concat(F.lit(";"), "record_text"), F.lit(_FIELD))
-    records = read_records(spark, path).select("record_no", F.transform(raw, _text).alias("cells"))
-    names = records.where("record_no = 1").first().cells
+    records = split_records(spark, path).select("first_line", cells_of("record_text").alias("cells"))
+    names = records.where("first_line = 1").first().cells
     cells = (F.col("cells")[index].alias(name.lower()) for index, name in enumerate(names))
-    return records.where("record_no > 1").select(*cells)
+    return records.where("first_line > 1").select(*cells)
+
+
+def cells_of(record: Column | str) -> Column:
+    """The cells of an exported record, as an array of text."""
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(";"), record), F.lit(_FIELD)), _text)
 
 
 def _sorted(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

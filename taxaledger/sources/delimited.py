@@ -9,19 +9,23 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from taxaledger.sources.encodings import UTF_8, check_encoding
+
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a kind of file separates, pads and quotes its fields and spells a missing value."""
+    """How a kind of file is encoded, separates, pads and quotes fields and marks missing ones."""
 
     delimiter: str = ";"
     missing: tuple[str, ...] = ("null",)
     trim: bool = True
     undouble_quotes: bool = False
+    encoding: str = UTF_8
 
     def __post_init__(self):
+        check_encoding(self.encoding)
         if len(self.delimiter) != 1 or self.delimiter == '"' or self.delimiter.isalnum():
             raise ValueError(f"{self.delimiter!r} cannot be a delimiter")
 

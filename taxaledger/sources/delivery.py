@@ -6,7 +6,7 @@ one never affects its neighbours.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,18 +14,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxaledger.folders import Folder
+from taxaledger.functions.constants import constant_array
 from taxaledger.functions.logic import first_failure
 from taxaledger.operators.frames import stack_tagged
 from taxaledger.operators.joins import lookup
+from taxaledger.sinks.dataset import Dataset
 from taxaledger.sources.delimited import Dialect
+from taxaledger.sources.encodings import UTF_8, decode, with_decoded_text
+from taxaledger.sources.quoting import join_quoted_lines
 from taxaledger.sources.schemas import SCHEMAS
 from taxaledger.sources.tables import read_table
-from taxaledger.sources.text_files import read_continued_lines, read_lines
+from taxaledger.sources.text_files import read_ended_lines, read_lines
 from taxaledger.workspace import materialize, materialize_and_measure
 
 FILE_KEY = ("file_kind", "file_name")
 
+# The table in which a delivery may be archived line by line.
+LINES_TABLE = "delivery_lines"
+
 # Why a line is unsound, in the order in which it is tested.
+BAD_ENCODING = "bad_encoding"
 EMPTY_LINE = "empty_line"
 BAD_QUOTING = "bad_quoting"
 WRONG_WIDTH = "wrong_width"
@@ -43,8 +51,8 @@ class FileKind:
     """A kind of delivered file and the `schema` of the source table that it fills.
 
     `pattern` is a glob for its files, relative to the input folder; by default they lie in a
-    sub-folder named after the kind. `multiline` lets quoted fields hold line breaks, at the price
-    that one unclosed quote damages the rest of its file.
+    sub-folder named after the kind. `multiline` lets quoted fields hold line breaks, which takes a
+    further pass over the lines. A stray quote still costs only its own line.
     """
 
     schema: Mapping[str, str]
@@ -62,6 +70,10 @@ class FileKind:
         """The columns that every file must have, in byte order."""
         return sorted(self.columns.keys() - _OPTIONAL_COLUMNS)
 
+    def decode(self, lines: DataFrame) -> DataFrame:
+        """Turn the bytes of lines into text; those that break the encoding get `raw_hex` instead."""
+        return with_decoded_text(lines, decode(F.col("line_text"), self.dialect.encoding))
+
 
 Layout = Mapping[str, FileKind]
 
@@ -82,7 +94,7 @@ STANDARD_LAYOUT: Layout = {
 
 
 class Delivery:
-    """Delivered `lines`, with the columns file_kind, file_name, line_no and line_text.
+    """Decoded `lines`, with the columns file_kind, file_name, line_no, line_text and raw_hex.
 
     Any further columns of the lines are handed on to their records.
     """
@@ -90,7 +102,7 @@ class Delivery:
     def __init__(self, lines: DataFrame, layout: Layout = STANDARD_LAYOUT):
         self.lines = lines
         self.layout = layout
-        self._place = lines.drop("file_kind", "line_text").columns
+        self._place = lines.drop("file_kind", "line_text", "raw_hex").columns
         names = self._per_delimiter(lambda dialect: dialect.column_names(F.col("line_text")))
         headers = lines.where("line_no = 1").select(*FILE_KEY, names.alias("names"))
         size = F.expr("coalesce(sum(octet_length(concat_ws(',', file_name, names))), 0)")
@@ -109,14 +121,11 @@ class Delivery:
         The folder holds the text files themselves or their lines as the table `delivery_lines`.
         """
         folder = Folder(spark, input_dir)
-        if folder.has("delivery_lines.parquet"):
-            lines = read_table(spark, input_dir, "delivery_lines")
+        if folder.has(f"{LINES_TABLE}.parquet") or Dataset(spark, input_dir).has(LINES_TABLE):
+            table = read_table(spark, input_dir, LINES_TABLE)
+            lines = with_decoded_text(table, decode(F.col("line_text"), UTF_8))
             return cls(lines.where(F.col("file_kind").isin(*kinds)) if kinds else lines, layout)
-        if not folder.shows_accented_names():
-            raise RuntimeError("files with accented names would be skipped; set LC_ALL=C.UTF-8")
-        kinds = kinds or [kind for kind in layout if layout[kind].pattern or folder.has(kind)]
-        if not kinds:
-            raise FileNotFoundError(f"{input_dir} holds no delivery")
+        kinds = delivered_kinds(folder, layout, kinds)
         files = {kind: _read_files(folder, kind, layout[kind]) for kind in kinds}
         return cls(stack_tagged(files, "file_kind"), layout)
 
@@ -130,17 +139,20 @@ class Delivery:
         body = self.lines.where("line_no > 1").withColumn("fields", F.explode(F.array(fields)))
         fault = first_failure(
             {
+                BAD_ENCODING: F.col("raw_hex").isNull(),
                 EMPTY_LINE: F.col("line_text") != "",
                 BAD_QUOTING: F.col("fields").isNotNull(),
                 WRONG_WIDTH: F.array_size("fields") == F.array_size("names"),
             }
         )
+        return self.with_header(body, **per_file).withColumn("fault", fault)
+
+    def with_header(self, lines: DataFrame, **per_file: Column) -> DataFrame:
+        """Give lines their header's `names`, and columns that are computed once from those."""
         headers = self.headers.withColumns(per_file)
         if self._header_bytes <= HEADER_BROADCAST_BYTES:
-            with_header = body.join(F.broadcast(headers), list(FILE_KEY), "left")
-        else:
-            with_header = lookup(body, headers, FILE_KEY, counted_in=self.lines)
-        return with_header.withColumn("fault", fault)
+            return lines.join(F.broadcast(headers), list(FILE_KEY), "left")
+        return lookup(lines, headers, FILE_KEY, counted_in=self.lines)
 
     @cached_property
     def parsed(self) -> DataFrame:
@@ -153,8 +165,7 @@ class Delivery:
 
     def unsound_lines(self) -> DataFrame:
         """The lines that give no record, with the `reason`."""
-        unsound = self.parsed.where("fault IS NOT NULL")
-        return unsound.selectExpr(*FILE_KEY, "line_no", "fault AS reason", "line_text")
+        return unsound_among(self.parsed)
 
     def records(self, kind: str, columns: Collection[str]) -> DataFrame:
         """One row per sound line of a kind: file_name, line_no and `columns` as text.
@@ -174,6 +185,7 @@ class Delivery:
             "file_kind",
             *self._place,
             "fault",
+            "raw_hex",
             "if(fault IS NULL, NULL, line_text) AS line_text",
             *(f"get(fields, _{name}) AS {name}" for name in names),
         )
@@ -190,8 +202,40 @@ class Delivery:
         return result
 
 
+def unsound_among(lines: DataFrame) -> DataFrame:
+    """The data lines that have a fault, as a quarantine table with the `reason`."""
+    places = [name for name in ("line_no", "last_line") if name in lines.columns]
+    unsound = lines.where("fault IS NOT NULL")
+    return unsound.selectExpr(*FILE_KEY, *places, "fault AS reason", "line_text", "raw_hex")
+
+
+def delivered_kinds(
+    folder: Folder, layout: Layout, wanted: Iterable[str] | None = None
+) -> list[str]:
+    """The `wanted` kinds, or else all that a folder of text files holds. Raises if there is none."""
+    if not folder.shows_accented_names():
+        raise RuntimeError("files with accented names would be skipped; set LC_ALL=C.UTF-8")
+    kinds = list(wanted or (kind for kind in layout if layout[kind].pattern or folder.has(kind)))
+    if not kinds:
+        raise FileNotFoundError(f"{folder.path} holds no delivery")
+    return kinds
+
+
+def of_kind(
+    layout: Layout, texts: Callable[[FileKind], Sequence[str]], default: Sequence[str]
+) -> Column:
+    """A list of texts that depends on the row's `file_kind`."""
+    known = (
+        F.when(F.col("file_kind") == name, constant_array(texts(kind), "string"))
+        for name, kind in layout.items()
+    )
+    return F.coalesce(*known, constant_array(default, "string"))
+
+
 def _read_files(folder: Folder, name: str, kind: FileKind) -> DataFrame:
-    lines = (read_continued_lines if kind.multiline else read_lines)(folder, kind.pattern or name)
+    lines = (read_ended_lines if kind.multiline else read_lines)(folder, kind.pattern or name)
     if lines.isEmpty():
         raise FileNotFoundError(f"{folder.path} holds no {name} file with any content")
-    return lines
+    if kind.multiline:
+        lines = join_quoted_lines(lines, kind.dialect).drop("last_line")
+    return kind.decode(lines)

@@ -1,127 +1,134 @@
-"""Reading text files in parallel while keeping the number of every line."""
+"""Reading text files in parallel while keeping the number of every line.
+
+A large file is read in many splits. A line's number is its place in its split plus the lines of the
+splits before, so its text is stored once and stays where it is. `line_text` holds the bytes of the
+file unchecked; `encodings` turns them into text.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxaledger.folders import Folder
-from taxaledger.functions.aggregates import ordered_list
-from taxaledger.operators.joins import lookup, measured
-from taxaledger.operators.numbering import number_rows
+from taxaledger.operators.joins import join_by_size
+from taxaledger.operators.line_blocks import by_block, locate
+from taxaledger.operators.numbering import number_lines
+from taxaledger.sources.delimited import BYTE_ORDER_MARK
+from taxaledger.sources.encodings import bytewise, from_bytewise
+from taxaledger.sources.quoting import BOUNDS, bounds_summary, has_odd_quotes, regroup
 from taxaledger.workspace import materialize
 
+# Tables with one short row per split or file are broadcast up to this size, a million rows or so.
+SPLIT_BROADCAST_BYTES = 128 << 20
+
 
-def read_lines(folder: Folder, pattern: str, line_end: str | None = None) -> DataFrame:
-    """Read the UTF-8 files that match a glob as file_name, line_no (from 1) and line_text.
+def read_lines(folder: Folder, pattern: str) -> DataFrame:
+    """Read the files that match a glob as file_name, line_no (from 1) and line_text.
 
-    `file_name` is relative to `folder`. A large file is read in many splits; a line's number is
-    its place in its split plus the lines of the splits before, so the text is never shuffled.
-    Lines end at `line_end`, or else at any of CRLF, CR and LF.
+    `file_name` is relative to `folder`. Lines end at any of CRLF, CR and LF.
     """
-    encoded_name = F.substr(F.col("_metadata.file_path"), F.lit(len(folder.uri()) + 2))
-    path = (folder / pattern).path
-    scanned = folder.spark.read.text(path, lineSep=line_end, recursiveFileLookup=True).select(
-        F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("id"),
-        F.col("value").alias("line_text"),
-    )
-    lines = materialize(scanned, "lines")
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
-    shifts = (
-        lines.groupBy("file_name", "split")
-        .agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
-        .select("file_name", "split", (lines_so_far - F.col("last_id")).alias("shift"))
-    )
-    return lookup(lines, measured(shifts), ["file_name", "split"]).select(
-        "file_name", (F.col("id") + F.col("shift")).alias("line_no"), "line_text"
-    )
+    return _numbered(_scan(folder, pattern).drop("file_size"))
 
 
-def read_continued_lines(folder: Folder, pattern: str) -> DataFrame:
-    """As `read_lines`, but line breaks inside quotes stay as written, under the first line_no.
+def read_ended_lines(folder: Folder, pattern: str, as_one: bool = False) -> DataFrame:
+    """As `read_lines`, with the `ending` of each line. A file must not end all its lines by CR.
 
-    Such a record starts and ends on a line with an odd number of quotes. Only those lines are
-    sorted and paired; one that is left without a partner stays a line of its own.
+    `as_one` takes the files, in name order, for the parts of one, which is named after the folder.
     """
-    lines = read_lines(folder, pattern, "\n")
-    odd = lines.where(_occurrences("line_text", '"') % 2 == 1).drop("line_text")
-    odd = number_rows(odd, ["file_name", "line_no"], "turn")
-    first_turns = odd.groupBy("file_name").agg(F.min("turn").alias("first_turn"))
-    spans = (
-        lookup(odd, measured(first_turns), "file_name")
-        .groupBy("file_name", F.floor((F.col("turn") - F.col("first_turn")) / 2))
-        .agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
-        .select("file_name", "first", F.explode(F.sequence("first", "last")).alias("line_no"))
-    )
-    spans = materialize(spans, "spans")
-    joined = (
-        lines.join(spans, ["file_name", "line_no"])
-        .groupBy("file_name", "first")
-        .agg(F.array_join(ordered_list("line_text", "line_no"), "\n").alias("line_text"))
-        .withColumnRenamed("first", "line_no")
-    )
-    records = lines.join(spans, ["file_name", "line_no"], "left_anti").unionByName(joined)
-    return records.withColumn("line_text", _without_final_return("line_text"))
+    lines = _scan_ended(folder, pattern)
+    if as_one:
+        parts = {"split": F.struct("file_name", "split"), "file_name": F.lit(folder.path)}
+        lines = lines.withColumns(parts)
+    return _numbered(lines)
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Read files that form one quoted text, in name order, as its numbered records.
+def read_exact_lines(folder: Folder, pattern: str) -> DataFrame:
+    """As `read_lines`, with every byte of uncompressed files but the LF or CRLF that ends a line.
+
+    Hadoop drops a byte-order mark without a word. It is put back where a file is three bytes longer
+    than its lines, or two if its last line has no ending.
+    """
+    lines, text = _numbered(_scan(folder, pattern, "\n")), F.col("line_text")
+    unread = F.max("file_size") - F.sum(F.octet_length(text) + 1)
+    marked = lines.groupBy("file_name").agg(unread.isin(2, 3).alias("marked")).where("marked")
+    first_lines = marked.withColumn("line_no", F.lit(1).cast("bigint"))
+    restored = F.concat(F.when(F.col("marked"), BYTE_ORDER_MARK).otherwise(""), _unended(text))
+    joined = join_by_size(lines, first_lines, ["file_name", "line_no"], SPLIT_BROADCAST_BYTES)
+    return joined.select("file_name", "line_no", restored.alias("line_text"))
 
-    Returns `record_no` (from 1), `record_text`, and the record's `first_line` and `last_line`, for
-    which CRLF, CR and LF each count as one line break. A record ends at an LF or CRLF that has an
-    even number of quotes before it.
 
-    The unit of work is a split, however large the files. Each counts its record starts both for
-    the case that it begins inside quotes and that it does not; one row per split then settles
-    which case holds. Only the lines of records that span several are regrouped.
+def split_records(spark: SparkSession, path: str) -> DataFrame:
+    """Read an export, whose files form one text: `record_text`, `first_line` and `last_line`.
+
+    The quoting is trusted: the lines with an odd number of quotes open and close the records that
+    span several, and only those are regrouped. For delivered text see `quoting.join_quoted_lines`.
     """
-    scanned = spark.read.text(path, lineSep="\n").select(
-        F.expr("struct(_metadata.file_name, _metadata.file_block_start) AS split"),
-        F.expr("monotonically_increasing_id() AS id"),
-        "value",
-        _occurrences("value", '"').alias("quotes"),
-        (_occurrences(_without_final_return("value"), "\r") + 1).alias("breaks"),
-    )
-    so_far = "OVER (PARTITION BY split ORDER BY id ROWS UNBOUNDED PRECEDING)"
-    counted = scanned.selectExpr("*", f"(sum(quotes) {so_far} - quotes) % 2 AS flipped").selectExpr(
-        "* EXCEPT (id)",
-        f"sum(breaks) {so_far} AS lines",
-        f"count_if(flipped = 0) {so_far} AS starts_if_outside",
-        f"count_if(flipped = 1) {so_far} AS starts_if_inside",
-        "lead(id) OVER (PARTITION BY split ORDER BY id) IS NULL AS ends_split",
+    scanned = _scan_ended(Folder(spark, path), "").withColumns(
+        {"file_name": F.struct("file_name", "split"), "line_no": F.monotonically_increasing_id()}
     )
-    lines = materialize(counted, "lines")
+    # Until their numbers are known, the lines of each split are taken for a file of their own.
+    lines = materialize(scanned.withColumn("odd", has_odd_quotes(F.col("line_text"))), "lines")
+    counted = F.count("*").alias("above"), F.min("line_no").alias("lowest")
+    blocks = by_block(lines).agg(*bounds_summary(F.col("odd")), *counted)
+    records = regroup(locate(lines, blocks, BOUNDS, "above"), F.expr("above + line_no - lowest + 1"))
+    return records.selectExpr("line_no AS first_line", "last_line", "line_text AS record_text")
 
-    def before(count: str) -> str:
-        return f"(sum({count}) OVER (ORDER BY split) - ({count}))"
 
-    starts = "if(inside = 1, starts_if_inside, starts_if_outside)"
-    splits = (
-        lines.where("ends_split")
-        .selectExpr("*", f"{before('flipped + quotes')} % 2 AS inside")
-        .selectExpr("split", "inside", f"array({before(starts)}, {before('lines')}) AS above")
-    )
-    # There is one short row per split, of which the application already holds a list.
-    placed = lines.join(F.broadcast(splits), "split").selectExpr(
-        f"above[0] + {starts} AS record_no",
-        "above[1] + lines - breaks + 1 AS first_line",
-        "above[1] + lines AS last_line",
-        "value AS record_text",
-        "flipped = inside AND quotes % 2 = 0 AS whole",
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """As `split_records`, with a `record_no` from 1 in front."""
+    records = split_records(spark, path)
+    placed = records.withColumns({"file_name": F.lit(""), "line_no": F.col("first_line")})
+    return number_lines(placed, "record_no").select("record_no", *records.columns)
+
+
+def _scan(folder: Folder, pattern: str, line_end: str | None = None) -> DataFrame:
+    encoded_name = F.substr(F.col("_metadata.file_path"), F.lit(len(folder.uri()) + 2))
+    decoded_name = F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B")))
+    path = (folder / pattern).path
+    return folder.spark.read.text(path, lineSep=line_end, recursiveFileLookup=True).select(
+        F.when(encoded_name.contains("%"), decoded_name).otherwise(encoded_name).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        "_metadata.file_size",
+        F.col("value").alias("line_text"),
     )
-    regrouped = placed.where("NOT whole").groupBy("record_no")
-    joined = regrouped.agg(
-        F.min("first_line").alias("first_line"),
-        F.max("last_line").alias("last_line"),
-        F.array_join(ordered_list("record_text", "first_line"), "\n").alias("record_text"),
+
+
+def _scan_ended(folder: Folder, pattern: str) -> DataFrame:
+    """Scan up to each LF, which loses no CR, and cut at the CRs that stand alone."""
+    text, piece, is_cut = F.col("line_text"), F.col("piece"), F.col("is_cut")
+    ending = F.when(text.endswith("\r"), "\r\n").otherwise("\n")
+    # The LF marks the last piece, as it occurs in no other.
+    pieces = F.split(F.concat(bytewise(text), F.lit("\n")), "\r")
+    return (
+        _scan(folder, pattern, "\n")
+        .withColumns({"ending": ending, "line_text": _unended(text)})
+        .withColumn("is_cut", text.contains("\r"))
+        .withColumn("piece", F.explode(F.when(is_cut, pieces).otherwise(F.array(text))))
+        .select(
+            "file_name",
+            "split",
+            F.when(is_cut, from_bytewise(F.rtrim(piece, F.lit("\n")))).otherwise(piece),
+            F.when(is_cut & ~piece.endswith("\n"), "\r").otherwise(F.col("ending")),
+        )
+        .toDF("file_name", "split", "line_text", "ending")
     )
-    records = placed.where("whole").drop("whole").unionByName(joined)
-    return records.withColumn("record_text", _without_final_return("record_text"))
 
 
-def _occurrences(text: Column | str, character: str) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+def _numbered(scanned: DataFrame) -> DataFrame:
+    """Store lines that are still in the order of their `split`, and give them their `line_no`."""
+    keys = ["file_name", "split"]
+    lines = materialize(scanned.withColumn("id", F.monotonically_increasing_id()), "lines")
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
+    shifts = (
+        lines.groupBy(*keys)
+        .agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
+        .select(*keys, (lines_so_far - F.col("last_id")).alias("shift"))
+    )
+    return join_by_size(lines, shifts, keys, SPLIT_BROADCAST_BYTES).selectExpr(
+        "file_name", "id + shift AS line_no", *scanned.drop(*keys).columns
+    )
 
 
-def _without_final_return(name: str) -> Column:
-    return F.expr(rf"if(endswith({name}, '\r'), left({name}, length({name}) - 1), {name})")
+def _unended(raw: Column) -> Column:
+    """The bytes without a final CR."""
+    shortened = raw.cast("binary").substr(F.lit(1), F.octet_length(raw) - 1).cast("string")
+    return F.when(raw.endswith("\r"), shortened).otherwise(raw)

@@ -6,8 +6,8 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from taxaledger.operators import cells, joins, territories
-from taxaledger.sources import delivery
+from taxaledger.operators import cells, joins, line_blocks, scans, territories
+from taxaledger.sources import delivery, text_files
 
 
 @contextmanager
@@ -33,6 +33,24 @@ def large_table_paths(spark: SparkSession) -> Iterator[None]:
     with session_settings(spark, settings), pytest.MonkeyPatch.context() as limits:
         limits.setattr(territories, "TERRITORY_BROADCAST_BYTES", -1)
         limits.setattr(delivery, "HEADER_BROADCAST_BYTES", -1)
+        limits.setattr(line_blocks, "SUMMARY_BROADCAST_BYTES", -1)
+        limits.setattr(text_files, "SPLIT_BROADCAST_BYTES", -1)
         limits.setattr(joins, "HOT_KEY_ROWS", 5)
-        limits.setattr(cells, "BLOCK_BITS", 4)
+        for module in (cells, line_blocks, scans):
+            limits.setattr(module, "BLOCK_BITS", 4)
         yield
+
+
+@contextmanager
+def metered(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """On leaving, the result holds the bytes that tasks `read` and `shuffled` in the meantime."""
+    context = spark.sparkContext._jsc.sc()
+
+    def totals() -> tuple[int, int]:
+        context.listenerBus().waitUntilEmpty()
+        executor = context.statusStore().executorList(True).head()
+        return executor.totalInputBytes(), executor.totalShuffleWrite()
+
+    before, meter = totals(), {}
+    yield meter
+    meter["read"], meter["shuffled"] = (now - then for now, then in zip(totals(), before))

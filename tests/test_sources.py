@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from taxaledger.folders import Folder
 from taxaledger.operators.numbering import number_lines
-from taxaledger.plans.ingest import audit_delivered_numbers, stage_multiline_register
+from taxaledger.plans.ingest import audit_delivered_numbers
+from taxaledger.plans.raw_files import stage_multiline_register
 from taxaledger.sinks.dataset import Dataset
 from taxaledger.sources.delimited import Dialect
 from taxaledger.sources.delivery import STANDARD_LAYOUT, Delivery

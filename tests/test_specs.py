@@ -19,7 +19,9 @@ WITHOUT_SQL = {
     "review_sample",
     "suggest_znieff_regions",
 }
-JOBS = {name: job for name, job in jobs().items() if name not in WITHOUT_SQL}
+# These read text files rather than tables, and are held to plain readers.
+ON_FILES = {"recover_register", "transcode_files"}
+JOBS = {name: job for name, job in jobs().items() if name not in WITHOUT_SQL | ON_FILES}
 
 PUBLISHED = [
     "fauna_national_list",
