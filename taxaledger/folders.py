@@ -34,6 +34,12 @@ class Folder:
         system, path = self._locate((self / name).path)
         return system.exists(path)
 
+    def read(self, name: str) -> str:
+        """The text of the small file `name`."""
+        system, path = self._locate((self / name).path)
+        with closing(system.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def mark(self, name: str) -> None:
         """Create the empty file `name`, which must not exist yet."""
         self.create(name, b"")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxaledger.functions.logic import first_match
+from taxaledger.operators.frames import taxon_first
 
 INSERT = "insert"
 UPDATE = "update"
@@ -13,12 +14,17 @@ DELETE = "delete"
 
 
 def differing_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys whose rows differ, with these as the structs `old` and `new`; null where absent."""
+    """The keys whose rows differ, with these as the structs `old` and `new`; null where absent.
+
+    Null keys match each other.
+    """
     old, new = (
-        rows.select(*keys, F.struct(*old.columns).alias(name))
+        rows.select(*keys, F.struct(*old.columns).alias(name)).alias(f"{name}_side")
         for name, rows in (("old", old), ("new", new))
     )
-    return old.join(new, list(keys), "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    equal = [F.expr(f"old_side.{key} <=> new_side.{key}") for key in taxon_first(keys)]
+    either = (f"coalesce(old_side.{key}, new_side.{key}) AS {key}" for key in keys)
+    return old.join(new, equal, "full").where("NOT old <=> new").selectExpr(*either, "old", "new")
 
 
 def change_log(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

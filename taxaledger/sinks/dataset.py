@@ -5,7 +5,8 @@ and counts only once its marker file exists. Readers take the highest marked ver
 job leaves the previous one in place and a rerun never mixes with it. No data is renamed or
 deleted, which also makes this safe on object stores. Each name has one writer at a time.
 
-For readers without this library, the file `<dataset>/<name>/CURRENT` names the current version.
+For readers without this library, the lines of the file `<dataset>/<name>/CURRENT` are the relative
+paths that make up the current version: its folder, or its files if it shares some with others.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from taxaledger.folders import Folder
 from taxaledger.sinks import european_csv
+from taxaledger.sinks.manifest import Manifest
 from taxaledger.workspace import new_folder
 
 MARKER = "_PUBLISHED"
@@ -40,7 +42,7 @@ class Dataset:
         version = self._version(name, max(self._attempts(name), default=0) + 1)
         write(version.path)
         version.mark(MARKER)
-        (self.folder / name).replace(POINTER, version.path.rsplit("/", 1)[1] + "\n")
+        (self.folder / name).replace(POINTER, "".join(f"{path}\n" for path in _parts(version)))
         return version.path
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -62,7 +64,15 @@ class Dataset:
 
     def read(self, name: str) -> DataFrame:
         """The current version of a table."""
-        return self.spark.read.parquet(self.path(name))
+        version = Folder(self.spark, self.path(name))
+        manifest = Manifest.load(version)
+        if manifest:
+            return manifest.read(self.folder / name)
+        return self.spark.read.parquet(version.path)
+
+    def manifest(self, name: str) -> Manifest | None:
+        """The files of the current version of a table; None if they are simply its folder's."""
+        return Manifest.load(Folder(self.spark, self.path(name)))
 
     def names(self) -> list[str]:
         """Everything that has been published, in name order."""
@@ -79,10 +89,17 @@ class Dataset:
             raise FileNotFoundError(f"{name} has not been published in {self.folder.path}")
         return self._version(name, current).path
 
+    def versions(self, name: str) -> list[str]:
+        """The folders of all published versions of `name`, oldest first."""
+        folders = (self._version(name, number) for number in self._attempts(name))
+        return [folder.path for folder in folders if folder.has(MARKER)]
+
     def superseded(self, name: str) -> list[str]:
-        """The folders of earlier versions and attempts, for a retention job to clear away."""
+        """The earlier folders of which the current version needs nothing, for a retention job."""
         current = self._current(name) or 0
-        return [self._version(name, n).path for n in self._attempts(name) if n < current]
+        needed = {path.split("/")[0] for path in _parts(self._version(name, current))}
+        earlier = (self._version(name, n).path for n in self._attempts(name) if n < current)
+        return [path for path in earlier if path.rsplit("/", 1)[1] not in needed]
 
     def _current(self, name: str) -> int | None:
         newest_first = reversed(self._attempts(name))
@@ -94,3 +111,9 @@ class Dataset:
 
     def _version(self, name: str, number: int) -> Folder:
         return self.folder / name / f"v{number:06d}"
+
+
+def _parts(version: Folder) -> list[str]:
+    """The paths that make up a version, relative to its table's folder."""
+    manifest = Manifest.load(version)
+    return [file.path for file in manifest.files] if manifest else [version.path.rsplit("/", 1)[1]]

@@ -3,8 +3,10 @@
 import hashlib
 import math
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from taxaledger.folders import Folder
@@ -39,7 +41,7 @@ def replay(data_dir: str, table: str, dataset: Dataset, batches: int = 3) -> Dat
     """
     spark = dataset.spark
     archive = table_path(spark, data_dir, table)
-    _bind(dataset, Folder(spark, archive).uri())
+    _bind(dataset, "source", Folder(spark, archive).uri())
     rows, feed = read_table(spark, data_dir, table), (dataset.folder / "feed").path
     # As a pattern, the path may name a single file as well as a folder.
     pattern = "{}/{{{}}}".format(*archive.rsplit("/", 1))
@@ -67,13 +69,24 @@ def catch_up(
     _run(writer, dataset.folder / "checkpoint")
 
 
-def _bind(dataset: Dataset, source: str) -> None:
-    marks = dataset.folder / "source"
-    name = hashlib.sha256(source.encode()).hexdigest()
+def bind_release(dataset: Dataset, *tables: DataFrame) -> None:
+    """Tie a stream's dataset to the files of the tables that it takes as fixed.
+
+    Raises ValueError if an earlier call saw other files, sizes or modification times.
+    """
+    paths = sorted({unquote(path) for rows in tables for path in rows.inputFiles()})
+    files = dataset.spark.read.format("binaryFile").load(paths)
+    stamp = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    _bind(dataset, "release", f"{len(paths)} files, stamped {stamp}")
+
+
+def _bind(dataset: Dataset, what: str, identity: str) -> None:
+    marks = dataset.folder / what
+    name = hashlib.sha256(identity.encode()).hexdigest()
     if not marks.names():
-        marks.create(name, source.encode())
+        marks.create(name, identity.encode())
     elif not marks.has(name):
-        raise ValueError(f"{dataset.folder.path} follows another source; use a new output folder")
+        raise ValueError(f"{dataset.folder.path} follows another {what}; use a new output folder")
 
 
 def _run(writer: DataStreamWriter, checkpoint: Folder) -> None:

@@ -4,63 +4,76 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxaledger.functions.statuses import STATUS_KEY, is_type, sets_status
-from taxaledger.operators.changes import DELETE, change_log
-from taxaledger.operators.frames import stack
 from taxaledger.operators.joins import lookup
 from taxaledger.plans.notices import winning_notices
-from taxaledger.plans.regional import REGION_KEY, REGION_LAYER, build_flora_regions, region_order
+from taxaledger.plans.regional import REGION_LAYER, build_flora_regions, region_order
 from taxaledger.sinks.dataset import Dataset
+from taxaledger.sinks.ranged_table import ROWS_PER_FILE, RangedTable
 from taxaledger.sources.tables import read_tables
-from taxaledger.streaming.feeds import catch_up, replay
-from taxaledger.streaming.tables import TaxonLog, UpsertTable
+from taxaledger.streaming.feeds import bind_release, catch_up, replay
 from taxaledger.vocabulary import LOCAL_TYPES, PLANTS
 from taxaledger.workspace import materialize
 
+# The part of a dataset that holds the stream's progress and the statuses in force.
+LIVE = "live"
+
 # Added to a notice's id, this gives a source position behind that of any row of the release.
 _AFTER_RELEASE = 2**64
 
 
 def maintain_flora_regions(
-    notices: DataFrame, bdc: DataFrame, taxref: DataFrame, dep: DataFrame, dataset: Dataset
-) -> UpsertTable:
-    """Maintain the table `Region`, starting from the release, under a stream of notices.
+    notices: DataFrame,
+    bdc: DataFrame,
+    taxref: DataFrame,
+    dep: DataFrame,
+    dataset: Dataset,
+    rows_per_file: int = ROWS_PER_FILE,
+) -> RangedTable:
+    """Publish the table `Region` from the release, and a new version after each batch of notices.
 
-    After each batch only the taxa that it concerns are built again, from their released rows and
-    their winning notices, and only the rows that then differ are written.
+    A batch amends the statuses in force and builds the taxa that it concerns again. It reads and
+    writes only the files that hold these, and doing so twice after a stop changes nothing. A
+    dataset follows one release; a later call with other source files is refused.
     """
-    released = TaxonLog(dataset / "released")
-    winners = UpsertTable(dataset / "winners", STATUS_KEY)
-    table = UpsertTable(dataset / REGION_LAYER, REGION_KEY)
-    if not table.dataset.names():
-        plants = released.write(bdc.where((F.col("regne") == PLANTS) & is_type(*LOCAL_TYPES)), 0)
-        table.write(build_flora_regions(plants, dep), 0)
+    live = dataset / LIVE
+    bind_release(live, bdc, taxref, dep)
+    statuses = RangedTable(live, "statuses", rows_per_file=rows_per_file)
+    table = RangedTable(dataset, REGION_LAYER, rows_per_file=rows_per_file)
+    if statuses.manifest() is None:
+        table.write(build_flora_regions(bdc, dep))
+        statuses.write(_local_plant_statuses(bdc, "ord"))
+    elif table.manifest() is None:
+        table.write(build_flora_regions(statuses.read(), dep))
 
     def write_batch(changed: DataFrame, batch: int) -> None:
-        taxa = winners.write(changed, batch).select("cd_ref")
-        in_force = materialize(winners.read(among=taxa), "winners")
-        amended = materialize(_amend(released.read(bdc.schema, taxa), in_force, taxref), "amended")
-        rebuilt = build_flora_regions(amended, dep)
-        log = change_log(table.read(among=taxa, before=batch + 1), rebuilt, REGION_KEY)
-        table.write(log, batch + 1, delete=F.col("change") == DELETE, without=["change"])
+        winners = materialize(changed, "winners")
+        kingdoms = taxref.selectExpr("cd_nom AS cd_ref", "regne")
+        added = lookup(winners.where(sets_status()), kingdoms, "cd_ref")
+        position = f"update_id + {_AFTER_RELEASE}BD"
+        statuses.replace(winners.select(*STATUS_KEY), _local_plant_statuses(added, position))
+        taxa = winners.select("cd_ref")
+        table.replace(taxa, build_flora_regions(statuses.read(among=taxa), dep))
 
-    catch_up(winning_notices(notices.where(is_type(*LOCAL_TYPES))), dataset, write_batch)
+    catch_up(winning_notices(notices.where(is_type(*LOCAL_TYPES))), live, write_batch)
     return table
 
 
 def stream_refresh_publication(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
-    """Stream the archived notices into the flora `Region`, then publish it as table and CSV."""
+    """Stream the archived notices into the published flora `Region`, and export the result."""
     dataset = Dataset(spark, output_dir)
-    live = dataset / "live"
+    notices = replay(data_dir, "status_updates", dataset / LIVE)
     sources = read_tables(spark, data_dir, "bdc", "taxref", "dep")
-    table = maintain_flora_regions(replay(data_dir, "status_updates", live), *sources, live)
-    return dataset.publish(REGION_LAYER, table.read(), region_order())
+    rows = maintain_flora_regions(notices, *sources, dataset, rows_per_file).read()
+    dataset.export(REGION_LAYER, rows, region_order())
+    return rows
 
 
-def _amend(register: DataFrame, winners: DataFrame, taxref: DataFrame) -> DataFrame:
-    """Register rows after their winning notices, whose own rows take the taxonomy's kingdom."""
-    kept = lookup(register, winners.select(*STATUS_KEY), STATUS_KEY, "left_anti")
-    kingdoms = taxref.selectExpr("cd_nom AS cd_ref", "regne")
-    added = lookup(winners.where(sets_status()), kingdoms, "cd_ref")
-    return stack([kept, added.withColumn("ord", F.expr(f"update_id + {_AFTER_RELEASE}BD"))])
+def _local_plant_statuses(rows: DataFrame, position: str) -> DataFrame:
+    plants = rows.where((F.col("regne") == PLANTS) & is_type(*LOCAL_TYPES))
+    ordered = f"CAST({position} AS decimal(20, 0)) AS ord"
+    return plants.selectExpr(*STATUS_KEY, "regne", "code_statut", "rq_statut", ordered)

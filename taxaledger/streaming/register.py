@@ -17,10 +17,12 @@ from taxaledger.plans.checklists import FAUNA, FLORA
 from taxaledger.plans.national import national_statuses
 from taxaledger.plans.regional import indicator_cells
 from taxaledger.sinks.dataset import Dataset
+from taxaledger.sinks.ranged_table import ROWS_PER_FILE, RangedTable
 from taxaledger.sources.tables import read_table
 from taxaledger.streaming.feeds import catch_up, replay
-from taxaledger.streaming.tables import TaxonLog, UpsertTable
+from taxaledger.streaming.tables import UpsertTable
 from taxaledger.vocabulary import ANIMALS, BIRDS_DIRECTIVE, HABITATS_DIRECTIVE, INDICATOR, PLANTS
+from taxaledger.workspace import materialize
 
 
 def maintain_cells(
@@ -29,23 +31,29 @@ def maintain_cells(
     cells: Sequence[Cell],
     dataset: Dataset,
     finish: Callable[[DataFrame], DataFrame] = lambda table: table,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> UpsertTable:
     """Maintain the table `cells`: a stream of rows collapsed by `keys`, with their `status_rows`.
 
-    The stream keeps no state. Each batch is added to the log `rows`, and the keys that it touched
-    are collapsed again from their part of the log.
+    The stream keeps no state. Each batch is merged into the table `rows`, whose files are sorted by
+    taxon, and the keys that it touched are collapsed again from their own files. What a batch reads
+    thus depends on its taxa, not on how many batches came before.
     """
-    log, result = TaxonLog(dataset / "rows"), UpsertTable(dataset / "cells", keys)
+    log = RangedTable(dataset, "rows", rows_per_file=rows_per_file)
+    result = UpsertTable(dataset / "cells", keys)
 
     def write_batch(new: DataFrame, batch: int) -> None:
-        touched = log.read(new.schema, among=log.write(new, batch).select(*keys))
+        log.append(new, batch)
+        touched = log.read(among=materialize(new.select(*keys).distinct(), "touched"))
         result.write(finish(collapse(touched, keys, cells, "status_rows")), batch)
 
     catch_up(rows, dataset, write_batch)
     return result
 
 
-def maintain_national_statuses(register: DataFrame, dataset: Dataset) -> UpsertTable:
+def maintain_national_statuses(
+    register: DataFrame, dataset: Dataset, rows_per_file: int = ROWS_PER_FILE
+) -> UpsertTable:
     """Maintain the codes and remarks of each national status of animals and plants."""
     listed = any_of(
         checklist.takes_status() & any_of(national_statuses(checklist).values())
@@ -65,13 +73,18 @@ def maintain_national_statuses(register: DataFrame, dataset: Dataset) -> UpsertT
         return table.select(*keys, text.alias("codes"), "remarks", "status_rows")
 
     rows = register.where(listed & F.col("cd_ref").isNotNull())
-    return maintain_cells(rows, keys, cells, dataset, finish)
+    needed = rows.select(*keys, "ord", "code_statut", "rq_statut")
+    return maintain_cells(needed, keys, cells, dataset, finish, rows_per_file)
 
 
-def maintain_indicator_lists(register: DataFrame, dep: DataFrame, dataset: Dataset) -> UpsertTable:
+def maintain_indicator_lists(
+    register: DataFrame, dep: DataFrame, dataset: Dataset, rows_per_file: int = ROWS_PER_FILE
+) -> UpsertTable:
     """Maintain each region's indicator animals and plants, from rows of all territory levels."""
     rows = spread_over_regions(register.where(F.col("regne").isin(ANIMALS, PLANTS)), dep, INDICATOR)
-    return maintain_cells(rows, ["region", "regne", "cd_ref"], indicator_cells(), dataset)
+    keys = ["region", "regne", "cd_ref"]
+    needed = rows.select(*keys, "ord", "lb_type_statut", "rq_statut")
+    return maintain_cells(needed, keys, indicator_cells(), dataset, rows_per_file=rows_per_file)
 
 
 def stream_national_statuses(

@@ -8,16 +8,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from taxaledger.folders import Folder
-from taxaledger.operators.joins import lookup
 from taxaledger.sinks.dataset import Dataset
 
 _BATCH = "_batch"
-_BUCKET = "bucket"
 _DELETED = "_deleted"
-_KEY = "_wanted"
 _SNAPSHOT = "-snapshot"
 
 
@@ -36,32 +31,6 @@ class AppendTable:
         return _read_parts(self.dataset, self.dataset.names())
 
 
-class TaxonLog:
-    """A table to which each batch adds rows, filed in buckets by `cd_ref`.
-
-    Looking up some taxa reads only the folders of their buckets, and nothing is ever rewritten.
-    """
-
-    def __init__(self, dataset: Dataset, buckets: int = 32):
-        self.dataset = dataset
-        self.bucket = F.pmod(F.xxhash64("cd_ref"), buckets)
-
-    def write(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store the rows of a batch and return them as stored."""
-        filed = rows.withColumn(_BUCKET, self.bucket).hint("rebalance", _BUCKET)
-        return self.dataset.replace(_part(batch), filed, [_BUCKET]).drop(_BUCKET)
-
-    def read(self, schema: StructType, among: DataFrame) -> DataFrame:
-        """The rows that agree with a row of `among` in its columns, which include `cd_ref`."""
-        buckets = {f"{_BUCKET}={row[0]}" for row in among.select(self.bucket).distinct().collect()}
-        parts = (Folder(self.dataset.spark, self.dataset.path(n)) for n in self.dataset.names())
-        paths = [(part / name).path for part in parts for name in part.names() if name in buckets]
-        rows = self.dataset.spark.read.schema(schema).parquet(*paths)
-        key = F.struct(*among.columns).alias(_KEY)
-        wanted = among.select(key).distinct()
-        return lookup(rows.select("*", key), wanted, _KEY, "left_semi").drop(_KEY)
-
-
 class UpsertTable:
     """A table in which each batch replaces or deletes rows by key. Keys may be null.
 
@@ -74,43 +43,25 @@ class UpsertTable:
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
 
-    def write(
-        self,
-        changes: DataFrame,
-        batch: int,
-        delete: Column | None = None,
-        without: Sequence[str] = (),
-    ) -> DataFrame:
-        """Store a batch's changes, one per key; those that satisfy `delete` remove their key.
-
-        `without` names columns that only that condition needs.
-        """
+    def write(self, changes: DataFrame, batch: int, delete: Column | None = None) -> None:
+        """Store a batch's changes, one per key; those that satisfy `delete` remove their key."""
         marks = {_BATCH: F.lit(batch), _DELETED: F.lit(False) if delete is None else delete}
-        stored = self.dataset.replace(_part(batch), changes.withColumns(marks).drop(*without))
+        self.dataset.replace(_part(batch), changes.withColumns(marks))
         if (batch + 1) % self.snapshot_every == 0:
             self.dataset.replace(_part(batch) + _SNAPSHOT, self._latest())
-        return stored.drop(*marks)
-
-    def read(self, among: DataFrame | None = None, before: int | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of `among` in its key columns.
 
-        `before` leaves out that batch and later ones, so a batch never sees its own first attempt.
-        """
-        return self._latest(among, before).drop(_BATCH, _DELETED)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._latest().drop(_BATCH, _DELETED)
 
-    def _latest(self, among: DataFrame | None = None, before: int | None = None) -> DataFrame:
+    def _latest(self) -> DataFrame:
         parts = []
         for name in reversed(self.dataset.folder.names()):
-            if (before is None or name < _part(before)) and self.dataset.has(name):
+            if self.dataset.has(name):
                 parts.append(name)
                 if name.endswith(_SNAPSHOT):
                     break
         changes = _read_parts(self.dataset, parts)
-        if among is not None:
-            wanted = among.distinct()
-            agree = [changes[name].eqNullSafe(wanted[name]) for name in among.columns]
-            # This one shuffle serves the window below and a caller that groups by these columns.
-            changes = changes.join(wanted, agree, "left_semi").repartition(*among.columns)
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH)))
         current = (F.col("_age") == 1) & ~F.col(_DELETED)
         return changes.withColumn("_age", age).where(current).drop("_age")

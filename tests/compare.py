@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
@@ -32,6 +33,12 @@ def export_text(path: str) -> str:
     return b"".join(part.read_bytes() for part in sorted(Path(path).glob("[!._]*"))).decode()
 
 
+def read_current(table: Path) -> pa.Table:
+    """A published table as a reader without the library finds it, through its pointer."""
+    paths = (table / "CURRENT").read_text().splitlines()
+    return pa.concat_tables((pq.read_table(table / p) for p in paths), promote_options="default")
+
+
 def assert_rows(actual: pa.Table | DataFrame, expected: Iterable[tuple]) -> None:
     """Assert that a table holds exactly the expected rows, in any order."""
     found, wanted = Counter(tuples(actual)), Counter(expected)

@@ -1,6 +1,8 @@
 """Streaming jobs end with the batch result, whatever the arrival order and despite a stop."""
 
+import os
 import shutil
+from datetime import UTC, datetime
 from random import Random
 
 import pyarrow.parquet as pq
@@ -9,13 +11,16 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from taxaledger.sinks.dataset import Dataset
-from taxaledger.sources.tables import read_table
+from taxaledger.sinks.manifest import Manifest
+from taxaledger.sources.schemas import SCHEMAS
+from taxaledger.sources.tables import read_table, read_tables
 from taxaledger.specs import spec_sql
 from taxaledger.streaming import notices, publication, register
 from taxaledger.streaming.feeds import read_feed
-from taxaledger.streaming.tables import AppendTable, TaxonLog, UpsertTable
-from tests.compare import assert_rows, run_sql, tuples
-from tests.tables import frame
+from taxaledger.streaming.tables import AppendTable, UpsertTable
+from taxaledger.vocabulary import PLANTS, REGIONAL_RED_LIST
+from tests.compare import assert_rows, read_current, run_sql, tuples
+from tests.tables import arrow_table, frame, write_tables
 
 # Each job with the table that it streams and the tables that stay fixed.
 STREAMS = {
@@ -56,7 +61,7 @@ def test_resuming_after_a_stop(spark, odd_dir, tmp_path, monkeypatch, name):
 
     def stop_in_second_batch(dataset, part, write):
         path = write_version(dataset, part, write)
-        if part.endswith("1"):
+        if part.endswith("1") or path.endswith("Region/v000003"):
             raise RuntimeError("stopped after writing, before the batch was committed")
         return path
 
@@ -98,14 +103,65 @@ def test_each_run_takes_in_the_files_that_the_archive_has_gained(spark, odd_dir,
         register.stream_national_statuses(spark, odd_dir, output)
 
 
-def test_a_few_taxa_are_read_from_their_buckets_alone(spark, tmp_path):
-    log = TaxonLog(Dataset(spark, str(tmp_path)))
-    rows = frame(spark, "cd_ref bigint", [(taxon,) for taxon in [None, *range(500)]])
-    for batch in (0, 1, 1):
-        log.write(rows, batch)
-    found = log.read(rows.schema, among=frame(spark, "cd_ref bigint", [(7,), (7,), (None,)]))
-    assert_rows(found, [(7,), (None,)] * 2)
-    assert len(found.inputFiles()) <= 4
+def notice(update_id, taxon, code):
+    """A notice that sets a plant's red-list code in one region, or withdraws it."""
+    issued = datetime(2025, 1, update_id, tzinfo=UTC)
+    return red_listed(taxon, code) | {
+        "update_id": update_id,
+        "change_kind": "set" if code else "withdraw",
+        "issued_at": issued,
+        "received_at": issued,
+    }
+
+
+def red_listed(taxon, code):
+    status = {"lb_type_statut": REGIONAL_RED_LIST, "lb_adm_tr": "Est", "code_statut": code}
+    return {"ord": taxon, "cd_ref": taxon, "regne": PLANTS, **status}
+
+
+def test_every_batch_is_published_and_rewrites_only_its_own_files(spark, tmp_path, monkeypatch):
+    tables = {
+        "dep": [{"ord": 1, "anc_reg": "Est"}],
+        "taxref": [{"cd_nom": taxon, "regne": PLANTS} for taxon in range(999)],
+        "bdc": [red_listed(taxon, "LC") for taxon in range(300)],
+    }
+    data_dir, feed = write_tables(tmp_path / "release", **tables), tmp_path / "feed"
+    dataset, published = Dataset(spark, str(tmp_path / "flora")), tmp_path / "flora" / "Region"
+    feed.mkdir()
+
+    def run(*arrived):
+        for row in arrived:
+            rows = arrow_table(SCHEMAS["status_updates"], [row])
+            pq.write_table(rows, feed / f"{row['update_id']}.parquet")
+            os.utime(feed / f"{row['update_id']}.parquet", (row["update_id"],) * 2)
+        stream = read_feed(spark, str(feed), "status_updates", files_per_batch=1)
+        release = read_tables(spark, data_dir, "bdc", "taxref", "dep")
+        publication.maintain_flora_regions(stream, *release, dataset, rows_per_file=30)
+
+    def codes():
+        return dict(tuples(read_current(published).select(["cd_ref", "lrr"])))
+
+    save = Manifest.save
+
+    def stop_in_third_batch(manifest, version):
+        if manifest.number == 4 and "Region" in version.path:
+            raise RuntimeError("stopped with the statuses amended and the table not yet")
+        save(manifest, version)
+
+    with monkeypatch.context() as stopping, pytest.raises(StreamingQueryException, match="stopped"):
+        stopping.setattr(Manifest, "save", stop_in_third_batch)
+        run(notice(1, 7, "EN"), notice(2, 150, None), notice(3, 500, "CR"))
+    expected = {taxon: "LC" for taxon in range(300) if taxon != 150} | {7: "EN"}
+    assert codes() == expected
+    run()
+    assert codes() == expected | {500: "CR"}
+    for table in (published, tmp_path / "flora" / "live" / "statuses"):
+        first, *later = (len(list(v.glob("*.parquet"))) for v in sorted(table.glob("v*")))
+        assert first >= 10 and set(later) == {1}
+
+    write_tables(tmp_path / "release", **tables | {"bdc": [red_listed(1, "VU")]})
+    with pytest.raises(ValueError, match="another release"):
+        run()
 
 
 def test_a_batch_written_twice_counts_once(spark, tmp_path):
@@ -126,6 +182,4 @@ def test_upserts_and_deletes_survive_snapshots(spark, tmp_path):
         table.write(frame(spark, "key bigint, code string", rows), number, F.col("code").isNull())
 
     assert_rows(table.read(), [(1, "c"), (3, "a"), (None, "c")])
-    assert_rows(table.read(among=frame(spark, "key bigint", [(None,), (2,)])), [(None, "c")])
-    assert_rows(table.read(before=1), batches[0])
     assert not any("batch-000000000" in path for path in table.read().inputFiles())
