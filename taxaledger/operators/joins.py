@@ -89,7 +89,7 @@ def lookup(
         counts = dimension.select(key_hash.alias("value"), F.col(frequency).alias("count"))
     else:
         counts = (counted_in or facts).groupBy(key_hash.alias("value")).count()
-    hot_hashes = _most_frequent(counts)
+    hot_hashes = most_frequent(counts)
     if not frequency and looks_small(facts):
         needed = F.broadcast(counts.select(F.col("value").alias(_KEY)))
         dimension = dimension.join(needed, key_hash == F.col(_KEY), "left_semi")
@@ -106,6 +106,12 @@ def lookup(
     return shuffle_join(*salted, [*keys, _SALT], how).drop(_SALT)
 
 
+def most_frequent(counts: DataFrame) -> list[int]:
+    """Each `value` whose `count` would overload a task."""
+    frequent = counts.where(F.col("count") >= HOT_KEY_ROWS).orderBy(F.desc("count"))
+    return [row.value for row in frequent.take(HOT_KEYS)]
+
+
 def full_join(
     left: DataFrame,
     right: DataFrame,
@@ -187,11 +193,6 @@ def _deal(rows: DataFrame, keys: Sequence[str], slice_name: str) -> DataFrame:
     )
 
 
-def _most_frequent(counts: DataFrame) -> list[int]:
-    frequent = counts.where(F.col("count") >= HOT_KEY_ROWS).orderBy(F.desc("count"))
-    return [row.value for row in frequent.take(HOT_KEYS)]
-
-
 def _broadcast_threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 

@@ -55,11 +55,15 @@ def parse_bird_lists(delivery: Delivery) -> DataFrame:
 
 def parse_patches(delivery: Delivery, kinds: Sequence[str] = _PATCH_KINDS) -> DataFrame:
     """The regional patches as one table. They come from spreadsheets, so ids may read '1e+05'."""
+    return parse_cited_patches(delivery, kinds).drop("cited_id")
+
+
+def parse_cited_patches(delivery: Delivery, kinds: Sequence[str]) -> DataFrame:
+    """As `parse_patches`, with the `cited_id` as text, the way the file has it."""
     values = (*YEARLY_COLUMNS, *SEASONAL_COLUMNS)
     patches = {kind: delivery.records(kind, ("cd_nom", *values)) for kind in kinds}
-    return stack_tagged(patches, "patch").select(
-        "file_name", "line_no", "patch", whole_number("cd_nom").alias("cd_nom"), *values
-    )
+    ids = whole_number("cd_nom").alias("cd_nom"), F.col("cd_nom").alias("cited_id")
+    return stack_tagged(patches, "patch").select("file_name", "line_no", "patch", *ids, *values)
 
 
 @dataclass(frozen=True)

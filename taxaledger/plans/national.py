@@ -4,6 +4,8 @@ Every status has two columns: `x` lists its codes and `x_det` its remarks, in so
 text has no bound, so cells are never broadcast. They already lie by taxon; only the taxa move.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,9 @@ from taxaledger.operators.cells import Cell, collapse, status_cells
 from taxaledger.operators.frames import blanks_to_null
 from taxaledger.operators.joins import shuffle_join
 from taxaledger.plans.checklists import FAUNA, FLORA, Checklist
+from taxaledger.sinks.bucketed import per_taxon
 from taxaledger.sinks.dataset import Dataset
-from taxaledger.sources.tables import read_tables
+from taxaledger.sources.tables import read_table
 from taxaledger.vocabulary import (
     ANIMALS,
     BIRDS,
@@ -48,12 +51,17 @@ def national_statuses(checklist: Checklist) -> dict[str, Column]:
     return statuses
 
 
-def national_cells(bdc: DataFrame, checklist: Checklist) -> DataFrame:
-    """One row per taxon with the cells that the register gives it on a list."""
+def list_cells(checklist: Checklist) -> list[Cell]:
+    """The cells that the register fills on a list."""
     cells = []
     for name, rows in national_statuses(checklist).items():
         cells += status_cells(name, rows, distinct_codes=name in DIRECTIVE_COLUMNS)
-    return collapse(bdc.where(checklist.takes_status()), ["cd_ref"], cells)
+    return cells
+
+
+def national_cells(bdc: DataFrame, checklist: Checklist) -> DataFrame:
+    """One row per taxon with the cells that the register gives it on a list."""
+    return collapse(bdc.where(checklist.takes_status()), ["cd_ref"], list_cells(checklist))
 
 
 def whole_taxon_assessments(lrn_birds: DataFrame) -> DataFrame:
@@ -96,7 +104,8 @@ def fauna_national_list(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the national list of animals as table and CSV `Liste` of the fauna dataset."""
-    animals = build_fauna_list(*read_tables(spark, data_dir, "taxref", "bdc", "lrn_birds"))
+    build = partial(build_fauna_list, lrn_birds=read_table(spark, data_dir, "lrn_birds"))
+    animals = per_taxon(build, spark, data_dir, FAUNA.kingdom, "taxref", "bdc")
     return Dataset(spark, output_dir).publish(LIST_LAYER, animals, FAUNA.order())
 
 
@@ -104,5 +113,5 @@ def flora_national_list(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the national list of plants as table and CSV `Liste` of the flora dataset."""
-    plants = build_flora_list(*read_tables(spark, data_dir, "taxref", "bdc"))
+    plants = per_taxon(build_flora_list, spark, data_dir, FLORA.kingdom, "taxref", "bdc")
     return Dataset(spark, output_dir).publish(LIST_LAYER, plants, FLORA.order())

@@ -136,7 +136,8 @@ def route_patches(
 
 def _with_cited_id(rows: DataFrame, schema: Mapping[str, str], source: str) -> DataFrame:
     id_type = stored_types(rows).get("cd_nom")
-    rows = rows.withColumn("cited_id", F.expr("cd_nom" if id_type else "NULL").cast("string"))
+    if "cited_id" not in rows.columns:
+        rows = rows.withColumn("cited_id", F.expr("cd_nom" if id_type else "NULL").cast("string"))
     if id_type == "string":
         rows = rows.withColumn("cd_nom", whole_number("cd_nom"))
     return conform(rows, {**schema, "cited_id": "string"}, source)

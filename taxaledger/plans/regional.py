@@ -4,6 +4,7 @@ They start from the register and are not limited to the taxa of the national lis
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ from taxaledger.plans.patches import (
     route_patches,
     serving_patch,
 )
+from taxaledger.sinks.bucketed import per_taxon
 from taxaledger.sinks.dataset import Dataset
 from taxaledger.sources.schemas import SEASONAL_COLUMNS, YEARLY_COLUMNS
 from taxaledger.sources.tables import read_table, read_tables
@@ -77,15 +79,16 @@ def department_cells() -> list[Cell]:
     return [codes("codes", protection, " , "), remarks("remarks", protection)]
 
 
-def department_labels(statuses: DataFrame, dep: DataFrame) -> DataFrame:
-    """One row per region, department and protected taxon, with the `label` 'department : codes'.
-
-    A status counts once for each lookup row of its department.
-    """
+def department_rows(statuses: DataFrame, dep: DataFrame) -> DataFrame:
+    """Each departmental protection in its regions, once for each lookup row of its department."""
     spread = spread_over_regions(statuses, dep, DEPARTMENTAL_PROTECTION)
-    counted = repeat_rows(spread, F.col("department_rows"))
+    return repeat_rows(spread, F.col("department_rows"))
+
+
+def department_labels(statuses: DataFrame, dep: DataFrame) -> DataFrame:
+    """One row per region, department and protected taxon, with the `label` 'department : codes'."""
     keys = [*REGION_KEY, "lb_adm_tr", "name_rank"]
-    departments = collapse(counted, keys, department_cells(), count_as="status_rows")
+    departments = collapse(department_rows(statuses, dep), keys, department_cells(), "status_rows")
     return departments.withColumn("label", labelled("lb_adm_tr", "codes"))
 
 
@@ -104,6 +107,16 @@ def department_statuses(statuses: DataFrame, dep: DataFrame, as_written: bool =
     )
 
 
+def flora_cells() -> list[Cell]:
+    """The cells of the flora `Region`."""
+    return [
+        *status_cells("pr", is_type(REGIONAL_PROTECTION)),
+        *status_cells("lrr", is_type(REGIONAL_RED_LIST)),
+        *status_cells("pd", is_type(DEPARTMENTAL_PROTECTION)),
+        *indicator_cells(),
+    ]
+
+
 def build_flora_regions(bdc: DataFrame, dep: DataFrame, as_written: bool = False) -> DataFrame:
     """Plant statuses per region, including the protection given by its departments.
 
@@ -113,38 +126,44 @@ def build_flora_regions(bdc: DataFrame, dep: DataFrame, as_written: bool = False
     plants = bdc.where(F.col("regne") == PLANTS)
     regional = spread_over_regions(plants, dep, *REGIONAL_TYPES)
     statuses = stack([regional, department_statuses(plants, dep, as_written)])
-    cells = [
-        *status_cells("pr", is_type(REGIONAL_PROTECTION)),
-        *status_cells("lrr", is_type(REGIONAL_RED_LIST)),
-        *status_cells("pd", is_type(DEPARTMENTAL_PROTECTION)),
-        *indicator_cells(),
-    ]
-    return blanks_to_null(collapse(statuses, REGION_KEY, cells))
+    return blanks_to_null(collapse(statuses, REGION_KEY, flora_cells()))
 
 
-def fauna_register_cells(
-    bdc: DataFrame, dep: DataFrame, routes: Sequence[Route], as_written: bool = False
+def fauna_rows(
+    bdc: DataFrame, dep: DataFrame, routes: Sequence[Route] = (), as_written: bool = False
 ) -> DataFrame:
-    """What the register gives each region and animal, and whether the region is `patched`."""
+    """The animals' statuses in each of their regions, marked with the red list that they fill."""
     animals = spread_over_regions(bdc.where(F.col("regne") == ANIMALS), dep, *REGIONAL_TYPES)
     shown = serving_patch(routes, Scope.BIRDS).isNotNull() if as_written else F.lit(True)
-    animals = animals.withColumns(
+    return animals.withColumns(
         {
+            "shown": shown,
             "yearly": register_red_list(routes, Scope.LAND_VERTEBRATES) & shown,
             "breeding": register_red_list(routes, Scope.BIRDS) & shown,
             "patched": holds(any_of(route.reaches() for route in routes)),
         }
     )
-    cells = [
+
+
+def fauna_cells() -> list[Cell]:
+    """The cells that `fauna_rows` fill."""
+    return [
         codes("pr", is_type(REGIONAL_PROTECTION)),
         remarks("pr_det", is_type(REGIONAL_PROTECTION), " , "),
         *status_cells("lrr", F.col("yearly")),
         *status_cells("lrr_n", F.col("breeding")),
         *indicator_cells(),
     ]
+
+
+def fauna_register_cells(
+    bdc: DataFrame, dep: DataFrame, routes: Sequence[Route], as_written: bool = False
+) -> DataFrame:
+    """What the register gives each region and animal, and whether the region is `patched`."""
+    animals, cells = fauna_rows(bdc, dep, routes, as_written), fauna_cells()
     if as_written:
         # This cell is never published; it only gives such taxa their row.
-        cells.append(flag("hidden_red_list", is_type(REGIONAL_RED_LIST) & ~shown))
+        cells.append(flag("hidden_red_list", is_type(REGIONAL_RED_LIST) & ~F.col("shown")))
     table = collapse(animals, [*REGION_KEY, "patched"], cells)
 
     only_in_patches = [name for name in _RED_LIST_COLUMNS if name not in table.columns]
@@ -152,6 +171,29 @@ def fauna_register_cells(
     return table.select(*REGION_KEY, *FAUNA_STATUSES, "patched")
 
 
+def read_fauna_cells(
+    data_dir: str, dep: DataFrame, routes: Sequence[Route], as_written: bool = False
+) -> DataFrame:
+    """The `fauna_register_cells` of a folder's register, in its layout by taxon if it has one."""
+    build = partial(fauna_register_cells, dep=dep, routes=routes, as_written=as_written)
+    return per_taxon(build, dep.sparkSession, data_dir, ANIMALS, "bdc")
+
+
+def set_unresolved_aside(cited: DataFrame, taxref: DataFrame, dataset: Dataset) -> DataFrame:
+    """The patch rows that lead to a taxon. The others go to `patch_quarantine` with the reason."""
+    names = taxref.selectExpr("cd_nom", "cd_ref", "true AS known")
+    reason = first_failure(
+        {
+            "unusable_id": F.col("cd_nom").isNotNull(),
+            "unknown_name": F.col("known"),
+            "no_accepted_name": F.col("cd_ref").isNotNull(),
+        }
+    )
+    patches = materialize(lookup(cited, names, "cd_nom").withColumn("reason", reason), "cited")
+    dataset.replace("patch_quarantine", patches.dropna(subset="reason").drop(*names.columns))
+    return patches.where("reason IS NULL")
+
+
 def routed_patches(patches: DataFrame, dep: DataFrame, routes: Sequence[Route]) -> list[DataFrame]:
     """For each scope of the routes, its columns of the resolved patch rows that each region takes.
 
@@ -179,7 +221,13 @@ def build_fauna_regions(
     `as_written` matches earlier publications, in which regions without a bird patch kept a row
     for every red-listed taxon but showed none of its red-list columns.
     """
-    table = fauna_register_cells(bdc, dep, routes, as_written)
+    return add_patches(fauna_register_cells(bdc, dep, routes, as_written), dep, patches, routes)
+
+
+def add_patches(
+    table: DataFrame, dep: DataFrame, patches: DataFrame | None, routes: Sequence[Route]
+) -> DataFrame:
+    """Give the register's cells a row for every combination with the patch rows of their key."""
     if routes:
         patched = combine(table.where("patched"), routed_patches(patches, dep, routes), REGION_KEY)
         table = table.where("NOT patched").unionByName(patched)
@@ -190,7 +238,13 @@ def merge_fauna_regions(
     bdc: DataFrame, dep: DataFrame, patches: DataFrame, routes: Sequence[Route]
 ) -> DataFrame:
     """As `build_fauna_regions`, but with a taxon's distinct values joined into one row."""
-    table = fauna_register_cells(bdc, dep, routes)
+    return merge_patches(fauna_register_cells(bdc, dep, routes), dep, patches, routes)
+
+
+def merge_patches(
+    table: DataFrame, dep: DataFrame, patches: DataFrame, routes: Sequence[Route]
+) -> DataFrame:
+    """Join the register's cells with the distinct values of the patch rows of their key."""
     rows = blanks_to_null(stack([table.where("patched"), *routed_patches(patches, dep, routes)]))
     lists = sorted_lists(rows, REGION_KEY, {name: name for name in FAUNA_STATUSES})
     merged = lists.withColumns({name: F.array_join(name, ", ") for name in FAUNA_STATUSES})
@@ -219,20 +273,10 @@ def fauna_regional_merged_patches(
 
     Patch rows that lead to no taxon go to the table `patch_quarantine` with the reason.
     """
-    taxref, bdc, dep = read_tables(spark, data_dir, "taxref", "bdc", "dep")
-    names = taxref.selectExpr("cd_nom", "cd_ref", "true AS known")
-    reason = first_failure(
-        {
-            "unusable_id": F.col("cd_nom").isNotNull(),
-            "unknown_name": F.col("known"),
-            "no_accepted_name": F.col("cd_ref").isNotNull(),
-        }
-    )
-    cited = lookup(read_cited_patches(spark, data_dir, routes), names, "cd_nom")
-    patches = materialize(cited.withColumn("reason", reason), "cited")
+    taxref, dep = read_tables(spark, data_dir, "taxref", "dep")
     dataset = Dataset(spark, output_dir)
-    dataset.replace("patch_quarantine", patches.dropna(subset="reason").drop(*names.columns))
-    table = merge_fauna_regions(bdc, dep, patches.where("reason IS NULL"), routes)
+    patches = set_unresolved_aside(read_cited_patches(spark, data_dir, routes), taxref, dataset)
+    table = merge_patches(read_fauna_cells(data_dir, dep, routes), dep, patches, routes)
     return dataset.publish(REGION_LAYER, table, region_order())
 
 
@@ -252,7 +296,8 @@ def flora_regional_statuses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_written: bool = False
 ) -> DataFrame:
     """Publish plant statuses per former region as table and CSV `Region` of the flora dataset."""
-    table = build_flora_regions(*read_tables(spark, data_dir, "bdc", "dep"), as_written)
+    build = partial(build_flora_regions, dep=read_table(spark, data_dir, "dep"))
+    table = per_taxon(partial(build, as_written=as_written), spark, data_dir, PLANTS, "bdc")
     return Dataset(spark, output_dir).publish(REGION_LAYER, table, region_order())
 
 
@@ -264,9 +309,8 @@ def flora_regional_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fauna_regions(
     spark: SparkSession, data_dir: str, routes: Sequence[Route], as_written: bool
 ) -> DataFrame:
-    bdc, dep = read_tables(spark, data_dir, "bdc", "dep")
-    patches = None
+    dep, patches = read_table(spark, data_dir, "dep"), None
     if routes:
         cited = read_patches(spark, data_dir, routes)
         patches = resolve_names(cited, read_table(spark, data_dir, "taxref"))
-    return build_fauna_regions(bdc, dep, patches, routes, as_written)
+    return add_patches(read_fauna_cells(data_dir, dep, routes, as_written), dep, patches, routes)

@@ -5,7 +5,6 @@ This shows what providers have added or changed, and makes columns usable that n
 
 import re
 from collections import defaultdict
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
