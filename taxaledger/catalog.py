@@ -10,6 +10,7 @@ Job = Callable[..., DataFrame]
 
 JOB_MODULES = (
     "plans.release",
+    "plans.curated_release",
     "plans.ingest",
     "plans.raw_files",
     "plans.typed_delivery",
@@ -17,6 +18,8 @@ JOB_MODULES = (
     "plans.national",
     "plans.regional",
     "plans.whole_release",
+    "plans.republication",
+    "plans.long_cells",
     "plans.field_lists",
     "plans.exports",
     "plans.reconciliation",
