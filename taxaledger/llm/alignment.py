@@ -11,7 +11,7 @@ import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache, cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,14 +38,14 @@ from taxaledger.llm.tasks import (
     map_batches,
     sum_in_tasks,
 )
-from taxaledger.llm.tokenizer_pair import TokenizerPair
+from taxaledger.llm.tokenizer_pair import TokenizerPair, Tokens
 from taxaledger.operators.frames import stack
 from taxaledger.workspace import materialize, materialize_and_count
 
 _ALIGNED = "doc_id long, a_ids array<int>, b_ids array<int>, b_starts array<int>, b_stops array<int>"
 _SIZES = ("n_a", "n_b", "n_groups", "n_links")
 _FIGURES = f"doc_id long, {', '.join(f'{name} long' for name in _SIZES)}, groups_sha256 string"
-_BATCH_TOKENS = 1 << 18
+_BATCH_PAIRS = 1 << 20
 # A pair of ids is one number, with B's id in the low bits.
 _ID_BITS = 32
 
@@ -63,32 +63,29 @@ def align_documents(documents: DataFrame, tokenizers: TokenizerPair) -> DataFram
     shared = documents.sparkSession.sparkContext.broadcast(tokenizers)
 
     def align(batch: pa.RecordBatch) -> Columns:
-        a, b = shared.value.encode(batch["text"])
-        text_starts = np.repeat(b.offsets[:-1], np.diff(a.offsets))
-        spans = ((side - text_starts).astype("i4") for side in overlapping_spans(a.ends, b.ends))
-        ids = list_column(a.ids, a.offsets), list_column(b.ids, b.offsets)
-        return [batch["doc_id"], *ids, *(list_column(side, a.offsets) for side in spans)]
+        return [batch["doc_id"], *Alignment.of(batch["text"], shared.value).columns()]
 
     return map_batches(id_and_text(documents), align, _ALIGNED)
 
 
-def summarise(aligned: DataFrame) -> DataFrame:
-    """Reduce each row of `align_documents` to its figures and its distinct links.
+def summarise_alignments(documents: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
+    """As `align_documents`, with each row reduced in its task to figures and distinct links.
 
     The figures are `n_a`, `n_b`, `n_groups`, `n_links` and `groups_sha256`, the digest of the ids
     written as `a1,a2|b1;a3|b2,b3`; that is empty, not a digest, for a text without tokens. `pairs`
     holds each linked pair of ids as one number, and `times` how often the text links it.
     """
+    shared = documents.sparkSession.sparkContext.broadcast(tokenizers)
 
     def describe(batch: pa.RecordBatch) -> Columns:
-        links = _Links.of(batch)
+        links = Alignment.of(batch["text"], shared.value)
         pairs, times, offsets = sorted_counts(links.pairs(), links.link_offsets)
-        bounds = links.a_offsets, links.b_offsets, links.group_offsets, links.link_offsets
+        bounds = links.a.offsets, links.b.offsets, links.group_offsets, links.link_offsets
         distinct = list_column(pairs, offsets), list_column(times.astype(np.int32), offsets)
         return [batch["doc_id"], *map(np.diff, bounds), links.group_digests(), *distinct]
 
     schema = f"{_FIGURES}, pairs array<long>, times array<int>"
-    return map_batches(aligned, describe, schema, "a_ids", _BATCH_TOKENS)
+    return map_batches(id_and_text(documents), describe, schema)
 
 
 def count_links(summaries: DataFrame) -> DataFrame:
@@ -99,7 +96,7 @@ def count_links(summaries: DataFrame) -> DataFrame:
     """
 
     def count(batches: Batches) -> Iterator[Columns]:
-        for batch in bounded(batches, "pairs", 8 * _BATCH_TOKENS):
+        for batch in bounded(batches, "pairs", _BATCH_PAIRS):
             yield batch["pairs"].flatten().value_counts().flatten()
 
     counted = sum_in_tasks(summaries.select("pairs"), count, "pair long").selectExpr(
@@ -113,17 +110,19 @@ def count_links(summaries: DataFrame) -> DataFrame:
     return counts.join(highest, "a_id").selectExpr(*counts.columns, "documents = highest AS is_best")
 
 
-def score_alignments(aligned: DataFrame, pairs_per_pass: int = 2_000_000) -> DataFrame:
-    """Tell how usual the links of each row of `align_documents` are in the whole table.
+def score_alignments(
+    documents: DataFrame, tokenizers: TokenizerPair, pairs_per_pass: int = 2_000_000
+) -> DataFrame:
+    """Align every row, and tell how usual its links are in the whole table.
 
-    Returns the figures of `summarise`, with `n_best`, the number of the row's links that are best
-    in `count_links`, and `count_sum`, the sum of `documents` over its links.
+    Returns the figures of `summarise_alignments`, with `n_best`, the number of the row's links that
+    are best in `count_links`, and `count_sum`, the sum of `documents` over its links.
 
     The two vocabularies bound the number of pairs. About `pairs_per_pass` are broadcast at a time
     and meet the stored links of every row, which changes no result.
     """
-    keyed = summarise(aligned).withColumn("key", F.monotonically_increasing_id())
-    summaries = materialize(keyed, "alignments")
+    aligned = summarise_alignments(documents, tokenizers)
+    summaries = materialize(aligned.withColumn("key", F.monotonically_increasing_id()), "aligned")
     counts, pairs = materialize_and_count(count_links(summaries), "link-dictionary")
     passes = max(1, math.ceil(pairs / pairs_per_pass))
     schema = f"{_FIGURES}, key long, n_best long, count_sum long"
@@ -131,7 +130,7 @@ def score_alignments(aligned: DataFrame, pairs_per_pass: int = 2_000_000) -> Dat
     def score_share(number: int) -> DataFrame:
         share = counts.where(F.pmod(F.hash("a_id", "b_id"), passes) == number).toArrow()
         shared = aligned.sparkSession.sparkContext.broadcast(share.combine_chunks())
-        scores = map_batches(summaries, partial(_score, shared), schema, "pairs", 8 * _BATCH_TOKENS)
+        scores = map_batches(summaries, partial(_score, shared), schema, "pairs", _BATCH_PAIRS)
         stored = materialize(scores, "link-scores")
         shared.destroy()
         return stored
@@ -143,53 +142,61 @@ def score_alignments(aligned: DataFrame, pairs_per_pass: int = 2_000_000) -> Dat
 
 
 @dataclass(frozen=True)
-class _Links:
-    """The alignments of a batch of texts, with tokens numbered on from one text to the next."""
+class Alignment:
+    """The tokens of a batch of texts, and where each of A `starts` and `stops` among those of B."""
 
-    a_ids: np.ndarray
-    a_offsets: np.ndarray
-    b_ids: np.ndarray
-    b_offsets: np.ndarray
+    a: Tokens
+    b: Tokens
     starts: np.ndarray
-    widths: np.ndarray
-    # The tokens of A and of B before each group, followed by their totals.
-    a_cuts: np.ndarray
-    b_cuts: np.ndarray
+    stops: np.ndarray
 
     @classmethod
-    def of(cls, batch: pa.RecordBatch) -> _Links:
-        a_ids, a_offsets = elements_of(batch["a_ids"])
-        b_ids, b_offsets = elements_of(batch["b_ids"])
-        text_starts = np.repeat(b_offsets[:-1], np.diff(a_offsets))
-        starts, stops = (elements_of(batch[n])[0] + text_starts for n in ("b_starts", "b_stops"))
-        closing = np.flatnonzero(stops == np.append(starts, len(b_ids))[1:])
-        cuts = np.append(0, closing + 1), np.append(0, stops[closing])
-        return cls(a_ids, a_offsets, b_ids, b_offsets, starts, stops - starts, *cuts)
+    def of(cls, texts: pa.Array, tokenizers: TokenizerPair) -> Alignment:
+        """Encode and align texts inside a task."""
+        a, b = tokenizers.encode(texts)
+        return cls(a, b, *overlapping_spans(a.ends, b.ends))
+
+    @cached_property
+    def cuts(self) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of tokens of A and of B before each group, followed by their totals."""
+        closing = np.flatnonzero(self.stops == np.append(self.starts, len(self.b.ids))[1:])
+        return np.append(0, closing + 1), np.append(0, self.stops[closing])
 
     @property
     def group_offsets(self) -> np.ndarray:
-        return np.searchsorted(self.a_cuts, self.a_offsets)
+        """The number of groups before each text, followed by their total."""
+        return np.searchsorted(self.cuts[0], self.a.offsets)
 
-    @property
+    @cached_property
     def link_offsets(self) -> np.ndarray:
-        return offsets_of(row_sums(self.widths, self.a_offsets))
+        """The number of links before each text, followed by their total."""
+        return offsets_of(row_sums(self.stops - self.starts, self.a.offsets))
+
+    def columns(self) -> list[pa.ListArray]:
+        """The ids of A and of B, and the starts and stops, counted from each text's beginning."""
+        text_starts = np.repeat(self.b.offsets[:-1], np.diff(self.a.offsets))
+        spans = [(side - text_starts).astype(np.int32) for side in (self.starts, self.stops)]
+        ids = [list_column(side.ids, side.offsets) for side in (self.a, self.b)]
+        return [*ids, *(list_column(side, self.a.offsets) for side in spans)]
 
     def pairs(self) -> np.ndarray:
-        partners = self.b_ids[ranges(self.starts, self.widths)]
-        return _pair(np.repeat(self.a_ids, self.widths), partners)
+        """The two ids of every link, as one number."""
+        widths = self.stops - self.starts
+        return _pair(np.repeat(self.a.ids, widths), self.b.ids[ranges(self.starts, widths)])
 
     def group_digests(self) -> list[str]:
         """Interleave the ids group by group, each with the mark that follows it, and hash them."""
-        sizes = np.column_stack([np.diff(self.a_cuts), np.diff(self.b_cuts)])
+        a_cuts, b_cuts = self.cuts
+        sizes = np.column_stack([np.diff(a_cuts), np.diff(b_cuts)])
         is_a = np.repeat(np.tile([True, False], len(sizes)), sizes.ravel())
-        a_entries, b_entries = 3 * self.a_ids, 3 * self.b_ids
-        a_entries[self.a_cuts[1:] - 1] += 1
-        b_entries[self.b_cuts[1:] - 1] += 2
+        a_entries, b_entries = 3 * self.a.ids, 3 * self.b.ids
+        a_entries[a_cuts[1:] - 1] += 1
+        b_entries[b_cuts[1:] - 1] += 2
         entries = np.empty(len(is_a), np.int32)
         entries[np.flatnonzero(is_a)], entries[np.flatnonzero(~is_a)] = a_entries, b_entries
         id_bits = int(entries.max(initial=0) // 3).bit_length()
         written, offsets = bytes_of(_written_ids(id_bits).take(entries))
-        bounds = offsets[self.a_offsets + self.b_offsets].tolist()
+        bounds = offsets[self.a.offsets + self.b.offsets].tolist()
         return [
             hashlib.sha256(written[start : end - 1]).hexdigest() if start < end else ""
             for start, end in zip(bounds, bounds[1:])

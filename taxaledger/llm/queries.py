@@ -6,7 +6,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxaledger.llm.alignment import align_documents, score_alignments
+from taxaledger.llm.alignment import score_alignments
 from taxaledger.llm.bpe import BpeCodec
 from taxaledger.llm.chat_format import format_conversations
 from taxaledger.llm.collocations import mine_collocations
@@ -122,7 +122,7 @@ def tokenizer_alignment(
     """For every document, how its byte-level and its SentencePiece tokens line up."""
     paths = (tokenizer_path(tokenizer_dir, file) for file in (TOKENIZER_FILE, PIECE_TOKENIZER_FILE))
     documents = read_corpus_table(spark, data_dir, "documents")
-    return score_alignments(align_documents(documents, TokenizerPair.load(*paths)))
+    return score_alignments(documents, TokenizerPair.load(*paths))
 
 
 def collocations(spark: SparkSession, data_dir: str) -> DataFrame:

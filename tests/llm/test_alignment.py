@@ -16,7 +16,12 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from taxaledger.llm import tokenizer_pair
-from taxaledger.llm.alignment import align_documents, count_links, score_alignments, summarise
+from taxaledger.llm.alignment import (
+    align_documents,
+    count_links,
+    score_alignments,
+    summarise_alignments,
+)
 from taxaledger.llm.diagonals import overlapping_spans, run_lengths
 from taxaledger.llm.queries import PIECE_TOKENIZER_FILE, tokenizer_alignment, tokenizer_path
 from taxaledger.llm.tokenizer_pair import TokenizerPair
@@ -124,13 +129,13 @@ def test_a_full_cache_changes_nothing(monkeypatch):
 
 
 def test_spans_and_dictionary_of_a_worked_text(spark):
-    rows = documents(spark, [(1, "the 42"), (2, "the")])
-    aligned = align_documents(rows, TokenizerPair.load(*paths()))
+    rows, pair = documents(spark, [(1, "the 42"), (2, "the")], 1), TokenizerPair.load(*paths())
+    aligned = align_documents(rows, pair)
     a = tuple(map(libraries()[0].token_to_id, ["Ġthe", "Ġ42"]))
     b = tuple(map(libraries()[1].piece_to_id, ["▁the", "▁", "4", "2"]))
     assert_rows(aligned, [(1, a, b, (0, 1), (1, 4)), (2, a[:1], b[:1], (0,), (1,))])
     dictionary = [(a[0], b[0], 2, True), *((a[1], b_id, 1, True) for b_id in b[1:])]
-    assert_rows(count_links(summarise(aligned)), dictionary)
+    assert_rows(count_links(summarise_alignments(rows, pair)), dictionary)
 
 
 @pytest.mark.parametrize("pairs_per_pass", [10**6, 4_000])
@@ -139,14 +144,15 @@ def test_odd_rows_equal_brute_force(spark, as_if_large, pairs_per_pass):
     rows = [(n, "".join(chance.choices(SIGNS, k=12))) for n in range(60)]
     rows += [(60, None), (61, ""), (62, " "), (63, "a▁b"), (64, " ".join(prose(1, 12_000)))]
     rows += [(65, "x" * 20_000), *[(66, "Twice the same.")] * 2, *[(None, "No id, twice.")] * 2]
-    aligned = align_documents(documents(spark, rows), TokenizerPair.load(*paths()))
-    assert_rows(score_alignments(aligned, pairs_per_pass), brute_force(rows))
+    scores = score_alignments(documents(spark, rows), TokenizerPair.load(*paths()), pairs_per_pass)
+    assert_rows(scores, brute_force(rows))
 
 
 def test_tables_without_tokens(spark):
     pair = TokenizerPair.load(*paths())
     for rows in ([], [(1, None)]):
-        scores = score_alignments(align_documents(documents(spark, rows), pair))
+        assert_rows(align_documents(documents(spark, rows), pair), [(n, *[()] * 4) for n, _ in rows])
+        scores = score_alignments(documents(spark, rows), pair)
         assert_rows(scores, [(doc_id, 0, 0, 0, 0, 0, 0, "") for doc_id, _ in rows])
 
 
