@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxaledger.llm.phrase_index import AFTER, ITSELF, PhraseIndex, Pieces
-from taxaledger.llm.tasks import Batches, Columns, bounded, map_batches, sum_in_tasks
+from taxaledger.llm.tasks import Batches, Columns, bounded, frequent_sums, map_batches, sum_in_tasks
 from taxaledger.operators.frames import empty_table, stack, top_per_group
 from taxaledger.operators.joins import lookup
 from taxaledger.workspace import materialize, materialize_and_count
@@ -120,7 +120,8 @@ def _count_around(visited: DataFrame, texts: DataFrame, mining: Mining) -> DataF
     """Count the visited phrases' ends, and each frequent `word` on a `side` of the phrases."""
     ends = visited.select("*", F.explode(F.expr("sequence(1, size(prefixes))")).alias("words"))
     nodes = ends.groupBy("lang", F.expr("substring_index(phrase, ' ', -words)").alias("phrase"))
-    rows = nodes.agg(F.expr("bool_or(words = size(prefixes)) AS is_visited")).toArrow()
+    own_count = F.expr("max(if(words = size(prefixes), element_at(prefixes, -1), 0))")
+    rows = nodes.agg(own_count.alias("occurrences"), (own_count > 0).alias("is_visited")).toArrow()
     index = texts.sparkSession.sparkContext.broadcast(PhraseIndex.build(rows))
 
     def count(batches: Batches) -> Iterator[Columns]:
@@ -132,10 +133,13 @@ def _count_around(visited: DataFrame, texts: DataFrame, mining: Mining) -> DataF
         langs = index.value.langs.take(nodes).dictionary_decode()
         return [langs, index.value.phrases.take(nodes), *counted]
 
-    counts = sum_in_tasks(texts, count, "node int, side tinyint, word string")
-    frequent = counts.where(F.col("count") >= mining.min_count)
+    # Beside the nodes, each occurrence of a visited phrase gives a key on either side at most.
+    keys = len(rows) + 2 * int(rows["occurrences"].to_numpy().sum())
+    counted = "node int, side tinyint, word string"
+    frequent = frequent_sums(texts, count, counted, mining.min_count, keys)
     schema = "lang string, phrase string, side tinyint, word string, count long"
-    stored = materialize(map_batches(frequent, name_nodes, schema, "word"), "phrase-counts")
+    named = map_batches(frequent.hint("rebalance"), name_nodes, schema, "word")
+    stored = materialize(named, "phrase-counts")
     index.destroy()
     return stored
 

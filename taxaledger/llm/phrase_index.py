@@ -38,14 +38,13 @@ class Pieces:
         data = np.frombuffer(data.tobytes().translate(_PLAIN.lower()), np.uint8)
         ends_piece = data == ord(".")
         in_word = ~ends_piece & (data != ord(" "))
-        after_gap = np.append(True, ~in_word)
-        after_gap[offsets] = True
-        letters = np.flatnonzero(in_word)
-        word_offsets = np.flatnonzero(after_gap[letters])
-        starts = letters[word_offsets]
-
-        words = binary_column(data[letters], np.append(word_offsets, len(letters)))
-        encoded = words.view(pa.string()).dictionary_encode()
+        inside_word = np.append(False, in_word) & np.append(in_word, False)
+        inside_word[offsets] = False
+        starts = np.flatnonzero(in_word & ~inside_word[:-1])
+        lengths = np.flatnonzero(in_word & ~inside_word[1:]) + 1 - starts
+
+        letters = pa.array(data).filter(in_word).to_numpy()
+        encoded = binary_column(letters, offsets_of(lengths)).view(pa.string()).dictionary_encode()
         text_offsets, opens = np.searchsorted(starts, offsets), np.zeros(len(starts) + 1, bool)
         opens[text_offsets] = opens[np.searchsorted(starts, np.flatnonzero(ends_piece))] = True
         return cls(encoded.dictionary, encoded.indices.to_numpy(), text_offsets, opens)

@@ -1,6 +1,7 @@
 """Running numpy code inside Spark tasks, on batches of bounded size."""
 
 import io
+import math
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
@@ -17,7 +18,9 @@ from pyspark.sql.types import StructType
 
 import taxaledger
 from taxaledger.folders import Folder
-from taxaledger.llm.arrays import binary_column
+from taxaledger.llm.arrays import binary_column, list_column, offsets_of
+from taxaledger.llm.words import row_hashes
+from taxaledger.session import shuffle_partitions
 from taxaledger.workspace import new_folder
 
 Batches = Iterator[pa.RecordBatch]
@@ -27,6 +30,8 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 BATCH_BYTES = 1 << 20
 # Distinct strings that a task gathers before it hands their counts to the shuffle.
 COUNTED_STRINGS = 1 << 19
+# The most distinct keys that a task totals in memory.
+KEYS_PER_TASK = 1 << 21
 # The size of the pieces in which the arrays of different tasks are combined.
 BLOCK_BYTES = 1 << 16
 
@@ -133,24 +138,48 @@ def sum_in_tasks(
     """
     schema = f"{keys}, count long"
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    names = arrow_schema.names[:-1]
-
-    def summed(pending: list[pa.Table]) -> Iterator[Columns]:
-        groups = pa.concat_tables(pending).group_by(names, use_threads=False)
-        sums = groups.aggregate([("count", "sum")]).select([*names, "count_sum"])
-        return (batch.columns for batch in sums.to_batches())
 
     def work(batches: Batches) -> Iterator[Columns]:
-        pending = []
-        for columns in count(batches):
-            pending.append(pa.table(list(columns), schema=arrow_schema))
-            if sum(map(len, pending)) >= COUNTED_STRINGS:
-                yield from summed(pending)
-                pending = []
-        if pending:
-            yield from summed(pending)
+        return (sums.columns for sums in _partial_sums(count(batches), arrow_schema))
+
+    partial = map_partitions(rows, work, schema)
+    return partial.groupBy(*partial.columns[:-1]).agg(F.sum("count").alias("count"))
+
+
+def frequent_sums(
+    rows: DataFrame,
+    count: Callable[[Batches], Iterable[Columns]],
+    keys: str,
+    min_count: int,
+    max_keys: int,
+) -> DataFrame:
+    """As `sum_in_tasks`, for at most `max_keys` keys of which only few reach `min_count`.
+
+    Each task packs its sums into one row of arrays for every task that totals them, so the many
+    rare keys never become rows. There are enough of those tasks for each to hold its keys.
+    """
+    schema = f"{keys}, count long"
+    fields = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(fields)
+    shares = max(shuffle_partitions(rows.sparkSession), math.ceil(max_keys / KEYS_PER_TASK))
+
+    def deal(batches: Batches) -> Iterator[Columns]:
+        for sums in _partial_sums(count(batches), arrow_schema):
+            lots = (row_hashes(sums.columns[:-1]) % np.uint64(shares)).astype(np.int32)
+            used, sizes = np.unique(lots, return_counts=True)
+            dealt = sums.take(np.argsort(lots, kind="stable"))
+            yield [used, *(list_column(column, offsets_of(sizes)) for column in dealt.columns)]
+
+    def total(batches: Batches) -> Iterator[Columns]:
+        held = []
+        for batch in batches:
+            columns = [column.flatten() for column in batch.columns[1:]]
+            held = [_summed([*held, pa.record_batch(columns, schema=arrow_schema)])]
+        return (sums.filter(pc.greater_equal(sums["count"], min_count)).columns for sums in held)
 
-    return map_partitions(rows, work, schema).groupBy(*names).agg(F.sum("count").alias("count"))
+    arrays = ", ".join(f"{field.name} array<{field.dataType.simpleString()}>" for field in fields)
+    packed = map_partitions(rows, deal, f"share int, {arrays}")
+    return map_partitions(packed.repartitionById(shares, F.col("share")), total, schema)
 
 
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
@@ -240,3 +269,23 @@ def ship_package(spark: SparkSession) -> None:
         for source in sorted(root.rglob("*.py")):
             files.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
     spark.sparkContext.addPyFile(share_file(spark, root.name, ".zip", archive.getvalue()))
+
+
+def _partial_sums(counted: Iterable[Columns], schema: pa.Schema) -> Batches:
+    pending = []
+    for columns in counted:
+        pending.append(pa.record_batch(list(columns), schema=schema))
+        if sum(map(len, pending)) >= COUNTED_STRINGS:
+            yield _summed(pending)
+            pending = []
+    if sum(map(len, pending)):
+        yield _summed(pending)
+
+
+def _summed(counts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Sum the last column by the others, and hand the working memory back to the system."""
+    *keys, count = counts[0].schema.names
+    sums = pa.Table.from_batches(counts).group_by(keys, use_threads=False).aggregate([(count, "sum")])
+    columns = [sums[name].combine_chunks() for name in [*keys, f"{count}_sum"]]
+    pa.default_memory_pool().release_unused()
+    return pa.record_batch(columns, schema=counts[0].schema)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -53,3 +54,15 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     data, offsets = bytes_of(strings)
     places = ranges(np.ones(len(strings), np.int64), np.diff(offsets)).view(np.uint64)
     return scramble(row_sums(scramble(places << np.uint64(8) | data), offsets))
+
+
+def row_hashes(columns: Sequence[pa.Array]) -> np.ndarray:
+    """A 64-bit hash of each row of some columns of strings or integers, without nulls."""
+    hashes = np.zeros(len(columns[0]), np.uint64)
+    for column in columns:
+        if pa.types.is_integer(column.type):
+            hashes = scramble(hashes + column.to_numpy().astype(np.uint64))
+        else:
+            encoded = column.dictionary_encode()
+            hashes = scramble(hashes + hash_strings(encoded.dictionary)[encoded.indices.to_numpy()])
+    return hashes
