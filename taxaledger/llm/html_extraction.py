@@ -1,24 +1,28 @@
 """Extracting the main text of web pages by the consensus of each host.
 
-Pages of one host come from a few templates. Each page votes for the tag-and-class path of its best
-scoring container, Spark counts the votes per host, and every page is then read again through its
+Pages of one host come from a few templates. Each page votes for the tag-and-class paths of its best
+scoring containers, Spark counts the votes per host, and every page is then read again through its
 host's winning paths. A page whose short article is outweighed by a long side box is thus put right
-by the other pages of its site.
+by the other pages of its site, which also show what notices recur inside their articles.
 """
 
 import zlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxaledger.llm.html_page import Page
 from taxaledger.llm.tasks import Columns, map_batches
+from taxaledger.operators.frames import top_per_group
 from taxaledger.operators.joins import lookup
 from taxaledger.workspace import materialize
 
 _ARTICLES = "page_id long, url string, text string, n_chars long, path string, by_consensus boolean"
+_BALLOTS = "host string, content long, paths array<string>, inserts array<long>"
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]+)"
+# An insert must be one in so many of all that its host has shown, so a host has no more than that.
+_INSERT_ODDS = 1_000
 
 
 def extract_main_text(pages: DataFrame, min_votes: int = 2, min_share: float = 0.2) -> DataFrame:
@@ -39,31 +43,34 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, min_share: float = 0
 
 
 def winning_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.2) -> DataFrame:
-    """For each `host`, its number of `pages` and the `paths` that won, by falling votes.
+    """For each `host`: its `pages`, the winning `paths` by falling votes, and what is `recurring`.
 
     A path wins with `min_votes` votes and `min_share` of its host's, so a host has few. Pages that
     yield the same text vote once, which keeps a site's fixed blurb from winning. Ties go to the
-    path that sorts first.
+    path that sorts first. An insert recurs if more than `min_votes` different articles hold it, and
+    `min_share` of all.
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be above 0 and at most 1")
     voters = _with_host(pages).where("host IS NOT NULL").select("host", "html")
-    ballots = map_batches(voters, _vote, "host string, path string, content long", "html")
-    counts = ballots.groupBy("host", "path").agg(
-        F.count_distinct("content").alias("votes"), F.count("*").alias("pages")
-    )
-    counts = materialize(counts, "path-votes")
-    totals = counts.groupBy("host").sum("votes", "pages").toDF("host", "total", "pages")
-    # Spark cuts to the top ranks before the shuffle, so a host with many paths fills no task.
-    rank = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))
-    leading = counts.select("host", "path", "votes", rank.alias("rank"))
-    return (
-        leading.where(F.col("rank") <= int(1 / min_share))
-        .join(totals, "host")
-        .where((F.col("votes") >= min_votes) & (F.col("votes") >= min_share * F.col("total")))
-        .groupBy("host", "pages")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "path"))).path.alias("paths"))
-    )
+    ballots = materialize(map_batches(voters, _vote, _BALLOTS, "html"), "ballots")
+    votes, articles = F.col("votes"), F.count_distinct("content").alias("articles")
+    hosts = materialize(ballots.groupBy("host").agg(F.count("*").alias("pages"), articles), "hosts")
+
+    def elect(column: str, least: int, share: float) -> DataFrame:
+        marks = ballots.select("host", "content", F.explode(column).alias("choice")).distinct()
+        counted = marks.groupBy("host", "choice").agg(F.count("*").alias("votes"))
+        counts = materialize(counted, "votes")
+        totals = counts.groupBy("host").agg(F.sum(votes).alias("total")).join(hosts, "host")
+        leading = top_per_group(counts, ["host"], [votes.desc(), "choice"], int(1 / share))
+        needed = F.greatest(F.lit(least), share * F.col("total"), min_share * F.col("articles"))
+        elected = leading.join(totals, "host").where(votes >= needed).groupBy("host")
+        return elected.agg(F.sort_array(F.collect_list(F.struct("position", "choice"))).choice)
+
+    paths = elect("paths", min_votes, min_share).toDF("host", "paths")
+    recurring = elect("inserts", min_votes + 1, 1 / _INSERT_ODDS).toDF("host", "recurring")
+    agreed = hosts.join(paths, "host", "left").join(recurring, "host", "left")
+    return agreed.where(F.col("pages") >= min_votes).drop("articles")
 
 
 def _with_host(pages: DataFrame) -> DataFrame:
@@ -77,21 +84,22 @@ def _with_host(pages: DataFrame) -> DataFrame:
 
 
 def _vote(batch: pa.RecordBatch) -> Columns:
-    def ballot(html: str) -> tuple[str | None, int | None]:
-        page = Page.parse(html)
-        path = page.best_path()
-        return path, zlib.crc32(page.text(path).encode()) if path else None
+    def ballot(html: str) -> tuple[int, list[str], list[int]]:
+        page = Page(html)
+        paths = page.best_paths()
+        body = page.at(paths)
+        return zlib.crc32(page.text(body).encode()), paths, page.inserts(body)
 
     return [batch["host"], *map(list, zip(*map(ballot, batch["html"].to_pylist())))]
 
 
 def _extract(batch: pa.RecordBatch) -> Columns:
-    def article(html: str, paths: list[str] | None) -> tuple[str, int, str | None, bool]:
-        page = Page.parse(html)
-        agreed = next(filter(page.at, paths or ()), None)
-        path = agreed or page.best_path()
-        text = page.text(path)
-        return text, len(text), path, bool(agreed)
-
-    articles = map(article, batch["html"].to_pylist(), batch["paths"].to_pylist())
+    def article(html: str, paths: list[str] | None, recurring: list[int] | None) -> tuple:
+        page = Page(html)
+        agreed = page.at(paths or ())
+        body = agreed or page.at(page.best_paths())
+        text = page.text(body, set(recurring or ()))
+        return text, len(text), ">".join(body[0].path) if body else None, bool(agreed)
+
+    articles = map(article, *(batch[name].to_pylist() for name in ("html", "paths", "recurring")))
     return [batch["page_id"], batch["url"], *map(list, zip(*articles))]

@@ -1,276 +1,229 @@
-"""Reading one HTML page into blocks of text and the scored containers around them."""
+"""Scoring the containers of one page, and reading the article out of the chosen ones.
+
+Names only lower a container's score, so any container can still win, on its page or by its host's
+vote. Inside the winner, text is dropped on evidence alone: markup that plainly says what it is, a
+hint that the content bears out, the shape of a comment thread, or recurrence across the host.
+"""
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
-from dataclasses import dataclass, field
-from functools import lru_cache
-from html.parser import HTMLParser
-
-_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNREAD = set(
-    "audio button canvas iframe noscript object script select style svg template textarea title "
-    "video".split()
-)
-_CONTAINERS = set("article aside center div footer form header main nav section table td".split())
-_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-_BLOCKS = _CONTAINERS | _HEADINGS | set(
-    "address blockquote caption dd details dialog dl dt fieldset figcaption figure hgroup hr "
-    "legend li menu ol p pre summary tbody tfoot th thead tr ul".split()
-)
-# The open tags that a tag ends, where end tags are optional.
-_ENDED_BY = {
-    "li": {"li"},
-    "dd": {"dd", "dt"},
-    "dt": {"dd", "dt"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"td", "th", "tr"},
-}
-
-# Tags, roles and words in a class or id that mark what surrounds an article, or the article.
-_FURNITURE_TAGS = set("aside dialog footer form header menu nav".split())
-_FURNITURE_ROLES = set(
-    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
-)
-_FURNITURE_WORDS = set(
-    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs "
-    "comment comments consent cookie cookies copyright disqus foot footer gdpr masthead menu modal "
-    "nav navbar navigation newsletter notice pager pagination popup promo related replies reply "
-    "respond share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar "
-    "widget".split()
-)
-_CONTENT_WORDS = set("article articlebody content entry main post story".split())
-# Classes that describe a layout or a topic, such as `has-sidebar` or `tag-cookies`.
-_MODIFIER = re.compile(r"(has|no|with|without|is|tag|category|author)[-_]", re.IGNORECASE)
-_HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# A numeric reference beyond Unicode, which may have more digits than Python converts.
-_HUGE_REFERENCE = re.compile("&#[0-9]{100,}")
+from collections.abc import Collection, Iterator, Sequence
+from functools import cached_property
+from itertools import accumulate
+
+from taxaledger.llm.html_markup import CONTAINERS, HEADINGS, Element, Suspicion, read_markup
 
 # A parent inherits these shares of the weight of its main kind of child container and of its other
 # ones. It thus wins by uniting the sections of an article, but not an article and its neighbours.
 _MAIN_SHARE, _OTHER_SHARE = 0.7, 0.3
-# A list or container of nothing but links is a menu from this many on.
-_MENU_LINKS, _SEPARATORS = 3, "|/,>·•»›-"
-_CONTENT_BONUS, _FURNITURE_PENALTY = 1.5, 0.05
-# A path names the innermost containers only, each in a bounded number of characters.
-_PATH_STEPS, _STEP_CHARACTERS = 6, 64
-
-
-@dataclass(slots=True, eq=False)
-class Element:
-    """An element, with the range of blocks in it and the weight of their text."""
-
-    tag: str
-    path: tuple[str, ...] = ()
-    # How many furniture elements are open here, this one included.
-    furniture: int = 0
-    is_unread: bool = False
-    in_link: bool = False
-    in_article: bool = False
-    bonus: float = 1.0
-    first: int = 0
-    last: int = 0
-    # The weight of the text outside child containers, and of those by their step in a path.
-    own_weight: float = 0.0
-    inherited: dict[str, float] = field(default_factory=dict)
-    has_headline: bool = False
-    # The containers, links and unlinked characters that the page had before this element.
-    containers_before: int = 0
-    links_before: int = 0
-    unlinked_before: int = 0
-    # The place of the innermost open block, which may be this one, among the open elements.
-    block_depth: int = 0
-
-    @property
-    def weight(self) -> float:
-        """The length of the prose in this element, discounted by how deeply it is nested."""
-        main = max(self.inherited.values(), default=0)
-        nested = _MAIN_SHARE * main + _OTHER_SHARE * (sum(self.inherited.values()) - main)
-        return self.own_weight * (_CONTENT_BONUS if self.has_headline else 1) + nested
-
-    @property
-    def score(self) -> float:
-        """How much this looks like the container of the article."""
-        return self.weight * self.bonus * _FURNITURE_PENALTY**self.furniture
-
-
-@dataclass
+_CONTENT_BONUS, _HEADING_WEIGHT = 1.5, 0.1
+_HINT_PENALTY, _FURNITURE_PENALTY = 0.5, 0.05
+# A sibling of the same family continues the article if it has this share of the best one's weight.
+_SIBLING_SHARE = 0.2
+# A headline is sought so many levels above the body. What lies between is a lead if this short.
+_HEADLINE_LEVELS, _LEAD_BLOCKS = 3, 3
+# Posts that outweigh the prose before them more than this are the page's own text.
+_THREAD_RATIO = 10
+# Tags that bear a hint out: what a reader operates, or another site fills.
+_ACTIVE_TAGS = {"button", "iframe", "input", "nav", "script", "textarea"}
+# Their text may recur across a host and still belong to each article.
+_LABEL_TAGS = HEADINGS | {"caption", "dd", "dt", "li", "tbody", "td", "th", "thead", "tr"}
+
+
 class Page:
-    """A page's blocks, each with its furniture depth, and its containers by where they end."""
-
-    blocks: list[tuple[str, int]] = field(default_factory=list)
-    containers: list[Element] = field(default_factory=list)
-
-    @classmethod
-    def parse(cls, html: str) -> Page:
-        """Read any text as HTML, closing open elements much as a browser does."""
-        reader = _Reader(cls())
-        # Only comments may start like this in HTML, but the parser expects a marked section.
-        reader.feed(_HUGE_REFERENCE.sub("&#65533", html.replace("<![", "<!-[")))
-        reader.close()
-        return reader.page
-
-    def best_path(self) -> str | None:
-        """The path of the container with the highest positive score; of equals, the first."""
-        best = max(self.containers, key=lambda container: container.score)
-        return ">".join(best.path) if best.score > 0 else None
-
-    def at(self, path: str | None) -> list[Element]:
-        """The outermost containers on a path, if they are parts of one text; else the best one."""
-        steps, found = tuple((path or "").split(">")), []
-        for container in reversed(self.containers):
-            if container.path == steps and (not found or container.last <= found[-1].first):
-                found.append(container)
-        found.reverse()
-        tag, _, name = steps[-1].partition(".")
-        are_parts = tag == "section" or name and tag != "article"
-        return found if are_parts else sorted(found, key=lambda container: -container.score)[:1]
-
-    def text(self, path: str | None) -> str:
-        """The blocks on a path, without those in furniture further inside."""
-        return "\n\n".join(
-            text
-            for container in self.at(path)
-            for text, furniture in self.blocks[container.first : container.last]
-            if furniture == container.furniture
-        )
-
-
-class _Reader(HTMLParser):
-    def __init__(self, page: Page) -> None:
-        super().__init__()
-        self.page = page
-        self._open = [Element("body", ("body",))]
-        self._open_tags: Counter[str] = Counter()
-        self._pieces: list[str] = []
-        self._linked = self._links = self._unlinked = 0
-
-    def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in _BLOCKS:
-            self._end_block()
-            while self._is_ended_by(tag, depth := self._open[-1].block_depth):
-                self._close_from(depth)
-        if tag == "br":
-            self.handle_data(" ")
-        elif tag not in _VOID and tag not in ("html", "head", "body"):
-            self._open.append(self._element(tag, tuple(a for a in attrs if a[0] != "href")))
-            self._open_tags[tag] += 1
-            self._links += tag == "a"
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCKS:
-            self._end_block()
-        if self._open_tags[tag]:
-            depth = len(self._open) - 1
-            while self._open[depth].tag != tag:
-                depth -= 1
-            self._close_from(depth)
-
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_unread:
-            self._pieces.append(data)
-            if self._open[-1].in_link:
-                self._linked += len(data.strip())
-            else:
-                self._unlinked += len(data.strip().strip(_SEPARATORS))
-
-    def close(self) -> None:
-        super().close()
-        self._close_from(0)
-
-    def _is_ended_by(self, tag: str, depth: int) -> bool:
-        open_tag = self._open[depth].tag
-        return open_tag == "p" or open_tag in _ENDED_BY.get(tag, ())
-
-    def _element(self, tag: str, attrs: tuple) -> Element:
-        parent, is_block = self._open[-1], tag in _BLOCKS
-        step, is_furniture, is_hidden, bonus = _describe(tag, attrs)
-        # Highlighted code has classes such as `comment`.
-        is_furniture &= is_block or not (self._open_tags["pre"] or self._open_tags["code"])
-        parent.has_headline |= tag == "h1"
-        # The headline belongs to the article even where it stands in the article's own header.
-        is_headline = tag in _HEADINGS and parent.tag == "header" and parent.in_article
-        return Element(
-            tag,
-            (*parent.path[1 - _PATH_STEPS :], step) if tag in _CONTAINERS else parent.path,
-            parent.furniture + is_furniture - is_headline,
-            parent.is_unread or is_hidden or is_furniture and not is_block,
-            tag == "a" or parent.in_link and not is_block,
-            tag == "article" or parent.in_article,
-            bonus,
-            first=len(self.page.blocks),
-            containers_before=len(self.page.containers),
-            links_before=self._links,
-            unlinked_before=self._unlinked,
-            block_depth=len(self._open) if is_block else parent.block_depth,
-        )
-
-    def _end_block(self) -> None:
-        if self._pieces:
-            text = " ".join("".join(self._pieces).split())
-            if text:
-                self.page.blocks.append((text, self._open[-1].furniture))
-                self._open[-1].own_weight += max(len(text) - 2 * self._linked, 0)
-            self._pieces, self._linked = [], 0
-
-    def _close_from(self, depth: int) -> None:
-        if self._open[-1].block_depth >= depth:
-            self._end_block()
-        while len(self._open) > depth:
-            element = self._open.pop()
-            self._open_tags[element.tag] -= 1
-            element.last = len(self.page.blocks)
-            if not self._open:
-                self.page.containers.append(element)
-            elif self._is_menu(element):
-                del self.page.blocks[element.first :]
-                del self.page.containers[element.containers_before :]
-            elif element.furniture <= self._open[-1].furniture:
-                self._hand_up(element, self._open[-1])
-
-    def _is_menu(self, element: Element) -> bool:
-        return (
-            self._links - element.links_before >= _MENU_LINKS
-            and self._unlinked == element.unlinked_before
-            and (element.tag in _CONTAINERS or element.tag in ("ul", "ol"))
-        )
-
-    def _hand_up(self, element: Element, parent: Element) -> None:
-        if element.tag in _CONTAINERS:
-            self.page.containers.append(element)
-            weights = {element.path[-1]: element.weight}
-        else:
-            parent.own_weight += element.own_weight
-            weights = element.inherited
-        for step, weight in weights.items():
-            parent.inherited[step] = parent.inherited.get(step, 0) + weight
-
-
-@lru_cache(maxsize=4096)
-def _describe(tag: str, attrs: tuple) -> tuple[str, bool, bool, float]:
-    """An element's step in a path, whether it is furniture or hidden, and its bonus.
-
-    The step is the tag and its first class, or else its id, with all numbers made alike.
-    """
-    values = {name: value or "" for name, value in attrs}
-    # The id of a heading is made from its words and says nothing about its part in the page.
-    names = f"{values.get('class', '')} {'' if tag in _HEADINGS else values.get('id', '')}".split()
-    names = [name for name in names if not _MODIFIER.match(name)]
-    words = {word.lower() for name in names for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}
-    role = values.get("role", "").lower()
-
-    steady = [name for name in names if not re.search(r"\d", name)] or names
-    step = ".".join([tag, *(re.sub(r"\w*\d\w*|>", "#", name) for name in steady[:1])])
-    is_article = tag in ("article", "main") or role in ("article", "main")
-    is_content = not _CONTENT_WORDS.isdisjoint({*words, values.get("itemprop", "").lower()})
-    is_furniture = (
-        tag in _FURNITURE_TAGS
-        or role in _FURNITURE_ROLES
-        or not _FURNITURE_WORDS.isdisjoint(words)
-        or "header" in words and not is_content and tag in _CONTAINERS
-    )
-    is_hidden = "hidden" in values or bool(_HIDDEN.search(values.get("style", "")))
-    bonus = _CONTENT_BONUS ** (2 if tag == "article" else is_article or is_content)
-    return step[:_STEP_CHARACTERS].lower(), is_furniture, is_hidden or tag in _UNREAD, bonus
+    """A page's blocks of text, and the `scores` of its containers in page order."""
+
+    def __init__(self, html: str) -> None:
+        self.blocks, elements = read_markup(html)
+        self._furniture: set[Element] = set()
+        self._weights: dict[Element, float] = {}
+        self._weigh(elements)
+        self.scores: dict[Element, float] = {}
+        penalties: dict[Element | None, float] = {None: 1.0}
+        for element in elements:
+            penalties[element] = penalties[element.parent] * self._penalty(element)
+            if element.tag in CONTAINERS:
+                bonus = _CONTENT_BONUS ** (element.traits.is_content + (element.tag == "article"))
+                self.scores[element] = self._weights[element] * bonus * penalties[element]
+
+    def best_paths(self) -> list[str]:
+        """The path of the first container with the best positive score, then those of its kin."""
+        best = max(self.scores, key=self.scores.get)
+        if not self.scores[best]:
+            return []
+        enough = _SIBLING_SHARE * self._weights[best]
+        chosen = [best, *(kin for kin in self._kin(best) if self._weights[kin] >= enough)]
+        return list(dict.fromkeys(">".join(element.path) for element in chosen))
+
+    def at(self, paths: Sequence[str]) -> list[Element]:
+        """The containers on the first of `paths` that the page has, with their kin on the others.
+
+        Of several on one path, all count if they are parts of one text, and else the best.
+        """
+        for path in paths:
+            steps, found = tuple(path.split(">")), []
+            for container in self.scores:
+                if container.path == steps and (not found or container.first >= found[-1].last):
+                    found.append(container)
+            tag, _, name = steps[-1].partition(".")
+            if found and not (tag == "section" or name and tag != "article"):
+                found = [max(found, key=self.scores.get)]
+            if found:
+                found += [kin for kin in self._kin(found[0]) if ">".join(kin.path) in paths]
+                return sorted(found, key=lambda container: container.first)
+        return []
+
+    def text(self, body: Sequence[Element], recurring: Collection[int] = ()) -> str:
+        """The article in the containers `body`, with its headline and without `recurring` inserts.
+
+        Those stay if they are all the prose that there is.
+        """
+        pieces = [piece for piece in self._inserts(body) if self._fingerprint(piece) in recurring]
+        kept = list(self._walk(body, self._furniture.union(pieces)))
+        if pieces and not any(each.characters and each.tag not in HEADINGS for each in kept):
+            kept = list(self._walk(body, self._furniture))
+        numbers = sorted(number for element in kept for number in _own_blocks(element))
+        return "\n\n".join(self.blocks[number] for number in numbers)
+
+    def inserts(self, body: Sequence[Element]) -> list[int]:
+        """Fingerprints of the texts that are set apart in or above the article, as notices are."""
+        return list(set(map(self._fingerprint, self._inserts(body))))
+
+    def _weigh(self, elements: list[Element]) -> None:
+        """Find the furniture, and each element's weight: its prose, discounted by nesting."""
+        gathered: dict[Element, tuple[int, int, float, Counter[str]]] = {}
+        for element in reversed(elements):
+            characters, linked, nested = element.characters, element.linked, Counter()
+            own = max(characters - 2 * linked, 0) * (_HEADING_WEIGHT ** (element.tag in HEADINGS))
+            for child in element.children:
+                child_characters, child_linked, child_own, child_nested = gathered.pop(child)
+                characters, linked = characters + child_characters, linked + child_linked
+                if _is_thread(child) and own + nested.total() > child_characters / _THREAD_RATIO:
+                    self._furniture.add(child)
+                if child in self._furniture:
+                    continue
+                if child.tag in CONTAINERS:
+                    nested[child.traits.step] += self._weights[child]
+                else:
+                    own += child_own
+                    nested.update(child_nested)
+            gathered[element] = characters, linked, own, nested
+            if _is_furniture(element, is_linked=2 * linked >= characters):
+                self._furniture.add(element)
+            main = max(nested.values(), default=0)
+            bonus = _CONTENT_BONUS ** any(child.tag == "h1" for child in element.children)
+            inherited = _MAIN_SHARE * main + _OTHER_SHARE * (nested.total() - main)
+            self._weights[element] = own * bonus + inherited
+
+    def _penalty(self, element: Element) -> float:
+        """The factor on the scores of an element and of all in it."""
+        suspicion, tags = element.traits.suspicion, element.tags
+        holds_article = "main" in tags or "h1" in tags and element.last - element.first > 1
+        if element not in self._furniture:
+            return _HINT_PENALTY ** bool(suspicion and not holds_article)
+        if suspicion == Suspicion.DECLARED or element.tag == "header":
+            # An article lies in such an element only where its end tag was forgotten.
+            return _FURNITURE_PENALTY * ("article" in tags or "main" in tags)
+        if holds_article:
+            return _HINT_PENALTY
+        if element.tag == "form":
+            return _HINT_PENALTY * (not _interrupts_prose(element))
+        return _FURNITURE_PENALTY * (element.last - element.first > 1 or "article" in tags)
+
+    def _kin(self, container: Element) -> list[Element]:
+        """The other sibling containers whose name begins alike, as `story-top` and `story-rest`."""
+        family = _family(container)
+        return [
+            sibling
+            for sibling in (container.parent.children if family else ())
+            if sibling in self.scores and sibling not in self._furniture
+            if sibling.path != container.path and _family(sibling) == family
+        ]
+
+    def _head(self, body: Sequence[Element]) -> list[Element]:
+        """The headline and lead that stand before a body without a headline of its own."""
+        element = body[0] if body else None
+        for level in range(_HEADLINE_LEVELS):
+            if not element or not element.parent or "h1" in element.tags and not level:
+                break
+            siblings = element.parent.children
+            head = []
+            for sibling in reversed(siblings[: siblings.index(element)]):
+                is_short = sibling.last - sibling.first <= _LEAD_BLOCKS
+                if sibling in self._furniture or not is_short:
+                    continue
+                if "h1" in sibling.tags or sibling.tag in HEADINGS and not level:
+                    return [sibling, *head]
+                head = [sibling, *head] if self._weights[sibling] else head
+            element = None if "article" in (element.tag, element.parent.tag) else element.parent
+        return []
+
+    def _walk(self, body: Sequence[Element], dropped: set[Element]) -> Iterator[Element]:
+        """The elements of an article that lie in nothing `dropped`. The body always counts."""
+        waiting = [*body, *(element for element in self._head(body) if element not in dropped)]
+        while waiting:
+            element = waiting.pop()
+            yield element
+            waiting += [child for child in element.children if child not in dropped]
+
+    def _inserts(self, body: Sequence[Element]) -> Iterator[Element]:
+        """The head, and each container or named block that is unlike all its siblings."""
+        yield from self._head(body)
+        for element in self._walk(body, self._furniture):
+            apart = [c for c in element.children if c.tag in CONTAINERS or c.traits.step != c.tag]
+            steps = Counter(child.traits.step for child in apart) if apart else {}
+            for child in apart:
+                is_single = steps[child.traits.step] == 1 and child.tag not in _LABEL_TAGS
+                if is_single and child.first < child.last:
+                    yield child
+
+    def _fingerprint(self, element: Element) -> int:
+        return (self._hash_sums[element.last] - self._hash_sums[element.first]) % 2**63
+
+    @cached_property
+    def _hash_sums(self) -> list[int]:
+        digests = (hashlib.blake2b(block.encode(), digest_size=8).digest() for block in self.blocks)
+        return list(accumulate(map(int.from_bytes, digests), initial=0))
+
+
+def _is_furniture(element: Element, is_linked: bool) -> bool:
+    """Whether the markup says so plainly, or hints at it and the element is for clicking."""
+    suspicion = element.traits.suspicion
+    if element.tag == "header" and not any(step.startswith("article") for step in element.path):
+        if element.parent.tag == "body" or "nav" in element.tags:
+            return True
+    if suspicion != Suspicion.HINTED or "h1" in element.tags or "main" in element.tags:
+        return suspicion >= Suspicion.NAMED
+    is_brief = element.last - element.first <= _LEAD_BLOCKS
+    return is_linked or is_brief and not _ACTIVE_TAGS.isdisjoint(element.tags)
+
+
+def _is_thread(element: Element) -> bool:
+    """Whether a container that follows prose holds a reply box, or several dated or own posts."""
+    tags = element.tags
+    if not tags or "h1" in tags or "main" in tags or element.traits.is_content:
+        return False
+    posts = [child for child in element.children if child.tag in CONTAINERS or child.tag == "li"]
+    signed = sum("time" in post.tags and post.last - post.first > 1 for post in posts)
+    has_reply_box = "textarea" in tags and len(posts) > 1 and element.tag != "form"
+    return element.tag != "table" and (signed > 1 or has_reply_box or tags.get("article", 0) > 1)
+
+
+def _interrupts_prose(element: Element) -> bool:
+    paragraphs = [child.first for child in element.parent.children if child.tag == "p"]
+    return bool(paragraphs) and paragraphs[0] < element.first and element.last <= paragraphs[-1]
+
+
+def _family(element: Element) -> str:
+    return re.match("[a-z]*", element.traits.step.partition(".")[2])[0]
+
+
+def _own_blocks(element: Element) -> Iterator[int]:
+    start = element.first
+    for child in element.children:
+        yield from range(start, child.first)
+        start = child.last
+    yield from range(start, element.last)

@@ -1,5 +1,7 @@
 """Main-text extraction. All pages and hosts are made up for the test."""
 
+from collections import defaultdict
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -19,8 +21,8 @@ def pages(spark, rows):
 
 
 def own_text(html):
-    page = Page.parse(html)
-    return page.text(page.best_path())
+    page = Page(html)
+    return page.text(page.at(page.best_paths()))
 
 
 def templated(number, story, box=MORE):
@@ -56,6 +58,98 @@ def test_single_page(html, expected):
     assert own_text(html) == expected
 
 
+ONE, TWO = "Otters are back on the upper river.", "Wardens counted nine of them in March."
+BODY = f"<p>{ONE}</p><p>{TWO}</p>"
+
+
+@pytest.mark.parametrize("title", ["", "Otters"])
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        "<article class='post comments-open'>{}{}</article>",
+        "<div class='content-sidebar-wrap'>{}{}</div>",
+        "<form action=/>{}{}<input type=hidden></form>",
+        "<main>{}<div class='elementor-widget'>{}</div></main>",
+        "<main>{}<div class='widget'>{}</div></main>",
+        "<div class=post>{}<div class=entry-content>{}</div></div>",
+        "<div><header>{}</header><div class=row><div class=text>{}</div></div></div>",
+    ],
+)
+def test_no_name_around_an_article_loses_it(wrapper, title):
+    article = wrapper.format(title and f"<h1>{title}</h1>", BODY)
+    html = f"<header><h1>Site</h1></header><div class=ad>Buy boots now</div>{article}<footer>Foot"
+    assert own_text(html) == "\n\n".join(filter(None, [title, ONE, TWO]))
+
+
+def dated(comment):
+    return f"<div><p><time>May 1</time></p><p>{comment}</p></div>"
+
+
+@pytest.mark.parametrize(
+    ("inside", "kept"),
+    [
+        ("<header><h2>Later</h2><p>A lead.</p></header>", ["Later", "A lead."]),
+        ("<section id=related-work><h2>Others</h2><p>Saw few.</section>", ["Others", "Saw few."]),
+        (f"<ul>{'<li><a href=x>Source</a>' * 7}</ul>", ["Source"] * 7),
+        ("<p>Up <span class=market-share>41 percent</span> now.", ["Up 41 percent now."]),
+        ("<p>A <span class=share>fair</span> one.<p><a class=share>Tweet</a>", ["A fair one."]),
+        ("<div class=related-reads><a href=x>More on voles</a></div>", []),
+        ("<div class=cookie-law-info>We count visits. <button>Fine</button></div>", []),
+        (f"<section class=discussion><h2>Talk</h2>{dated('Nice!')}{dated('No.')}</section>", []),
+    ],
+    ids=lambda value: str(value)[:24],
+)
+def test_inside_an_article_text_goes_only_on_evidence(inside, kept):
+    html = f"<article><h1>Otters</h1>{BODY}{inside}</article>"
+    assert own_text(html) == "\n\n".join(["Otters", ONE, TWO, *kept])
+
+
+def test_title_lead_and_a_continuation_beside_the_body():
+    parts = f"<div class=story-top>{STORY}</div><div class=z>Box</div><div class=story-rest>{BODY}"
+    html = f"<div><h1>Otters</h1><p class=lead>A lead.</p>{parts}"
+    assert own_text(html) == "\n\n".join(["Otters", "A lead.", STORY, ONE, TWO])
+
+
+def test_what_recurs_across_a_host_goes_whatever_its_name(spark):
+    alert, talk = "Our shop is closed.", "Be the first to speak."
+
+    def page(story):
+        own = f"<p>{story}<p>{ONE}<section id=notes><h2 class=small>Notes</h2>{story}!</section>"
+        return f"<article><div class=alert>{alert}</div>{own}<section class=discussion><p>{talk}"
+
+    stories = [" ".join(prose(seed, 30)) for seed in range(8)]
+    rows = [(n, "//a.example/", page(story)) for n, story in enumerate(stories)]
+    rows += [(9, "//copies.example/", page("Same"))] * 5
+    expected = [(n, f"{story}\n\n{ONE}\n\nNotes\n\n{story}!") for n, story in enumerate(stories)]
+    expected += [(9, "\n\n".join([alert, "Same", ONE, "Notes", "Same!", talk]))] * 5
+    assert_rows(extract_main_text(pages(spark, rows)).select("page_id", "text"), expected)
+
+
+def test_hosts_with_two_templates_equal_a_plain_vote(spark):
+    """Each page has two unnamed boxes, so its best container is simply the longer one."""
+    layouts = {"two.example": ["ab"] * 6 + ["cd"] * 4 + ["ba", "dc"]}
+    layouts["tie.example"] = ["yx", "xy"] * 2
+    boxes = [
+        (host, {name: " ".join(prose(10 * n + i, 90 - 70 * i)) for i, name in enumerate(names)})
+        for host in layouts
+        for n, names in enumerate(layouts[host])
+    ]
+    votes = defaultdict(lambda: defaultdict(set))
+    for host, texts in boxes:
+        best = max(texts, key=lambda name: len(texts[name]))
+        votes[host][best].add(texts[best])
+
+    rows, expected = [], []
+    for n, (host, texts) in enumerate(boxes):
+        ranked = sorted((-len(voters), name) for name, voters in votes[host].items())
+        winners = [name for count, name in ranked if -count >= max(2, 0.2 * len(layouts[host]))]
+        expected.append((n, next(texts[name] for name in winners if name in texts)))
+        html = "".join(f"<div class={name}>{texts[name]}</div>" for name in sorted(texts))
+        rows.append((n, f"https://{host}/", html))
+    assert sum(len(text.split()) == 20 for _, text in expected) == 4
+    assert_rows(extract_main_text(pages(spark, rows)).select("page_id", "text"), expected)
+
+
 MARKUP = "< > </ <! <![ <? <!-- --> & &# &#x ; = ' x 9 <p> </p> <div </div> <a> </a>".split()
 MARKUP += [" ", "<li>", "<nav>", "<article>", "<header>", "<h1>"]
 
@@ -72,7 +166,7 @@ def test_the_host_corrects_a_page_whose_side_box_outweighs_its_article(spark, as
         (50, "http://a.example:80/other", f"<main>{STORY}</main>"),
         (51, "https://b.example/", templated(1, "Brief.")),
     ]
-    assert_rows(winning_paths(pages(spark, rows)), [("a.example", 37, ("body>div.w>div.k",))])
+    assert_rows(winning_paths(pages(spark, rows)), [("a.example", 37, ("body>div.w>div.k",), None)])
     expected = [(n, story, True) for n, story in enumerate(stories)]
     texts = extract_main_text(pages(spark, rows)).select("page_id", "text", "by_consensus")
     assert_rows(texts, [*expected, (50, STORY, False), (51, MORE, False)])
