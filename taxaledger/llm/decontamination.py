@@ -27,15 +27,14 @@ class Matching:
     """When a document counts as containing a benchmark item.
 
     It does if some stretch of its words can be turned into the item's `text` by inserting, deleting
-    or replacing at most `error_percent` percent of the item's words, rounded down. Case,
-    punctuation and layout are ignored. Items with fewer than `min_words` words, which includes null
-    and empty ones, match nothing, as they occur in clean text by chance.
+    or replacing at most `error_percent` percent of the item's words, rounded down. A short item
+    must thus occur word for word. Case, punctuation and layout are ignored, and in scripts without
+    spaces each character is a word. Only null items and those without a word match nothing.
 
     About `block_bytes` of items are broadcast at a time, which changes no result.
     """
 
     error_percent: int = 20
-    min_words: int = 5
     block_bytes: int = 16 << 20
 
     def __post_init__(self) -> None:
@@ -63,9 +62,9 @@ def flag_contaminated(
     """Give every row its `doc_id`, `contaminated`, the sorted `item_ids` and their `min_distance`.
 
     A clean, null or empty text has no item ids and a null distance. A row with a null id cannot be
-    told from the others, so its `contaminated` is null.
+    told from the others, so its `contaminated` is null. An item with a null id is listed as null.
     """
-    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    item_ids = F.sort_array(F.collect_set(F.struct("item_id"))).item_id.alias("item_ids")
     matches = match_benchmark(documents, benchmark, matching)
     found = matches.groupBy("doc_id").agg(item_ids, F.min("distance").alias("min_distance"))
     is_found = F.col("min_distance").isNotNull()
@@ -100,7 +99,7 @@ def _blocks(benchmark: DataFrame, matching: Matching) -> Iterator[tuple[Broadcas
     for number in reversed(range(count)):
         rows = items.where(F.pmod(F.hash("item_id", "text"), count) == number).distinct().toArrow()
         texts = rows["text"].combine_chunks()
-        index = PieceIndex.build(texts, matching.error_percent, matching.min_words)
+        index = PieceIndex.build(texts, matching.error_percent)
         block = benchmark.sparkSession.sparkContext.broadcast((index, rows["item_id"].to_pylist()))
         yield block, not number
         if number:

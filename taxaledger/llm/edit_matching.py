@@ -2,66 +2,101 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from taxaledger.llm.arrays import offsets_of, owners_of, ranges, window_hashes
+from taxaledger.llm.arrays import offsets_of, ranges, window_hashes
 from taxaledger.llm.words import Words
 
+# Scripts that are written without spaces. Each of their characters counts as a word.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}\p{Tibetan}]"
 # The leading bits of a piece's hash index a table that rules out most positions at a glance.
 _SIEVE_BITS = 22
 _SIEVE_SHIFT = np.uint64(64 - _SIEVE_BITS)
+# A wider piece would be no rarer. Pieces are sought that occur at most so often in all the items.
+_MAX_WIDTH = 6
+_CROWDS = (8, 64, 512, np.inf)
+# Hits, and words of items, that are checked together.
+_AT_ONCE = 1 << 20
+
+
+@dataclass(frozen=True)
+class Stretches:
+    """Stretches of one array of `words`, by their `starts` and `lengths`."""
+
+    words: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+
+    def take(self, rows: np.ndarray) -> Stretches:
+        """The stretches with the given numbers."""
+        return Stretches(self.words, self.starts[rows], self.lengths[rows])
 
 
 def normalised_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words, in lower case and with letters and digits only, and each text's offset.
 
-    Words that have neither letters nor digits are left out.
+    Words end at any Unicode white space. Those without letters or digits are left out.
     """
-    words = Words.split(texts)
-    plain = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pM\pN]+", "")
-    words = replace(words, vocabulary=plain)
+    chunks = Words.split(texts)
+    lowered = pc.utf8_lower(chunks.vocabulary)
+    plain = pc.replace_substring_regex(lowered, r"[^\pL\pM\pN\pZ\x{85}]+", "")
+    parts = pc.utf8_split_whitespace(pc.replace_substring_regex(plain, f"({_UNSPACED})", r" \1 "))
+    words = Words(parts.values, np.arange(len(parts.values)), parts.offsets.to_numpy())
     words = words.select(words.is_spelt())
-    return words.hashes(), words.offsets
+    counts = words.lengths[chunks.ids]
+    hashes = words.hashes()[ranges(words.offsets[chunks.ids], counts)]
+    return hashes, offsets_of(counts)[chunks.offsets]
 
 
-def myers_distance(pattern: Sequence[int], text: Sequence[int]) -> int:
-    """The least edit distance between a non-empty `pattern` and any stretch of `text`.
+def myers_distances(patterns: Stretches, texts: Stretches) -> np.ndarray:
+    """The least edit distance between each non-empty pattern and any stretch of its text.
 
-    This is the bit-parallel algorithm of Myers (1999). Each column of the edit table is held as
-    two bit vectors, its upward and downward steps, in integers as long as the pattern.
+    This is the bit-parallel algorithm of Myers (1999). A column of the edit table is held as two
+    bit vectors, its upward and downward steps. Those of all patterns lie side by side in two long
+    integers, with a bit between them that stops carries, so all pairs advance at once.
     """
-    places: dict[int, int] = {}
-    for index, symbol in enumerate(pattern):
-        places[symbol] = places.get(symbol, 0) | 1 << index
-    full, last = (1 << len(pattern)) - 1, 1 << len(pattern) - 1
-    up, down = full, 0
-    best = distance = len(pattern)
-    for symbol in text:
-        equal = places.get(symbol, 0) | down
-        diagonal = ((equal & up) + up ^ up) | equal
-        rises, falls = down | ~(diagonal | up), diagonal & up
-        distance += bool(rises & last) - bool(falls & last)
-        best = min(best, distance)
+    widths = patterns.lengths + 1
+    symbols = patterns.words.take(ranges(patterns.starts, widths), mode="clip")
+    lasts, is_used = offsets_of(widths)[1:] - 2, np.ones(len(symbols), bool)
+    is_used[lasts + 1] = False
+
+    def packed(bits: np.ndarray) -> int:
+        return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+
+    def last_bits(vector: int) -> np.ndarray:
+        cells = np.frombuffer(vector.to_bytes(len(symbols) // 8 + 1, "little"), np.uint8)
+        return cells[lasts >> 3] >> (lasts & 7) & 1
+
+    full = packed(is_used)
+    up, down, distances, best = full, 0, patterns.lengths.copy(), patterns.lengths.copy()
+    for step in range(texts.lengths.max()):
+        column = np.repeat(texts.words.take(texts.starts + step, mode="clip"), widths)
+        equal = packed(symbols == column) & full | down
+        diagonal = (((equal & up) + up ^ up) | equal) & full
+        rises, falls = down | full & ~(diagonal | up), diagonal & up
+        distances += last_bits(rises) - last_bits(falls)
+        np.minimum(best, distances, out=best, where=step < texts.lengths)
         up = (falls << 1 | ~(diagonal | rises << 1)) & full
-        down = diagonal & rises << 1 & full
+        down = diagonal & rises << 1
     return best
 
 
 @dataclass(frozen=True)
 class PieceIndex:
-    """Test items, each cut into one piece more than its budget of edits.
+    """Test items, each with one piece more than its budget of edits.
 
-    An edit spoils at most one piece, so a passage within the budget holds some piece unchanged.
-    The piece arrays are sorted by `piece_hashes`.
+    Pieces do not overlap and an edit spoils at most one, so a passage within the budget holds some
+    piece unchanged. The piece arrays are sorted by `piece_hashes`.
     """
 
-    words: np.ndarray
-    offsets: np.ndarray
+    items: Stretches
     budgets: np.ndarray
     piece_hashes: np.ndarray
     piece_items: np.ndarray
@@ -70,64 +105,112 @@ class PieceIndex:
     sieve: np.ndarray
 
     @classmethod
-    def build(cls, items: pa.Array, error_percent: int, min_words: int) -> PieceIndex:
-        """Index the items with `min_words` words or more, allowing edits to a share of them."""
-        words, offsets = normalised_words(items)
-        lengths = np.diff(offsets)
-        budgets = lengths * error_percent // 100
-        counts = np.where(lengths >= max(min_words, 1), budgets + 1, 0)
-        owners = owners_of(offsets_of(counts))
-        numbers = ranges(np.zeros_like(counts), counts)
-        starts = numbers * lengths[owners] // counts[owners]
-        widths = (numbers + 1) * lengths[owners] // counts[owners] - starts
-
-        hashes = np.zeros(len(owners), np.uint64)
-        piece_widths = tuple(np.unique(widths).tolist())
-        for width in piece_widths:
-            chosen = widths == width
-            hashes[chosen] = window_hashes(words, width)[(offsets[owners] + starts)[chosen]]
+    def build(cls, texts: pa.Array, error_percent: int) -> PieceIndex:
+        """Index every item that has a word, allowing edits to a share of its words."""
+        words, offsets = normalised_words(texts)
+        items = Stretches(words, offsets[:-1], np.diff(offsets))
+        budgets = items.lengths * error_percent // 100
+        widths, hashes, places = set(), [words[:0]], [offsets[:0]]
+        for width, starts in _rare_pieces(items, budgets + 1):
+            widths.add(width)
+            hashes.append(window_hashes(words, width)[starts])
+            places.append(starts)
+        order = np.argsort(np.concatenate(hashes))
+        hashes, places = np.concatenate(hashes)[order], np.concatenate(places)[order]
+        owners = np.searchsorted(offsets, places, "right") - 1
         sieve = np.zeros(1 << _SIEVE_BITS, bool)
         sieve[hashes >> _SIEVE_SHIFT] = True
-        order = np.argsort(hashes)
-        pieces = hashes[order], owners[order], starts[order]
-        return cls(words, offsets, budgets, *pieces, piece_widths, sieve)
+        return cls(items, budgets, hashes, owners, places - offsets[owners], tuple(widths), sieve)
 
     def matches(self, texts: pa.Array) -> dict[tuple[int, int], int]:
         """The least distance of each (text, item) pair that is within the item's budget."""
         words, offsets = normalised_words(texts)
         found: dict[tuple[int, int], int] = {}
-        for text, item, start, end in self._windows(words, offsets):
-            pattern = self.words[self.offsets[item] : self.offsets[item + 1]]
-            distance = myers_distance(pattern.tolist(), words[start:end].tolist())
-            if distance <= found.get((text, item), self.budgets[item]):
-                found[text, item] = distance
+        for positions, pieces in self.hits(words):
+            rows, items, windows = self._windows(words, offsets, positions, pieces)
+            for group in _alike(windows.lengths, self.items.lengths[items]):
+                distances = myers_distances(self.items.take(items[group]), windows.take(group))
+                close = distances <= self.budgets[items[group]]
+                pairs = zip(rows[group][close].tolist(), items[group][close].tolist())
+                for pair, distance in zip(pairs, distances[close].tolist()):
+                    found[pair] = min(distance, found.get(pair, distance))
         return found
 
-    def _hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The word position and the piece of every exact occurrence of a piece."""
-        positions, pieces = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    def hits(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The word position and the piece of every exact occurrence of one, a portion at a time."""
         for width in self.piece_widths:
             hashes = window_hashes(words, width)
             likely = np.flatnonzero(self.sieve[(hashes >> _SIEVE_SHIFT).view(np.int64)])
             first = np.searchsorted(self.piece_hashes, hashes[likely], "left")
             count = np.searchsorted(self.piece_hashes, hashes[likely], "right") - first
-            positions.append(np.repeat(likely, count))
-            pieces.append(ranges(first, count))
-        return np.concatenate(positions), np.concatenate(pieces)
+            for some in _portions(np.flatnonzero(count), count):
+                yield np.repeat(likely[some], count[some]), ranges(first[some], count[some])
 
-    def _windows(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, ...]]:
-        """The stretches (text, item, start, end) around the hits, merged where they overlap."""
-        positions, pieces = self._hits(words)
+    def _windows(
+        self, words: np.ndarray, offsets: np.ndarray, positions: np.ndarray, pieces: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, Stretches]:
+        """The texts, items and stretches around the hits, merged where they overlap."""
         texts = np.searchsorted(offsets, positions, "right") - 1
         items = self.piece_items[pieces]
         aligned = positions - self.piece_starts[pieces]
         order = np.lexsort((aligned, items, texts))
         texts, items, aligned = texts[order], items[order], aligned[order]
 
-        slack, length = self.budgets[items], self.offsets[items + 1] - self.offsets[items]
+        slack = self.budgets[items]
         starts = np.maximum(aligned - slack, offsets[texts])
-        ends = np.minimum(aligned + length + slack, offsets[texts + 1])
+        ends = np.minimum(aligned + self.items.lengths[items] + slack, offsets[texts + 1])
         opens = np.ones(len(order), bool)
         opens[1:] = (np.diff(texts) != 0) | (np.diff(items) != 0) | (starts[1:] > ends[:-1])
-        merged = texts[opens], items[opens], starts[opens], ends[np.roll(opens, -1)]
-        return zip(*(column.tolist() for column in merged))
+        merged = Stretches(words, starts[opens], ends[np.roll(opens, -1)] - starts[opens])
+        return texts[opens], items[opens], merged
+
+
+def _rare_pieces(items: Stretches, counts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Widths and starts of `counts` pieces for each item, as rare and then as wide as will fit.
+
+    Items often share a stock phrase. A piece inside it would bring them all to each occurrence.
+    """
+    widest = np.minimum(items.lengths // counts, _MAX_WIDTH)
+    is_open = widest > 0
+
+    @cache
+    def occurrences(width: int) -> np.ndarray:
+        distinct = np.unique_all(window_hashes(items.words, width))
+        return distinct.counts[distinct.inverse_indices]
+
+    for crowd, width in product(_CROWDS, range(_MAX_WIDTH, 0, -1)):
+        # A single word is too common in any corpus, so it serves only where nothing wider fits.
+        tried = np.flatnonzero(is_open & (np.minimum(widest, 2) <= width) & (width <= widest))
+        if len(tried):
+            allowed = np.flatnonzero(occurrences(width) <= crowd)
+            fits, starts = _lay_pieces(items.take(tried), counts[tried], allowed, width)
+            is_open[tried[fits]] = False
+            if fits.any():
+                yield width, starts
+
+
+def _lay_pieces(
+    items: Stretches, counts: np.ndarray, allowed: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Start each piece as early as allowed. Returns which items fit theirs, and those starts."""
+    allowed, firsts = np.append(allowed, len(items.words)), offsets_of(counts)
+    starts, free = np.zeros(firsts[-1], np.int64), items.starts.copy()
+    rows = np.arange(len(counts))
+    for number in range(counts.max()):
+        rows = rows[counts[rows] > number]
+        start = allowed.take(np.searchsorted(allowed, free[rows]), mode="clip")
+        starts[firsts[rows] + number], free[rows] = start, start + width
+    fits = free <= items.starts + items.lengths
+    return fits, starts[np.repeat(fits, counts)]
+
+
+def _alike(lengths: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """Portions of rows whose `lengths` differ by less than a factor of two."""
+    magnitudes = np.frexp(lengths)[1]
+    for magnitude in np.unique(magnitudes):
+        yield from _portions(np.flatnonzero(magnitudes == magnitude), sizes)
+
+
+def _portions(rows: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    cuts = np.flatnonzero(np.diff(offsets_of(sizes[rows])[:-1] // _AT_ONCE)) + 1
+    return np.split(rows, cuts) if len(rows) else []

@@ -2,13 +2,15 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from taxaledger.llm import edit_matching
 from taxaledger.llm.decontamination import Matching, drop_contaminated, flag_contaminated
-from taxaledger.llm.edit_matching import PieceIndex, myers_distance
+from taxaledger.llm.edit_matching import PieceIndex, Stretches, myers_distances, normalised_words
 from tests.compare import assert_rows
 from tests.llm.corpora import documents, with_clashes
 from tests.tables import frame
@@ -16,7 +18,7 @@ from tests.tables import frame
 # Test questions, and damaged copies of them below, that are made up for the test.
 ITEM = "Which of these ten words names the tallest alpine flower?"
 OTHER = "Élan counts five green frogs"
-BENCHMARK = [*[(1, ITEM)] * 2, (2, OTHER), (3, None), (4, ""), (5, "too short"), (6, "? ! - . ,")]
+BENCHMARK = [*[(1, ITEM)] * 2, (2, OTHER), (3, None), (4, ""), (None, "too short"), (6, "? ! - .")]
 
 
 def benchmark(spark, rows=BENCHMARK):
@@ -32,22 +34,55 @@ def table_distance(pattern, text):
     return min(row)
 
 
-@given(st.lists(st.integers(0, 3), min_size=1, max_size=90), st.lists(st.integers(0, 3)))
-def test_myers_equals_the_table(pattern, text):
-    assert myers_distance(pattern, text) == table_distance(pattern, text)
+def stretches(rows):
+    lengths = np.array([len(row) for row in rows])
+    symbols = np.array([symbol for row in rows for symbol in row])
+    return Stretches(symbols, lengths.cumsum() - lengths, lengths)
+
+
+PAIRS = st.tuples(st.lists(st.integers(0, 3), min_size=1, max_size=90), st.lists(st.integers(0, 3)))
+
+
+@settings(deadline=None)
+@given(st.lists(PAIRS, min_size=1))
+def test_myers_equals_the_table(pairs):
+    distances = myers_distances(*map(stretches, zip(*pairs)))
+    assert distances.tolist() == [table_distance(*pair) for pair in pairs]
+
+
+def test_short_unspaced_and_oddly_spaced_items_are_found():
+    items = ["Who painted Blue Otters?", "下列哪一种花生长在最高的山上？", ITEM]
+    texts = [
+        "So, who painted blue otters? Nobody.",
+        "Who painted red otters?",
+        "问题一：下列哪一种草生长在最高的山上？答案如下。",
+        ITEM.replace(" ", "\N{NO-BREAK SPACE}"),
+    ]
+    found = PieceIndex.build(pa.array(items), 20).matches(pa.array(texts))
+    assert found == {(0, 0): 0, (2, 1): 1, (3, 2): 0}
+
+
+def test_a_stock_opening_brings_no_items_to_be_checked():
+    items = [f"Which of the following is a{n} b{n} c{n} d{n} e{n}?" for n in range(10_000)]
+    index = PieceIndex.build(pa.array(items), 20)
+    words, _ = normalised_words(pa.array(["which of the following is it " * 99]))
+    assert not list(index.hits(words))
+    edited = "which of the following is a7 b7 other d7"
+    assert index.matches(pa.array([edited])) == {(0, 7): 2}
 
 
 @pytest.mark.parametrize("percent", [0, 20, 45])
-def test_pieces_lose_no_match(percent):
+def test_pieces_lose_no_match(percent, monkeypatch):
+    monkeypatch.setattr(edit_matching, "_AT_ONCE", 999)
     chance = random.Random(percent)
     items = [chance.choices("abc", k=chance.randint(1, 14)) for _ in range(30)]
     texts = [chance.choices("abc", k=chance.randint(0, 50)) for _ in range(60)]
-    index = PieceIndex.build(pa.array(map(" ".join, items)), percent, min_words=2)
+    index = PieceIndex.build(pa.array(map(" ".join, items)), percent)
     expected = {
         (row, number): distance
         for row, text in enumerate(texts)
         for number, item in enumerate(items)
-        if len(item) >= 2 and (distance := table_distance(item, text)) <= len(item) * percent // 100
+        if (distance := table_distance(item, text)) <= len(item) * percent // 100
     }
     assert expected
     assert index.matches(pa.array(map(" ".join, texts))) == expected
@@ -67,8 +102,9 @@ def test_odd_rows(spark, as_if_large, block_bytes):
         (None, ITEM),
     ]
     inputs = documents(spark, rows), benchmark(spark), Matching(block_bytes=block_bytes)
-    clean = [(doc_id, False, (), None) for doc_id in (3, 5, 6, 7)]
+    clean = [(doc_id, False, (), None) for doc_id in (3, 6, 7)]
     found = [(1, True, (1, 2), 0), (2, True, (1,), 2), (2, True, (1,), 2), (4, True, (1,), 0)]
+    found.append((5, True, (None,), 0))
     assert_rows(flag_contaminated(*inputs), [*clean, *found, (None, None, (), None)])
     assert_rows(drop_contaminated(*inputs).select("doc_id"), [row[:1] for row in clean])
 
