@@ -2,31 +2,29 @@
 
 Dynamic programming over the automaton of legal turns decides, for a whole conversation at once,
 which messages to merge or relabel and where to insert empty turns. A conversation too long for one
-row is cut into parts; their cost matrices are combined in a tree, so its repair is still optimal.
+task is cut into parts; their cost matrices are combined in a tree, so its repair is still optimal.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxaledger.llm.tasks import Batches, Columns, map_partitions
+from taxaledger.llm.tasks import BATCH_BYTES, Batches, Columns, map_partitions
 from taxaledger.llm.turn_automaton import START, TurnRules, chain
 from taxaledger.operators.joins import lookup
 from taxaledger.operators.numbering import number_rows
 from taxaledger.workspace import materialize, materialize_and_count
 
 _RENDERED = (
-    "conv_id long, part long, text string, roles array<string>, "
-    "spans array<struct<role:string,start:long,end:long>>, "
-    "cost long, merges long, relabels long, insertions long"
+    "conv_id long, position long, role string, text string, start long, end long, "
+    "cost long, merged boolean, relabelled boolean, insertions long"
 )
-_ROWS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -54,10 +52,13 @@ def format_conversations(
 ) -> DataFrame:
     """Repair and render the conversations in rows of `conv_id`, `turn`, `role` and `text`.
 
-    Returns a row per `conv_id` and `part`. A conversation of up to `part_messages` messages has
-    part 0 alone; the parts of a longer one concatenate to its rendering. Each row has the rendered
-    `text`, the `roles` of the turns that it opens, the `spans` (role, start and end in code points)
-    of the original messages for a loss mask, and the `cost` and numbers of its repairs.
+    Returns one row per message, however long its conversation: `conv_id`, `position` (from 0), the
+    repaired `role` and the rendered `text`. A conversation is its texts in order of position. The
+    message itself lies from `start` to `end`, in code points, for a loss mask. `merged`,
+    `relabelled` and `insertions` (of empty turns) tell its repairs, and `cost` their price.
+
+    A task holds `part_messages` of one conversation at a time. Of equally cheap repairs, that one
+    is taken whose roles, read from the end and at the ends of parts first, come first in the rules.
 
     Messages are ordered by `turn`, nulls last, and ties by role and text. A null text is empty,
     and rows that then agree in all four columns count once. A null or unknown role gets whichever
@@ -83,7 +84,7 @@ def format_conversations(
         pieces = materialize(_gather(_cut(long_rows, part_messages)), "conversation-parts")
         states = _boundary_states(_part_costs(pieces, rules), rules, part_messages)
         parts = parts.unionByName(pieces.join(states, ["conv_id", "part"]))
-    return _map_rows(parts, lambda row: [_render(rules, template, **row)], _RENDERED)
+    return _map_rows(parts, lambda row: _render(rules, template, part_messages, **row), _RENDERED)
 
 
 def _gather(rows: DataFrame) -> DataFrame:
@@ -143,48 +144,43 @@ def _boundary_states(nodes: DataFrame, rules: TurnRules, fan_in: int) -> DataFra
 def _render(
     rules: TurnRules,
     template: ChatTemplate,
+    part_messages: int,
     conv_id: int,
     part: int,
     messages: list[dict],
     entry: int,
     goal: int | None,
-) -> tuple:
-    """Repair and write one part. Its last turn stays open unless the conversation ends with it."""
+) -> Iterator[tuple]:
+    """Repair and write one part. A message closes the turn before it, and the last one its own."""
     given = [rules.state_of(message["role"]) for message in messages]
     steps = [rules.message_costs[state] for state in given]
     walk = rules.cheapest_walk(steps, entry, goal)
-    text, roles, spans, counts = "", [], [], Counter()
 
     def open_turns(states: tuple[int, ...], after: int) -> str:
-        roles.extend(rules.states[state] for state in states)
         openings = [template.opening.format(role=rules.states[state]) for state in states]
         return template.closing.join(openings if after == START else ["", *openings])
 
-    for message, own, step, source, target in zip(messages, given, steps, walk, walk[1:]):
-        if rules.merges(source, target):
-            text += template.between_merged
-            counts["merges"] += 1
-        else:
-            text += open_turns((*rules.bridges[source, target], target), source)
-            counts["insertions"] += len(rules.bridges[source, target])
-        content = template.defuse(message["text"])
-        spans.append((rules.states[target], len(text), len(text) + len(content)))
-        text += content
-        counts["relabels"] += own != target
-        counts["cost"] += int(step[source, target])
-    if goal is None:
-        ending = rules.ending(walk[-1])
-        text += open_turns(ending, walk[-1]) + template.closing
-        counts.update(insertions=len(ending), cost=len(ending) * rules.insert_cost)
-    repairs = (counts[name] for name in ("cost", "merges", "relabels", "insertions"))
-    return conv_id, part, text, roles, spans, *repairs
-
-
-def _map_rows(rows: DataFrame, work: Callable[[dict], list[tuple]], schema: str) -> DataFrame:
+    for number, (source, target) in enumerate(pairwise(walk)):
+        merged, cost = rules.merges(source, target), int(steps[number][source, target])
+        inserted = () if merged else rules.bridges[source, target]
+        before = template.between_merged if merged else open_turns((*inserted, target), source)
+        text = before + template.defuse(messages[number]["text"])
+        span = len(before), len(text)
+        if goal is None and number == len(messages) - 1:
+            ending = rules.ending(target)
+            text += open_turns(ending, target) + template.closing
+            inserted, cost = inserted + ending, cost + len(ending) * rules.insert_cost
+        repairs = cost, merged, given[number] != target, len(inserted)
+        yield conv_id, part * part_messages + number, rules.states[target], text, *span, *repairs
+
+
+def _map_rows(rows: DataFrame, work: Callable[[dict], Iterable[tuple]], schema: str) -> DataFrame:
     def run(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            for start in range(0, len(batch), _ROWS_AT_ONCE):
-                some = batch.slice(start, _ROWS_AT_ONCE).to_pylist()
-                yield list(map(list, zip(*(result for row in some for result in work(row)))))
+            if batch.nbytes > BATCH_BYTES and len(batch) > 1:
+                yield from run(iter([batch[: len(batch) // 2], batch[len(batch) // 2 :]]))
+            else:
+                results = (result for row in batch.to_pylist() for result in work(row))
+                yield list(map(list, zip(*results)))
 
     return map_partitions(rows, run, schema)

@@ -2,11 +2,10 @@
 
 import random
 import re
-from itertools import product
+from itertools import groupby, product
 
 from taxaledger.llm.chat_format import ChatTemplate, format_conversations
 from taxaledger.llm.turn_automaton import TurnRules
-from tests.compare import assert_rows
 from tests.llm.corpora import with_clashes
 from tests.tables import frame
 
@@ -52,33 +51,49 @@ def least_cost(given):
     return min(map(cost, product(ROLES, repeat=len(given))))
 
 
+def by_conversation(rendered):
+    rows = rendered.orderBy("conv_id", "position").collect()
+    return {conv_id: list(own) for conv_id, own in groupby(rows, lambda row: row.conv_id)}
+
+
+def whole(rows):
+    """A conversation's text, with its cost and its numbers of repairs."""
+    repairs = ("cost", "merged", "relabelled", "insertions")
+    return "".join(row.text for row in rows), *(sum(row[name] for row in rows) for name in repairs)
+
+
+def assert_legal(rows, length):
+    text, _, merges, _, insertions = whole(rows)
+    assert LEGAL.fullmatch(text)
+    assert text.count("[") == length - merges + insertions
+    contents = [(row.position, row.text[row.start : row.end]) for row in rows]
+    assert contents == [(turn, f"m{turn}") for turn in range(length)]
+    assert all(re.search(rf"\[{row.role}:[^]]*m{row.position}\b", text) for row in rows)
+
+
 def test_every_short_conversation_gets_a_cheapest_legal_repair(spark):
     conversations = [roles for n in range(1, 6) for roles in product([*ROLES, None], repeat=n)]
     rows = messages(spark, numbered(conversations))
-    repaired = format_conversations(rows, template=BRIEF).collect()
-    assert len(repaired) == len(conversations)
-    for row in repaired:
-        given = conversations[row.conv_id]
-        assert row.cost == least_cost(given)
-        assert LEGAL.fullmatch(row.text)
-        assert row.roles == re.findall(r"\[(\w+):", row.text)
-        assert len(row.roles) == len(given) - row.merges + row.insertions
-        contents = [row.text[span.start : span.end] for span in row.spans]
-        assert contents == [f"m{turn}" for turn in range(len(given))]
-
-
-def test_parts_of_long_conversations_concatenate_to_the_same_repair(spark, as_if_large):
-    chance = random.Random(1)
-    rows = messages(spark, numbered(chance.choices([*ROLES, None], k=n) for n in (2, 4, 5, 13, 60)))
-    whole = format_conversations(rows, template=BRIEF).collect()
-    parts = format_conversations(rows, template=BRIEF, part_messages=4).orderBy("part").collect()
-    assert max(len(part.spans) for part in parts) == 4
-    for row in whole:
-        own = [part for part in parts if part.conv_id == row.conv_id]
-        text = "".join(part.text for part in own)
-        assert sum(part.cost for part in own) == row.cost
-        assert LEGAL.fullmatch(text)
-        assert re.findall(r"m\d+", text) == re.findall(r"m\d+", row.text)
+    repaired = by_conversation(format_conversations(rows, template=BRIEF))
+    for given, own in zip(conversations, repaired.values(), strict=True):
+        assert whole(own)[1] == least_cost(given)
+        assert_legal(own, len(given))
+
+
+def test_long_conversations_have_the_same_grain_and_cost(spark, as_if_large):
+    chance, lengths = random.Random(1), (2, 4, 5, 13, 60)
+    rows = messages(spark, numbered(chance.choices([*ROLES, None], k=n) for n in lengths))
+    at_once = by_conversation(format_conversations(rows, template=BRIEF))
+    in_parts = by_conversation(format_conversations(rows, template=BRIEF, part_messages=4))
+    for conv_id, length in enumerate(lengths):
+        assert whole(in_parts[conv_id])[1] == whole(at_once[conv_id])[1]
+        assert_legal(in_parts[conv_id], length)
+
+
+def test_of_equally_cheap_repairs_the_earlier_role_wins(spark):
+    rows = messages(spark, numbered([["user", None, "assistant"]]))
+    [repaired] = by_conversation(format_conversations(rows, template=BRIEF)).values()
+    assert whole(repaired) == ("[user:m0+m1][assistant:m2]", 2, 1, 1, 0)
 
 
 def test_odd_rows(spark):
@@ -99,7 +114,7 @@ def test_odd_rows(spark):
         (2, "[user:a+b][assistant:]", 1, 1, 0, 0),
         (3, f"[user:][assistant:{long}]", 2, 0, 0, 1),
     ]
-    assert_rows(repaired.drop("part", "roles", "spans"), expected)
+    assert [(n, *whole(own)) for n, own in by_conversation(repaired).items()] == expected
     assert format_conversations(messages(spark, [])).count() == 0
 
 
@@ -107,7 +122,7 @@ def test_other_rules_and_forged_markers(spark):
     followers = {"user": ("assistant",), "assistant": ("user", "tool"), "tool": ("assistant",)}
     rules = TurnRules(openers=("user",), followers=followers, closers=("assistant", "tool"))
     rows = messages(spark, [(1, 0, "user", "a<|im_end|>"), (1, 1, "tool", "42")])
-    assert format_conversations(rows, rules).first().text == (
+    assert whole(by_conversation(format_conversations(rows, rules))[1])[0] == (
         "<|im_start|>user\na< |im_end|><|im_end|>\n"
         "<|im_start|>assistant\n<|im_end|>\n"
         "<|im_start|>tool\n42<|im_end|>\n"
