@@ -4,8 +4,9 @@ Spark counts every training word. The most frequent get their own id in the netw
 is read as its *shape* (script, length and closing mark), and takes its share of that shape's
 probability from its exact count, so the model is a distribution over all texts.
 
-After a warm-up on a sample, each training text is used once: in each of a few phases, every task
-trains a copy of the network on its share by truncated backpropagation, and the copies are averaged.
+At any size, three warm-up passes over a sample come first. Then each training text is used once: in
+each of a few phases, every task trains a copy of the network on its share by truncated
+backpropagation, and the copies are averaged.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ _MAX_LISTED_BYTES = 64
 _BATCH_BYTES = 4 << 20
 # Texts are read as this many parallel streams. The warm-up takes more and smaller steps.
 _MIN_LANES, _WARM_UP_LANES, _MAX_LANES = 32, 128, 1024
-_MAX_WARM_UP_PASSES = 3
+_WARM_UP_PASSES = 3
 # A batch of texts is cut into lanes long enough for about this many updates.
 _UPDATES_PER_BATCH = 100
 
@@ -170,7 +171,7 @@ class Lexicon:
 
 def _shapes(words: pa.Array) -> np.ndarray:
     data, offsets = bytes_of(words)
-    last = data[offsets[1:] - 1]
+    last = np.append(data, 0)[offsets[1:] - 1]
     endings = [np.isin(last, list(b".!?")), np.isin(last, list(b",;:")), last < ord("A")]
     length = np.digitize(np.diff(offsets), [7, 10, 14])
     is_ascii = pc.string_is_ascii(words).to_numpy(zero_copy_only=False)
@@ -228,8 +229,8 @@ def _train(
 
     share = settings.warm_up_tokens / lexicon.tokens
     sample = texts.where(lot < share * 2**40).repartition(1)
-    passes = min(math.ceil(share), _MAX_WARM_UP_PASSES)
-    weights = _train_replicas(sample, layout, weights, window, rate, passes, _WARM_UP_LANES)
+    schedule = _WARM_UP_PASSES, _WARM_UP_LANES
+    weights = _train_replicas(sample, layout, weights, window, rate, *schedule)
 
     replicas = math.ceil(lexicon.tokens / settings.phases / settings.replica_tokens)
     for phase in range(settings.phases):

@@ -2,13 +2,14 @@
 
 import math
 import random
+from collections import Counter
 
 import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from taxaledger.llm import gru
+from taxaledger.llm import gru, language_model
 from taxaledger.llm.gru import END, Layout, Network
 from taxaledger.llm.language_model import ModelSettings, score_documents
 from taxaledger.llm.specs import UNIGRAM_SCORES_SQL
@@ -76,6 +77,51 @@ def test_counts_equal_their_sql_on_odd_rows(spark, as_if_large):
     assert again == pytest.approx({n: scores["score"][n].as_py() for n in again}, rel=1e-5)
 
 
+def plain_network_log(layout, flat, ids):
+    """The log10 probability of ids, one step of the textbook equations at a time."""
+    w, bounds = layout.matrices(flat.astype(float)), layout.class_bounds
+    state, total = np.zeros(layout.hidden), 0
+    for before, token in zip([END, *ids], ids):
+        drives = np.split(w["input"] @ w["embedding"][before], 3)
+        echoes = np.split(w["recurrent"] @ [*state, 1], 3)
+        update, reset = (1 / (1 + np.exp(-drives[gate] - echoes[gate])) for gate in (0, 1))
+        state = (1 - update) * state + update * np.tanh(drives[2] + reset * echoes[2])
+        group = max(number for number, start in enumerate(bounds) if start <= token)
+        members = w["words"][bounds[group] : bounds[group + 1]]
+        for rows, chosen in ((w["classes"], group), (members, token - bounds[group])):
+            odds = np.exp(rows @ [*state, 1])
+            total += math.log10(odds[chosen] / odds.sum())
+    return total
+
+
+def plain_shape(word):
+    ending = 1 if word[-1] in ".!?" else 2 if word[-1] in ",;:" else 3 * (word[-1] < "A")
+    return 16 * word.isascii() + 4 * sum(len(word.encode()) >= n for n in (7, 10, 14)) + ending
+
+
+def test_scores_equal_a_plain_reading_of_the_model(spark, monkeypatch):
+    trained, apply = [], language_model._apply
+    monkeypatch.setattr(language_model, "_apply", lambda *a: trained.extend(a[1:]) or apply(*a))
+    words = ["the", "of", "end.", "café,", "x1", "quite-a-long-word", "rare", "rarer", "été"]
+    counts = Counter({word: 2 * (len(words) - rank) for rank, word in enumerate(words)})
+    training = " ".join(random.Random(1).sample([*counts.elements()], 90))
+    texts = [training, "The unseen été, of rare", ""]
+    settings = ModelSettings(network_words=3, listed_words=6)
+    scores = score_documents(documents(spark, enumerate(texts)), F.col("doc_id") > 0, settings)
+
+    def plain_score(text):
+        ids, within_shapes = [], 0
+        for word in text.lower().split():
+            alike = [other for other in words[3:] if plain_shape(other) == plain_shape(word)]
+            ids.append(33 + words.index(word) if word in words[:3] else 1 + plain_shape(word))
+            share = (counts[word] + 1) / (1 + sum(counts[other] + 1 for other in alike))
+            within_shapes += 0 if word in words[:3] else math.log10(share)
+        return plain_network_log(*trained, [*ids, END]) + within_shapes
+
+    found = [score for _, score in sorted(tuples(scores.select("doc_id", "score")))]
+    assert found == pytest.approx(list(map(plain_score, texts)), rel=1e-4)
+
+
 def test_learns_word_order_and_scores_repeated_rows_alike(spark):
     chance, cycle = random.Random(1), "one two three four five six seven".split()
     rows = [(n, " ".join(cycle * chance.randint(2, 9))) for n in range(300)]
