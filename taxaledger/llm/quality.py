@@ -66,7 +66,8 @@ class QualityModel:
 
         A numeric `metadata` column counts by its order of magnitude, any other by its value, and
         null is a value of its own. The machine is fitted on a sample of about `sample_bytes` of
-        whole texts. Without examples, every text scores 0.5.
+        whole texts, in which a repeated text counts once for each label that it has. Without
+        examples, every text scores 0.5.
         """
 
         def describe(batch: pa.RecordBatch) -> Columns:

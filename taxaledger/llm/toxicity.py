@@ -39,8 +39,9 @@ from taxaledger.llm.tasks import (
     reduce_blocks,
     unpack_blocks,
 )
-from taxaledger.workspace import materialize
+from taxaledger.workspace import materialize, materialize_and_measure
 
+# The number of hashes bounds the features, and so what is collected and broadcast of them.
 _HASH_BITS = 22
 _BATCH_BYTES = 1 << 18
 # Counts are taken per character. This many are added to every text, to calm very short ones.
@@ -62,8 +63,8 @@ class NgramFeatures:
     ratios: np.ndarray
 
     @classmethod
-    def from_counts(cls, counts: DataFrame, widths: Sequence[int], limit: int) -> NgramFeatures:
-        """Keep up to `limit` values of `hash` whose counts tell `clean` and `toxic` apart."""
+    def from_counts(cls, counts: DataFrame, widths: Sequence[int]) -> NgramFeatures:
+        """Keep every `hash` whose counts tell `clean` and `toxic` apart."""
         classes = ("clean", "toxic")
         totals = np.array([total or 0 for total in counts.groupBy().sum(*classes).first()]) + 1.0
         both = F.col("clean") + F.col("toxic")
@@ -72,8 +73,10 @@ class NgramFeatures:
             for name, share in zip(classes, totals / totals.sum())
         )
         ranked = counts.withColumn("evidence", g_test).where("evidence > 0")
-        best = ranked.orderBy(F.desc("evidence"), "hash").limit(limit).toArrow()
-        best = best[: max(int((best["evidence"].to_numpy() >= _SIGNIFICANT).sum()), _MIN_FEATURES)]
+        best = ranked.where(F.col("evidence") >= _SIGNIFICANT).drop("evidence").toArrow()
+        if len(best) < _MIN_FEATURES:
+            best = ranked.orderBy(F.desc("evidence"), "hash").limit(_MIN_FEATURES).toArrow()
+        best = best.sort_by("hash")
         # Smoothing in proportion to the class sizes leaves a rare n-gram's ratio close to zero.
         shares = np.column_stack([best[name].to_numpy() for name in classes]) / totals
         clean, toxic = np.log(shares + 0.5 / totals.min()).T
@@ -112,18 +115,19 @@ class ToxicityModel:
         cls,
         examples: DataFrame,
         widths: Sequence[int] = (3, 4, 5, 6, 7),
-        max_features: int = 20_000,
         sample_bytes: int = 64 << 20,
         penalty: float = 0.001,
     ) -> ToxicityModel:
         """Learn from documents whose `label` is 1 (toxic) or 0; other rows are ignored.
 
         The ratios come from all examples. The regression, with an L2 `penalty`, is fitted on a
-        sample of about `sample_bytes` of whole texts. Without any toxic example, no text scores
-        0.5 or more.
+        sample of whole texts that hold about `sample_bytes`, or fewer if their features would take
+        more than half of that. A repeated text counts each time in the ratios and once in the
+        regression; one with both labels counts under each. Without any toxic example, no text
+        scores 0.5 or more.
         """
         examples = materialize(id_and_text(examples, "label").where("label IN (0, 1)"), "examples")
-        features = NgramFeatures.from_counts(_count_ngrams(examples, widths), widths, max_features)
+        features = NgramFeatures.from_counts(_count_ngrams(examples, widths), widths)
         shared = examples.sparkSession.sparkContext.broadcast(features)
 
         def describe(batch: pa.RecordBatch) -> Columns:
@@ -134,7 +138,7 @@ class ToxicityModel:
         schema = "lot long, label int, weight double, numbers array<int>, values array<float>"
         sample = bounded_sample(examples.drop("doc_id"), sample_bytes)
         rows = map_batches(sample, describe, schema, max_bytes=_BATCH_BYTES)
-        weights = _regress(_in_blocks(rows), len(features.ratios), penalty)
+        weights = _regress(_in_blocks(rows, sample_bytes // 2), len(features.ratios), penalty)
         pa.default_memory_pool().release_unused()
         return cls(features, weights)
 
@@ -206,9 +210,13 @@ def _count_ngrams(examples: DataFrame, widths: Sequence[int]) -> DataFrame:
     return map_batches(materialize(summed, "n-gram-counts"), as_rows, schema, "block")
 
 
-def _in_blocks(sample: DataFrame) -> list[tuple[SparseRows, np.ndarray, np.ndarray]]:
-    """Collect the sample as blocks of rows, labels and weights, in the same order on every run."""
-    rows = sample.toArrow().sort_by("lot")
+def _in_blocks(
+    sample: DataFrame, max_bytes: int
+) -> list[tuple[SparseRows, np.ndarray, np.ndarray]]:
+    """Collect about `max_bytes` of the sample, alike on every run: rows, labels and weights."""
+    stored, size = materialize_and_measure(sample, "sample", F.sum(8 * F.size("numbers")))
+    is_drawn = F.pmod("lot", 2**40) < max_bytes / (size or 1) * 2**40
+    rows = stored.where(is_drawn).toArrow().sort_by("lot")
     blocks = []
     for start in range(0, len(rows), _BLOCK_ROWS):
         block = rows.slice(start, _BLOCK_ROWS)

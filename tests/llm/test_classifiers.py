@@ -1,18 +1,23 @@
 """The toxicity and quality classifiers, on held-out rows and on odd ones."""
 
+import math
 import random
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from taxaledger.llm import toxicity
+from taxaledger.llm import quality, toxicity
+from taxaledger.llm.arrays import GOLDEN
 from taxaledger.llm.factorisation import FactorisationMachine, SparseRows
 from taxaledger.llm.labelled import bounded_sample, in_fold, with_labels
 from taxaledger.llm.quality import QualityModel
 from taxaledger.llm.toxicity import NgramFeatures, ToxicityModel
+from taxaledger.llm.words import hash_strings
 from tests.compare import assert_rows, tuples
 from tests.llm.corpora import documents, prose, with_clashes
 from tests.tables import frame
@@ -89,11 +94,92 @@ def test_without_positive_examples(spark, model, condition):
 def test_features_are_scaled_by_their_log_count_ratio(spark):
     rows = [(0, 1, 99), (2, 99, 1), (3, 50, 50)]
     counts = frame(spark, "hash bigint, clean double, toxic double", rows)
-    features = NgramFeatures.from_counts(counts, [3], limit=10)
+    features = NgramFeatures.from_counts(counts, [3])
     assert features.numbers[:4].tolist() == [0, -1, 1, -1]
     assert features.ratios == pytest.approx([np.log(99.5 / 1.5), np.log(1.5 / 99.5)])
 
 
+def plain_ngrams(text):
+    padded, counts = f" {text.lower()} ", Counter()
+    for start in range(len(padded)):
+        state = 0
+        for width, character in enumerate(padded[start : start + 7], 1):
+            state = (state + max(ord(character), 32)) * int(GOLDEN) % 2**64
+            counts[state >> 42] += width >= 3
+    return +counts
+
+
+def test_toxicity_from_text_to_score_in_plain_python(spark):
+    rows = [(n, abusive(n) if n % 2 else clean(n), n % 2) for n in range(80)]
+    rows += [rows[1], (80, rows[1][1], 0)]
+    model = ToxicityModel.fit(frame(spark, "doc_id bigint, text string, label int", rows))
+    seen = Counter(), Counter()
+    for _, text, label in rows:
+        seen[label].update({h: round(4 * math.sqrt(n)) / 4 for h, n in plain_ngrams(text).items()})
+    totals = [counts.total() + 1 for counts in seen]
+
+    def evidence(h):
+        rate = (seen[0][h] + seen[1][h]) / sum(totals)
+        return sum(2 * c[h] * math.log(c[h] / rate / t) for c, t in zip(seen, totals) if c[h])
+
+    def ratio(h):
+        shares = [c[h] / t + 0.5 / min(totals) for c, t in zip(seen, totals)]
+        return math.log(shares[1] / shares[0])
+
+    chosen, ranked = model.features.hashes, sorted(map(evidence, seen[0] | seen[1]))
+    wanted = max(sum(value >= 24 for value in ranked), 200)
+    assert sorted(map(evidence, chosen)) == pytest.approx(ranked[-wanted:])
+    *weights, bias = model.weights
+    texts, expected = [abusive(501), clean(502), "", "GROBNIK\té"], []
+    for text in texts:
+        counts = plain_ngrams(text)
+        values = (math.sqrt(counts[h] / (len(text) + 200)) * ratio(h) for h in chosen)
+        margin = bias + sum(w * value for w, value in zip(weights, values, strict=True))
+        expected.append(1 / (1 + math.exp(-margin)))
+    scores = sorted(tuples(model.score(documents(spark, enumerate(texts)))))
+    assert [score for _, score in scores] == pytest.approx(expected)
+
+
+def plain_quality_features(text):
+    data, lines = text.encode(), text.split("\n")
+    words = [word.decode() for word in data.lower().split()]
+    size, length = max(len(data), 1), max(len(words), 1)
+
+    def variety(width):
+        starts = range(max(len(words) - width + 1, bool(words)))
+        return len({tuple(words[at : at + width]) for at in starts}) / max(length - width + 1, 1)
+
+    statistics = [
+        *(math.sqrt(sum(b in kind for b in data) / size) for kind in quality._CHARACTER_KINDS),
+        math.log1p(len(words)) / 12,
+        sum(map(len, words)) / length / 16,
+        sum(len(word) <= 3 for word in words) / length,
+        *map(variety, (1, 2, 5)),
+        1 - len(set(lines)) / len(lines),
+    ]
+    buckets = Counter(int(h) % 2**18 for h in hash_strings(pa.array(words, pa.string())))
+    features = {bucket: math.sqrt(count / length) / 4 for bucket, count in buckets.items()}
+    for number, statistic in enumerate(statistics):
+        for knot in range(12):
+            nearness = max(1 - abs(11 * min(statistic, 1) - knot), 0)
+            features[2**18 + 2**14 + 12 * number + knot] = nearness
+    return {number: value for number, value in features.items() if value}
+
+
+def test_quality_from_text_to_score_over_all_pairs(spark):
+    rows = examples(spark, junk, clean)
+    model, twice = QualityModel.fit(rows), QualityModel.fit(rows.union(rows))
+    assert (model.machine.table == twice.machine.table).all()
+    texts, expected = [clean(901), junk(902), junk(903), "", "Één 2\nÉén 2\n#!"], []
+    for text in texts:
+        features = plain_quality_features(text).items()
+        terms = [model.machine.table[:, number].astype(float) * value for number, value in features]
+        pairs = sum(a[1:] @ b[1:] for a, b in combinations(terms, 2))
+        expected.append(1 / (1 + math.exp(-model.machine.bias - sum(t[0] for t in terms) - pairs)))
+    scores = sorted(tuples(model.score(documents(spark, enumerate(texts)))))
+    assert [score for _, score in scores] == pytest.approx(expected, rel=1e-3)
+
+
 def test_quality_learns_an_interaction_of_words_and_metadata(spark):
     rows = [
         (n, f"{'xy'[n % 2]} " * 9 + str(n), [None, "forum"][n // 2 % 2], n, n % 2 ^ n // 2 % 2)
