@@ -8,15 +8,17 @@
 3. The lists that have the same lowest id merge into its *neighbourhood*, which is cut into blocks
    of bounded size. Inside a block, the sketch of each pair's union estimates the similarity, the
    full sets confirm it, and only links that join two classes leave the task.
-4. In a neighbourhood of several blocks, the texts that are then still outside its largest class
-   are compared with all other blocks. A large group of near copies thus costs linear work, and
-   no list is ever capped.
+4. A neighbourhood of several blocks that still has several classes is *unsettled*. Its texts are
+   listed again under their full sets, rarest shingles first, which is an exact filter and parts the
+   texts that only share a template.
+5. In the neighbourhoods that remain, the texts outside the largest class are compared with all
+   blocks. A large group of near copies thus costs linear work, and no list is ever capped.
 """
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxaledger.llm.arrays import list_column
@@ -24,6 +26,7 @@ from taxaledger.llm.filters import join_decisions, join_groups
 from taxaledger.llm.shingles import Comparison, Similarity, hashed_shingles, word_digests
 from taxaledger.llm.tasks import Columns, id_and_text, map_batches, map_groups
 from taxaledger.llm.words import Words
+from taxaledger.operators.frames import stack
 from taxaledger.operators.graphs import connected_components
 from taxaledger.operators.joins import lookup, shuffle_join
 from taxaledger.workspace import materialize, materialize_and_count
@@ -41,12 +44,12 @@ def find_near_duplicates(
     whole word sequence as its only shingle. A null or wordless text has none and links to nothing.
 
     Returns one row per input row: `doc_id`, `n_shingles`, `component_id` (the lowest id reachable)
-    and `kept` (whether that is its own). Rows that repeat an id are taken for copies of one
-    document and get the same verdict. A row with a null id links to nothing and is kept. A task
-    compares at most two blocks of about `block_bytes` of text at a time.
+    and `kept` (whether that is its own). Rows that repeat an id are taken for versions of one
+    document, link it through any of their texts and get the same verdict. A row with a null id
+    links to nothing and is kept. A task compares at most two blocks of about `block_bytes` of text.
     """
-    texts = id_and_text(documents)
-    sketches = materialize(_sketch(texts, similarity), "sketches")
+    texts, width = id_and_text(documents), similarity.shingle_words
+    sketches = materialize(_sketch(texts, width, similarity.sketch_size), "sketches")
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     copies = materialize(_copies(linkable), "copies")
 
@@ -56,9 +59,15 @@ def find_near_duplicates(
     candidates = materialize(join_decisions(texts, wanted, "left_semi"), "candidates")
 
     links = _compare(_own_blocks(blocks), candidates, similarity)
-    classes = connected_components(links.unionByName(copies.toDF("a", "b")))
+    classes = connected_components(links.unionByName(copies.drop("digest").toDF("a", "b")))
     labelled = _labelled(sketches.select("doc_id", "n_shingles"), classes)
-    tiles, open_rows = materialize_and_count(_open_tiles(blocks, classes), "tiles")
+    crowded = _unsettled(blocks.where("blocks > 1"), classes).select("doc_id").distinct()
+    crowded, open_rows = materialize_and_count(crowded, "crowded")
+    if open_rows:
+        sets = materialize(_sketch(join_decisions(candidates, crowded, "left_semi"), width), "sets")
+        members = materialize(_prefix_neighbourhoods(sets, similarity.percent), "neighbourhoods")
+        rows = _unsettled(_cut_into_blocks(members, block_bytes), classes)
+        tiles, open_rows = materialize_and_count(_open_tiles(rows), "tiles")
     if open_rows:
         merges = connected_components(_compare(tiles, candidates, similarity))
         merged = lookup(labelled, merges.toDF("label", "merged"), "label")
@@ -68,17 +77,25 @@ def find_near_duplicates(
     )
 
 
-def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The documents, with all their columns, that have the lowest id of their class."""
-    dropped = find_near_duplicates(documents, similarity).where("NOT kept").select("doc_id")
+def drop_near_duplicates(
+    documents: DataFrame, similarity: Similarity = Similarity(), versions: DataFrame | None = None
+) -> DataFrame:
+    """The documents, with all their columns, that have the lowest id of their class.
+
+    `versions` holds further texts of some of these documents, through which they are linked too.
+    """
+    texts = stack(id_and_text(rows) for rows in (documents, versions) if rows is not None)
+    dropped = find_near_duplicates(texts, similarity).where("NOT kept").select("doc_id")
     return join_decisions(documents, materialize(dropped.distinct(), "dropped"), "left_anti")
 
 
-def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _sketch(texts: DataFrame, width: int, size: int | None = None) -> DataFrame:
+    """The `size` lowest hashes of each text's shingles, or all of them."""
+
     def sketch(batch: pa.RecordBatch) -> Columns:
         words = Words.split(batch["text"])
-        sets = hashed_shingles(words, similarity.shingle_words)
-        lowest = sets.lowest(similarity.sketch_size)
+        sets = hashed_shingles(words, width)
+        lowest = sets.lowest(size) if size else sets
         weights = np.maximum(pc.binary_length(batch["text"]).to_numpy(), _MIN_WEIGHT)
         retained = list_column(lowest.values, lowest.offsets)
         return [batch["doc_id"], sets.sizes, weights, word_digests(words), retained]
@@ -93,7 +110,7 @@ def _copies(sketches: DataFrame) -> DataFrame:
     groups = rows.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
     repeated = materialize(groups.where("n > 1"), "equal-texts")
     joined = join_groups(rows, repeated, "digest")
-    return joined.where("doc_id != original").select("doc_id", "original")
+    return joined.where("doc_id != original").select("doc_id", "original", "digest")
 
 
 def _neighbourhoods(sketches: DataFrame, copies: DataFrame, similarity: Similarity) -> DataFrame:
@@ -102,20 +119,47 @@ def _neighbourhoods(sketches: DataFrame, copies: DataFrame, similarity: Similari
     Two similar sets have at least `needed` retained values in common. So, with all values ordered
     by the length of their lists, the rarest common one is not among either's last `needed - 1`.
     """
+    needed = F.least(_share_of_set(similarity.percent, 100), F.lit(similarity.min_shared))
+    leaders = F.array_distinct(F.slice("lists.leader", needed, F.size("lists")))
+    originals = shuffle_join(sketches.drop("sketch"), copies, ["doc_id", "digest"], "left_anti")
+    sized = shuffle_join(_lists_of_texts(sketches), originals, "doc_id", "inner")
+    return sized.select(F.explode(leaders).alias("leader"), "doc_id", "weight").distinct()
+
+
+def _prefix_neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
+    """As `_neighbourhoods`, on full sets, by the prefix filter of Xiao et al. (2008).
+
+    Similar sets share `percent` percent of the larger one and still more of the smaller one. The
+    list of their rarest common shingle is therefore among the very rarest of one of its members.
+    """
+    of_larger, of_smaller = _share_of_set(percent, 100), _share_of_set(2 * percent, 100 + percent)
+    rare = F.posexplode(F.slice("lists.value", of_larger, F.size("lists"))).alias("place", "value")
+    sized = shuffle_join(_lists_of_texts(sets), sets.drop("sketch"), "doc_id", "inner")
+    is_rarest = (of_larger + F.col("place") >= of_smaller).alias("is_rarest")
+    postings = sized.select("*", rare).select("doc_id", "weight", "value", is_rarest)
+    listed = _in_shared_lists(materialize(postings, "prefixes"), F.bool_or("is_rarest"))
+    return listed.select("leader", "doc_id", "weight").distinct()
+
+
+def _lists_of_texts(sketches: DataFrame) -> DataFrame:
+    """For each `doc_id`, the inverted `lists` that it shares, from the most crowded down."""
     postings = sketches.select("doc_id", F.explode("sketch").alias("value"))
-    lists = postings.groupBy("value").agg(F.count("*").alias("n"), F.min("doc_id").alias("leader"))
-    shared = materialize(lists.where("n > 1"), "inverted-lists")
-    overlaps = (
-        join_groups(postings, shared, "value")
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set(F.struct("n", "value", "leader")), False).alias("lists"))
+    lists = F.sort_array(F.collect_set(F.struct("n", "value", "leader")), False).alias("lists")
+    return _in_shared_lists(postings, F.lit(True)).groupBy("doc_id").agg(lists)
+
+
+def _in_shared_lists(postings: DataFrame, is_wanted: Column) -> DataFrame:
+    """The postings of each wanted `value` that several ids have, with its `n` and `leader`."""
+    is_shared = (is_wanted & (F.min("doc_id") < F.max("doc_id"))).alias("is_shared")
+    lists = postings.groupBy("value").agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("leader"), is_shared
     )
-    share = F.floor((F.col("n_shingles") * similarity.percent + 99) / 100)
-    needed = F.least(share, F.lit(similarity.min_shared)).cast("int")
-    leaders = F.array_distinct(F.slice("lists.leader", needed, similarity.sketch_size))
-    originals = shuffle_join(sketches.drop("sketch", "digest"), copies, "doc_id", "left_anti")
-    sized = shuffle_join(overlaps, originals, "doc_id", "inner")
-    return sized.select(F.explode(leaders).alias("leader"), "doc_id", "weight").distinct()
+    shared = materialize(lists.where("is_shared").drop("is_shared"), "inverted-lists")
+    return join_groups(postings, shared, "value")
+
+
+def _share_of_set(numerator: int, denominator: int) -> Column:
+    return F.expr(f"int((n_shingles * {numerator} + {denominator - 1}) DIV {denominator})")
 
 
 def _cut_into_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
@@ -140,9 +184,9 @@ def _own_blocks(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _open_tiles(blocks: DataFrame, classes: DataFrame) -> DataFrame:
-    """Tiles that set the texts outside a neighbourhood's largest class against all its blocks."""
-    members = materialize(_labelled(blocks.where("blocks > 1"), classes), "crowded")
+def _unsettled(blocks: DataFrame, classes: DataFrame) -> DataFrame:
+    """Members of neighbourhoods with several classes, the `main` one and the share `outside`."""
+    members = materialize(_labelled(blocks, classes), "labelled")
     summary = (
         members.groupBy("leader", "label")
         .count()
@@ -151,7 +195,11 @@ def _open_tiles(blocks: DataFrame, classes: DataFrame) -> DataFrame:
         .where("main.count < n")
         .selectExpr("leader", "n", "main.label AS main", "1 - main.count / n AS outside")
     )
-    rows = lookup(members, materialize(summary, "unsettled"), "leader", "inner", frequency="n")
+    return lookup(members, materialize(summary, "unsettled"), "leader", "inner", frequency="n")
+
+
+def _open_tiles(rows: DataFrame) -> DataFrame:
+    """Tiles that set the texts outside a neighbourhood's largest class against all its blocks."""
     rows = rows.withColumn("sides", F.ceil(F.col("blocks") * F.col("outside")))
     probes = rows.where("label != main").withColumns(
         {"side": F.pmod(F.hash("doc_id"), "sides"), "probes": F.lit(True)}

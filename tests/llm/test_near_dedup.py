@@ -12,7 +12,7 @@ from taxaledger.llm import near_dedup
 from taxaledger.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from taxaledger.llm.shingles import Comparison, Similarity, hashed_shingles
 from taxaledger.llm.words import Words
-from taxaledger.workspace import materialize
+from taxaledger.workspace import materialize, materialize_and_count
 from tests.compare import assert_rows
 from tests.llm.corpora import documents, prose
 
@@ -103,6 +103,21 @@ def test_a_shared_passage_makes_no_candidates(spark, monkeypatch):
     assert_rows(stored["candidates"].select("doc_id"), [(7,), (299,)])
 
 
+def test_texts_that_only_share_a_template_meet_in_no_tile(spark, monkeypatch):
+    counts = {}
+
+    def record(rows, label):
+        stored, counts[label] = materialize_and_count(rows, label)
+        return stored, counts[label]
+
+    monkeypatch.setattr(near_dedup, "materialize_and_count", record)
+    texts = [" ".join(prose(0, 250) + prose(seed, 50)) for seed in range(1, 600)]
+    rows = list(enumerate([*texts, *(f"{text} more" for text in texts[:9])]))
+    found = find_near_duplicates(documents(spark, rows), block_bytes=200_000)
+    assert_rows(found.select("doc_id", "component_id"), [(n, n % 599) for n, _ in rows])
+    assert counts["crowded"] > 500 and counts["tiles"] == 0
+
+
 def test_empty_table(spark):
     assert find_near_duplicates(documents(spark, [])).count() == 0
 
