@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxaledger.llm.filters import join_decisions, join_groups, unused_name
+from taxaledger.operators.joins import lookup, shuffle_join
 from taxaledger.workspace import materialize
 
 _BLANKS = " \t\x0b\x0c\r"
@@ -45,6 +46,24 @@ def drop_repeated_runs(
     return cut.drop(name)
 
 
+def uncut_texts(documents: DataFrame, originals: DataFrame) -> DataFrame:
+    """The `doc_id` and `text` of the `originals` from which some of `documents` have lost lines.
+
+    An original is left out if the document has the same text, or a line that it lacks.
+    """
+
+    def hashed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("doc_id", F.xxhash64("text").alias(name))
+
+    compared = shuffle_join(hashed(documents, "now"), hashed(originals, "once"), "doc_id", "inner")
+    ids = materialize(compared.where("now != once").select("doc_id").distinct(), "cut-ids")
+    before = lookup(originals.select("doc_id", "text"), ids, "doc_id", "left_semi")
+    after = lookup(documents.selectExpr("doc_id", "text AS rest"), ids, "doc_id", "left_semi")
+    gained = F.array_except(F.split("rest", "\n"), F.split("text", "\n"))
+    pairs = shuffle_join(before, after, "doc_id", "inner").where(F.array_size(gained) == 0)
+    return materialize(pairs.drop("rest"), "uncut")
+
+
 def find_repeated_runs(documents: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
     """For each `doc_id` that has any, the `runs` of lines that already occurred earlier.
 

@@ -12,8 +12,9 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from taxaledger.llm import queries, specs
-from tests.compare import assert_rows
-from tests.llm.corpora import prose
+from taxaledger.llm.line_dedup import uncut_texts
+from tests.compare import assert_rows, tuples
+from tests.llm.corpora import documents, prose
 from tests.llm.test_classifiers import abusive, clean
 
 
@@ -42,11 +43,17 @@ def test_dedup_equals_its_sql(spark, sample, query, statement):
 @pytest.mark.parametrize(
     ("query", "mark"), [(queries.toxicity, "toxic"), (queries.quality, "quality")]
 )
-def test_classifiers_on_held_out_labels(spark, sample, query, mark):
-    labels = queries.read_corpus_table(spark, sample, "labels")
-    held_out = query(spark, sample).where("held_out").join(labels, "doc_id")
+def test_classifiers_on_held_out_labels(spark, sample, tmp_path, query, mark):
+    labels, scores = queries.read_corpus_table(spark, sample, "labels"), query(spark, sample)
+    held_out = scores.where("held_out").join(labels, "doc_id")
     assert held_out.agg(F.avg((F.col("predicted") == F.col(mark)).cast("int"))).first()[0] > 0.95
 
+    flip = f"if(held_out, 1 - {mark}, {mark}) AS {mark}"
+    flipped = labels.join(scores, "doc_id").selectExpr("doc_id", flip)
+    pq.write_table(flipped.toArrow(), tmp_path / "labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{sample}/documents.parquet")
+    assert_rows(query(spark, str(tmp_path)), tuples(scores))
+
 
 def test_sample_pages_give_the_blocks_of_their_article_element(spark, sample):
     def article(page):
@@ -67,21 +74,26 @@ def test_language_model_beats_unigrams_on_held_out_texts(spark, sample):
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     story, passage, item = (" ".join(prose(seed, 120)) for seed in (-1_001, -1_002, -1_003))
+    lines = [" ".join(prose(-2_000 - n, 20)) for n in range(12)]
     texts = {n: abusive(n) if n % 4 == 0 else clean(n) for n in range(200)}
     texts |= {
         200: abusive(777),
         201: f"{passage}\nfirst",
-        202: f"second\n{passage}",
+        202: f"{clean(779)}\n{passage}",
         203: story,
         204: story,
         205: f"{story} again",
         206: f"{clean(778)} {item}",
         207: None,
+        208: "\n".join(lines),
+        209: "\n".join([*lines[:5], f"{lines[5]} edited", *lines[6:]]),
+        210: "",
+        211: " ".join(prose(-1_004, 100_000)),
     }
     tables = {
         "documents": [
             {"doc_id": n, "text": text, "lang": None, "source": "s", "n_chars": 0, "score": "extra"}
-            for n, text in texts.items()
+            for n, text in [*texts.items(), (1, texts[1])]
         ],
         "labels": [{"doc_id": n, "toxic": int(n % 4 == 0)} for n in range(200)],
         "benchmark": [{"item_id": 1, "text": item}],
@@ -89,11 +101,17 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     for name, rows in tables.items():
         pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"{name}.parquet")
 
-    kept = {n: texts[n] for n in [*(n for n in range(200) if n % 4), 201, 203]}
-    kept |= {202: "second", 207: ""}
+    kept = {n: texts[n] for n in [*(n for n in range(200) if n % 4), 201, 203, 208, 210, 211]}
+    kept |= {202: clean(779), 207: ""}
     library = Tokenizer.from_file(str(queries.tokenizer_path()))
     encoded = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "ids")
-    assert_rows(encoded, [(n, tuple(library.encode(text).ids)) for n, text in kept.items()])
+    assert_rows(encoded, [(n, tuple(library.encode(kept[n]).ids)) for n in [*kept, 1]])
+
+
+def test_a_stage_takes_nothing_from_other_texts_under_the_same_ids(spark):
+    originals = documents(spark, [(1, "a\nb\nc"), (2, "a\nb"), (3, "a"), (4, None), (5, "gone")])
+    now = documents(spark, [(1, "a\nc"), (2, "other"), (3, "a"), (4, "new")])
+    assert_rows(uncut_texts(now, originals), [(1, "a\nb\nc")])
 
 
 def test_stages_keep_the_columns_of_an_empty_table(spark, sample):
