@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode.
 
 Every stage takes the session, the documents that the stage before it kept, and the input folder
-with the side tables `labels` and `benchmark`. All but the last return documents again.
+with the side tables `labels` and `benchmark`. All but the last return documents again, with every
+column that they were given. All read whole texts of any length, and turn no rows into no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,35 +10,55 @@ from pyspark.sql import functions as F
 
 from taxaledger.llm.bpe import BpeCodec
 from taxaledger.llm.decontamination import drop_contaminated
-from taxaledger.llm.line_dedup import drop_repeated_runs
+from taxaledger.llm.line_dedup import drop_repeated_runs, uncut_texts
 from taxaledger.llm.near_dedup import drop_near_duplicates
 from taxaledger.llm.queries import fit_toxicity, read_corpus_table, tokenizer_path
 from taxaledger.workspace import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labelled texts finds toxic."""
+    """Drop the documents that a model of the folder's labelled texts finds toxic.
+
+    A null text is judged as empty, a score of exactly 0.5 goes, and repeated rows fare alike.
+    """
     return fit_toxicity(spark, sf_dir).drop_toxic(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut runs of lines that occurred before, and drop the documents that held nothing else."""
+    """Cut runs of lines that occurred before, and drop the documents that held nothing else.
+
+    The lower id keeps a shared run. Null and empty texts stay as they are, and rows that repeat an
+    id get the same cuts. If there is a column `n_chars`, it is set to the length of what is left.
+    """
     cut = drop_repeated_runs(docs, drop_emptied=True)
-    return cut.withColumn("n_chars", F.length("text").cast("long"))
+    length = F.length("text").cast("long")
+    return cut.withColumn("n_chars", length) if "n_chars" in docs.columns else cut
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares 80 % of its 5-word shingles."""
-    return drop_near_duplicates(docs)
+    """Keep the first document of each group that shares 80 % of its 5-word shingles.
+
+    Cutting shared lines out of an edited copy hides its likeness, so a document that has lost lines
+    is compared both as it is and as the folder has it. Null and wordless texts match nothing and
+    stay. Rows that repeat an id stay or go together.
+    """
+    uncut = uncut_texts(docs, read_corpus_table(spark, sf_dir, "documents"))
+    return drop_near_duplicates(docs, versions=uncut)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, even with a fifth of its words edited."""
+    """Drop the documents that hold a benchmark item, even with a fifth of its words edited.
+
+    Null and empty texts hold none and stay. Repeated rows fare alike.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document its token `ids`, their number, and a digest of what they decode to."""
+    """Give each document its token `ids`, their number, and a digest of what they decode to.
+
+    Null and empty texts have no tokens. Repeated rows stay, and other columns are left out.
+    """
     encoded = BpeCodec.compile(docs, tokenizer_path()).round_trip(docs)
     return encoded.select(
         "doc_id",
