@@ -52,8 +52,8 @@ def cell_pieces(rows: DataFrame, keys: Sequence[str], cells: Sequence[Cell]) ->
 def cut_into_parts(pieces: DataFrame, length: int = PART_LENGTH) -> DataFrame:
     """Turn pieces into the `part_no` (from 1) and `part_text` of their cells.
 
-    All columns but `ord`, `text` and `lead` name the cell. A part has `length` code points, or fewer
-    if it is the last; an empty cell has none.
+    All columns but `ord`, `text` and `lead` name the cell. A part has `length` code points, or
+    fewer if it is the last; an empty cell has none.
     """
     keys = pieces.drop("ord", "text", "lead").columns
     sized = materialize(pieces.withColumn("stop", F.length("text")), "pieces")

@@ -40,6 +40,11 @@ def list_pieces(taxref: DataFrame, bdc: DataFrame, checklist: Checklist) -> Data
     return cell_pieces(listed, ["cd_ref"], list_cells(checklist))
 
 
+def fauna_region_pieces(bdc: DataFrame, dep: DataFrame) -> DataFrame:
+    """The pieces of the cells of the fauna `Region` without patches."""
+    return cell_pieces(fauna_rows(bdc, dep), REGION_KEY, fauna_cells())
+
+
 def flora_region_pieces(bdc: DataFrame, dep: DataFrame) -> DataFrame:
     """The pieces of the cells of the flora `Region`.
 
@@ -71,13 +76,14 @@ def status_cell_parts(
     """Publish every status cell that the register fills as ordered parts of `length` characters.
 
     A cell is named by `dataset` (fauna or flora), `layer`, `region` (null in `Liste`), `cd_ref` and
-    `column_name`. Its parts, joined by `part_no`, give it exactly. Bird lists and patches play no part.
+    `column_name`. Its parts, joined by `part_no`, give it exactly. Cells from the bird lists and
+    the patches are not among them.
     """
     taxref, bdc, dep = read_tables(spark, data_dir, "taxref", "bdc", "dep")
     layers = {
         ("fauna", LIST_LAYER): partial(list_pieces, taxref, bdc, FAUNA),
         ("flora", LIST_LAYER): partial(list_pieces, taxref, bdc, FLORA),
-        ("fauna", REGION_LAYER): lambda: cell_pieces(fauna_rows(bdc, dep), REGION_KEY, fauna_cells()),
+        ("fauna", REGION_LAYER): partial(fauna_region_pieces, bdc, dep),
         ("flora", REGION_LAYER): partial(flora_region_pieces, bdc, dep),
     }
     pieces = stack(

@@ -34,7 +34,7 @@ def stage_multiline_register(
 
     The files under `path` form one text, in name order, with one header. Beside the usual columns,
     the table `bdc` gets each record's `first_line` and `last_line` in that text. A line that starts
-    no sound record goes to `bdc_quarantine` alone, with the reason, and reading resumes at the next.
+    no sound record goes to `bdc_quarantine` alone, with the reason; reading resumes at the next.
     """
     kind = layout["bdc"]
     lines = read_ended_lines(Folder(dataset.spark, path), "", as_one=True)

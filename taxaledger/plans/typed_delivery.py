@@ -49,7 +49,7 @@ _CELLS = {
 def infer_columns(delivery: Delivery, lines: DataFrame) -> DataFrame:
     """The narrowest type that fits all values of each kind's columns in the sound data `lines`.
 
-    Also gives the counts of `present` and `missing` values, and a column's first `place` in a header.
+    Also gives the counts of `present` and `missing` values, and the first `place` in any header.
     """
     # A name repeated in a header keeps only its first place.
     first_names = F.transform(
@@ -66,7 +66,8 @@ def infer_columns(delivery: Delivery, lines: DataFrame) -> DataFrame:
         .withColumn("text", F.trim("field"))
         .withColumn("is_present", is_present("text") & ~F.array_contains(missing, F.col("text")))
     )
-    announced = delivery.headers.selectExpr("file_kind", "posexplode(names) AS (place, column_name)")
+    named = F.posexplode("names").alias("place", "column_name")
+    announced = delivery.headers.select("file_kind", named)
 
     present = F.count_if("is_present")
     all_fit = {

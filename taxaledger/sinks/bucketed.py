@@ -103,7 +103,8 @@ def _attach(folder: Folder, layout: str, schema: str) -> DataFrame:
     spark, name = folder.spark, _catalog_name(folder, layout)
     location = unquote(folder.uri()).replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet PARTITIONED BY (kingdom, share)"
+        f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet"
+        " PARTITIONED BY (kingdom, share)"
         f" CLUSTERED BY (cd_ref) SORTED BY (cd_ref) INTO {json.loads(layout)['buckets']:d} BUCKETS"
         f" LOCATION '{location}'"
     )

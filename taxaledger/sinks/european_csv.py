@@ -44,7 +44,7 @@ def write_groups(rows: DataFrame, group: str, order: Sequence[Column | str], pat
 
 def read(spark: SparkSession, path: str) -> DataFrame:
     """Read an export back as a table of text, with its headings in lower case as column names."""
-    records = split_records(spark, path).select("first_line", cells_of("record_text").alias("cells"))
+    records = split_records(spark, path).withColumn("cells", cells_of("record_text"))
     names = records.where("first_line = 1").first().cells
     cells = (F.col("cells")[index].alias(name.lower()) for index, name in enumerate(names))
     return records.where("first_line > 1").select(*cells)

@@ -199,4 +199,5 @@ def _rank(key: tuple) -> tuple:
 
 def _join_among(rows: DataFrame, among: DataFrame, how: str) -> DataFrame:
     key = F.struct(*among.columns).alias("_wanted")
-    return lookup(rows.select("*", key), among.select(key).distinct(), "_wanted", how).drop("_wanted")
+    wanted = among.select(key).distinct()
+    return lookup(rows.select("*", key), wanted, "_wanted", how).drop("_wanted")

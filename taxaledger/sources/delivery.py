@@ -71,7 +71,7 @@ class FileKind:
         return sorted(self.columns.keys() - _OPTIONAL_COLUMNS)
 
     def decode(self, lines: DataFrame) -> DataFrame:
-        """Turn the bytes of lines into text; those that break the encoding get `raw_hex` instead."""
+        """Turn the bytes of lines into text; those that break the encoding get `raw_hex`."""
         return with_decoded_text(lines, decode(F.col("line_text"), self.dialect.encoding))
 
 
@@ -212,7 +212,7 @@ def unsound_among(lines: DataFrame) -> DataFrame:
 def delivered_kinds(
     folder: Folder, layout: Layout, wanted: Iterable[str] | None = None
 ) -> list[str]:
-    """The `wanted` kinds, or else all that a folder of text files holds. Raises if there is none."""
+    """The `wanted` kinds, or else all that a folder of text files holds. There must be one."""
     if not folder.shows_accented_names():
         raise RuntimeError("files with accented names would be skipped; set LC_ALL=C.UTF-8")
     kinds = list(wanted or (kind for kind in layout if layout[kind].pattern or folder.has(kind)))

@@ -44,7 +44,7 @@ def decode(raw: Column, encoding: str) -> Column:
 
 
 def with_decoded_text(lines: DataFrame, text: Column) -> DataFrame:
-    """Replace the bytes in `line_text` by their `text`. Where that is null, `raw_hex` keeps them."""
+    """Replace the bytes in `line_text` by their `text`. If that is null, `raw_hex` keeps them."""
     raw_hex = F.when(F.col("_text").isNull(), F.hex("line_text"))
     decoded = lines.withColumn("_text", text)
     return decoded.withColumns({"raw_hex": raw_hex, "line_text": F.col("_text")}).drop("_text")

@@ -62,8 +62,9 @@ def regroup(located: DataFrame, line_no: Column) -> DataFrame:
         text.alias("line_text"),
         F.when(goes_on | is_bound, F.shiftright(turn + 1, 1)).alias("run"),
     )
-    runs = lines.where("run IS NOT NULL").groupBy("run", "file_name")
+    runs = lines.where("run IS NOT NULL").groupBy("run")
     joined = runs.agg(
+        F.min("file_name").alias("file_name"),
         F.min("line_no").alias("line_no"),
         F.max("last_line").alias("last_line"),
         F.array_join(ordered_list("line_text", "line_no"), "").alias("line_text"),

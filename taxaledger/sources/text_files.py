@@ -69,7 +69,8 @@ def split_records(spark: SparkSession, path: str) -> DataFrame:
     lines = materialize(scanned.withColumn("odd", has_odd_quotes(F.col("line_text"))), "lines")
     counted = F.count("*").alias("above"), F.min("line_no").alias("lowest")
     blocks = by_block(lines).agg(*bounds_summary(F.col("odd")), *counted)
-    records = regroup(locate(lines, blocks, BOUNDS, "above"), F.expr("above + line_no - lowest + 1"))
+    located = locate(lines, blocks, BOUNDS, "above")
+    records = regroup(located, F.expr("above + line_no - lowest + 1"))
     return records.selectExpr("line_no AS first_line", "last_line", "line_text AS record_text")
 
 

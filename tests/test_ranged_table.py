@@ -91,11 +91,11 @@ def test_what_a_batch_reads_does_not_grow_with_the_table(spark, tmp_path):
 
 def test_a_new_list_rewrites_its_region_alone(spark, tmp_path):
     status = {"regne": ANIMALS, "lb_type_statut": REGIONAL_PROTECTION, "code_statut": "P"}
-    places = [(PACA, 1), ("Corse", 1), ("Corse", None)]
+    places = enumerate([(PACA, 1), ("Corse", 1), ("Corse", None)])
     sources = {
         "dep": [{"ord": 1, "anc_reg": PACA}, {"ord": 2, "anc_reg": "Corse"}],
         "taxref": [{"cd_nom": taxon, "cd_ref": taxon} for taxon in (1, 2, 3)],
-        "bdc": [{"ord": n, "lb_adm_tr": r, "cd_ref": t, **status} for n, (r, t) in enumerate(places)],
+        "bdc": [{"ord": n, "lb_adm_tr": r, "cd_ref": t, **status} for n, (r, t) in places],
     }
     table = versioned_regions(Dataset(spark, str(tmp_path / "fauna")))
     for issue, codes in enumerate([{"1": "LC", "2": "VU"}, {"1": "é", "3": "NT", "9": "CR"}]):

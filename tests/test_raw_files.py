@@ -66,7 +66,8 @@ def test_damage_anywhere_is_read_as_by_a_sequential_reader(
     output = str(tmp_path / "out")
     assert_rows(recover_register(spark, write_files(tmp_path / "in", parts), output), expected)
     firsts = [first for first, _, outcome, *_ in expected if outcome == "record"]
-    assert_rows(Dataset(spark, output).read("bdc").select("ord", "first_line"), enumerate(firsts, 1))
+    staged = Dataset(spark, output).read("bdc")
+    assert_rows(staged.select("ord", "first_line"), enumerate(firsts, 1))
 
 
 def test_one_stray_quote_costs_one_line(spark, tmp_path):
@@ -110,11 +111,12 @@ def test_text_in_an_undeclared_encoding_is_quarantined_rather_than_garbled(spark
 def test_transcoding_agrees_with_python_on_every_byte(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": 4_000, "spark.sql.files.openCostInBytes": 0})
     rng = Random(3)
-    pieces = [*(c.encode() for c in "a é€😀�﻿"), b"\xc0\x80", b"\xed\xa0\x80", b"\xf0\x9f"]
+    pieces = [character.encode() for character in "a é€😀\ufffd\ufeff"]
+    pieces += [b"\xc0\x80", b"\xed\xa0\x80", b"\xf0\x9f"]
     lines = [b"\r%c." % byte for byte in range(256) if byte != ord("\n")]
     lines += [b"".join(rng.choices(pieces, k=rng.randrange(6))) for _ in range(600)] + [b"end"]
     encodings = {"bdc": "UTF-8", "dep": "windows-1252", "lrn_n": "iso-8859-15"}
-    forms = {"plain": (b"", b"\n", b"\n"), "marked": (MARK, b"\r\n", b"\n"), "é": (MARK, b"\n", b"")}
+    forms = {"plain": (b"", b"\n", b"\n"), "mark": (MARK, b"\r\n", b"\n"), "é": (MARK, b"\n", b"")}
     files, expected = {}, []
     for kind, encoding in encodings.items():
         for form, (start, ending, last_ending) in forms.items():

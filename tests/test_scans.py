@@ -53,7 +53,8 @@ def test_lines_with_any_gaps_are_numbered(spark, monkeypatch):
 def test_no_shuffle_carries_the_text_of_a_one_line_record(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": 1 << 20})
     rng = Random(3)
-    records = ['"a\nb"' if n % 100 == 7 else f'"{rng.randbytes(1_000).hex()}"' for n in range(2_000)]
+    records = [f'"{rng.randbytes(1_000).hex()}"' for _ in range(2_000)]
+    records[7::100] = ['"a\nb"'] * 20
     size = (tmp_path / "text.csv").write_text("".join(f"{record}\n" for record in records))
     with metered(spark) as meter:
         exported = read_records(spark, str(tmp_path))

@@ -103,7 +103,7 @@ def test_multiline_records_keep_their_first_line_number(spark, tmp_path):
             ("a.csv", 3, "plain"),
             ("b.csv", 2, 'one\n\n"two"\nthree'),
             ("b.csv", 6, "x\r\n\ry"),
-            ("b.csv", 8, "z"),
+            ("b.csv", 9, "z"),
         ],
     )
 

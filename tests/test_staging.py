@@ -42,7 +42,9 @@ def test_ordinary_taxa_are_pruned_by_kingdom_and_never_shuffled(spark, staged, c
     assert "SortMergeJoin" in plan and "Exchange" not in plan
 
     dep = read_table(spark, str(staged), "dep")
-    for cells in (regional.department_labels(bdc, dep), regional.fauna_register_cells(bdc, dep, ())):
+    (animals,), _ = read_shares(spark, str(staged), ANIMALS, "bdc")
+    fauna = regional.fauna_register_cells(animals, dep, ())
+    for cells in (fauna, regional.department_labels(bdc, dep)):
         assert not re.search(r"Exchange hashpartitioning\([^)]*cd_ref", plan_of(cells))
 
 

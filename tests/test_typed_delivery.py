@@ -22,7 +22,8 @@ def test_differing_headers_merge_into_one_typed_table(spark, tmp_path):
     }
     _, dataset = load(spark, tmp_path, files)
     register = (dataset / "typed").read("bdc")
-    types = {"area": "double", "id": "bigint", "seen": "boolean", "note": "string", "void": "string"}
+    types = {"area": "double", "id": "bigint", "seen": "boolean", "note": "string"}
+    types["void"] = "string"
     assert register.dtypes == [("_file_name", "string"), ("_line_no", "bigint"), *types.items()]
     assert register.schema["void"].metadata == {"inferred_type": "empty"}
     assert_rows(
@@ -40,7 +41,8 @@ def test_differing_headers_merge_into_one_typed_table(spark, tmp_path):
 
 def test_one_late_value_widens_a_type_and_replaces_the_table(spark, tmp_path):
     lines = ["a;b;c", *(f"{n};{n};true" for n in range(30_000))]
-    for last, types in (("1;1;false", "bigint bigint boolean"), ("1e3;n/a;1", "double string string")):
+    endings = {"1;1;false": "bigint bigint boolean", "1e3;n/a;1": "double string string"}
+    for last, types in endings.items():
         _, dataset = load(spark, tmp_path, {("lrn_n", "a"): lines, ("lrn_n", "b"): ["A;B;C", last]})
         table = (dataset / "typed").read("lrn_n")
         assert [data_type for _, data_type in table.dtypes[2:]] == types.split()
