@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 import taxaledger
 from taxaledger.folders import Folder
-from taxaledger.llm.arrays import binary_column, list_column, offsets_of
+from taxaledger.llm.arrays import binary_column, offsets_of
 from taxaledger.llm.words import row_hashes
 from taxaledger.session import shuffle_partitions
 from taxaledger.workspace import new_folder
@@ -35,6 +35,8 @@ KEYS_PER_TASK = 1 << 21
 # The size of the pieces in which the arrays of different tasks are combined.
 BLOCK_BYTES = 1 << 16
 
+_CODEC = "zstd"
+
 
 def id_and_text(documents: DataFrame, *others: str) -> DataFrame:
     """`doc_id` as a long and `text` with null read as empty, followed by the named columns."""
@@ -155,30 +157,35 @@ def frequent_sums(
 ) -> DataFrame:
     """As `sum_in_tasks`, for at most `max_keys` keys of which only few reach `min_count`.
 
-    Each task packs its sums into one row of arrays for every task that totals them, so the many
+    Each task packs its sums into one compressed row for every task that totals them, so the many
     rare keys never become rows. There are enough of those tasks for each to hold its keys.
     """
     schema = f"{keys}, count long"
-    fields = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(fields)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     shares = max(shuffle_partitions(rows.sparkSession), math.ceil(max_keys / KEYS_PER_TASK))
 
     def deal(batches: Batches) -> Iterator[Columns]:
         for sums in _partial_sums(count(batches), arrow_schema):
             lots = (row_hashes(sums.columns[:-1]) % np.uint64(shares)).astype(np.int32)
             used, sizes = np.unique(lots, return_counts=True)
-            dealt = sums.take(np.argsort(lots, kind="stable"))
-            yield [used, *(list_column(column, offsets_of(sizes)) for column in dealt.columns)]
+            dealt = sums.take(pc.sort_indices(lots))
+            packs = [dealt.slice(*span).serialize() for span in zip(offsets_of(sizes), sizes)]
+            compressed = [pa.compress(pack, _CODEC, asbytes=True) for pack in packs]
+            yield [used, [pack.size for pack in packs], compressed]
+
+    def unpack(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            for size, pack in zip(batch["size"].to_pylist(), batch["pack"]):
+                message = pa.decompress(pack.as_buffer(), size, _CODEC)
+                yield pa.ipc.read_record_batch(message, arrow_schema).columns
 
     def total(batches: Batches) -> Iterator[Columns]:
         held = []
-        for batch in batches:
-            columns = [column.flatten() for column in batch.columns[1:]]
-            held = [_summed([*held, pa.record_batch(columns, schema=arrow_schema)])]
+        for sums in _partial_sums(unpack(batches), arrow_schema):
+            held = [_summed([*held, sums]) if held else sums]
         return (sums.filter(pc.greater_equal(sums["count"], min_count)).columns for sums in held)
 
-    arrays = ", ".join(f"{field.name} array<{field.dataType.simpleString()}>" for field in fields)
-    packed = map_partitions(rows, deal, f"share int, {arrays}")
+    packed = map_partitions(rows, deal, "share int, size long, pack binary")
     return map_partitions(packed.repartitionById(shares, F.col("share")), total, schema)
 
 
@@ -285,7 +292,8 @@ def _partial_sums(counted: Iterable[Columns], schema: pa.Schema) -> Batches:
 def _summed(counts: list[pa.RecordBatch]) -> pa.RecordBatch:
     """Sum the last column by the others, and hand the working memory back to the system."""
     *keys, count = counts[0].schema.names
-    sums = pa.Table.from_batches(counts).group_by(keys, use_threads=False).aggregate([(count, "sum")])
+    groups = pa.Table.from_batches(counts).group_by(keys, use_threads=False)
+    sums = groups.aggregate([(count, "sum")])
     columns = [sums[name].combine_chunks() for name in [*keys, f"{count}_sum"]]
     pa.default_memory_pool().release_unused()
     return pa.record_batch(columns, schema=counts[0].schema)
