@@ -42,7 +42,9 @@ from taxaledger.llm.tokenizer_pair import TokenizerPair, Tokens
 from taxaledger.operators.frames import stack
 from taxaledger.workspace import materialize, materialize_and_count
 
-_ALIGNED = "doc_id long, a_ids array<int>, b_ids array<int>, b_starts array<int>, b_stops array<int>"
+_ALIGNED = (
+    "doc_id long, a_ids array<int>, b_ids array<int>, b_starts array<int>, b_stops array<int>"
+)
 _SIZES = ("n_a", "n_b", "n_groups", "n_links")
 _FIGURES = f"doc_id long, {', '.join(f'{name} long' for name in _SIZES)}, groups_sha256 string"
 _BATCH_PAIRS = 1 << 20
@@ -107,7 +109,8 @@ def count_links(summaries: DataFrame) -> DataFrame:
     counts = materialize(counted, "link-counts")
     # One short row for each entry of A's vocabulary.
     highest = F.broadcast(counts.groupBy("a_id").agg(F.max("documents").alias("highest")))
-    return counts.join(highest, "a_id").selectExpr(*counts.columns, "documents = highest AS is_best")
+    compared = counts.join(highest, "a_id")
+    return compared.selectExpr(*counts.columns, "documents = highest AS is_best")
 
 
 def score_alignments(

@@ -30,8 +30,8 @@ from taxaledger.workspace import materialize, materialize_and_count
 UNDETERMINED = "und"
 
 _KEY = ["lang", "phrase"]
-_FIGURES = ("a", "l", "r", "n", "score")
-_RESULT = {"lang": "string", "rank": "bigint", "phrase": "string"} | dict.fromkeys(_FIGURES, "bigint")
+_FIGURES = dict.fromkeys(("a", "l", "r", "n", "score"), "bigint")
+_RESULT = {"lang": "string", "rank": "bigint", "phrase": "string", **_FIGURES}
 _BATCH_BYTES = 2 << 20
 # What a phrase takes in the index beside its text.
 _NODE_BYTES = 32

@@ -75,7 +75,8 @@ WITH
         SELECT lang, phrase, size, count(*) AS f
         FROM (
             SELECT lang, size, unnest(list_transform(
-                range(1, len(words) - size + 2), lambda i: array_to_string(words[i:i + size - 1], ' ')
+                range(1, len(words) - size + 2),
+                lambda i: array_to_string(words[i:i + size - 1], ' ')
             )) AS phrase
             FROM pieces, range(1, 6) sizes(size)
         )

@@ -151,8 +151,9 @@ def test_odd_rows_equal_brute_force(spark, as_if_large, pairs_per_pass):
 def test_tables_without_tokens(spark):
     pair = TokenizerPair.load(*paths())
     for rows in ([], [(1, None)]):
-        assert_rows(align_documents(documents(spark, rows), pair), [(n, *[()] * 4) for n, _ in rows])
-        scores = score_alignments(documents(spark, rows), pair)
+        table = documents(spark, rows)
+        assert_rows(align_documents(table, pair), [(doc_id, *[()] * 4) for doc_id, _ in rows])
+        scores = score_alignments(table, pair)
         assert_rows(scores, [(doc_id, 0, 0, 0, 0, 0, 0, "") for doc_id, _ in rows])
 
 

@@ -23,8 +23,9 @@ def texts(spark, rows):
 
 def chatter(seed, words):
     chance = random.Random(seed)
-    parts = chance.choices(["the", "of", "a", "b", "c", *IDIOMS], [30, 20, 9, 7, 5, *[1] * 6], k=words)
-    return "".join(part + chance.choice([*" " * 12, "\t", "  ", ". ", ",", "\r\n"]) for part in parts)
+    common, gaps = ["the", "of", "a", "b", "c"], [*" " * 12, "\t", "  ", ". ", ",", "\r\n"]
+    parts = chance.choices([*common, *IDIOMS], [30, 20, 9, 7, 5, *[1] * 6], k=words)
+    return "".join(part + chance.choice(gaps) for part in parts)
 
 
 def brute_force(rows, mining):

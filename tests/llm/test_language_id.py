@@ -34,7 +34,7 @@ def speech(lang, seed, words):
     return " ".join(chance.choice(["{}", "{}", "{},", "{}-1-ta"]).format(word) for word in spoken)
 
 
-EXAMPLES = [(lang, speech(lang, n, 40 + len(lang.encode()))) for lang in SYLLABLES for n in range(9)]
+EXAMPLES = [(lang, speech(lang, n, 42)) for lang in SYLLABLES for n in range(9)]
 EXAMPLES += [EXAMPLES[0], ("ka", None), ("ka", ""), (None, "unlabelled"), ("digits", "1 2 3")]
 
 
@@ -82,7 +82,7 @@ def plain_shares(text, penalty, penalty_per_word):
     def expected(shares, weights):
         mixed = [sum(shares[lang] * row[lang] for lang in shares) for row in table]
         rows = list(zip(table, mixed, weights))
-        sums = {lang: sum(w * shares[lang] * row[lang] / m for row, m, w in rows) for lang in shares}
+        sums = {lang: sum(w * shares[lang] * p[lang] / m for p, m, w in rows) for lang in shares}
         return sum(map(math.log, mixed)), {lang: s / sum(weights) for lang, s in sums.items()}
 
     def fit(languages):
