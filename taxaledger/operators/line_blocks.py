@@ -1,28 +1,32 @@
 """Telling each line of a file something about the lines above it, without moving its text.
 
-Line numbers divide a file into blocks. A block is summed up by a few counts and by a sorted list of
-its exceptional lines, which are few. Each line then finds its place by the counts of the blocks
-before its own and by a search in that list.
+Line numbers divide a file into blocks. A block is summed up by a few counts and, only if it has
+exceptional lines, by a bitmap of these. Each line then finds its place from the counts of the
+blocks before its own and one entry of that bitmap.
 """
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from taxaledger.functions.logic import holds
+from taxaledger.operators.joins import shuffle_join
 from taxaledger.operators.scans import count_up_to
 from taxaledger.workspace import materialize_and_measure
 
 # A block spans 2**16 line numbers.
 BLOCK_BITS = 16
 
-# Summaries are broadcast up to this size: some 3 * 10**10 lines, or 8 million exceptional ones.
-# Beyond it the lines are joined to them block by block, in an even shuffle.
-SUMMARY_BROADCAST_BYTES = 64 << 20
+# Summaries are broadcast up to this size: half a billion lines if every block has exceptional ones,
+# and a hundred times as many if few have. Beyond it, lines are joined to them in an even shuffle.
+SUMMARY_BROADCAST_BYTES = 128 << 20
 
 LISTED = "_listed"
 PASSED = "_passed"
 
 _KEY = ["file_name", "_line_block"]
 _SUMMARY_BYTES = 100
+# An entry of a bitmap has a bit for each of 32 lines, and above them the count of all earlier bits.
+_ENTRY_LINES = 32
 
 
 def by_block(lines: DataFrame) -> GroupedData:
@@ -33,21 +37,43 @@ def by_block(lines: DataFrame) -> GroupedData:
 def locate(lines: DataFrame, summaries: DataFrame, *counts: str) -> DataFrame:
     """Give lines the columns of their block's row in `summaries`, an aggregate of `by_block`.
 
-    Each of `counts` becomes its sum over all earlier blocks, those of earlier files included.
-    `PASSED` counts the numbers in the sorted array `LISTED` that are at most the line's own.
+    Each of `counts` becomes its sum over all earlier blocks, those of earlier files included. The
+    sorted array of line numbers `LISTED` becomes whether the line is in it, and `PASSED` counts
+    those up to the line's own.
     """
-    size = F.octet_length(F.col("file_name").cast("string")) + _SUMMARY_BYTES + 8 * F.size(LISTED)
-    measures = F.array(F.zeroifnull(F.sum(size)), F.zeroifnull(F.max(F.size(LISTED))))
-    summaries, (total, longest) = materialize_and_measure(summaries, "line-blocks", measures)
+    indexed = summaries.withColumn(LISTED, _bitmap())
+    size = F.expr(f"octet_length(string(file_name)) + 8 * zeroifnull(array_size({LISTED}))")
+    stored, total = materialize_and_measure(indexed, "line-blocks", F.sum(size + _SUMMARY_BYTES))
 
     earlier = Window.orderBy(*_KEY).rowsBetween(Window.unboundedPreceding, -1)
-    sums = (F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in counts)
-    strategy = "broadcast" if total <= SUMMARY_BROADCAST_BYTES else "merge"
+    sums = {name: F.zeroifnull(F.sum(name).over(earlier)) for name in counts}
     placed = _with_block(lines)
-    for side in (summaries.coalesce(1).select(*_KEY, *sums), summaries.drop(*counts)):
-        placed = placed.join(side.hint(strategy), _KEY, "left")
-    return count_up_to(placed, LISTED, "line_no", PASSED, longest).drop(_KEY[1])
+    if (total or 0) <= SUMMARY_BROADCAST_BYTES:
+        placed = placed.join(F.broadcast(stored.coalesce(1).withColumns(sums)), _KEY, "left")
+    else:
+        for side in (stored.select(*_KEY, *counts).withColumns(sums), stored.drop(*counts)):
+            placed = shuffle_join(placed, side, _KEY)
+
+    place = f"(line_no & {(1 << BLOCK_BITS) - 1})"
+    entry, bit = f"get({LISTED}, int({place} DIV {_ENTRY_LINES}))", f"int({place} % {_ENTRY_LINES})"
+    passed = f"({entry} >> {_ENTRY_LINES}) + bit_count({entry} & ((2L << {bit}) - 1))"
+    is_listed = holds(F.expr(f"getbit({entry}, {bit}) = 1"))
+    return placed.withColumns({PASSED: F.zeroifnull(F.expr(passed)), LISTED: is_listed})
 
 
 def _with_block(lines: DataFrame) -> DataFrame:
     return lines.withColumn(_KEY[1], F.shiftright("line_no", BLOCK_BITS))
+
+
+def _bitmap() -> Column:
+    """The entries for the block's `LISTED` lines; null if it has none."""
+    lines, first = 1 << BLOCK_BITS, f"shiftleft({_KEY[1]}, {BLOCK_BITS})"
+    ends = f"sequence({first} - 1, {first} + {lines + _ENTRY_LINES - 2}, {_ENTRY_LINES})"
+    passed = f"transform({ends}, line -> {count_up_to(LISTED, 'line', lines)})"
+    entry = (
+        f"aggregate(slice({LISTED}, low + 1, high - low), shiftleft(bigint(low), {_ENTRY_LINES}),"
+        f" (bits, line) -> bits | shiftleft(1L, int((line - {first}) % {_ENTRY_LINES})))"
+    )
+    bounds = "slice(n, 1, size(n) - 1), slice(n, 2, size(n))"
+    entries = f"transform(array({passed}), n -> zip_with({bounds}, (low, high) -> {entry}))[0]"
+    return F.expr(f"if(size({LISTED}) > 0, {entries}, NULL)")

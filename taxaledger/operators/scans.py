@@ -32,20 +32,14 @@ def running_maxima(rows: DataFrame, keys: Sequence[str], position: str, *columns
     return _scan(rows, keys, position, columns, F.max, F.greatest)
 
 
-def count_up_to(rows: DataFrame, ascending: str, value: str, name: str, longest: int) -> DataFrame:
-    """Add `name`, the number of entries of the sorted array `ascending` that are at most `value`.
+def count_up_to(ascending: str, value: str, longest: int) -> str:
+    """SQL that counts the entries of a sorted array that are at most `value`, by binary search.
 
-    This is a binary search, written out step by step so that it runs in generated code and never
-    copies the array. No array may have more than `longest` entries.
+    The array must have at most `longest` entries.
     """
-    found, steps = "0", {}
-    for bit in reversed(range(longest.bit_length())):
-        probe = f"get({ascending}, {found} + {2**bit - 1})"
-        step, found = f"{found} + if({probe} <= {value}, {2**bit}, 0)", f"_found_{bit}"
-        steps[found] = step
-    searched = rows.selectExpr("*", *(f"{step} AS {alias}" for alias, step in steps.items()))
-    # Exploding a one-element array keeps Catalyst from copying the steps into later filters.
-    return searched.withColumn(name, F.explode(F.array(F.expr(found)))).drop(*steps)
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(max(longest, 1).bit_length())))
+    advance = f"found + if(get({ascending}, found + step - 1) <= {value}, step, 0)"
+    return f"aggregate(array({steps}), 0, (found, step) -> {advance})"
 
 
 def _scan(

@@ -173,7 +173,8 @@ def _with_slot(rows: DataFrame, key: Iterable[Column], starts: Sequence[tuple])
     key_type = keyed.schema["_key"].dataType
     listed = (dict(zip(key_type.names, start)) for start in starts)
     keyed = keyed.withColumn("_starts", constant_array(listed, key_type.simpleString()))
-    return count_up_to(keyed, "_starts", "_key", "_slot", len(starts)).drop("_key", "_starts")
+    slot = F.expr(count_up_to("_starts", "_key", len(starts)))
+    return keyed.withColumn("_slot", slot).drop("_key", "_starts")
 
 
 def _holding(files: Sequence[DataFile], probes: list[tuple[int, tuple]]) -> set[DataFile]:

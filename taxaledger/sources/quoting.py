@@ -53,7 +53,7 @@ def bounds_summary(is_bound: Column) -> list[Column]:
 def regroup(located: DataFrame, line_no: Column) -> DataFrame:
     """Join the located lines from each odd bound to the next. No other line is shuffled."""
     turn = F.col(BOUNDS) + F.col(PASSED)
-    goes_on, is_bound = turn % 2 == 1, F.get(LISTED, F.col(PASSED) - 1) == F.col("line_no")
+    goes_on, is_bound = turn % 2 == 1, F.col(LISTED)
     text = F.when(goes_on, F.concat("line_text", "ending")).otherwise(F.col("line_text"))
     lines = located.select(
         "file_name",

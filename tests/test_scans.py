@@ -36,7 +36,7 @@ def test_search_equals_bisection(spark):
     rows = [(size, value) for size in range(9) for value in range(-1, 22)]
     arrays = frame(spark, "size int, value int", rows)
     arrays = arrays.withColumn("entries", F.slice(F.lit(entries), 1, F.col("size")))
-    found = count_up_to(arrays, "entries", "value", "count", len(entries)).drop("entries")
+    found = arrays.selectExpr("size", "value", count_up_to("entries", "value", len(entries)))
     assert_rows(found, [(size, value, bisect_right(entries[:size], value)) for size, value in rows])
 
 
