@@ -4,7 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -99,13 +99,13 @@ def test_features_are_scaled_by_their_log_count_ratio(spark):
     assert features.ratios == pytest.approx([np.log(99.5 / 1.5), np.log(1.5 / 99.5)])
 
 
-def plain_ngrams(text):
+def plain_ngrams(text, widths=range(3, 8)):
     padded, counts = f" {text.lower()} ", Counter()
     for start in range(len(padded)):
         state = 0
         for width, character in enumerate(padded[start : start + 7], 1):
             state = (state + max(ord(character), 32)) * int(GOLDEN) % 2**64
-            counts[state >> 42] += width >= 3
+            counts[state >> 42] += width in widths
     return +counts
 
 
@@ -114,8 +114,9 @@ def test_toxicity_from_text_to_score_in_plain_python(spark):
     rows += [rows[1], (80, rows[1][1], 0)]
     model = ToxicityModel.fit(frame(spark, "doc_id bigint, text string, label int", rows))
     seen = Counter(), Counter()
-    for _, text, label in rows:
-        seen[label].update({h: round(4 * math.sqrt(n)) / 4 for h, n in plain_ngrams(text).items()})
+    for (_, text, label), width in product(rows, range(3, 8)):
+        counts = plain_ngrams(text, [width])
+        seen[label].update({h: round(4 * math.sqrt(n)) / 4 for h, n in counts.items()})
     totals = [counts.total() + 1 for counts in seen]
 
     def evidence(h):
