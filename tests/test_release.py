@@ -146,7 +146,7 @@ def test_fauna_release(spark, input_dir, tmp_path):
 
     staging, rebuilt = str(tmp_path / "staging"), tmp_path / "rebuilt"
     quarantine = Dataset(spark, staging).read("quarantine").drop("line_text")
-    assert_rows(quarantine, [("taxref", "taxref/liste (été).csv", 11, "wrong_width")])
+    assert_rows(quarantine, [("taxref", "taxref/liste (été).csv", 11, "wrong_width", None)])
     fauna_regional_statuses(spark, staging, str(rebuilt), as_written=True)
     assert exported(spark, rebuilt, "Region") == [
         *FAUNA_REGIONS[:4],
