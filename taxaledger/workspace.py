@@ -2,14 +2,21 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from taxaledger.folders import Folder
+
+# Spark's default limit on the number of buckets.
+MAX_BUCKETS = 100_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`; a local session may do without the setting."""
@@ -62,6 +69,25 @@ def materialize_and_count(
     return materialize_and_measure(rows, label, count)
 
 
+@contextmanager
+def materialized_in_buckets(
+    rows: DataFrame, label: str, key: str, buckets: int
+) -> Iterator[DataFrame]:
+    """Materialize `rows` so that grouping or joining them on `key` shuffles nothing.
+
+    Each task writes a file for every bucket that it meets, so it should hold few keys. Spark knows
+    of buckets only through its catalog, where the table stays until the context is left.
+    """
+    spark, name = rows.sparkSession, f"taxaledger_{uuid.uuid4().hex}"
+    path = unquote(Folder(spark, new_folder(spark, label)).uri())
+    writer = rows.write.format("parquet").bucketBy(min(buckets, MAX_BUCKETS), key)
+    writer.saveAsTable(name, path=path)
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that small ones leave no executor idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

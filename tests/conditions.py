@@ -43,14 +43,18 @@ def large_table_paths(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def metered(spark: SparkSession) -> Iterator[dict[str, int]]:
-    """On leaving, the result holds the bytes that tasks `read` and `shuffled` in the meantime."""
+    """On leaving, the result holds the `jobs` started and the bytes `read` and `shuffled`."""
     context = spark.sparkContext._jsc.sc()
 
-    def totals() -> tuple[int, int]:
+    def totals() -> dict[str, int]:
         context.listenerBus().waitUntilEmpty()
         executor = context.statusStore().executorList(True).head()
-        return executor.totalInputBytes(), executor.totalShuffleWrite()
+        return {
+            "jobs": context.dagScheduler().numTotalJobs(),
+            "read": executor.totalInputBytes(),
+            "shuffled": executor.totalShuffleWrite(),
+        }
 
     before, meter = totals(), {}
     yield meter
-    meter["read"], meter["shuffled"] = (now - then for now, then in zip(totals(), before))
+    meter.update({name: now - before[name] for name, now in totals().items()})
