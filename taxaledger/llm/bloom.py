@@ -1,11 +1,10 @@
-"""A two-level Bloom filter that tells which digests may have been added more than once."""
+"""A two-level Bloom filter that tells which 64-bit hashes may have been added more than once."""
 
 import numpy as np
-import pyarrow as pa
 
-from taxaledger.llm.arrays import bytes_of
+from taxaledger.llm.arrays import scramble
 
-# With seven probes and twelve bits a row, about one unique digest in 300 is taken for a repeat.
+# With seven probes and twelve bits a row, about one unique hash in 300 is taken for a repeat.
 PROBES = 7
 BITS_PER_ROW = 12
 
@@ -14,37 +13,29 @@ SEEN, REPEATED = 0, 1
 
 
 def empty_filter(rows: int) -> np.ndarray:
-    """A filter with room for so many digests."""
+    """A filter with room for so many hashes."""
     return np.zeros((max(8, rows * BITS_PER_ROW // 8), 2), np.uint8)
 
 
-def add(bits: np.ndarray, digests: pa.Array) -> None:
-    """Add SHA-256 digests to a filter, in place."""
-    places, times = np.unique(_places(digests, 8 * len(bits)), return_counts=True)
+def add(bits: np.ndarray, hashes: np.ndarray) -> None:
+    """Add hashes to a filter, in place."""
+    places, times = np.unique(_places(hashes, 8 * len(bits)), return_counts=True)
     cells, masks = _cells(places)
     again = (times > 1) | (bits[cells, SEEN] & masks > 0)
     np.bitwise_or.at(bits[:, REPEATED], cells[again], masks[again])
     np.bitwise_or.at(bits[:, SEEN], cells, masks)
 
 
-def merge(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The filter of both inputs together: a bit that each has seen is now repeated."""
-    merged = left | right
-    merged[:, REPEATED] |= left[:, SEEN] & right[:, SEEN]
-    return merged
+def may_repeat(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether all bits of each hash were set at least twice."""
+    cells, masks = _cells(_places(hashes, 8 * len(bits)))
+    return (bits[cells, REPEATED] & masks > 0).all(axis=1)
 
 
-def contains(level: np.ndarray, digests: pa.Array) -> np.ndarray:
-    """Whether all bits of each digest are set in one column of a filter."""
-    cells, masks = _cells(_places(digests, 8 * len(level)))
-    return (level[cells] & masks > 0).all(axis=1)
-
-
-def _places(digests: pa.Array, size: int) -> np.ndarray:
-    """The bit numbers of each digest, by double hashing on its last sixteen bytes."""
-    words = bytes_of(digests)[0].view("<u8").reshape(-1, 4)
-    steps = np.arange(PROBES, dtype=np.uint64)
-    return ((words[:, 2:3] + steps * words[:, 3:4]) % np.uint64(size)).astype(np.int64)
+def _places(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The bit numbers of each hash, by double hashing."""
+    steps = np.outer(scramble(hashes), np.arange(PROBES, dtype=np.uint64))
+    return ((hashes[:, None] + steps) % np.uint64(size)).astype(np.int64)
 
 
 def _cells(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

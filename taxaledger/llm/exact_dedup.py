@@ -1,12 +1,17 @@
 """Exact deduplication by two passes of Bloom filtering.
 
-The texts are read once and reduced to digests. The first pass over the digests builds a filter of
-those that may occur twice. In the second, rows that the filter clears pass straight through, and
-only the others are shuffled and grouped. A false alarm costs a shuffled row, never a wrong result.
+The texts are read once and reduced to digests, which stay in the *blocks* of rows in which they were
+read. The filter is cut by digest into *slices*, each held by one task, and a block sends every slice
+eight bytes of its digests there. The first pass adds these hashes to the filter. The second returns
+to each block those that may occur twice. Rows that the filter clears pass straight through, and only
+the others are shuffled and grouped. A false alarm costs a shuffled row, never a wrong result.
+
+All slices work side by side, and no filter is shuffled, collected or broadcast.
 """
 
 import hashlib
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +20,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxaledger.llm import bloom
+from taxaledger.llm.arrays import binary_column, bytes_of, offsets_of
 from taxaledger.llm.filters import join_decisions
-from taxaledger.llm.tasks import Batches, Columns, id_and_text, map_batches, reduce_arrays
+from taxaledger.llm.tasks import (
+    Batches,
+    Columns,
+    bounded,
+    id_and_text,
+    map_batches,
+    map_groups,
+    map_partitions,
+)
 from taxaledger.operators.joins import lookup
-from taxaledger.workspace import materialize, new_folder
+from taxaledger.session import shuffle_partitions
+from taxaledger.workspace import materialize, materialized_in_buckets
 
-_DIGESTS = "doc_id long, digest binary"
-_FLAGGED = f"{_DIGESTS}, suspect boolean"
+# A block has at most 2**18 consecutive rows of one input task.
+BLOCK_BITS = 18
 
 
 def find_exact_duplicates(documents: DataFrame, rows_per_filter: int = 20_000_000) -> DataFrame:
@@ -33,8 +48,7 @@ def find_exact_duplicates(documents: DataFrame, rows_per_filter: int = 20_000_00
     Null and empty texts form one group. Repeated rows each count in `group_size` and get the same
     verdict. A row with a null id is kept only if no row of its group has an id.
 
-    A filter serves at most `rows_per_filter` rows, which bounds the broadcast at 1.5 bytes a row.
-    A larger corpus is split by digest into slices that are filtered one after the other.
+    A slice of the filter serves at most about `rows_per_filter` rows and takes 3 bytes for each.
     """
     flagged = flag_suspects(documents, rows_per_filter)
     suspects = flagged.where("suspect").drop("suspect")
@@ -62,18 +76,15 @@ def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
 
 def flag_suspects(documents: DataFrame, rows_per_filter: int) -> DataFrame:
     """Give each document its `digest` and tell whether it is `suspect` of having a copy."""
-    spark, total = documents.sparkSession, documents.count()
-    slices = max(1, math.ceil(total / rows_per_filter))
-    digest_folder, flag_folder = new_folder(spark, "digests"), new_folder(spark, "suspects")
-
-    digests = map_batches(id_and_text(documents), _digest, _DIGESTS)
-    sliced = digests.withColumn("slice", F.pmod(F.hash("digest"), slices))
-    sliced.write.partitionBy("slice").parquet(digest_folder)
-    stored = spark.read.schema(sliced.schema).parquet(digest_folder)
-    paths = [f"{flag_folder}/{number}" for number in range(slices)]
-    for number, path in enumerate(paths):
-        _write_flags(stored.where(F.col("slice") == number), math.ceil(total / slices), path)
-    return spark.read.schema(_FLAGGED).parquet(*paths)
+    total = documents.count()
+    slices = max(shuffle_partitions(documents.sparkSession), math.ceil(total / rows_per_filter))
+    digests = map_batches(id_and_text(documents), _digest, "doc_id long, digest binary")
+    digests = digests.withColumn("block", F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS))
+    with materialized_in_buckets(digests, "digests", "block", slices) as blocks:
+        alarms = _alarms(_packs(blocks, slices), slices, math.ceil(total / slices))
+        answered = blocks.groupBy("block").cogroup(alarms.groupBy("block"))
+        flagged = answered.applyInArrow(_flag, "doc_id long, digest binary, suspect boolean")
+        return materialize(flagged, "suspects")
 
 
 def _digest(batch: pa.RecordBatch) -> Columns:
@@ -81,20 +92,52 @@ def _digest(batch: pa.RecordBatch) -> Columns:
     return [batch["doc_id"], [hashlib.sha256(text.as_buffer()).digest() for text in texts]]
 
 
-def _write_flags(digests: DataFrame, rows: int, path: str) -> None:
-    """Run both passes over one slice of about so many rows."""
+def _hashes(block: pa.Table) -> np.ndarray:
+    """The first eight bytes of each digest."""
+    return bytes_of(block["digest"].combine_chunks())[0].view("<u8")[::4]
 
-    def fill(batches: Batches) -> np.ndarray:
-        bits = bloom.empty_filter(rows)
-        for batch in batches:
-            bloom.add(bits, batch["digest"])
-        return bits
 
-    merged = reduce_arrays(digests.select("digest"), fill, bloom.empty_filter(rows), bloom.merge)
-    repeated = digests.sparkSession.sparkContext.broadcast(merged[:, bloom.REPEATED].copy())
+def _packs(blocks: DataFrame, slices: int) -> DataFrame:
+    """The `hashes` of each `block` and `slice`. Two copies show a repeat, so no more are sent."""
+
+    def pack(block: pa.Table) -> Columns:
+        distinct, copies = np.unique(_hashes(block), return_counts=True)
+        hashes = np.repeat(distinct, np.minimum(copies, 2))
+        # Slices are equal ranges of hashes, so sorted hashes are already in slice order.
+        used, sizes = np.unique((hashes >> 32) * slices >> 32, return_counts=True)
+        owner = np.full(len(used), block["block"][0].as_py())
+        return [owner, used.astype(np.int32), binary_column(hashes, offsets_of(sizes))]
 
-    def flag(batch: pa.RecordBatch) -> Columns:
-        return [batch["doc_id"], batch["digest"], bloom.contains(repeated.value, batch["digest"])]
+    schema = "block long, slice int, hashes binary"
+    return map_groups(blocks.select("block", "digest"), ["block"], pack, schema)
 
-    map_batches(digests, flag, _FLAGGED, "digest").write.parquet(path)
-    repeated.destroy()
+
+def _alarms(packs: DataFrame, slices: int, rows: int) -> DataFrame:
+    """The `hashes` of each `block` that may be repeated, by filters for so many rows each."""
+
+    def sift(batches: Batches) -> Iterator[Columns]:
+        bits = bloom.empty_filter(rows)
+        for batch in bounded(batches, "hashes"):
+            added, probed = (batch.filter(pc.equal(batch["pass"], number)) for number in (1, 2))
+            bloom.add(bits, _unpack(added["hashes"])[0])
+            hashes, offsets = _unpack(probed["hashes"])
+            alarmed = bloom.may_repeat(bits, hashes)
+            offsets = offsets_of(alarmed)[offsets]
+            answers = probed["block"], binary_column(hashes[alarmed], offsets)
+            yield [column.filter(np.diff(offsets) > 0) for column in answers]
+
+    # Doubled after the shuffle, the packs stream past the filter twice and the task holds none.
+    sliced = packs.repartitionById(slices, F.col("slice"))
+    twice = sliced.selectExpr("block", "hashes", "explode(array(1, 2)) AS pass")
+    return map_partitions(twice.sortWithinPartitions("pass"), sift, "block long, hashes binary")
+
+
+def _unpack(packs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all packs, and the offsets of each pack's."""
+    data, offsets = bytes_of(packs)
+    return data.view("<u8"), offsets // 8
+
+
+def _flag(block: pa.Table, alarms: pa.Table) -> pa.Table:
+    suspect = np.isin(_hashes(block), _unpack(alarms["hashes"].combine_chunks())[0])
+    return block.select(["doc_id", "digest"]).append_column("suspect", pa.array(suspect))

@@ -1,13 +1,17 @@
 """Exact deduplication and its Bloom filter."""
 
 import hashlib
+from collections import defaultdict
+from random import Random
 
-import pyarrow as pa
+import numpy as np
 import pytest
 
-from taxaledger.llm import bloom
+from taxaledger.llm import bloom, exact_dedup
+from taxaledger.llm.arrays import scramble
 from taxaledger.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates, flag_suspects
 from tests.compare import assert_rows
+from tests.conditions import metered
 from tests.llm.corpora import documents
 
 LONG = "word " * 500_000
@@ -27,8 +31,12 @@ ROWS = [
 ]
 
 
-def digests(texts):
-    return pa.array([hashlib.sha256(str(text).encode()).digest() for text in texts])
+def hashes(numbers):
+    return scramble(np.array(numbers, np.uint64))
+
+
+def numbered_texts(spark, count, text):
+    return spark.range(count, numPartitions=4).selectExpr("id AS doc_id", f"string({text}) AS text")
 
 
 @pytest.mark.parametrize("rows_per_filter", [100, 5])
@@ -69,10 +77,37 @@ def test_only_copies_and_a_few_others_are_suspect(spark):
     assert len(suspects) < 1_020
 
 
-def test_filter_sees_repeats_within_a_batch_between_batches_and_between_filters():
-    left, right = bloom.empty_filter(1_000), bloom.empty_filter(1_000)
-    bloom.add(left, digests([1, 1, 2, 3, 4]))
-    bloom.add(left, digests([2]))
-    bloom.add(right, digests([3, 5]))
-    repeated = bloom.merge(left, right)[:, bloom.REPEATED]
-    assert bloom.contains(repeated, digests(range(1, 7))).tolist() == [True] * 3 + [False] * 3
+def test_many_blocks_and_slices_equal_plain_grouping(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "BLOCK_BITS", 5)
+    rng, groups = Random(9), defaultdict(list)
+    rows = [(n, "Hot" if n % 3 == 0 else f"Text {rng.randrange(900)}") for n in range(1_000)]
+    for doc_id, text in rows:
+        groups[text].append(doc_id)
+    found = find_exact_duplicates(documents(spark, rows).repartition(3), rows_per_filter=90)
+    expected = [(n, max(groups[text]), len(groups[text])) for n, text in rows]
+    assert_rows(found.select("doc_id", "keep_id", "group_size"), expected)
+
+
+def test_fifty_slices_take_as_many_jobs_as_two_and_leave_no_table(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 1})
+    tables, jobs = spark.catalog.listTables(), []
+    for rows_per_filter in (250, 10):
+        with metered(spark) as meter:
+            flag_suspects(numbered_texts(spark, 500, "id"), rows_per_filter)
+        jobs.append(meter["jobs"])
+    assert jobs[0] == jobs[1] > 0
+    assert spark.catalog.listTables() == tables
+
+
+@pytest.mark.parametrize(("text", "bytes_per_row"), [("id", 9), ("'copy'", 1)])
+def test_flagging_shuffles_no_digest_and_few_copies(spark, text, bytes_per_row):
+    with metered(spark) as meter:
+        flag_suspects(numbered_texts(spark, 40_000, text), 10_000)
+    assert 0 < meter["shuffled"] < 40_000 * bytes_per_row
+
+
+def test_filter_sees_repeats_within_a_batch_and_between_batches():
+    bits = bloom.empty_filter(1_000)
+    for batch in ([1, 1, 2, 3, 4], [2], [], [3, 5]):
+        bloom.add(bits, hashes(batch))
+    assert bloom.may_repeat(bits, hashes(range(1, 7))).tolist() == [True] * 3 + [False] * 3
