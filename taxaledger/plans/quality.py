@@ -18,6 +18,7 @@ from taxaledger.operators.territories import (
 )
 from taxaledger.plans.checklists import FAUNA, FLORA
 from taxaledger.plans.national import national_statuses
+from taxaledger.sinks.bucketed import per_taxon, summarise_register
 from taxaledger.sources.tables import read_table, read_tables
 from taxaledger.vocabulary import (
     KINGDOM,
@@ -61,7 +62,7 @@ def taxonomy_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statuses on ids that are not accepted taxa, which the national lists leave out."""
-    bdc, taxref = read_tables(spark, data_dir, "bdc", "taxref")
+    taxref = read_table(spark, data_dir, "taxref")
     names = taxref.selectExpr("cd_nom AS cd_ref", "cd_ref AS points_to", "true AS known")
     reason = first_failure(
         {
@@ -75,9 +76,9 @@ def orphan_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
         "status_types": F.count_distinct("lb_type_statut"),
         "first_ord": F.min("ord"),
     }
+    named = [measure.alias(name) for name, measure in measures.items()]
     return (
-        bdc.groupBy("cd_ref")
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        summarise_register(lambda bdc: bdc.groupBy("cd_ref").agg(*named), spark, data_dir)
         .join(names, "cd_ref", "left")
         .select("cd_ref", reason.alias("reason"), "points_to", *measures)
         .where(F.col("reason").isNotNull())
@@ -86,7 +87,7 @@ def orphan_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_classification_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the register's copy of kingdom, class or group, on which the filters rely, is wrong."""
-    bdc, taxref = read_tables(spark, data_dir, "bdc", "taxref")
+    taxref = read_table(spark, data_dir, "taxref")
     copied = ["regne", "classe", "group2_inpn"]
     taxonomy = taxref.select(F.col("cd_nom").alias("cd_ref"), F.struct(*copied).alias("taxonomy"))
     comparisons = (
@@ -98,8 +99,7 @@ def status_classification_mismatch(spark: SparkSession, data_dir: str) -> DataFr
         for name in copied
     )
     return (
-        bdc.groupBy("cd_ref", *copied)
-        .count()
+        summarise_register(lambda bdc: bdc.groupBy("cd_ref", *copied).count(), spark, data_dir)
         .join(taxonomy, "cd_ref")
         .select("cd_ref", "count", F.inline(F.array(*comparisons)))
         .where(~F.col("register_value").eqNullSafe(F.col("taxonomy_value")))
@@ -123,7 +123,11 @@ def unmatched_territories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflicting_red_list_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Taxa that have contradictory red-list codes in one and the same territory."""
-    bdc = read_table(spark, data_dir, "bdc")
+    return summarise_register(find_conflicts, spark, data_dir)
+
+
+def find_conflicts(bdc: DataFrame) -> DataFrame:
+    """The red-list statuses that have several `codes`, with the last and the worst of them."""
     usable = F.col("cd_ref").isNotNull() & is_present("lb_adm_tr") & is_present("code_statut")
     return (
         bdc.where(is_type(NATIONAL_RED_LIST, REGIONAL_RED_LIST) & usable)
@@ -143,12 +147,13 @@ def conflicting_red_list_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checklist_exclusion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every name: listed, or dropped by which rule, and with how many statuses."""
-    taxref, bdc = read_tables(spark, data_dir, "taxref", "bdc")
+    taxref = read_table(spark, data_dir, "taxref")
+    counts = summarise_register(lambda bdc: bdc.groupBy("cd_ref").count(), spark, data_dir)
     fauna, flora = (first_failure(checklist.tests(), "listed") for checklist in (FAUNA, FLORA))
     outcome = F.when(F.col("regne") == FAUNA.kingdom, fauna).otherwise(flora)
     return (
         taxref.select("cd_nom", "regne", outcome.alias("outcome"))
-        .join(bdc.groupBy(F.col("cd_ref").alias("cd_nom")).count(), "cd_nom", "left")
+        .join(counts.withColumnRenamed("cd_ref", "cd_nom"), "cd_nom", "left")
         .groupBy("regne", "outcome")
         .agg(F.count("*").alias("names"), F.coalesce(F.sum("count"), F.lit(0)).alias("status_rows"))
     )
@@ -156,12 +161,18 @@ def checklist_exclusion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regional_taxa_missing_from_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plants that the regional table holds but the national list does not, and why."""
-    bdc, dep, taxref = read_tables(spark, data_dir, "bdc", "dep", "taxref")
+    dep, taxref = read_tables(spark, data_dir, "dep", "taxref")
     reason = first_failure({"unknown": F.col("cd_nom").isNotNull(), **FLORA.tests()})
+
+    def count_regions(bdc: DataFrame) -> DataFrame:
+        return (
+            spread_over_regions(bdc.where(F.col("regne") == PLANTS).dropna(subset="cd_ref"), dep)
+            .groupBy(F.col("cd_ref").alias("taxon"))
+            .agg(F.count_distinct("region").alias("regions"))
+        )
+
     return (
-        spread_over_regions(bdc.where(F.col("regne") == PLANTS).dropna(subset="cd_ref"), dep)
-        .groupBy(F.col("cd_ref").alias("taxon"))
-        .agg(F.count_distinct("region").alias("regions"))
+        per_taxon(count_regions, spark, data_dir, PLANTS, "bdc")
         .join(taxref, F.col("taxon") == F.col("cd_nom"), "left")
         .select(F.col("taxon").alias("cd_ref"), "lb_nom", reason.alias("reason"), "regions")
         .where(F.col("reason").isNotNull())
@@ -170,7 +181,11 @@ def regional_taxa_missing_from_list(spark: SparkSession, data_dir: str) -> DataF
 
 def flora_overseas_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed plants that take national statuses from territories other than the mainland."""
-    taxref, bdc = read_tables(spark, data_dir, "taxref", "bdc")
+    return per_taxon(find_overseas_statuses, spark, data_dir, PLANTS, "taxref", "bdc")
+
+
+def find_overseas_statuses(taxref: DataFrame, bdc: DataFrame) -> DataFrame:
+    """Each listed plant's status types with a code from outside the mainland, and their codes."""
     mainland = holds(is_mainland())
     sides = {"mainland_codes": mainland, "outside_codes": ~mainland}
     first_codes = {

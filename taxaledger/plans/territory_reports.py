@@ -1,5 +1,7 @@
 """Local statuses seen from each level of the territory hierarchy."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,9 @@ from taxaledger.operators.territories import (
 from taxaledger.plans.checklists import FLORA
 from taxaledger.plans.regional import department_cells, region_order
 from taxaledger.plans.standing import national_standing, regional_standing
+from taxaledger.sinks.bucketed import per_taxon, summarise_register
 from taxaledger.sinks.dataset import Dataset
-from taxaledger.sources.tables import read_tables
+from taxaledger.sources.tables import read_table, read_tables
 from taxaledger.vocabulary import (
     DEPARTMENTAL_PROTECTION,
     INDICATOR,
@@ -77,30 +80,31 @@ def statuses_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_taxon_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each region's protected or red-listed taxa in publication order."""
-    bdc, dep = read_tables(spark, data_dir, "bdc", "dep")
-    counted = (
-        spread_over_regions(bdc, dep, REGIONAL_PROTECTION, REGIONAL_RED_LIST)
-        .groupBy("region", "cd_ref")
-        .agg(F.count("*").alias("status_rows"))
-    )
-    return number_rows(counted, region_order(), "position")
+    dep = read_table(spark, data_dir, "dep")
+
+    def count(bdc: DataFrame) -> DataFrame:
+        spread = spread_over_regions(bdc, dep, REGIONAL_PROTECTION, REGIONAL_RED_LIST)
+        return spread.groupBy("region", "cd_ref").agg(F.count("*").alias("status_rows"))
+
+    return number_rows(summarise_register(count, spark, data_dir), region_order(), "position")
 
 
 def departmental_protection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plant protection per department and taxon, with unknown departments kept visible."""
-    bdc, dep = read_tables(spark, data_dir, "bdc", "dep")
-    protections = bdc.where((F.col("regne") == PLANTS) & is_type(DEPARTMENTAL_PROTECTION))
+    dep = read_table(spark, data_dir, "dep")
     keys = ["lb_adm_tr", "anc_reg", "reg", "cd_ref"]
-    cells = collapse(with_region_names(protections, dep), keys, department_cells(), "status_rows")
+
+    def build(bdc: DataFrame) -> DataFrame:
+        protected = bdc.where((F.col("regne") == PLANTS) & is_type(DEPARTMENTAL_PROTECTION))
+        return collapse(with_region_names(protected, dep), keys, department_cells(), "status_rows")
+
+    cells = per_taxon(build, spark, data_dir, PLANTS, "bdc")
     label = labelled("lb_adm_tr", "codes").alias("label")
     return cells.select(*keys, label, "remarks", "status_rows")
 
 
-def department_status_lookup(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Publish what holds for each taxon in each department, one folder per department."""
-    bdc, dep = read_tables(spark, data_dir, "bdc", "dep")
+def department_standing(bdc: DataFrame, dep: DataFrame) -> DataFrame:
+    """The protections, red-list category and indicator status of each department and taxon."""
     statuses = (
         bdc.where(is_type(*LOCAL_TYPES) & F.col("cd_ref").isNotNull())
         .groupBy(*STATUS_KEY)
@@ -109,7 +113,7 @@ def department_status_lookup(
         .repartition("cd_ref")
         .join(national_standing(bdc).select("cd_ref", "protected"), "cd_ref", "left")
     )
-    table = (
+    return (
         join_territories(statuses, department_scopes(dep), SCOPE_KEY)
         .groupBy("department", "cd_ref")
         .agg(
@@ -120,6 +124,14 @@ def department_status_lookup(
             category(F.max("severity")).alias("lrr"),
         )
     )
+
+
+def department_status_lookup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish what holds for each taxon in each department, one folder per department."""
+    build = partial(department_standing, dep=read_table(spark, data_dir, "dep"))
+    table = summarise_register(build, spark, data_dir)
     # Rebalancing gives a department a few full files, and still splits a large one.
     filed = table.withColumn("folder", _folder_of(F.col("department"))).hint("rebalance", "folder")
     return Dataset(spark, output_dir).replace(DEPARTMENT_TABLE, filed, ["folder"]).drop("folder")
@@ -134,7 +146,7 @@ def read_department(dataset: Dataset, department: str) -> DataFrame:
 
 def current_region_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidate statuses into current regions, showing where their former regions disagree."""
-    bdc, dep = read_tables(spark, data_dir, "bdc", "dep")
+    dep = read_table(spark, data_dir, "dep")
     sizes = regions(dep).groupBy("current_region").agg(F.count("*").alias("former_regions"))
     measures = {
         "protected_in": F.count_if("protected"),
@@ -143,11 +155,15 @@ def current_region_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
         "best_category": category(F.min("severity")),
         "worst_category": category(F.max("severity")),
     }
-    consolidated = (
-        regional_standing(bdc, dep, *REGIONAL_TYPES)
-        .groupBy("current_region", "cd_ref")
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
-    )
+
+    def consolidate(bdc: DataFrame) -> DataFrame:
+        return (
+            regional_standing(bdc, dep, *REGIONAL_TYPES)
+            .groupBy("current_region", "cd_ref")
+            .agg(*(measure.alias(name) for name, measure in measures.items()))
+        )
+
+    consolidated = summarise_register(consolidate, spark, data_dir)
     return join_territories(consolidated, sizes, "current_region").select(
         "current_region", "cd_ref", "former_regions", *measures
     )
@@ -155,7 +171,12 @@ def current_region_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flora_status_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """One sheet per listed plant: national statuses and the regions where it has local ones."""
-    taxref, bdc, dep = read_tables(spark, data_dir, "taxref", "bdc", "dep")
+    build = partial(build_flora_sheets, dep=read_table(spark, data_dir, "dep"))
+    return per_taxon(build, spark, data_dir, PLANTS, "taxref", "bdc")
+
+
+def build_flora_sheets(taxref: DataFrame, bdc: DataFrame, dep: DataFrame) -> DataFrame:
+    """The listed plants with their national standing and, per local status, their regions."""
     plants = bdc.where(F.col("regne") == PLANTS)
     lists = {
         "protected_in": F.col("protected"),

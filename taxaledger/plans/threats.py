@@ -1,6 +1,6 @@
 """Reports on threatened taxa. They rest on the register; regional patches play no part."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxaledger.functions.statuses import category, is_threatened, severity
@@ -9,8 +9,9 @@ from taxaledger.functions.text import french_order, is_present
 from taxaledger.operators.frames import blanks_to_null, top_per_group
 from taxaledger.plans.national import whole_taxon_assessments
 from taxaledger.plans.standing import national_standing, regional_categories, regional_standing
+from taxaledger.sinks.bucketed import ANY_KINGDOM, per_taxon, summarise_register
 from taxaledger.sinks.dataset import Dataset
-from taxaledger.sources.tables import read_tables
+from taxaledger.sources.tables import read_table, read_tables
 from taxaledger.vocabulary import (
     BIRDS,
     BREEDING,
@@ -26,10 +27,8 @@ def regional_threat_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish, per region and species group, how many of the assessed taxa are threatened."""
-    bdc, dep, taxref = read_tables(spark, data_dir, "bdc", "dep", "taxref")
     summary = (
-        regional_categories(bdc, dep)
-        .join(taxref.where(is_accepted()), "cd_ref")
+        _rated_taxa(spark, data_dir, F.lit(True))
         .groupBy("region", "regne", "group2_inpn")
         .agg(
             F.count("*").alias("assessed"),
@@ -44,13 +43,19 @@ def regional_threat_summary(
 
 def threatened_unprotected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Taxa threatened in a region that no national, regional or departmental protection covers."""
-    bdc, dep, taxref = read_tables(spark, data_dir, "bdc", "dep", "taxref")
+    dep, taxref = read_tables(spark, data_dir, "dep", "taxref")
     local_types = (REGIONAL_RED_LIST, REGIONAL_PROTECTION, DEPARTMENTAL_PROTECTION)
+
+    def gaps(bdc: DataFrame) -> DataFrame:
+        return (
+            regional_standing(bdc, dep, *local_types)
+            .withColumn("category", category("severity"))
+            .where(is_threatened("category") & ~F.col("protected"))
+            .join(national_standing(bdc).where("protected"), "cd_ref", "left_anti")
+        )
+
     return (
-        regional_standing(bdc, dep, *local_types)
-        .withColumn("category", category("severity"))
-        .where(is_threatened("category") & ~F.col("protected"))
-        .join(national_standing(bdc).where("protected"), "cd_ref", "left_anti")
+        summarise_register(gaps, spark, data_dir)
         .join(taxref.select(F.col("cd_nom").alias("cd_ref"), "lb_nom"), "cd_ref", "left")
         .select("region", "cd_ref", "lb_nom", "category")
     )
@@ -58,7 +63,7 @@ def threatened_unprotected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regional_versus_national_threat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each taxon's regional category against its national one, which for birds is for breeding."""
-    bdc, dep, lrn_birds, taxref = read_tables(spark, data_dir, "bdc", "dep", "lrn_birds", "taxref")
+    dep, lrn_birds, taxref = read_tables(spark, data_dir, "dep", "lrn_birds", "taxref")
     birds = taxref.where(F.col("classe") == BIRDS).select(F.col("cd_nom").alias("cd_ref"))
     breeding = (
         whole_taxon_assessments(lrn_birds)
@@ -67,31 +72,30 @@ def regional_versus_national_threat(spark: SparkSession, data_dir: str) -> DataF
         .agg(F.max(severity("statut")).alias("national"))
         .join(birds, "cd_ref", "left_semi")
     )
-    others = (
-        national_standing(bdc)
-        .select("cd_ref", F.col("severity").alias("national"))
-        .join(birds, "cd_ref", "left_anti")
-    )
-    national = breeding.unionByName(others).where(F.col("national").isNotNull())
-    return (
-        regional_categories(bdc, dep)
-        .join(national, "cd_ref")
-        .select(
-            "region",
-            "cd_ref",
-            F.col("category").alias("regional_category"),
-            category("national").alias("national_category"),
-            (F.col("severity") - F.col("national")).alias("gap"),
+
+    def rated_at_both_levels(bdc: DataFrame) -> DataFrame:
+        others = (
+            national_standing(bdc)
+            .select("cd_ref", F.col("severity").alias("national"))
+            .join(birds, "cd_ref", "left_anti")
         )
+        national = breeding.unionByName(others).where(F.col("national").isNotNull())
+        return regional_categories(bdc, dep).join(national, "cd_ref")
+
+    return summarise_register(rated_at_both_levels, spark, data_dir).select(
+        "region",
+        "cd_ref",
+        F.col("category").alias("regional_category"),
+        category("national").alias("national_category"),
+        (F.col("severity") - F.col("national")).alias("gap"),
     )
 
 
 def top_threatened_families(spark: SparkSession, data_dir: str, families: int = 10) -> DataFrame:
     """Rank the families with the most threatened taxa in each region."""
-    bdc, dep, taxref = read_tables(spark, data_dir, "bdc", "dep", "taxref")
     counts = (
-        regional_categories(bdc.where(is_threatened()), dep)
-        .join(taxref.where(is_accepted() & is_present("famille")), "cd_ref")
+        _rated_taxa(spark, data_dir, is_threatened())
+        .where(is_present("famille"))
         .groupBy("region", "famille")
         .agg(
             F.count("*").alias("threatened"),
@@ -105,13 +109,16 @@ def top_threatened_families(spark: SparkSession, data_dir: str, families: int =
 
 def status_coverage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count assessed, threatened and protected mainland species, with subtotals down to family."""
-    taxref, bdc = read_tables(spark, data_dir, "taxref", "bdc")
     levels = ["regne", "classe", "ordre", "famille"]
     flags = ["assessed", "threatened", "protected"]
     mainland_species = (F.col("rang") == SPECIES) & F.col("fr").isin(*PRESENT_ON_MAINLAND)
-    species = blanks_to_null(taxref.where(is_accepted() & mainland_species))
+
+    def with_standing(taxref: DataFrame, bdc: DataFrame) -> DataFrame:
+        species = blanks_to_null(taxref.where(is_accepted() & mainland_species))
+        return species.join(national_standing(bdc), "cd_ref", "left")
+
     return (
-        species.join(national_standing(bdc), "cd_ref", "left")
+        per_taxon(with_standing, spark, data_dir, ANY_KINGDOM, "taxref", "bdc")
         .rollup(*levels)
         .agg(
             (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
@@ -120,3 +127,14 @@ def status_coverage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .select("depth", *levels, "species", *flags)
     )
+
+
+def _rated_taxa(spark: SparkSession, data_dir: str, where: Column) -> DataFrame:
+    """The `regional_categories` of the statuses that satisfy `where`, with their accepted taxa."""
+    dep = read_table(spark, data_dir, "dep")
+
+    def rate(bdc: DataFrame, taxref: DataFrame) -> DataFrame:
+        rated = regional_categories(bdc.where(where), dep)
+        return rated.join(taxref.where(is_accepted()), "cd_ref")
+
+    return per_taxon(rate, spark, data_dir, ANY_KINGDOM, "bdc", "taxref")

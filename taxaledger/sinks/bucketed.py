@@ -26,13 +26,12 @@ from taxaledger.sinks.dataset import Dataset
 from taxaledger.sources.schemas import SCHEMAS, ddl
 from taxaledger.sources.tables import read_tables, table_path
 from taxaledger.vocabulary import ANIMALS, PLANTS
-from taxaledger.workspace import run_together
+from taxaledger.workspace import MAX_BUCKETS, run_together
 
 LAYOUT = "_BUCKETS.json"
 ORDINARY, FREQUENT = "ordinary", "frequent"
+ANY_KINGDOM = None
 
-# Spark's default limit on the number of buckets.
-_MAX_BUCKETS = 100_000
 _PARTITIONS = "kingdom string, share string"
 
 
@@ -44,7 +43,7 @@ def stage_by_taxon(dataset: Dataset, tables: Mapping[str, DataFrame]) -> None:
     spark, taxon, kingdom = dataset.spark, F.col("cd_ref"), F.col("regne")
     taxa = stack(rows.select(taxon.alias("value")) for rows in tables.values()).dropna()
     is_frequent = taxon.isNull() | taxon.isin(most_frequent(taxa.groupBy("value").count()))
-    buckets = min(shuffle_partitions(spark), _MAX_BUCKETS)
+    buckets = min(shuffle_partitions(spark), MAX_BUCKETS)
     # Only tables that were staged together, and so have the same id, agree on the frequent taxa.
     layout = json.dumps({"id": uuid.uuid4().hex, "buckets": buckets})
     # A partition value cannot tell null from empty text, so `regne` itself stays in the files.
@@ -68,11 +67,12 @@ def stage_by_taxon(dataset: Dataset, tables: Mapping[str, DataFrame]) -> None:
 
 
 def read_shares(
-    spark: SparkSession, data_dir: str, kingdom: str, *tables: str
+    spark: SparkSession, data_dir: str, kingdom: str | None, *tables: str
 ) -> list[list[DataFrame]]:
     """The tables, cut into shares that have no taxon in common and hold all rows of `kingdom`.
 
-    Tables that were not staged together by `stage_by_taxon` are a single share.
+    That is animals, plants or `ANY_KINGDOM`, which takes in the rows without one. Tables that were
+    not staged together by `stage_by_taxon` are a single share.
     """
     folders = [Folder(spark, table_path(spark, data_dir, table)) for table in tables]
     layout, *others = {folder.has(LAYOUT) and folder.read(LAYOUT) for folder in folders}
@@ -85,19 +85,31 @@ def read_shares(
             rows = _attach(folder, layout, schema)
         else:
             rows = spark.read.schema(schema).parquet(folder.path)
-        wanted = (F.col("kingdom") == kingdom) & (F.col("share") == share)
-        return rows.where(wanted).select(*SCHEMAS[table])
+        if kingdom is not ANY_KINGDOM:
+            rows = rows.where(F.col("kingdom") == kingdom)
+        return rows.where(F.col("share") == share).select(*SCHEMAS[table])
 
     return [list(map(partial(read, share), tables, folders)) for share in (ORDINARY, FREQUENT)]
 
 
 def per_taxon(
-    build: Callable[..., DataFrame], spark: SparkSession, data_dir: str, kingdom: str, *tables: str
+    build: Callable[..., DataFrame],
+    spark: SparkSession,
+    data_dir: str,
+    kingdom: str | None,
+    *tables: str,
 ) -> DataFrame:
-    """Apply to source tables a `build` that reads one kingdom and treats each taxon on its own."""
+    """Apply to source tables a `build` that reads `kingdom` and treats each taxon on its own."""
     return stack(build(*share) for share in read_shares(spark, data_dir, kingdom, *tables))
 
 
+def summarise_register(
+    build: Callable[[DataFrame], DataFrame], spark: SparkSession, data_dir: str
+) -> DataFrame:
+    """`per_taxon` for a `build` that reads the whole register and no other staged table."""
+    return per_taxon(build, spark, data_dir, ANY_KINGDOM, "bdc")
+
+
 def _attach(folder: Folder, layout: str, schema: str) -> DataFrame:
     """Spark knows of buckets only through its catalog, so enter the folder as an external table."""
     spark, name = folder.spark, _catalog_name(folder, layout)

@@ -2,14 +2,15 @@
 
 import re
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
 
 from taxaledger.operators import joins
-from taxaledger.plans import national, regional
+from taxaledger.plans import national, quality, regional, territory_reports, threats
 from taxaledger.plans.curated_release import stage_cleaned, stage_release
-from taxaledger.sinks.bucketed import read_shares, stage_by_taxon
+from taxaledger.sinks.bucketed import ANY_KINGDOM, per_taxon, read_shares, stage_by_taxon
 from taxaledger.sinks.dataset import Dataset
 from taxaledger.sources.delivery import STANDARD_LAYOUT
 from taxaledger.sources.tables import read_table
@@ -19,6 +20,28 @@ from tests.compare import assert_matches_sql, assert_rows, tuples
 from tests.odd_tables import HOT_TAXON
 from tests.tables import delivery_lines, write_tables
 
+REPORTS = [
+    quality.checklist_exclusion_funnel,
+    quality.conflicting_red_list_codes,
+    quality.flora_overseas_statuses,
+    quality.orphan_statuses,
+    quality.regional_taxa_missing_from_list,
+    quality.status_classification_mismatch,
+    territory_reports.current_region_statuses,
+    territory_reports.departmental_protection,
+    territory_reports.flora_status_sheet,
+    threats.regional_versus_national_threat,
+    threats.status_coverage_rollup,
+    threats.threatened_unprotected,
+    threats.top_threatened_families,
+]
+# These return rows that they have stored, so their plans no longer show the register.
+STORED_REPORTS = [
+    territory_reports.department_status_lookup,
+    territory_reports.region_taxon_order,
+    threats.regional_threat_summary,
+]
+
 
 @pytest.fixture(scope="module")
 def staged(spark, odd_dir, tmp_path_factory):
@@ -71,6 +94,29 @@ def test_the_layout_changes_no_row(spark, odd_dir, staged, job):
     assert_matches_sql(job(spark, str(staged)), odd_dir, spec_sql(job.__name__))
 
 
+def test_the_layout_changes_no_row_of_a_report(spark, odd_dir, staged):
+    def check(job):
+        assert_matches_sql(job(spark, str(staged)), odd_dir, spec_sql(job.__name__))
+
+    with ThreadPoolExecutor(5) as pool:
+        list(pool.map(check, REPORTS + STORED_REPORTS))
+
+
+@pytest.mark.parametrize("job", REPORTS)
+def test_reports_group_ordinary_taxa_in_their_buckets(spark, staged, configure, job):
+    """Spark reads by bucket only where that spares it the first shuffle above the scan."""
+    configure({"spark.sql.maxMetadataStringLength": 10_000})
+    lines = plan_of(job(spark, str(staged))).splitlines()
+    scans = [line for line in lines if "/bdc/" in line and "= frequent" not in line]
+    assert scans and all("Bucketed: true" in scan for scan in scans)
+
+
+@pytest.mark.parametrize("table", ["taxref", "bdc"])
+def test_the_shares_of_any_kingdom_hold_every_row_once(spark, odd_dir, staged, table):
+    rows = per_taxon(lambda share: share, spark, str(staged), ANY_KINGDOM, table)
+    assert_rows(rows, tuples(read_table(spark, odd_dir, table)))
+
+
 def test_other_readers_see_plain_tables(spark, odd_dir, staged):
     assert_rows(read_table(spark, str(staged), "bdc"), tuples(read_table(spark, odd_dir, "bdc")))
 
