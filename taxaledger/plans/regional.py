@@ -35,7 +35,7 @@ from taxaledger.plans.patches import (
     route_patches,
     serving_patch,
 )
-from taxaledger.sinks.bucketed import per_taxon
+from taxaledger.sinks.bucketed import per_taxon, stack_by_taxon
 from taxaledger.sinks.dataset import Dataset
 from taxaledger.sources.schemas import SEASONAL_COLUMNS, YEARLY_COLUMNS
 from taxaledger.sources.tables import read_table, read_tables
@@ -125,7 +125,7 @@ def build_flora_regions(bdc: DataFrame, dep: DataFrame, as_written: bool = False
     """
     plants = bdc.where(F.col("regne") == PLANTS)
     regional = spread_over_regions(plants, dep, *REGIONAL_TYPES)
-    statuses = stack([regional, department_statuses(plants, dep, as_written)])
+    statuses = stack_by_taxon([regional, department_statuses(plants, dep, as_written)])
     return blanks_to_null(collapse(statuses, REGION_KEY, flora_cells()))
 
 

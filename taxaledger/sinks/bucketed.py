@@ -11,7 +11,7 @@ To any other reader, the tables are plain partitioned Parquet.
 import hashlib
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 from urllib.parse import unquote
 
@@ -110,6 +110,15 @@ def summarise_register(
     return per_taxon(build, spark, data_dir, ANY_KINGDOM, "bdc")
 
 
+def stack_by_taxon(tables: Iterable[DataFrame]) -> DataFrame:
+    """As `stack`, but tables that lie in the same buckets stay in them.
+
+    Spark misses that their partitionings agree while `cd_ref` is qualified by a table's name. A
+    column comment gives it an unqualified alias that the optimizer leaves in place.
+    """
+    return stack(rows.withMetadata("cd_ref", {"comment": "taxon id"}) for rows in tables)
+
+
 def _attach(folder: Folder, layout: str, schema: str) -> DataFrame:
     """Spark knows of buckets only through its catalog, so enter the folder as an external table."""
     spark, name = folder.spark, _catalog_name(folder, layout)

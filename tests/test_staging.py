@@ -67,7 +67,8 @@ def test_ordinary_taxa_are_pruned_by_kingdom_and_never_shuffled(spark, staged, c
     dep = read_table(spark, str(staged), "dep")
     (animals,), _ = read_shares(spark, str(staged), ANIMALS, "bdc")
     fauna = regional.fauna_register_cells(animals, dep, ())
-    for cells in (fauna, regional.department_labels(bdc, dep)):
+    flora = regional.build_flora_regions(bdc, dep)
+    for cells in (fauna, flora, regional.department_labels(bdc, dep)):
         assert not re.search(r"Exchange hashpartitioning\([^)]*cd_ref", plan_of(cells))
 
 
