@@ -96,6 +96,9 @@ def with_valid_spellings(statuses: DataFrame, dep: DataFrame) -> DataFrame:
 
 
 def _members(dep: DataFrame) -> DataFrame:
+    if looks_small(dep, TERRITORY_BROADCAST_BYTES):
+        # In a single partition, the windows and groupings on so few names need no shuffle.
+        dep = dep.coalesce(1)
     current_region = F.first("reg").over(Window.partitionBy("region").orderBy("ord"))
     return (
         dep.withColumnsRenamed({"anc_reg": "region", "dep": "department"})

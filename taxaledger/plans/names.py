@@ -46,7 +46,8 @@ def common_name_index(spark: SparkSession, data_dir: str) -> DataFrame:
     names = F.array_distinct(F.array_remove(F.split(normalise_name("nom_vern"), " ?, ?"), ""))
     index = taxa.select("cd_ref", F.posexplode(names).alias("place", "common_name"))
     sharing = index.groupBy("common_name").agg(F.count("*").alias("taxa_sharing"))
-    return lookup(index, sharing, "common_name").select(
+    sharing = materialize(sharing, "shared-names")
+    return lookup(index, sharing, "common_name", frequency="taxa_sharing").select(
         "common_name", "cd_ref", (F.col("place") + 1).alias("name_order"), "taxa_sharing"
     )
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from taxaledger.operators.joins import fits_broadcast, looks_small, lookup
+from taxaledger.operators.territories import status_scopes
 from taxaledger.plans import national, profiling, regional, territory_reports, threats, trace
 from taxaledger.sinks.dataset import Dataset
 from taxaledger.sources.tables import read_tables
@@ -66,6 +67,10 @@ def test_all_regions_are_built_together_on_the_jvm(spark, odd_dir, plan_of, job,
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan)
 
 
+def test_a_small_territory_table_is_prepared_without_a_shuffle(spark, odd_dir, plan_of):
+    assert "Exchange" not in plan_of(status_scopes(*read_tables(spark, odd_dir, "dep")))
+
+
 @pytest.mark.parametrize("job", [profiling.review_sample, threats.top_threatened_families])
 def test_top_rows_are_cut_before_the_shuffle(spark, odd_dir, plan_of, job):
     assert re.search("WindowGroupLimit .* Partial", plan_of(job(spark, odd_dir)))
