@@ -26,6 +26,10 @@ def ranged(spark, folder, *groups, rows_per_file=32):
     return RangedTable(Dataset(spark, str(folder)), "t", groups, rows_per_file)
 
 
+def statuses(ids):
+    return ids.select(F.col("id").alias("cd_ref"), F.sha2(F.hex("id"), 512).alias("remark"))
+
+
 def test_ten_changed_taxa_rewrite_their_own_files_and_a_stop_none(spark, tmp_path, monkeypatch):
     old = dict.fromkeys([None, *range(0, 2_000, 2)], "LC")
     new = old | dict.fromkeys([None, -5, 10, 11, 700, 1_200, 1_201, 1_500, 9_999], "EN")
@@ -75,9 +79,6 @@ def test_any_series_of_changes_keeps_all_rows_in_ordered_files(spark, tmp_path,
 
 
 def test_what_a_batch_reads_does_not_grow_with_the_table(spark, tmp_path):
-    def statuses(ids):
-        return ids.select(F.col("id").alias("cd_ref"), F.sha2(F.hex("id"), 512).alias("remark"))
-
     table, rng, read = ranged(spark, tmp_path, rows_per_file=2_000), Random(2), []
     for batch, (start, end) in enumerate(pairwise([0, 20_000, 200_000])):
         table.append(statuses(spark.range(start, end)), 2 * batch)
@@ -89,6 +90,21 @@ def test_what_a_batch_reads_does_not_grow_with_the_table(spark, tmp_path):
     assert 0 < read[1] < 2 * read[0]
 
 
+def test_reads_stay_flat_over_fifty_batches_of_a_thousand_taxa(spark, tmp_path):
+    """Each batch brings 995 new taxa, and late rows for five of those that came before."""
+    table, rng, read = ranged(spark, tmp_path, rows_per_file=1_500), Random(3), []
+    table.append(statuses(spark.range(995)), 0)
+    for batch in range(1, 51):
+        known = 995 * batch
+        taxa = [*rng.sample(range(known), 5), *range(known, known + 995)]
+        rows = statuses(frame(spark, "id bigint", zip(taxa)))
+        with metered(spark) as meter:
+            table.append(rows, batch)
+            assert len(tuples(table.read(among=rows.select("cd_ref")))) >= 1_005
+        read.append(meter["read"])
+    assert 0 < sum(read[40:]) < 1.5 * sum(read[10:20])
+
+
 def test_a_new_list_rewrites_its_region_alone(spark, tmp_path):
     status = {"regne": ANIMALS, "lb_type_statut": REGIONAL_PROTECTION, "code_statut": "P"}
     places = enumerate([(PACA, 1), ("Corse", 1), ("Corse", None)])
