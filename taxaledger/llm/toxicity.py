@@ -7,6 +7,7 @@ by the log ratio of its two counts, and a logistic regression weighs them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -52,6 +53,8 @@ _SIGNIFICANT = 24
 _MIN_FEATURES = 200
 # The regression works on this many examples at a time, which keeps its working arrays small.
 _BLOCK_ROWS = 512
+# The sample is bounded, so its size sets its tasks and files, whatever the session's partitions.
+_SAMPLE_TASK_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -137,6 +140,7 @@ class ToxicityModel:
 
         schema = "lot long, label int, weight double, numbers array<int>, values array<float>"
         sample = bounded_sample(examples.drop("doc_id"), sample_bytes)
+        sample = sample.coalesce(max(1, math.ceil(sample_bytes / _SAMPLE_TASK_BYTES)))
         rows = map_batches(sample, describe, schema, max_bytes=_BATCH_BYTES)
         weights = _regress(_in_blocks(rows, sample_bytes // 2), len(features.ratios), penalty)
         pa.default_memory_pool().release_unused()
