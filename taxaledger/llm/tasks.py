@@ -229,10 +229,11 @@ def reduce_blocks(
     schema = "start long, block binary"
 
     def pack(blocks: dict[int, np.ndarray]) -> Iterator[Columns]:
-        if blocks:
-            offsets = np.cumsum([0, *(block.size for block in blocks.values())])
-            values = np.concatenate([block.ravel() for block in blocks.values()])
-            yield [list(blocks), binary_column(values, offsets)]
+        starts, per_batch = list(blocks), max(1, BATCH_BYTES // BLOCK_BYTES)
+        for first in range(0, len(starts), per_batch):
+            batch = starts[first : first + per_batch]
+            values = [blocks[start].ravel() for start in batch]
+            yield [batch, binary_column(np.concatenate(values), offsets_of(list(map(len, values))))]
 
     def cut(batches: Batches) -> Iterator[Columns]:
         array = build(batches).astype(dtype, copy=False)
