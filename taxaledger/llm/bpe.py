@@ -8,8 +8,9 @@ merged exactly, so the lexicon decides how fast a text is encoded but never how.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -38,6 +39,10 @@ from taxaledger.workspace import materialize
 # Longer words stay out of the lexicon, which bounds its size. They are merged when they are met.
 MAX_LEXICON_WORD_BYTES = 32
 _BATCH_BYTES = 2 << 20
+# A task remembers so many of the words that it had to merge, which takes about 20 MB.
+_REMEMBERED_WORDS = 1 << 16
+
+Merge = Callable[[bytes], list[int]]
 
 
 @dataclass(frozen=True)
@@ -113,17 +118,30 @@ class BpeCodec:
     def encode_batch(self, texts: pa.Array) -> pa.ListArray:
         """Encode texts inside a task."""
         lexicon = Transducer.open(SparkFiles.get(self.lexicon_file))
-        return encode_texts(texts, self.vocabulary.value, lexicon)
+        return encode_texts(texts, self.vocabulary.value, lexicon, self._merge)
+
+    @cached_property
+    def _merge(self) -> Merge:
+        """Each task unpacks a codec of its own, so this lasts for all the batches of one task."""
+        return remembering(self.vocabulary.value.merge)
+
+
+def remembering(merge: Merge, words: int = _REMEMBERED_WORDS) -> Merge:
+    """`merge` with a memory of its most recent words. Overlong words are not kept."""
+    remembered = lru_cache(words)(merge)
+    return lambda word: remembered(word) if len(word) <= MAX_LEXICON_WORD_BYTES else merge(word)
 
 
-def encode_texts(texts: pa.Array, vocabulary: Vocabulary, lexicon: Transducer) -> pa.ListArray:
+def encode_texts(
+    texts: pa.Array, vocabulary: Vocabulary, lexicon: Transducer, merge: Merge | None = None
+) -> pa.ListArray:
     """The ids of each text. Every distinct word is looked up, or else merged, once."""
     segments, specials, text_offsets = _cut_at_specials(texts, vocabulary.special_ids)
     words, word_offsets = split_words(segments)
     words = words.view(pa.binary()).dictionary_encode()
 
     known, ids, offsets = lexicon.translate(words.dictionary)
-    merged = [vocabulary.merge(word) for word in words.dictionary.filter(~known).to_pylist()]
+    merged = list(map(merge or vocabulary.merge, words.dictionary.filter(~known).to_pylist()))
     starts, lengths = offsets[:-1], np.diff(offsets)
     lengths[~known] = [len(word) for word in merged]
     starts[~known] = len(ids) + offsets_of(lengths[~known])[:-1]

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from taxaledger.llm.bpe import BpeCodec, encode_texts
+from taxaledger.llm.bpe import BpeCodec, encode_texts, remembering
 from taxaledger.llm.byte_pairs import Vocabulary
 from taxaledger.llm.pretokens import split_words
 from taxaledger.llm.queries import tokenizer_path
@@ -45,6 +45,15 @@ def test_encoding_equals_the_library(library, vocabulary, texts):
     assert vocabulary.decode(ids) == texts
 
 
+def test_recent_short_words_are_merged_once_across_batches(library, vocabulary):
+    merged, lexicon, overlong = [], Transducer.compile([]), "z" * 33
+    merge = remembering(lambda word: merged.append(word.decode()) or vocabulary.merge(word), 2)
+    for text in ["alpha", "beta", "alpha", overlong, overlong, "gamma", "alpha", "beta"]:
+        ids = encode_texts(pa.array([text]), vocabulary, lexicon, merge)
+        assert ids.to_pylist() == [library.encode(text, add_special_tokens=False).ids]
+    assert merged == ["alpha", "beta", overlong, overlong, "gamma", "beta"]
+
+
 def test_every_character_is_cut_as_the_library_cuts_it(library):
     points = [*range(0xD800), *range(0xE000, 0x34000), 0xE0001, 0x10FFFF]
     texts = ["a".join(map(chr, points[at : at + 500])) for at in range(0, len(points), 500)]
