@@ -47,11 +47,12 @@ def resolve_patch_names(
     """Map every regional patch row to its taxon, showing unusable ids and rows that collide."""
     taxref = read_table(spark, data_dir, "taxref")
     resolved = resolve_names(read_patches(spark, data_dir, routes), taxref)
+    names = taxref.selectExpr("cd_nom AS cd_ref", "lb_nom AS accepted_name")
     taxa = (
         resolved.where(F.col("cd_ref").isNotNull())
         .groupBy("patch", "cd_ref")
         .agg(F.count("*").alias("rows_for_taxon"))
-        .join(taxref.selectExpr("cd_nom AS cd_ref", "lb_nom AS accepted_name"), "cd_ref", "left")
+        .join(names.hint("merge"), "cd_ref", "left")
     )
     outcome = first_match(
         {

@@ -100,7 +100,7 @@ def status_classification_mismatch(spark: SparkSession, data_dir: str) -> DataFr
     )
     return (
         summarise_register(lambda bdc: bdc.groupBy("cd_ref", *copied).count(), spark, data_dir)
-        .join(taxonomy, "cd_ref")
+        .join(taxonomy.hint("merge"), "cd_ref")
         .select("cd_ref", "count", F.inline(F.array(*comparisons)))
         .where(~F.col("register_value").eqNullSafe(F.col("taxonomy_value")))
         .groupBy("cd_ref", "column_name", "register_value", "taxonomy_value")
@@ -173,7 +173,7 @@ def regional_taxa_missing_from_list(spark: SparkSession, data_dir: str) -> DataF
 
     return (
         per_taxon(count_regions, spark, data_dir, PLANTS, "bdc")
-        .join(taxref, F.col("taxon") == F.col("cd_nom"), "left")
+        .join(taxref.hint("merge"), F.col("taxon") == F.col("cd_nom"), "left")
         .select(F.col("taxon").alias("cd_ref"), "lb_nom", reason.alias("reason"), "regions")
         .where(F.col("reason").isNotNull())
     )

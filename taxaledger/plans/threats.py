@@ -7,6 +7,7 @@ from taxaledger.functions.statuses import category, is_threatened, severity
 from taxaledger.functions.taxa import is_accepted
 from taxaledger.functions.text import french_order, is_present
 from taxaledger.operators.frames import blanks_to_null, top_per_group
+from taxaledger.operators.joins import shuffle_join
 from taxaledger.plans.national import whole_taxon_assessments
 from taxaledger.plans.standing import national_standing, regional_categories, regional_standing
 from taxaledger.sinks.bucketed import ANY_KINGDOM, per_taxon, summarise_register
@@ -54,11 +55,9 @@ def threatened_unprotected(spark: SparkSession, data_dir: str) -> DataFrame:
             .join(national_standing(bdc).where("protected"), "cd_ref", "left_anti")
         )
 
-    return (
-        summarise_register(gaps, spark, data_dir)
-        .join(taxref.select(F.col("cd_nom").alias("cd_ref"), "lb_nom"), "cd_ref", "left")
-        .select("region", "cd_ref", "lb_nom", "category")
-    )
+    names = taxref.select(F.col("cd_nom").alias("cd_ref"), "lb_nom")
+    named = shuffle_join(summarise_register(gaps, spark, data_dir), names, "cd_ref")
+    return named.select("region", "cd_ref", "lb_nom", "category")
 
 
 def regional_versus_national_threat(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,15 @@ import pytest
 
 from taxaledger.operators.joins import fits_broadcast, looks_small, lookup
 from taxaledger.operators.territories import status_scopes
-from taxaledger.plans import national, profiling, regional, territory_reports, threats, trace
+from taxaledger.plans import (
+    national,
+    profiling,
+    quality,
+    regional,
+    territory_reports,
+    threats,
+    trace,
+)
 from taxaledger.sinks.dataset import Dataset
 from taxaledger.sources.tables import read_tables
 from taxaledger.vocabulary import NATIONAL_PROTECTION, PLANTS
@@ -37,6 +45,20 @@ def test_all_national_cells_come_from_one_pruned_scan(spark, odd_dir, plan_of):
     assert plan.count("Exchange hashpartitioning") == 3
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        quality.regional_taxa_missing_from_list,
+        quality.status_classification_mismatch,
+        threats.threatened_unprotected,
+    ],
+)
+def test_taxonomy_text_is_not_broadcast_on_the_size_of_its_files(spark, odd_dir, plan_of, job):
+    above_scans = plan_of(job(spark, odd_dir)).split("taxref.parquet")[:-1]
+    nearest = [re.findall(r"\w*Exchange", above)[-1] for above in above_scans]
+    assert nearest == ["Exchange"]
+
+
 def test_cells_are_not_broadcast_however_small_their_files(spark, tmp_path, plan_of):
     status = {"regne": PLANTS, "lb_type_statut": NATIONAL_PROTECTION, "rq_statut": "long " * 400}
     data_dir = write_tables(tmp_path, bdc=[{"ord": n, "cd_ref": n, **status} for n in range(9_000)])
