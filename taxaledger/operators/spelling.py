@@ -7,8 +7,12 @@ have come from. No pair is missed, and a text has a fixed number of buckets what
 
 The texts of a crowded bucket, such as the varieties of one species, differ only in the two pieces
 left out. These are cut up in the same way, until the buckets are small or nothing is left to cut.
+
+Spark takes the buckets for no larger than their texts, though a sought text has hundreds. So they
+always meet in a shuffle, and only those that hold texts of both sides are kept.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import combinations, pairwise, product
 
@@ -17,9 +21,9 @@ from pyspark.sql import functions as F
 
 from taxaledger.functions.constants import constant_array
 from taxaledger.operators.frames import stack
-from taxaledger.operators.joins import lookup
-from taxaledger.session import shuffle_partitions
-from taxaledger.workspace import materialize_and_count
+from taxaledger.operators.joins import lookup, shuffle_join
+from taxaledger.session import partitions_for
+from taxaledger.workspace import materialize, materialize_and_count
 
 MAX_EDITS = 2
 PIECES = 8
@@ -27,6 +31,11 @@ PIECES = 8
 # A bucket that holds more texts than this, sought or known, is split further.
 CROWDED_BUCKET = 100
 
+# An entry of a text in a bucket is shuffled as two numbers, so a task can take many.
+ENTRIES_PER_TASK = 2_000_000
+
+_GROWTHS = (-1, 0, 1)
+
 
 def near_matches(sought: DataFrame, known: DataFrame) -> DataFrame:
     """The distinct pairs of texts at a Levenshtein `distance` of at most 2.
@@ -40,10 +49,11 @@ def near_matches(sought: DataFrame, known: DataFrame) -> DataFrame:
     )
     candidates = []
     while True:
-        sought, known = _split(sought, growths=(-1, 0, 1)), _split(known, growths=(0,))
+        sought, known = _shared_buckets(sought, known)
         sizes = stack([sought, known]).where("divisible").groupBy("bucket").count()
         crowded, count = materialize_and_count(sizes.where(f"count > {CROWDED_BUCKET}"), "crowded")
-        candidates.append(lookup(sought, crowded, "bucket", "left_anti").join(known, "bucket"))
+        settled = (lookup(side, crowded, "bucket", "left_anti") for side in (sought, known))
+        candidates.append(shuffle_join(*settled, "bucket", "inner"))
         if not count:
             break
         sought, known = (lookup(side, crowded, "bucket", "left_semi") for side in (sought, known))
@@ -53,12 +63,42 @@ def near_matches(sought: DataFrame, known: DataFrame) -> DataFrame:
     return pairs.where(F.col("distance") >= 0).distinct()
 
 
-def _split(texts: DataFrame, growths: Sequence[int]) -> DataFrame:
+def _shared_buckets(sought: DataFrame, known: DataFrame) -> list[DataFrame]:
+    """`_split` both sides, and store their entries in the buckets that they have in common.
+
+    Most known texts are near nothing that is sought, so at first a hash travels in their place.
+    """
+    (sought, sought_count), (known, known_count) = (
+        materialize_and_count(side.drop("divisible").distinct(), "texts")
+        for side in (sought, known)
+    )
+    entries = math.comb(PIECES, 2) * (len(_GROWTHS) ** 2 * sought_count + known_count)
+    tasks = partitions_for(known.sparkSession, entries, ENTRIES_PER_TASK)
+
+    def among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+        sides = (side.repartition(tasks, key) for side in (rows, others.select(key)))
+        return shuffle_join(*sides, key, "left_semi")
+
+    def spread(texts: DataFrame) -> DataFrame:
+        # Partitions sized for the bare texts would be too few for their many buckets.
+        return texts.repartition(tasks, *texts.columns)
+
+    text_hash = F.hash(*known.drop("bucket", "rest").columns).alias("_text")
+    wanted = _split(spread(sought), _GROWTHS)
+    offered = _split(spread(known)).select("bucket", text_hash)
+    shared = materialize(among(offered, wanted, "bucket"), "shared-buckets")
+    reached = among(known.select("*", text_hash), shared, "_text").drop("_text")
+    return [
+        materialize(among(side, shared, "bucket"), "buckets") for side in (wanted, _split(reached))
+    ]
+
+
+def _split(texts: DataFrame, growths: Sequence[int] = (0,)) -> DataFrame:
     """Refine each text's `bucket` by all pieces of its `rest` but two, which become the new rest.
 
     Either of the two may have grown by any of `growths` characters since it was known.
     """
-    [name] = texts.drop("bucket", "rest", "divisible").columns
+    [name] = texts.drop("bucket", "rest").columns
     cuts = [
         (*pieces, *grown)
         for pieces in combinations(range(PIECES), 2)
@@ -82,11 +122,7 @@ def _split(texts: DataFrame, growths: Sequence[int]) -> DataFrame:
     parts = [F.col("rest").substr(start + 1, end - start) for start, end in pairwise(borders)]
     kept, left_out = parts[0::2], F.concat(*parts[1::2])
     return (
-        texts.select(name, "bucket", "rest")
-        .distinct()
-        # Partitions sized for the bare texts would be too few for their many buckets.
-        .repartition(shuffle_partitions(texts.sparkSession), name)
-        .withColumn("length", F.length("rest"))
+        texts.withColumn("length", F.length("rest"))
         .withColumn("cut", F.explode(constant_array(cuts, "array<int>")))
         .select(
             name,

@@ -58,3 +58,24 @@ def metered(spark: SparkSession) -> Iterator[dict[str, int]]:
     before, meter = totals(), {}
     yield meter
     meter.update({name: now - before[name] for name, now in totals().items()})
+
+
+@contextmanager
+def busiest_task(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """On leaving, the result holds the most `rows` that a task fetched from a shuffle.
+
+    `collected` is the most bytes that a task sent to be collected or broadcast.
+    """
+    context = spark.sparkContext._jsc.sc()
+    first_job, most = context.dagScheduler().numTotalJobs(), {"rows": 0, "collected": 0}
+    yield most
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first_job, context.dagScheduler().numTotalJobs())
+    tracker = spark.sparkContext.statusTracker()
+    for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        tasks = context.statusStore().taskList(stage, 0, 100_000).iterator()
+        while tasks.hasNext():
+            metrics = tasks.next().taskMetrics()
+            if metrics.isDefined():
+                most["rows"] = max(most["rows"], metrics.get().shuffleReadMetrics().recordsRead())
+                most["collected"] = max(most["collected"], metrics.get().resultSize())

@@ -5,7 +5,9 @@ from random import Random
 import pytest
 
 from taxaledger.operators import spelling
+from taxaledger.workspace import materialize
 from tests.compare import assert_rows
+from tests.conditions import busiest_task
 from tests.tables import frame
 
 
@@ -38,3 +40,14 @@ def test_no_pair_within_two_edits_is_missed(spark, monkeypatch, crowded_bucket):
         frame(spark, "known string", [(text,) for text in [*known, *known, None]]),
     )
     assert_rows(found, [pair for pair in pairs if pair[2] <= 2])
+
+
+def test_buckets_are_not_broadcast_on_the_size_of_their_texts(spark):
+    rng = Random(4)
+    names = [rng.randbytes(12).hex() for _ in range(1_500)]
+    pairs = [(f"{name[:5]}x{name[6:]}", name, 1) for name in names[:200]]
+    sought = materialize(frame(spark, "sought string", [pair[:1] for pair in pairs]), "sought")
+    known = materialize(frame(spark, "known string", zip(names)), "known")
+    with busiest_task(spark) as most:
+        assert_rows(spelling.near_matches(sought, known), pairs)
+    assert 0 < most["collected"] < 100_000
