@@ -1,5 +1,6 @@
 """Local statuses seen from each level of the territory hierarchy."""
 
+import math
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,7 @@ from taxaledger.operators.territories import (
 from taxaledger.plans.checklists import FLORA
 from taxaledger.plans.regional import department_cells, region_order
 from taxaledger.plans.standing import national_standing, regional_standing
+from taxaledger.session import partitions_for
 from taxaledger.sinks.bucketed import per_taxon, summarise_register
 from taxaledger.sinks.dataset import Dataset
 from taxaledger.sources.tables import read_table, read_tables
@@ -37,6 +39,9 @@ from taxaledger.vocabulary import (
 
 DEPARTMENT_TABLE = "department_statuses"
 
+# A task of the lookup takes so many statuses, each counted once per department that it reaches.
+STATUSES_PER_TASK = 750_000
+
 
 def region_members(dep: DataFrame) -> DataFrame:
     """One row per `region` with its `departments` in lookup order, repeats kept."""
@@ -105,13 +110,17 @@ def departmental_protection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def department_standing(bdc: DataFrame, dep: DataFrame) -> DataFrame:
     """The protections, red-list category and indicator status of each department and taxon."""
+    total, _ = _department_loads(bdc, dep)
+    tasks = partitions_for(bdc.sparkSession, total, STATUSES_PER_TASK)
+    # A join keeps a given number of partitions only if both of its sides have it.
+    national = national_standing(bdc).select("cd_ref", "protected").repartition(tasks, "cd_ref")
     statuses = (
         bdc.where(is_type(*LOCAL_TYPES) & F.col("cd_ref").isNotNull())
         .groupBy(*STATUS_KEY)
         .agg(F.max(F.when(is_type(REGIONAL_RED_LIST), severity())).alias("severity"))
         # Gathering each taxon's statuses now spares shuffling them once per department.
-        .repartition("cd_ref")
-        .join(national_standing(bdc).select("cd_ref", "protected"), "cd_ref", "left")
+        .repartition(tasks, "cd_ref")
+        .join(national, "cd_ref", "left")
     )
     return (
         join_territories(statuses, department_scopes(dep), SCOPE_KEY)
@@ -130,10 +139,15 @@ def department_status_lookup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish what holds for each taxon in each department, one folder per department."""
-    build = partial(department_standing, dep=read_table(spark, data_dir, "dep"))
-    table = summarise_register(build, spark, data_dir)
-    # Rebalancing gives a department a few full files, and still splits a large one.
-    filed = table.withColumn("folder", _folder_of(F.col("department"))).hint("rebalance", "folder")
+    bdc, dep = read_tables(spark, data_dir, "bdc", "dep")
+    table = summarise_register(partial(department_standing, dep=dep), spark, data_dir)
+    # A task sorts all that it writes, so departments are cut into files of which it takes a few.
+    total, largest = _department_loads(bdc, dep)
+    file = F.pmod(F.xxhash64("cd_ref"), math.ceil(largest / STATUSES_PER_TASK) or 1)
+    departments = department_scopes(dep).select("department").distinct()
+    folders = departments.withColumn("folder", _folder_of(F.col("department")))
+    tasks = partitions_for(spark, total, STATUSES_PER_TASK)
+    filed = join_territories(table, folders, "department").repartition(tasks, "folder", file)
     return Dataset(spark, output_dir).replace(DEPARTMENT_TABLE, filed, ["folder"]).drop("folder")
 
 
@@ -202,6 +216,15 @@ def build_flora_sheets(taxref: DataFrame, bdc: DataFrame, dep: DataFrame) -> Dat
     )
 
 
+def _department_loads(bdc: DataFrame, dep: DataFrame) -> tuple[int, int]:
+    """How many register rows reach the departments: in all, and at most for one of them."""
+    counts = bdc.where(is_type(*LOCAL_TYPES)).groupBy(*SCOPE_KEY).count()
+    reaching = join_territories(counts, department_scopes(dep), SCOPE_KEY)
+    loads = reaching.groupBy("department").agg(F.sum("count").alias("rows"))
+    total, largest = loads.agg(F.sum("rows"), F.max("rows")).first()
+    return total or 0, largest or 0
+
+
 def _folder_of(department: Column) -> Column:
     """A portable folder name. The true name stays in the rows, as paths cannot hold every text."""
     return F.concat(F.lit("dep-"), fold_name(department))

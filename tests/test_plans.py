@@ -17,8 +17,9 @@ from taxaledger.plans import (
 )
 from taxaledger.sinks.dataset import Dataset
 from taxaledger.sources.tables import read_tables
-from taxaledger.vocabulary import NATIONAL_PROTECTION, PLANTS
+from taxaledger.vocabulary import NATIONAL_PROTECTION, PLANTS, REGIONAL_PROTECTION
 from tests.compare import assert_rows, tuples
+from tests.conditions import busiest_task
 from tests.tables import write_tables
 
 
@@ -103,3 +104,22 @@ def test_a_department_is_read_from_its_own_folder(spark, odd_dir, tmp_path, plan
     one = territory_reports.read_department(Dataset(spark, str(tmp_path)), "Isère")
     assert re.search(r"PartitionFilters: \[[^]]*dep-isere", plan_of(one))
     assert_rows(one, [row for row in everything if row[0] == "Isère"])
+
+
+def test_the_lookup_is_dealt_by_its_own_size(spark, tmp_path, monkeypatch, configure):
+    """Each status reaches six departments, but no task gets much more than the register's rows."""
+    departments, taxa = "abcdef", 2_000
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(territory_reports, "STATUSES_PER_TASK", 500, raising=False)
+    status = {"lb_type_statut": REGIONAL_PROTECTION, "lb_adm_tr": "Est"}
+    data_dir = write_tables(
+        tmp_path,
+        dep=[{"ord": n, "dep": name, "anc_reg": "Est"} for n, name in enumerate(departments)],
+        bdc=[{"ord": n, "cd_ref": n, **status} for n in range(taxa)],
+    )
+    with busiest_task(spark) as most:
+        table = territory_reports.department_status_lookup(spark, data_dir)
+    flags = (False, True, False, False, None)
+    assert_rows(table, [(name, n, *flags) for name in departments for n in range(taxa)])
+    assert 0 < most["rows"] < 2_750
+    assert len(table.inputFiles()) > 2 * len(departments)
