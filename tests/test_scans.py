@@ -6,15 +6,16 @@ from random import Random
 
 from pyspark.sql import functions as F
 
+from taxaledger import session
 from taxaledger.folders import Folder
-from taxaledger.operators import line_blocks
+from taxaledger.operators import line_blocks, scans
 from taxaledger.operators.numbering import number_lines
 from taxaledger.operators.scans import count_up_to, running_maxima, running_sums
 from taxaledger.sources.delimited import Dialect
 from taxaledger.sources.quoting import join_quoted_lines
 from taxaledger.sources.text_files import read_ended_lines, read_records
 from tests.compare import assert_rows
-from tests.conditions import metered
+from tests.conditions import busiest_task, metered
 from tests.tables import frame
 
 
@@ -62,3 +63,17 @@ def test_no_shuffle_carries_the_text_of_a_one_line_record(spark, tmp_path, confi
         delivered = join_quoted_lines(read_ended_lines(Folder(spark, str(tmp_path)), ""), Dialect())
         assert_rows(number_lines(delivered, "n").select("n", "line_text"), enumerate(records, 1))
     assert 0 < meter["shuffled"] < size / 20
+
+
+def test_no_task_follows_the_quotes_of_a_whole_damaged_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1_000, raising=False)
+    monkeypatch.setattr(scans, "BLOCK_BITS", 6)
+    # The text and its stray quotes are made up for the test.
+    records = ['"a";"b"'] * 12_000
+    records[7::1_000], records[500::1_000] = ['"a";"b\nc"'] * 12, ['""a";"b"'] * 12
+    (tmp_path / "text.csv").write_text("".join(f"{record}\n" for record in records))
+    lines = read_ended_lines(Folder(spark, str(tmp_path)), "")
+    with busiest_task(spark) as most:
+        joined = join_quoted_lines(lines, Dialect())
+    assert_rows(number_lines(joined, "n").select("n", "line_text"), enumerate(records, 1))
+    assert 0 < most["rows"] < 2_000
