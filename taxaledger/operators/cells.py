@@ -10,6 +10,9 @@ steps, each of them one aggregation however many cells there are:
 3. The fragments of each key are joined in order.
 
 No task gathers the rows of a key: the last step receives the output text in a few pieces.
+
+Most keys have only a row or two, and gain nothing from these steps. Where the frequent taxa are
+known, they alone take them, and all other keys are gathered in a single aggregation.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from taxaledger.functions.aggregates import ordered_list
 from taxaledger.functions.constants import constant_array
-from taxaledger.functions.logic import any_of
+from taxaledger.functions.logic import any_of, holds
 from taxaledger.functions.text import as_column, is_present, spell_null
 from taxaledger.operators.frames import taxon_first
 from taxaledger.vocabulary import MISSING, YES
@@ -72,13 +75,23 @@ def flag(name: str, where: Column) -> Cell:
 
 
 def collapse(
-    rows: DataFrame, keys: Sequence[str], cells: Sequence[Cell], count_as: str | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    cells: Sequence[Cell],
+    count_as: str | None = None,
+    frequent: Sequence[int | None] | None = None,
 ) -> DataFrame:
     """One row for each key that feeds a cell; a cell that no row feeds is null.
 
-    `count_as` names a further column that counts the rows behind the first cell.
+    `count_as` names a further column that counts the rows behind the first cell. If `cd_ref` is
+    among the keys, `frequent` may list the `joins.frequent_taxa`; that changes only the cost.
     """
-    return join_fragments(cell_fragments(rows, keys, cells), keys, cells, count_as)
+    return _by_frequency(
+        rows,
+        frequent,
+        lambda few: _gather_cells(few, keys, cells, count_as),
+        lambda many: join_fragments(cell_fragments(many, keys, cells), keys, cells, count_as),
+    )
 
 
 def cell_fragments(rows: DataFrame, keys: Sequence[str], cells: Sequence[Cell]) -> DataFrame:
@@ -143,12 +156,17 @@ def join_fragments(
 
 
 def sorted_lists(
-    rows: DataFrame, keys: Sequence[str], lists: Mapping[str, str], sums: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    lists: Mapping[str, str],
+    sums: Sequence[str] = (),
+    frequent: Sequence[int | None] | None = None,
 ) -> DataFrame:
     """One row per key with sorted arrays of distinct non-null values, and totals of `sums`.
 
     `lists` maps each array to the column that fills it. A key's rows are split by the values of
-    those columns and packed into arrays, so its last task only merges a few of these.
+    those columns and packed into arrays, so its last task only merges a few of these. `frequent`
+    limits that detour to some taxa, as in `collapse`.
     """
     share = F.pmod(F.hash(*lists.values()), LIST_SHARES)
     packed = (F.collect_set(column).alias(name) for name, column in lists.items())
@@ -157,7 +175,64 @@ def sorted_lists(
         for name in lists
     )
     totals = [F.sum(name).alias(name) for name in sums]
-    return rows.groupBy(*keys, share).agg(*packed, *totals).groupBy(*keys).agg(*merged, *totals)
+
+    def at_once(few: DataFrame) -> DataFrame:
+        entry = F.struct(*(F.col(column).alias(name) for name, column in lists.items()))
+        gathered = few.groupBy(*taxon_first(keys)).agg(F.collect_list(entry).alias("_all"), *totals)
+        values = {name: F.array_except(F.col("_all")[name], F.array(F.lit(None))) for name in lists}
+        return gathered.select(*keys, *(F.sort_array(values[n]).alias(n) for n in lists), *sums)
+
+    def in_steps(many: DataFrame) -> DataFrame:
+        return many.groupBy(*keys, share).agg(*packed, *totals).groupBy(*keys).agg(*merged, *totals)
+
+    return _by_frequency(rows, frequent, at_once, in_steps)
+
+
+def _by_frequency(
+    rows: DataFrame,
+    frequent: Sequence[int | None] | None,
+    at_once: Callable[[DataFrame], DataFrame],
+    in_steps: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Aggregate the `frequent` taxa in steps and the others at once; all in steps if unknown."""
+    if frequent is None:
+        return in_steps(rows)
+    if not frequent:
+        return at_once(rows)
+    taxon = F.col("cd_ref")
+    is_frequent = holds(taxon.isin(list(frequent))) | (taxon.isNull() & F.lit(None in frequent))
+    return at_once(rows.where(~is_frequent)).unionByName(in_steps(rows.where(is_frequent)))
+
+
+def _gather_cells(
+    rows: DataFrame, keys: Sequence[str], cells: Sequence[Cell], count_as: str | None
+) -> DataFrame:
+    """`collapse` in one aggregation, for keys whose rows fit into a task."""
+
+    def piece(cell: Cell) -> Column:
+        if cell.distinct:
+            # An array keeps a null value apart both from 'NA' and from no value.
+            return F.when(cell.where, F.array(cell.value)).otherwise(F.array())
+        return F.when(cell.where, spell_null(cell.value))
+
+    def text(cell: Cell) -> Column:
+        if not cell.distinct:
+            return F.expr(_joined(cell))
+        values = F.flatten(F.col("pieces")[cell.name])
+        firsts = F.when(F.size(values) == 1, values).when(
+            F.size(values) > 1, F.array_distinct(values)
+        )
+        return F.array_join(firsts, cell.separator, MISSING)
+
+    texts = F.struct(*(piece(cell).alias(cell.name) for cell in cells)).alias("texts")
+    entries = rows.where(any_of(cell.where for cell in cells)).select(
+        *keys, "ord", texts, cells[0].where.alias("counted")
+    )
+    gathered = entries.groupBy(*taxon_first(keys)).agg(
+        ordered_list("texts", "ord").alias("pieces"), F.count_if("counted").alias("rows")
+    )
+    counts = [F.col("rows").alias(count_as)] if count_as else []
+    return gathered.select(*keys, *(text(cell).alias(cell.name) for cell in cells), *counts)
 
 
 def _block(position: str) -> Column:

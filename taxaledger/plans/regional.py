@@ -22,7 +22,7 @@ from taxaledger.operators.cells import (
     status_cells,
 )
 from taxaledger.operators.frames import blanks_to_null, stack
-from taxaledger.operators.joins import combine, lookup, repeat_rows
+from taxaledger.operators.joins import combine, frequent_taxa, lookup, repeat_rows
 from taxaledger.operators.territories import spread_over_regions
 from taxaledger.plans.patches import (
     STANDARD_ROUTES,
@@ -164,7 +164,8 @@ def fauna_register_cells(
     if as_written:
         # This cell is never published; it only gives such taxa their row.
         cells.append(flag("hidden_red_list", is_type(REGIONAL_RED_LIST) & ~F.col("shown")))
-    table = collapse(animals, [*REGION_KEY, "patched"], cells)
+    frequent = frequent_taxa(bdc.where(F.col("regne") == ANIMALS))
+    table = collapse(animals, [*REGION_KEY, "patched"], cells, frequent=frequent)
 
     only_in_patches = [name for name in _RED_LIST_COLUMNS if name not in table.columns]
     table = table.withColumns(dict.fromkeys(only_in_patches, F.lit(None).cast("string")))
@@ -246,7 +247,8 @@ def merge_patches(
 ) -> DataFrame:
     """Join the register's cells with the distinct values of the patch rows of their key."""
     rows = blanks_to_null(stack([table.where("patched"), *routed_patches(patches, dep, routes)]))
-    lists = sorted_lists(rows, REGION_KEY, {name: name for name in FAUNA_STATUSES})
+    columns = {name: name for name in FAUNA_STATUSES}
+    lists = sorted_lists(rows, REGION_KEY, columns, frequent=frequent_taxa(patches))
     merged = lists.withColumns({name: F.array_join(name, ", ") for name in FAUNA_STATUSES})
     return blanks_to_null(table.where("NOT patched").drop("patched").unionByName(merged))
 

@@ -10,6 +10,7 @@ import math
 from bisect import bisect_right
 from collections.abc import Iterable, Sequence
 from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from taxaledger.folders import Folder
 from taxaledger.functions.constants import constant_array
 from taxaledger.operators.changes import DELETE, change_log
 from taxaledger.operators.joins import lookup
-from taxaledger.operators.scans import count_up_to
+from taxaledger.operators.scans import with_count_up_to
 from taxaledger.sinks.dataset import Dataset
 from taxaledger.sinks.manifest import DataFile, Manifest
 from taxaledger.workspace import materialize, materialize_and_count
@@ -133,8 +134,19 @@ class RangedTable:
         """
         keys = rows.select(*self.order)
         slots = _with_slot(keys, map(F.col, self.order), [file.low for file in manifest.files])
-        lowest = slots.groupBy("_slot", *self.order[:-1]).agg(F.min(F.struct(*self.order)))
-        return [(slot, tuple(key)) for slot, *_, key in lowest.collect()]
+        return [(slot, low) for slot, _, low, _ in self._ranges(slots, "_slot")]
+
+    def _ranges(self, rows: DataFrame, part: str) -> list[tuple]:
+        """For each value of `part` and each group in it: the value, rows, lowest and highest key.
+
+        Spark would sort all rows to find the extremes of whole keys, but not those of their taxa.
+        """
+        lowest = F.when(F.count("cd_ref") == F.count("*"), F.min("cd_ref"))
+        ranges = rows.groupBy(part, *self.order[:-1]).agg(F.count("*"), lowest, F.max("cd_ref"))
+        return [
+            (value, count, (*group, low), (*group, high))
+            for value, *group, count, low, high in ranges.collect()
+        ]
 
     def _split(self, rows: DataFrame, starts: list[tuple]) -> list[tuple]:
         """Add starts wherever a sample shows more than a full file's rows between two."""
@@ -154,12 +166,13 @@ class RangedTable:
         filed = dealt.repartitionById(len(starts), F.col("_slot") - 1).drop("_slot")
         filed.sortWithinPartitions(*self.order).write.parquet(path)
         stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-        key, version = F.struct(*self.order), path.rsplit("/", 1)[1]
-        ranges = stored.groupBy("_metadata.file_name").agg(F.count("*"), F.min(key), F.max(key))
-        return [
-            DataFile(f"{version}/{name}", count, tuple(low), tuple(high))
-            for name, count, low, high in ranges.collect()
-        ]
+        version, files = path.rsplit("/", 1)[1], []
+        ranges = sorted(self._ranges(stored, "_metadata.file_name"), key=itemgetter(0))
+        for name, groups in groupby(ranges, itemgetter(0)):
+            _, counts, lows, highs = zip(*groups)
+            ends = min(lows, key=_rank), max(highs, key=_rank)
+            files.append(DataFile(f"{version}/{name}", sum(counts), *ends))
+        return files
 
     def _place(self, rows: DataFrame) -> list[Column]:
         """A row's key, followed by a lot that orders the rows of one key evenly."""
@@ -173,8 +186,7 @@ def _with_slot(rows: DataFrame, key: Iterable[Column], starts: Sequence[tuple])
     key_type = keyed.schema["_key"].dataType
     listed = (dict(zip(key_type.names, start)) for start in starts)
     keyed = keyed.withColumn("_starts", constant_array(listed, key_type.simpleString()))
-    slot = F.expr(count_up_to("_starts", "_key", len(starts)))
-    return keyed.withColumn("_slot", slot).drop("_key", "_starts")
+    return with_count_up_to(keyed, "_slot", "_starts", "_key", len(starts)).drop("_key", "_starts")
 
 
 def _holding(files: Sequence[DataFile], probes: list[tuple[int, tuple]]) -> set[DataFile]:
@@ -199,6 +211,8 @@ def _rank(key: tuple) -> tuple:
 
 
 def _join_among(rows: DataFrame, among: DataFrame, how: str) -> DataFrame:
-    key = F.struct(*among.columns).alias("_wanted")
-    wanted = among.select(key).distinct()
-    return lookup(rows.select("*", key), wanted, "_wanted", how).drop("_wanted")
+    typed = (F.col(name).try_cast(rows.schema[name].dataType) for name in among.columns)
+    # A join sorts structs slowly, unless a number in front of them settles most comparisons.
+    keys = {"_lead": F.hash(*typed), "_wanted": F.struct(*among.columns)}
+    wanted = among.distinct().withColumns(keys).select(*keys)
+    return lookup(rows.withColumns(keys), wanted, list(keys), how).drop(*keys)

@@ -1,5 +1,6 @@
 """Ordered text cells and sorted lists."""
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from taxaledger.operators.cells import (
     remarks,
     sorted_lists,
 )
-from tests.compare import assert_rows
+from tests.compare import assert_rows, tuples
 from tests.tables import frame
 
 COLUMNS = "cd_ref bigint, ord bigint, code_statut string, rq_statut string"
@@ -102,3 +103,16 @@ def test_sorted_lists(spark):
     table = frame(spark, "key string, id bigint, name string, weight bigint", rows)
     lists = sorted_lists(table, ["key"], {"ids": "id", "names": "name"}, sums=["weight"])
     assert_rows(lists, [("hot", tuple(range(1, 601)), ("Z", "a", "é"), 1200), (None, (), (), 1)])
+
+
+@pytest.mark.parametrize("frequent", [[], [1], [None, 2]])
+def test_naming_the_frequent_taxa_changes_no_row(spark, frequent):
+    values = {1: ["b", None, "a", "b", ""], 2: [None, "NA", None], 3: [None], None: ["é", "", "Z"]}
+    rows = [(key, n, text, text) for key, texts in values.items() for n, text in enumerate(texts)]
+    table = frame(spark, COLUMNS, [*rows[::-1], *rows[:2]]).repartition(3)
+    cells = [codes("some", F.col("code_statut") == "b", distinct=True), *every_kind_of_cell()]
+    for wanted in (cells, cells[:1]):
+        arguments = table, ["cd_ref"], wanted, "rows"
+        assert_rows(collapse(*arguments, frequent), tuples(collapse(*arguments)))
+    arguments = table, ["cd_ref"], {"codes": "code_statut", "places": "ord"}, ["ord"]
+    assert_rows(sorted_lists(*arguments, frequent), tuples(sorted_lists(*arguments)))

@@ -123,3 +123,8 @@ def test_the_lookup_is_dealt_by_its_own_size(spark, tmp_path, monkeypatch, confi
     assert_rows(table, [(name, n, *flags) for name in departments for n in range(taxa)])
     assert 0 < most["rows"] < 2_750
     assert len(table.inputFiles()) > 2 * len(departments)
+
+
+def test_the_cells_of_ordinary_animals_take_one_shuffle(spark, odd_dir, plan_of):
+    cells = regional.fauna_register_cells(*read_tables(spark, odd_dir, "bdc", "dep"), ())
+    assert plan_of(cells).count("Exchange hashpartitioning") == 1
