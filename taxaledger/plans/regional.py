@@ -85,20 +85,28 @@ def department_rows(statuses: DataFrame, dep: DataFrame) -> DataFrame:
     return repeat_rows(spread, F.col("department_rows"))
 
 
-def department_labels(statuses: DataFrame, dep: DataFrame) -> DataFrame:
+def department_labels(
+    statuses: DataFrame, dep: DataFrame, frequent: Sequence[int | None] | None = None
+) -> DataFrame:
     """One row per region, department and protected taxon, with the `label` 'department : codes'."""
     keys = [*REGION_KEY, "lb_adm_tr", "name_rank"]
-    departments = collapse(department_rows(statuses, dep), keys, department_cells(), "status_rows")
+    rows = department_rows(statuses, dep)
+    departments = collapse(rows, keys, department_cells(), "status_rows", frequent)
     return departments.withColumn("label", labelled("lb_adm_tr", "codes"))
 
 
-def department_statuses(statuses: DataFrame, dep: DataFrame, as_written: bool = False) -> DataFrame:
+def department_statuses(
+    statuses: DataFrame,
+    dep: DataFrame,
+    as_written: bool = False,
+    frequent: Sequence[int | None] | None = None,
+) -> DataFrame:
     """`department_labels` in the shape of register rows of the region, in department name order.
 
     One aggregation can then build departmental and regional cells alike, with no outer join.
     """
     times = F.col("status_rows").cast("int") if as_written else F.lit(1)
-    return department_labels(statuses, dep).select(
+    return department_labels(statuses, dep, frequent).select(
         *REGION_KEY,
         F.lit(DEPARTMENTAL_PROTECTION).alias("lb_type_statut"),
         F.col("name_rank").alias("ord"),
@@ -125,8 +133,9 @@ def build_flora_regions(bdc: DataFrame, dep: DataFrame, as_written: bool = False
     """
     plants = bdc.where(F.col("regne") == PLANTS)
     regional = spread_over_regions(plants, dep, *REGIONAL_TYPES)
-    statuses = stack_by_taxon([regional, department_statuses(plants, dep, as_written)])
-    return blanks_to_null(collapse(statuses, REGION_KEY, flora_cells()))
+    frequent = frequent_taxa(plants)
+    statuses = stack_by_taxon([regional, department_statuses(plants, dep, as_written, frequent)])
+    return blanks_to_null(collapse(statuses, REGION_KEY, flora_cells(), frequent=frequent))
 
 
 def fauna_rows(

@@ -12,12 +12,13 @@ from collections.abc import Iterable, Sequence
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxaledger.folders import Folder
 from taxaledger.functions.constants import constant_array
 from taxaledger.operators.changes import DELETE, change_log
+from taxaledger.operators.frames import stack
 from taxaledger.operators.joins import lookup
 from taxaledger.operators.scans import with_count_up_to
 from taxaledger.sinks.dataset import Dataset
@@ -28,7 +29,7 @@ ROWS_PER_FILE = 500_000
 
 # So many keys are sampled from a full file's worth of rows, to find where to split it.
 _SAMPLE = 32
-_LOWEST_LOT = -(2**63)
+_LOWEST_LOT, _HIGHEST_LOT = -(2**63), 2**63 - 1
 
 
 class RangedTable:
@@ -106,22 +107,21 @@ class RangedTable:
         touched = set(filter(None, homes.values()))
         if replaced is not None:
             touched |= _holding(base.files, probes)
-        kept = base.read(self.folder, touched)
-        if touched and replaced is not None:
-            kept = _join_among(kept, replaced, "left_anti")
-        merged = kept.unionByName(rows)
+        old = base.read(self.folder, touched)
 
         lows = {file: file.low for file in touched}
         for key, home in homes.items():
             lows[home or key] = min(key, lows.get(home, key), key=_rank)
         starts = sorted({(*low, _LOWEST_LOT) for low in lows.values()}, key=_rank)
         if count + sum(file.rows for file in touched) > self.rows_per_file:
-            starts = self._split(merged, starts)
+            starts = self._split(old.unionByName(rows), starts)
         shared = [file for file in base.files if file not in touched]
         number = (self.manifest() or base).number + 1
 
         def write(path: str) -> None:
-            files = shared + (self._write_files(merged, starts, path) if starts else [])
+            files = list(shared)
+            if starts:
+                files += self._write_files(self._merge(old, rows, replaced, starts), path)
             files.sort(key=lambda file: (_rank(file.low), _rank(file.high)))
             Manifest(base.schema, tuple(files), number, batch).save(Folder(rows.sparkSession, path))
 
@@ -160,11 +160,37 @@ class RangedTable:
             cuts.update(found[piece * len(found) // pieces] for piece in range(1, pieces))
         return sorted(cuts, key=_rank)
 
-    def _write_files(self, rows: DataFrame, starts: list[tuple], path: str) -> list[DataFile]:
-        """Write the rows from each start on as one sorted file, and read its range back."""
-        dealt = _with_slot(rows, self._place(rows), starts)
-        filed = dealt.repartitionById(len(starts), F.col("_slot") - 1).drop("_slot")
-        filed.sortWithinPartitions(*self.order).write.parquet(path)
+    def _merge(
+        self, old: DataFrame, new: DataFrame, replaced: DataFrame | None, starts: list[tuple]
+    ) -> DataFrame:
+        """One sorted partition per start, of the `new` rows and the `old` ones not `replaced`.
+
+        A replaced key goes as a mark to each partition that may hold it, where it sorts just above
+        its rows. Unlike a join, this shuffles no row a second time.
+        """
+        is_old, order = F.col("_old"), list(map(F.col, self.order))
+        rows = old.withColumn("_old", F.lit(True)).unionByName(new.withColumn("_old", F.lit(False)))
+        parts = [_with_slot(rows, self._place(old), starts)]
+        if replaced is not None:
+            marks = _with_slot(replaced.distinct(), [*order, F.lit(_LOWEST_LOT)], starts)
+            marks = marks.withColumnRenamed("_slot", "_first")
+            marks = _with_slot(marks, [*order, F.lit(_HIGHEST_LOT)], starts)
+            slots = F.explode(F.sequence("_first", "_slot")).alias("_slot")
+            parts.append(marks.select(*replaced.columns, slots))
+        dealt = stack(parts).withColumn("_slot", F.col("_slot") - 1)
+        filed = dealt.repartitionById(len(starts), F.col("_slot"))
+        if replaced is not None:
+            keys = list(dict.fromkeys([*self.order, *replaced.columns]))
+            so_far = Window.partitionBy("_slot").orderBy(*keys, is_old.asc_nulls_first())
+            so_far = so_far.rowsBetween(Window.unboundedPreceding, 0)
+            mark = F.last(F.when(is_old.isNull(), F.struct(*keys)), ignorenulls=True).over(so_far)
+            marked = filed.withColumn("_marked", mark.eqNullSafe(F.struct(*keys)))
+            filed = marked.where(is_old.eqNullSafe(False) | ~F.col("_marked"))
+        return filed.sortWithinPartitions("_slot", *order).to(old.schema)
+
+    def _write_files(self, rows: DataFrame, path: str) -> list[DataFile]:
+        """Write each partition as a file, and read its range back."""
+        rows.write.parquet(path)
         stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
         version, files = path.rsplit("/", 1)[1], []
         ranges = sorted(self._ranges(stored, "_metadata.file_name"), key=itemgetter(0))

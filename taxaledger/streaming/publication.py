@@ -52,7 +52,8 @@ def maintain_flora_regions(
         position = f"update_id + {_AFTER_RELEASE}BD"
         statuses.replace(winners.select(*STATUS_KEY), _local_plant_statuses(added, position))
         taxa = winners.select("cd_ref")
-        table.replace(taxa, build_flora_regions(statuses.read(among=taxa), dep))
+        in_force = materialize(statuses.read(among=taxa), "in-force")
+        table.replace(taxa, build_flora_regions(in_force, dep))
 
     catch_up(winning_notices(notices.where(is_type(*LOCAL_TYPES))), live, write_batch)
     return table

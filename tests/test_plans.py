@@ -128,3 +128,8 @@ def test_the_lookup_is_dealt_by_its_own_size(spark, tmp_path, monkeypatch, confi
 def test_the_cells_of_ordinary_animals_take_one_shuffle(spark, odd_dir, plan_of):
     cells = regional.fauna_register_cells(*read_tables(spark, odd_dir, "bdc", "dep"), ())
     assert plan_of(cells).count("Exchange hashpartitioning") == 1
+
+
+def test_ordinary_plants_take_one_shuffle_by_department_and_one_by_region(spark, odd_dir, plan_of):
+    cells = regional.build_flora_regions(*read_tables(spark, odd_dir, "bdc", "dep"))
+    assert plan_of(cells).count("Exchange hashpartitioning") == 2

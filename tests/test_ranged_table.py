@@ -124,3 +124,22 @@ def test_a_new_list_rewrites_its_region_alone(spark, tmp_path):
     assert_rows(version_report(table), first + second)
     homes = {file.low[0]: file.path.split("/")[0] for file in table.manifest().files}
     assert homes == {"Corse": "v000001", PACA: "v000002"}
+
+
+def test_replacing_shuffles_the_rows_that_stay_only_once(spark, tmp_path, as_if_large):
+    table, rows = ranged(spark, tmp_path, rows_per_file=4_000), statuses(spark.range(10_000))
+    with metered(spark) as writing:
+        table.write(rows)
+    with metered(spark) as replacing:
+        table.replace(rows.where("cd_ref % 100 = 0"), rows.where("cd_ref % 200 = 0"))
+    assert_rows(table.read(), tuples(rows.where("cd_ref % 200 != 100")))
+    assert 0 < replacing["shuffled"] < 1.5 * writing["shuffled"]
+
+
+def test_a_status_is_replaced_in_every_file_of_its_taxon(spark, tmp_path):
+    columns, table = f"{COLUMNS}, ord bigint", ranged(spark, tmp_path)
+    held = [(taxon, ["LC", None, ""][n % 3], n) for taxon in (None, 7, 8) for n in range(90)]
+    keys, added = [(None, "LC"), (7, None), (7, None), (9, "")], [(7, None, 1)] * 2
+    table.write(frame(spark, columns, held))
+    table.replace(frame(spark, COLUMNS, keys), frame(spark, columns, added))
+    assert_rows(table.read(), [row for row in held if row[:2] not in keys] + added)
