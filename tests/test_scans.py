@@ -1,9 +1,11 @@
 """Running totals, binary search, and numbering lines where they lie."""
 
 from bisect import bisect_right
+from collections import Counter
 from itertools import accumulate
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from taxaledger import session
@@ -11,9 +13,10 @@ from taxaledger.folders import Folder
 from taxaledger.operators import line_blocks, scans
 from taxaledger.operators.numbering import number_lines
 from taxaledger.operators.scans import count_up_to, running_maxima, running_sums
+from taxaledger.sources import quoting
 from taxaledger.sources.delimited import Dialect
 from taxaledger.sources.quoting import join_quoted_lines
-from taxaledger.sources.text_files import read_ended_lines, read_records
+from taxaledger.sources.text_files import read_ended_lines, read_records, split_records
 from tests.compare import assert_rows
 from tests.conditions import busiest_task, metered
 from tests.tables import frame
@@ -32,6 +35,18 @@ def test_totals_run_on_through_blocks_and_restart_with_each_key(spark, as_if_lar
         assert_rows(scan(table, ["key"], "position", "value"), expected)
 
 
+@pytest.mark.parametrize("stride", [1, 1 << 20])
+def test_blocks_are_dealt_evenly_to_tasks(spark, monkeypatch, stride):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 256)
+    monkeypatch.setattr(scans, "BLOCK_BITS", 6)
+    rows = [("a", index * stride, 1) for index in range(8_192)]
+    table = frame(spark, "key string, position bigint, value bigint", rows)
+    sums = running_sums(table, ["key"], "position", "value")
+    found = sums.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:3] for row in found) == [("a", n * stride, n + 1) for n in range(len(rows))]
+    assert max(Counter(row.task for row in found).values()) < 320
+
+
 def test_search_equals_bisection(spark):
     entries = [0, 3, 3, 4, 9, 10, 11, 20]
     rows = [(size, value) for size in range(9) for value in range(-1, 22)]
@@ -77,3 +92,26 @@ def test_no_task_follows_the_quotes_of_a_whole_damaged_file(spark, tmp_path, mon
         joined = join_quoted_lines(lines, Dialect())
     assert_rows(number_lines(joined, "n").select("n", "line_text"), enumerate(records, 1))
     assert 0 < most["rows"] < 2_000
+
+
+def test_no_task_pairs_a_large_share_of_the_open_quotes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1_000)
+    monkeypatch.setattr(scans, "BLOCK_BITS", 6)
+    records = ["id;remark", *(f'{index};"b\nc"' for index in range(3_000))]
+    (tmp_path / "text.csv").write_text("".join(f"{record}\n" for record in records))
+    lines = read_ended_lines(Folder(spark, str(tmp_path)), "")
+    with busiest_task(spark) as most:
+        joined = join_quoted_lines(lines, Dialect())
+    assert_rows(number_lines(joined, "n").select("n", "line_text"), enumerate(records, 1))
+    assert 0 < most["rows"] < 1_500
+
+
+def test_lines_are_joined_in_tasks_sized_by_their_uncompressed_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(quoting, "BYTES_PER_TASK", 200_000, raising=False)
+    line = "long " * 200
+    record = f'"{line}\n{line}"'
+    (tmp_path / "text.csv").write_text(f"{record}\n" * 1_000)
+    with busiest_task(spark) as most:
+        records = split_records(spark, str(tmp_path))
+        assert_rows(records, [(first, first + 1, record) for first in range(1, 2_000, 2)])
+    assert 0 < most["rows"] * len(line) < 300_000
